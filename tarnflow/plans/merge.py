@@ -50,7 +50,7 @@ def merge_raw_events(source: RawSource, file_times: DataFrame, zone: ProcessedZo
 
 def merged_events(zone: ProcessedZone) -> DataFrame:
     """The zone's rows with their `origin`: inserted or updated by a merge, or else kept."""
-    return _with_origin(zone).read().fillna({"origin": "kept"})
+    return _with_origin(zone).read().fillna({"origin": "kept"}).select("event_id", *_CONTENT, "origin")
 
 
 def _with_origin(zone: ProcessedZone) -> DayTable:
