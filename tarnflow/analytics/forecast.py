@@ -14,7 +14,9 @@ WEEK_HOURS = 168
 PRIOR_EVENTS = 30
 
 
-def hourly_forecast(events: DataFrame, train_from: datetime, train_until: datetime, hours: int = WEEK_HOURS) -> DataFrame:
+def hourly_forecast(
+    events: DataFrame, train_from: datetime, train_until: datetime, hours: int = WEEK_HOURS
+) -> DataFrame:
     """The forecast for the hours after training, beside the actual count and the training mean as a baseline.
 
     Traffic follows the clock and the week, so the model is the mean times a factor for the hour of the day and
@@ -32,7 +34,7 @@ def hourly_forecast(events: DataFrame, train_from: datetime, train_until: dateti
         .groupBy(hour)
         .agg(F.count("event_timestamp").alias("actual"))
     )
-    counts = materialize(counts, "hourly-counts").withColumn("known", F.when(hour < cut, F.col("actual")))
+    counts = materialize(counts).withColumn("known", F.when(hour < cut, F.col("actual")))
 
     def factor(season: Column) -> Column:
         alike = Window.partitionBy(season)

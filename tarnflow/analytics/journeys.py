@@ -1,19 +1,20 @@
 """Sessions and funnels, which depend on the order of each user's events.
 
-Both work through each hour of a user on its own and then combine the hours, so a user with a third of all
-events is spread over as many tasks as there are hours.
+Both work through each ten-minute slot of a user on its own and then combine the slots, so a user with a third of all
+events is spread over as many tasks as there are slots.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.events import is_purchase
-from tarnflow.functions.times import MINUTE_S, seconds_between, utc_day
-from tarnflow.operators.ordered import time_block
+from tarnflow.functions.times import MINUTE_S, period_no, seconds_between, utc_day
+from tarnflow.scratch import materialize
 
 IDLE_LIMIT_S = 30 * MINUTE_S
+SLOT_S = 10 * MINUTE_S
 
-_USER_HOUR = ["user_id", "hour"]
+_USER_SLOT = ["user_id", "slot"]
 
 
 def cut_sessions(events: DataFrame, idle_limit_s: int = IDLE_LIMIT_S) -> DataFrame:
@@ -25,18 +26,18 @@ def cut_sessions(events: DataFrame, idle_limit_s: int = IDLE_LIMIT_S) -> DataFra
         return F.when(continues, 0).otherwise(1)
 
     order = ["event_timestamp", "event_id", "event_type"]
-    in_hour = Window.partitionBy(*_USER_HOUR).orderBy(*order)
+    in_slot = Window.partitionBy(*_USER_SLOT).orderBy(*order)
     event = F.struct("event_timestamp", "event_type")
     marked = (
         events.dropna(subset=["user_id", "event_timestamp"])
         .select("user_id", *order)
         .distinct()
-        .withColumn("hour", time_block("event_timestamp"))
-        .withColumn("starts", starts_session(event, F.lag(event).over(in_hour)))
-        .withColumn("piece_no", F.sum("starts").over(in_hour))
+        .withColumn("slot", period_no("event_timestamp", SLOT_S))
+        .withColumn("starts", starts_session(event, F.lag(event).over(in_slot)))
+        .withColumn("piece_no", F.sum("starts").over(in_slot))
     )
     # A login can only be the first event of a piece, and a logout only its last.
-    pieces = marked.groupBy(*_USER_HOUR, "piece_no").agg(
+    pieces = marked.groupBy(*_USER_SLOT, "piece_no").agg(
         F.min("event_timestamp").alias("started_at"),
         F.max("event_timestamp").alias("ended_at"),
         F.count("*").alias("events"),
@@ -44,8 +45,9 @@ def cut_sessions(events: DataFrame, idle_limit_s: int = IDLE_LIMIT_S) -> DataFra
         F.bool_or(F.col("event_type") == "login").alias("logged_in"),
         F.bool_or(F.col("event_type") == "logout").alias("logged_out"),
     )
+    pieces = materialize(pieces)
     return (
-        pieces.join(_session_offsets(pieces, idle_limit_s), _USER_HOUR)
+        pieces.join(_session_offsets(pieces, idle_limit_s), _USER_SLOT)
         .groupBy("user_id", (F.col("offset") + F.col("piece_no")).alias("session_no"))
         .agg(
             F.min("started_at").alias("started_at"),
@@ -58,29 +60,29 @@ def cut_sessions(events: DataFrame, idle_limit_s: int = IDLE_LIMIT_S) -> DataFra
 
 
 def _session_offsets(pieces: DataFrame, idle_limit_s: int) -> DataFrame:
-    """What to add to the piece numbers of each hour. Its first piece may go on with the previous session."""
-    hours = pieces.groupBy(*_USER_HOUR).agg(
+    """What to add to the piece numbers of each slot. Its first piece may go on with the previous session."""
+    slots = pieces.groupBy(*_USER_SLOT).agg(
         F.count("*").alias("pieces"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.min_by("logged_in", "piece_no").alias("logged_in"),
         F.max_by("logged_out", "piece_no").alias("logged_out"),
     )
-    so_far = Window.partitionBy("user_id").orderBy("hour")
+    so_far = Window.partitionBy("user_id").orderBy("slot")
     idle_s = seconds_between(F.lag("ended_at").over(so_far), "started_at")
     goes_on = ~F.col("logged_in") & ~F.lag("logged_out").over(so_far) & (idle_s <= idle_limit_s)
-    counted = hours.withColumn("new_sessions", F.col("pieces") - F.when(goes_on, 1).otherwise(0))
-    return counted.select(*_USER_HOUR, (F.sum("new_sessions").over(so_far) - F.col("pieces")).alias("offset"))
+    counted = slots.withColumn("new_sessions", F.col("pieces") - F.when(goes_on, 1).otherwise(0))
+    return counted.select(*_USER_SLOT, (F.sum("new_sessions").over(so_far) - F.col("pieces")).alias("offset"))
 
 
 def login_to_purchase(events: DataFrame) -> DataFrame:
     """For each UTC day, how many users log in, then click, then purchase, and how long that takes them.
 
-    Whatever step a user has reached when an hour begins, only one of its logins, two of its clicks and three of
-    its purchases can be the next steps. So a user's day comes down to at most 24 times six instants.
+    Whatever step a user has reached when a slot begins, only one of its logins, two of its clicks and three of
+    its purchases can be the next steps. So a user's day comes down to six instants for each slot.
     """
     time, kind = F.col("event_timestamp"), F.col("event_type")
-    hour = Window.partitionBy(*_USER_HOUR)
+    slot = Window.partitionBy(*_USER_SLOT)
 
     def first(event_type: str, after: str | None = None) -> Column:
         return F.min(F.when((kind == event_type) & (time > F.col(after) if after else F.lit(True)), time))
@@ -88,19 +90,19 @@ def login_to_purchase(events: DataFrame) -> DataFrame:
     def first_after(candidates: str, step: Column) -> Column:
         return F.array_min(F.filter(candidates, lambda candidate: candidate > step))
 
-    hours = (
+    slots = (
         events.where(kind.isin("login", "click", "purchase"))
         .dropna(subset=["user_id", "event_timestamp"])
         .select("user_id", time, kind)
         .distinct()
-        .withColumn("hour", time_block(time))
-        .withColumns({"login": first("login").over(hour), "click": first("click").over(hour)})
-        .withColumn("next_click", first("click", after="login").over(hour))
-        .groupBy(*_USER_HOUR, utc_day(time).alias("event_day"), "login", "click", "next_click")
+        .withColumn("slot", period_no(time, SLOT_S))
+        .withColumns({"login": first("login").over(slot), "click": first("click").over(slot)})
+        .withColumn("next_click", first("click", after="login").over(slot))
+        .groupBy(*_USER_SLOT, utc_day(time).alias("event_day"), "login", "click", "next_click")
         .agg(F.array(*[first("purchase", after) for after in (None, "click", "next_click")]).alias("purchases"))
     )
     users = (
-        hours.groupBy("user_id", "event_day")
+        slots.groupBy("user_id", "event_day")
         .agg(
             F.min("login").alias("login"),
             F.flatten(F.collect_list(F.array("click", "next_click"))).alias("clicks"),

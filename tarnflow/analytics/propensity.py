@@ -29,7 +29,7 @@ def predict_purchases(events: DataFrame, cut: datetime) -> DataFrame:
         .agg(F.count("*").alias("events"), F.count_if(is_purchase()).alias("purchases"))
     )
     users = user_days.groupBy("user_id").agg(_situation(-HORIZON_DAYS).alias("then"), _situation(0).alias("now"))
-    users = materialize(users, "user-features")
+    users = materialize(users)
     probability = _fit(users.select("then.*").where(F.col("past_events") > 0))
     known_now = users.select("user_id", "now.*").where(F.col("past_events") > 0)
     return known_now.select("user_id", "past_events", "purchased", probability.alias("probability"))
@@ -61,7 +61,7 @@ def _fit(examples: DataFrame) -> Column:
     users, buyers = examples.agg(F.count("*"), F.count_if("purchased")).first()
     if buyers in (0, users):
         return F.lit((buyers + 1) / (users + 2))
-    labelled = examples.select(array_to_vector("features").alias("features"), F.col("purchased").cast("int").alias("label"))
+    labelled = examples.select(array_to_vector("features"), F.col("purchased").cast("int")).toDF("features", "label")
     model = LogisticRegression(regParam=PENALTY).fit(labelled)
     weighted = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-model.intercept - sum(weighted)))

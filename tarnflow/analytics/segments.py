@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.scratch import materialize
+from tarnflow.scratch import materialize_measured
 
 SEGMENTS = 4
 MIN_EVENTS = 5
@@ -19,10 +19,13 @@ SHARES = {
 
 def segment_users(events: DataFrame, segments: int = SEGMENTS, min_events: int = MIN_EVENTS) -> DataFrame:
     """Each user's shares of event types and devices, with a `segment` from 1 that k-means finds in them."""
-    shares = [(F.count_if(F.col(column) == value) / F.count("*")).alias(name) for name, (column, value) in SHARES.items()]
+    shares = [
+        (F.count_if(F.col(column) == value) / F.count("*")).alias(name) for name, (column, value) in SHARES.items()
+    ]
     users = events.dropna(subset=["user_id"]).groupBy("user_id").agg(F.count("*").alias("events"), *shares)
-    users = materialize(users.where(F.col("events") >= min_events).drop("events"), "user-shares")
-    if users.isEmpty():
+    users_differ = F.greatest(*[F.max(name) > F.min(name) for name in SHARES])
+    users, can_split = materialize_measured(users.where(F.col("events") >= min_events).drop("events"), users_differ)
+    if not can_split:
         return users.withColumn("segment", F.lit(1))
 
     points = users.withColumn("features", array_to_vector(F.array(*SHARES)))

@@ -46,10 +46,11 @@ def raw_file_day(key: Column) -> Column:
 
 
 def raw_file_batch(key: Column) -> Column:
-    """The batch id in the name of a raw day file, null if the name carries none."""
+    """The batch id in the name of a raw day file or of its batch folder, null if neither carries one."""
     name = F.substring_index(key, "/", -1)
-    id_length = F.length(name) - len(BATCH_FILE_PREFIX + RAW_SUFFIX)
-    return F.when(name.startswith(BATCH_FILE_PREFIX), F.substring(name, len(BATCH_FILE_PREFIX) + 1, id_length))
+    in_file_name = F.substring(name, len(BATCH_FILE_PREFIX) + 1, F.length(name) - len(BATCH_FILE_PREFIX + RAW_SUFFIX))
+    in_folder_name = F.nullif(F.regexp_extract(key, "/batch_id=([^/]+)/", 1), F.lit(""))
+    return F.when(name.startswith(BATCH_FILE_PREFIX), in_file_name).otherwise(in_folder_name)
 
 
 def processed_file_day(key: Column) -> Column:

@@ -5,6 +5,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+# What Spark's JSON reader makes of a number that is too large for a double, when asked for text.
+_OVERFLOWED = ('"Infinity"', '"-Infinity"')
+
+
+def parse_number(text: Column) -> Column:
+    """The value of a decimal number. Null for any other text, of which a plain cast would accept too much."""
+    decimal = F.when(text.rlike(_DECIMAL_NUMBER), text)
+    return decimal.when(text.isin(*_OVERFLOWED), F.btrim(text, F.lit('"'))).try_cast("double")
+
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""

@@ -3,20 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
+def type_tag(value: Column) -> Column:
+    """A short tag for a value's type, cheap enough to take of every field of every row."""
+    return F.substring(F.schema_of_variant(value), 1, 2)
 
-def json_type(value: Column) -> Column:
-    """The JSON name of a value's type: string, null, boolean, array, object or number."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(schema == "STRING", "string")
-        .when(schema == "VOID", "null")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.isNotNull(), "number")
-    )
+
+def json_type(tag: Column) -> Column:
+    """The JSON name of a tagged type: string, null, boolean, array, object or number."""
+    names = {"ST": "string", "VO": "null", "BO": "boolean", "AR": "array", "OB": "object"}
+    return F.coalesce(*[F.when(tag == known, name) for known, name in names.items()], F.lit("number"))
 
 
 def is_object(value: Column) -> Column:
@@ -37,9 +33,3 @@ def as_list(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """The value of a number."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-def as_amount(value: Column) -> Column:
-    """The value of a number, or of a decimal number in quotes."""
-    quoted = as_string(value)
-    return F.coalesce(as_number(value), F.when(quoted.rlike(_DECIMAL_NUMBER), quoted.try_cast("double")))

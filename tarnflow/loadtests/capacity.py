@@ -63,7 +63,7 @@ def fit_capacity(loads: DataFrame) -> CapacityModel:
 
 def observed_and_predicted(samples: DataFrame, runs: DataFrame) -> DataFrame:
     """For each load, the geometric mean of its send latencies beside the model's."""
-    loads = materialize(latency_by_load(samples, runs), "loads")
+    loads = materialize(latency_by_load(samples, runs))
     return loads.select(
         "num_producers",
         "target_eps",

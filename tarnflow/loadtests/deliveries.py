@@ -7,6 +7,7 @@ from tarnflow.functions.numbers import total_if
 from tarnflow.functions.times import micros_between
 from tarnflow.loadtests.samples import CONSUMER, ROLES, has_role, succeeded
 from tarnflow.operators.quantiles import exclusive_percentiles
+from tarnflow.scratch import materialize
 
 
 def consumer_losses(samples: DataFrame) -> DataFrame:
@@ -42,9 +43,12 @@ def consumer_losses(samples: DataFrame) -> DataFrame:
 
 def delivery_latencies(samples: DataFrame) -> DataFrame:
     """Each run's exact percentiles of the time from an event's first send to its first receipt by a consumer."""
-    receipts = _sightings(samples.where(succeeded() & F.col("event_no").isNotNull())).dropna(subset=["consumer_id"])
-    runs = exclusive_percentiles(receipts, ["run_id"], micros_between("sent_at", "seen_at") / 1000)
-    return runs.select("run_id", F.col("samples").alias("deliveries"), "p50", "p95", "p99", F.col("largest").alias("max_ms"))
+    sightings = _sightings(samples.where(succeeded() & F.col("event_no").isNotNull()))
+    latency = (micros_between("sent_at", "seen_at") / 1000).alias("latency_ms")
+    receipts = materialize(sightings.dropna(subset=["consumer_id", "sent_at"]).select("run_id", latency))
+    return exclusive_percentiles(receipts, ["run_id"], F.col("latency_ms")).select(
+        "run_id", F.col("samples").alias("deliveries"), "p50", "p95", "p99", F.col("largest").alias("max_ms")
+    )
 
 
 def _sightings(samples: DataFrame) -> DataFrame:

@@ -11,6 +11,11 @@ def load_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.run_reports(*read_tables(spark, data_dir, "load_runs", "load_samples"))
 
 
+def load_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true success rate of each run's producers and consumers, with their most frequent error."""
+    return report.error_rates(read_table(spark, data_dir, "load_samples"))
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact send and processing latency percentiles over all runs."""
     return report.role_percentiles(read_table(spark, data_dir, "load_samples"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.numbers import per_second, total
+from tarnflow.functions.numbers import per_second, total, total_if
 from tarnflow.functions.times import seconds_between, utc_day
 from tarnflow.loadtests.samples import CONSUMER, PRODUCER, ROLES, has_role, measured_latency, outcome_counts, succeeded
 from tarnflow.operators.joins import lookup_join
@@ -28,7 +28,7 @@ def run_reports(runs: DataFrame, samples: DataFrame) -> DataFrame:
 
     Three figures keep their customary, rough definitions so that they compare with earlier reports:
     `success_rate` takes errors off the successes, `end_to_end_ms` adds two percentiles, and `data_loss` compares
-    totals. `tarnflow.loadtests.deliveries` measures the last two event by event.
+    totals. `error_rates` gives the true rate, and `tarnflow.loadtests.deliveries` measures the other two by event.
     """
     run_role = ["run_id", "worker_role"]
     roles = samples.groupBy(*run_role).agg(*outcome_counts())
@@ -65,6 +65,25 @@ def _verdicts() -> dict[str, Column]:
     }
 
 
+def error_rates(samples: DataFrame) -> DataFrame:
+    """For each run and role, the percentage of all attempts that succeeded, and the most frequent error."""
+    tried = F.col("count")
+    errors = total_if(~succeeded(), tried)
+    top = F.min(F.when(~succeeded(), F.struct(-tried, "error_text", tried)))
+    return (
+        samples.groupBy("run_id", "worker_role", "error_text")
+        .count()
+        .groupBy("run_id", "worker_role")
+        .agg(
+            F.sum(tried).alias("attempts"),
+            errors.alias("errors"),
+            (100 * (F.sum(tried) - errors) / F.sum(tried)).alias("success_rate"),
+            top["error_text"].alias("top_error"),
+            F.zeroifnull(top["count"]).alias("top_error_count"),
+        )
+    )
+
+
 def role_percentiles(samples: DataFrame) -> DataFrame:
     """Exact latency percentiles of producers and of consumers over all runs. A role without samples has zeros."""
     roles = samples.sparkSession.tvf.explode(F.lit(list(ROLES))).toDF("worker_role")

@@ -1,15 +1,15 @@
 """What the history of offset commits tells: how long messages wait, and where groups went backwards."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import seconds_between
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.ordered import fold_earlier, id_block, time_block
 from tarnflow.schemas import GROUP_PARTITION, PARTITION, POSITION
-from tarnflow.scratch import materialize
+from tarnflow.scratch import materialize_measured
 
-COMMITS_PER_PAGE = 1024
+PAGE_BITS = 6
 
 
 def waiting_times(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def waiting_times(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def find_rewinds(commits: DataFrame, messages: DataFrame, page_size: int = COMMITS_PER_PAGE) -> DataFrame:
+def find_rewinds(commits: DataFrame, messages: DataFrame, page_bits: int = PAGE_BITS) -> DataFrame:
     """The commits that moved a group backwards, the messages it then read again, and when it had caught up."""
     order = ["committed_at", "commit_id"]
     history = fold_earlier(
@@ -54,7 +54,7 @@ def find_rewinds(commits: DataFrame, messages: DataFrame, page_size: int = COMMI
         previous=(F.max, F.struct(*order, "next_offset")),
         step=(F.sum, F.lit(1)),
     )
-    history = materialize(history.fillna(0, ["step"]), "commit-history")
+    history, last_step = materialize_measured(history.fillna(0, ["step"]), F.max("step"))
     rewinds = history.select(
         "commit_id",
         *GROUP_PARTITION,
@@ -66,7 +66,7 @@ def find_rewinds(commits: DataFrame, messages: DataFrame, page_size: int = COMMI
     return (
         rewinds.drop("step")
         .join(_reread_messages(rewinds, messages), "commit_id")
-        .join(_catch_up_times(rewinds, history, page_size), "commit_id", "left")
+        .join(_catch_up_times(rewinds, history, last_step, page_bits), "commit_id")
     )
 
 
@@ -85,28 +85,33 @@ def _reread_messages(rewinds: DataFrame, messages: DataFrame) -> DataFrame:
     return counted.where(F.col("sign").isNotNull()).groupBy("commit_id").agg(F.sum(signed).alias("reread"))
 
 
-def _catch_up_times(rewinds: DataFrame, history: DataFrame, page_size: int) -> DataFrame:
-    """Find the first later commit that reaches each rewind's old offset.
+def _catch_up_times(rewinds: DataFrame, history: DataFrame, last_step: int, page_bits: int) -> DataFrame:
+    """Find the first later commit that reaches each rewind's old offset, without pairing it with all that follow.
 
-    The history is cut into pages of fixed size. The answer lies in the rewind's own page or in the first later
-    page whose highest offset is high enough, so a rewind opens two pages however long the history is.
+    The search narrows from long spans of the history down to single commits. At each length, the span that holds
+    the answer lies beside the rewind's own span, or inside the one that the step before has found.
     """
+    search = rewinds.select("commit_id", *GROUP_PARTITION, "step", "from_offset", F.lit(None).alias("span"))
+    for span_bits in reversed(range(0, max(last_step.bit_length(), 1), page_bits)):
+        search = _narrow(search, history, span_bits, page_bits)
+    return search.select("commit_id", F.col("started_at").alias("caught_up_at"))
 
-    def first_reaching(entries: str, place: str, after: Column) -> Column:
-        reaching = F.filter(entries, lambda entry: (entry[place] > after) & (entry.next_offset >= F.col("from_offset")))
-        return F.array_min(reaching)
 
-    own_page = F.floor(F.col("step") / page_size)
-    pages = history.groupBy(*GROUP_PARTITION, own_page.alias("page")).agg(
-        F.max("next_offset").alias("next_offset"),
-        F.collect_list(F.struct("step", "next_offset", "committed_at")).alias("commits"),
+def _narrow(search: DataFrame, history: DataFrame, span_bits: int, page_bits: int) -> DataFrame:
+    """Give each rewind the first later `span` of 2^span_bits commits that reaches its offset. It reads two pages."""
+    own_span = F.shiftright("step", span_bits)
+    pages = (
+        history.groupBy(*GROUP_PARTITION, own_span.alias("span"))
+        .agg(F.max("next_offset").alias("peak"), F.min("committed_at").alias("started_at"))
+        .groupBy(*GROUP_PARTITION, F.shiftright("span", page_bits).alias("page"))
+        .agg(F.collect_list(F.struct("span", "peak", "started_at")).alias("spans"))
     )
-    index = pages.groupBy(*GROUP_PARTITION).agg(F.collect_list(F.struct("page", "next_offset")).alias("peaks"))
-    wanted_pages = F.array(own_page, first_reaching("peaks", "page", own_page)["page"])
+    opened = search.withColumn("page", F.explode(F.array_compact(F.array(F.shiftright(own_span, page_bits), "span"))))
+    reaching = F.filter("spans", lambda entry: (entry.span > own_span) & (entry.peak >= F.col("from_offset")))
+    rewind = ["commit_id", *GROUP_PARTITION, "step", "from_offset"]
     return (
-        rewinds.join(index, list(GROUP_PARTITION))
-        .select("commit_id", *GROUP_PARTITION, "step", "from_offset", F.explode(wanted_pages).alias("page"))
-        .join(pages, [*GROUP_PARTITION, "page"])
-        .groupBy("commit_id")
-        .agg(F.min(first_reaching("commits", "step", F.col("step"))["committed_at"]).alias("caught_up_at"))
+        lookup_join(opened, pages, [*GROUP_PARTITION, "page"])
+        .select(*rewind, F.inline(F.array(F.array_min(reaching))))
+        .groupBy(*rewind)
+        .agg(F.min("span").alias("span"), F.min("started_at").alias("started_at"))
     )

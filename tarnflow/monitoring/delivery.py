@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tarnflow.functions.numbers import count_each
 from tarnflow.functions.text import match_id
 from tarnflow.functions.times import utc_day
-from tarnflow.operators.decode import identified, parse_lines, parse_messages
-from tarnflow.operators.documents import compute_once, field_text, is_document
+from tarnflow.operators.decode import identified_lines, identified_messages, parse_messages
+from tarnflow.operators.documents import compute_once, field, is_document
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.letters import letter_event_ids
 from tarnflow.operators.offsets import group_positions, is_unread
@@ -26,7 +26,7 @@ def unstored_events(acks: DataFrame, lines: DataFrame, commits: DataFrame, group
     acked = placed.groupBy("event_id", *POSITION).agg(
         F.min("acked_at").alias("acked_at"), F.bool_or(is_unread()).alias("unread")
     )
-    stored = identified(parse_lines(lines)).select("event_id")
+    stored = identified_lines(lines).select("event_id")
     return (
         acked.unionByName(stored, allowMissingColumns=True)
         .groupBy("event_id")
@@ -47,8 +47,8 @@ def event_whereabouts(
     """For each topic and queue day, how many queued events reached each stage, and how many vanished."""
     stages = {
         "acked": _with_match_ids(acks),
-        "in_topic": identified(parse_messages(messages)),
-        "stored": identified(parse_lines(lines)),
+        "in_topic": identified_messages(messages),
+        "stored": identified_lines(lines),
         "dead_lettered": letter_event_ids(letters),
     }
     queueing = F.struct("outbox_id", "topic", utc_day("queued_at").alias("queue_day"))
@@ -71,8 +71,8 @@ def event_whereabouts(
 def acks_against_topic(acks: DataFrame, messages: DataFrame) -> DataFrame:
     """For each partition, how the senders' log agrees with what the topic holds at each position."""
     claimed = acks.select(*POSITION, "event_id", F.lit(True).alias("acked"))
-    held = parse_messages(messages).select(
-        *POSITION, field_text("event_id").alias("event_id"), is_document().alias("readable")
+    held = parse_messages(messages, {"event_id": "string"}).select(
+        *POSITION, field("event_id").alias("event_id"), is_document().alias("readable")
     )
     verdict = (
         F.when(F.max("readable").isNull(), "message_missing")

@@ -1,15 +1,16 @@
-"""Health alerts: learn each topic's normal rate, lag and failure level, and flag the hours that stray."""
+"""Health checks: processes that fall silent, and hours in which a topic strays from its normal levels."""
 
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import HOUR_S, period_no, period_start
+from tarnflow.functions.times import HOUR_S, period_no, period_start, seconds_between
 from tarnflow.monitoring.lag import hourly_lag
 from tarnflow.operators.logs import log_rows, logged
 from tarnflow.schemas import FAILURE_MESSAGES, POSITION
 
+SILENCE_S = HOUR_S
 ALERT_SCORE = 4.0
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -18,6 +19,35 @@ _MAD_TO_SIGMA = 1.4826
 _COUNT_NOISE = 0.5
 
 
+def liveness(logs: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
+    """Each process's starts, its silences of more than `silence_s`, and whether it is in one as of the newest row.
+
+    No such silence fits inside a slot of that length, so only the first and last row of each slot are put in order.
+    """
+    slots = (
+        log_rows(logs, F.lit(True))
+        .groupBy("process_name", period_no("logged_at", silence_s))
+        .agg(
+            F.min("logged_at").alias("first"),
+            F.max("logged_at").alias("last"),
+            F.count_if(logged("started")).alias("starts"),
+        )
+    )
+    gap_s = seconds_between(F.lag("last").over(Window.partitionBy("process_name").orderBy("first")), "first")
+    return (
+        slots.withColumn("silence", F.when(gap_s > silence_s, gap_s))
+        .groupBy("process_name")
+        .agg(
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+            F.sum("starts").alias("starts"),
+            F.count("silence").alias("silences"),
+            F.zeroifnull(F.max("silence")).alias("longest_silence_s"),
+        )
+        .withColumn("alive", seconds_between("last_seen", logs.agg(F.max("logged_at")).scalar()) <= silence_s)
+    )
+
+
 def hourly_signals(messages: DataFrame, commits: DataFrame, logs: DataFrame) -> DataFrame:
     """The `observed` value of each topic's signals in every hour from the first message to the last.
 

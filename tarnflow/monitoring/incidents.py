@@ -22,7 +22,7 @@ def failed_batches(logs: DataFrame) -> DataFrame:
     headline = F.substring_index("error", "\n", 1).alias("error")
     first = F.min(F.when(logged("save_failed"), F.struct("logged_at", "log_id", "process_name", headline)))
     saved_at, lettered_at = first_time("save_ok"), first_time("save_dead_letter")
-    outcome = F.when(saved_at.isNotNull(), "saved").when(lettered_at.isNotNull(), "dead_lettered").otherwise("unresolved")
+    outcome = F.when(saved_at.isNotNull(), "saved").when(lettered_at.isNotNull(), "dead_lettered")
     return (
         log_rows(logs, about_batch, "batch_id", "error")
         .groupBy("batch_id")
@@ -31,7 +31,7 @@ def failed_batches(logs: DataFrame) -> DataFrame:
             first["logged_at"].alias("first_failed_at"),
             F.count_if(logged("save_failed")).alias("failed_tries"),
             first["error"].alias("first_error"),
-            outcome.alias("outcome"),
+            outcome.otherwise("unresolved").alias("outcome"),
             seconds_between(first["logged_at"], F.coalesce(saved_at, lettered_at)).alias("resolved_after_s"),
         )
         .where(F.col("failed_tries") > 0)
@@ -114,8 +114,9 @@ def ownership_spells(logs: DataFrame) -> DataFrame:
     return (
         changes.select(*PARTITION, roles)
         .where(F.col("spell").isNotNull())
-        .groupBy("spell.log_id", "partition_id", "topic", "spell.process_name", F.col("spell.logged_at").alias("owned_from"))
+        .groupBy("spell.log_id", "partition_id", "topic", "spell.process_name")
         .agg(
+            F.min("spell.logged_at").alias("owned_from"),
             F.min("end")["logged_at"].alias("owned_until"),
             F.coalesce(F.min("end")["cause"], F.lit("open")).alias("ended_by"),
         )

@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.numbers import total_if
+from tarnflow.functions.numbers import total, total_if
+from tarnflow.functions.offsets import count_from, offset_bit, word_start
 from tarnflow.functions.times import HOUR_S, period_no, period_start, seconds_between
 from tarnflow.operators.offsets import current_positions, is_unread, latest_offset, subscriptions, with_readers
 from tarnflow.schemas import GROUP_PARTITION, PARTITION, POSITION
+from tarnflow.scratch import materialize
 
 RETENTION_HOURS = 168
-_WORD_BITS = 64
+PATIENCE_S = HOUR_S
 
 
 def current_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -19,28 +21,47 @@ def current_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     Offsets are packed as bits into 64-bit words before the shuffle, which also absorbs repeated rows.
     """
-    bit = F.pmod("msg_offset", F.lit(_WORD_BITS))
-    words = messages.groupBy(*PARTITION, (F.col("msg_offset") - bit).alias("word_start")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))).alias("present"),
+    words = messages.groupBy(*PARTITION, word_start()).agg(
+        F.bit_or(offset_bit()).alias("present"),
         F.min("msg_offset").alias("lowest"),
         F.max("msg_offset").alias("highest"),
     )
-    read_bits = F.greatest(F.col("position") - F.col("word_start"), F.lit(0))
-    unread = F.call_function("shiftrightunsigned", F.col("present"), read_bits.cast("int"))
+    positions = materialize(current_positions(commits))
     partitions = (
-        with_readers(words, commits)
-        .unionByName(current_positions(commits), allowMissingColumns=True)
+        with_readers(words, positions)
+        .unionByName(positions, allowMissingColumns=True)
         .groupBy(*GROUP_PARTITION)
         .agg(
             (F.max("highest") + 1).alias("end_offset"),
             F.max("position").alias("committed_offset"),
             _lag(F.min("lowest"), F.max("highest"), F.max("position")).alias("lag"),
-            total_if(read_bits < _WORD_BITS, F.bit_count(unread)).alias("waiting"),
+            total(count_from(F.col("present"), F.col("position"))).alias("waiting"),
         )
     )
     return partitions.withColumn("group_lag", F.sum("lag").over(Window.partitionBy("group_id")))
 
 
+def time_lag(messages: DataFrame, commits: DataFrame, patience_s: int = PATIENCE_S) -> DataFrame:
+    """How long the oldest unread message of each group and partition has waited, as of the newest message.
+
+    Beyond `patience_s` the group is behind, or stalled if it has not committed there for that long either.
+    """
+    partitions = (
+        with_readers(messages, materialize(current_positions(commits)))
+        .groupBy(*GROUP_PARTITION, "last_commit_at")
+        .agg(F.min(F.when(is_unread(), F.col("appended_at"))).alias("oldest_waiting_at"))
+    )
+    behind_s = F.zeroifnull(seconds_between("oldest_waiting_at", "now"))
+    status = (
+        F.when(behind_s <= patience_s, "ok")
+        .when(seconds_between("last_commit_at", "now") <= patience_s, "behind")
+        .otherwise("stalled")
+    )
+    return partitions.withColumn("now", messages.agg(F.max("appended_at")).scalar()).select(
+        *GROUP_PARTITION, "oldest_waiting_at", "last_commit_at", behind_s.alias("behind_s"), status.alias("status")
+    )
+
+
 def hourly_lag(messages: DataFrame, commits: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """The lag of each group on each topic at every full hour, from what had happened strictly before it.
 
@@ -90,7 +111,7 @@ def expiring_unread(messages: DataFrame, commits: DataFrame, retention_hours: in
         .distinct()
     )
     return (
-        with_readers(expiring, commits)
+        with_readers(expiring, materialize(current_positions(commits)))
         .groupBy(*GROUP_PARTITION)
         .agg(
             F.count("*").alias("expiring"),

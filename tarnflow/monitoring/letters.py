@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.variants import as_number, is_object
 from tarnflow.operators.components import link_holders
-from tarnflow.operators.documents import field, field_text
+from tarnflow.operators.documents import field
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.letters import letter_event_ids, open_letters
 
@@ -20,12 +20,10 @@ def triage_table(letters: DataFrame) -> DataFrame:
     )
     objects = F.array_size(F.filter("elements", is_object))
     details = {
-        "source_topic": F.when(F.col("side") == "consumer", field_text("original_topic")).otherwise(
-            field_text("producer_topic")
-        ),
-        "batch_id": field_text("batch_id"),
-        "consumer_group": field_text("consumer_group"),
-        "error": field_text("error"),
+        "source_topic": F.when(F.col("side") == "consumer", field("original_topic")).otherwise(field("producer_topic")),
+        "batch_id": field("batch_id"),
+        "consumer_group": field("consumer_group"),
+        "error": field("error"),
         "failed_epoch_s": as_number(field("timestamp")),
         "events": objects.cast("bigint"),
         "other_elements": (F.array_size("elements") - objects).cast("bigint"),

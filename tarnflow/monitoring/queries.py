@@ -13,6 +13,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.current_lag(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
 
 
+def consumer_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consumer group's lag in seconds, telling slow partitions from stalled ones."""
+    return lag.time_lag(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
+
+
 def lag_timeline(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +81,7 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         acks=read_table(spark, data_dir, "delivery_acks"),
         messages=read_for_parsing(spark, data_dir, "topic_messages"),
         lines=read_for_parsing(spark, data_dir, "raw_lines"),
-        letters=read_table(spark, data_dir, "dead_letters"),
+        letters=read_for_parsing(spark, data_dir, "dead_letters"),
     )
 
 
@@ -118,12 +123,17 @@ def partition_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters of consumers and producers in one table for triage."""
-    return letters.triage_table(read_table(spark, data_dir, "dead_letters"))
+    return letters.triage_table(read_for_parsing(spark, data_dir, "dead_letters"))
 
 
 def dead_letter_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping dead letters collapsed into incidents."""
-    return letters.crash_loops(read_table(spark, data_dir, "dead_letters"))
+    return letters.crash_loops(read_for_parsing(spark, data_dir, "dead_letters"))
+
+
+def process_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's and reader's starts and long silences, and whether it still logs."""
+    return health.liveness(read_table(spark, data_dir, "service_logs"))
 
 
 def health_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import total, total_if
+from tarnflow.functions.offsets import offset_bit, run_ends, set_places, word_start
 from tarnflow.functions.text import lower_hex
 from tarnflow.functions.variants import as_string
-from tarnflow.operators.decode import parse_messages, with_event_instant, with_match_id
+from tarnflow.operators.decode import message_text, parse_messages, with_event_instant, with_match_id
 from tarnflow.operators.documents import field
+from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.ordered import fold_earlier, id_block
 from tarnflow.schemas import PARTITION, POSITION
+from tarnflow.scratch import materialize
 
 HOT_SHARE = 0.01
 
@@ -17,30 +20,43 @@ HOT_SHARE = 0.01
 def find_gaps(messages: DataFrame, acks: DataFrame) -> DataFrame:
     """The runs of absent offsets in each partition, and how many of them the broker had acknowledged.
 
-    Every message and every acknowledged offset learns which message precedes it. Those with the same
-    predecessor are the acknowledged offsets of one gap and the message that ends it.
+    Each mark learns which message precedes it. Marks with the same predecessor are the acknowledged offsets of one
+    gap and the message that ends it. Only the two messages around each gap are then fetched, for their times.
     """
-    offset, appended_at = F.col("msg_offset"), F.col("appended_at")
-    positions = (
-        messages.select(*POSITION, "appended_at")
-        .unionByName(acks.select(*POSITION), allowMissingColumns=True)
-        .groupBy(*POSITION)
-        .agg(F.max(appended_at).alias("appended_at"))
+    offset, is_message = F.col("msg_offset"), F.col("is_message")
+    marks = _gap_marks(messages, acks)
+    placed = fold_earlier(marks, PARTITION, [offset], id_block(offset), before=(F.max, F.when(is_message, offset)))
+    gaps = (
+        placed.where(~(is_message & F.col("follows_message")))
+        .groupBy(*PARTITION, "before")
+        .agg(F.max(F.when(is_message, offset)).alias("after"), F.count_if(~is_message).alias("acked"))
+        .where(F.col("after") > F.col("before") + 1)
     )
-    message = F.when(appended_at.isNotNull(), F.struct(offset, appended_at))
-    placed = fold_earlier(positions, PARTITION, [offset], id_block(offset), before=(F.max, message))
-    gap_start = F.col("before.msg_offset") + 1
-    return (
-        placed.where(appended_at.isNull() | (offset > gap_start))
-        .groupBy(*PARTITION, gap_start.alias("gap_start"))
-        .agg(
-            (F.max(offset) - 1).alias("gap_end"),
-            F.max(offset - gap_start).alias("missing"),
-            F.count_if(appended_at.isNull()).alias("acked"),
-            F.max("before.appended_at").alias("before_at"),
-            F.max(appended_at).alias("after_at"),
-        )
-        .dropna(subset=["before_at", "after_at"])
+    borders = lookup_join(messages, gaps.withColumn("msg_offset", F.explode(F.array("before", "after"))), POSITION)
+    return borders.groupBy(
+        *PARTITION,
+        (F.col("before") + 1).alias("gap_start"),
+        (F.col("after") - 1).alias("gap_end"),
+        (F.col("after") - F.col("before") - 1).alias("missing"),
+        "acked",
+    ).agg(F.min_by("appended_at", offset).alias("before_at"), F.max_by("appended_at", offset).alias("after_at"))
+
+
+def _gap_marks(messages: DataFrame, acks: DataFrame) -> DataFrame:
+    """The offsets that can matter: both ends of each run of messages in a word, and those acknowledged but absent."""
+    present, place = F.col("present"), F.col("place")
+    words = (
+        messages.select(*PARTITION, word_start(), offset_bit().alias("present"), F.lit(0).alias("acked"))
+        .union(acks.select(*PARTITION, word_start(), F.lit(0), offset_bit()))
+        .groupBy(*PARTITION, "word_start")
+        .agg(F.bit_or("present").alias("present"), F.bit_or("acked").alias("acked"))
+    )
+    marked = run_ends(present).bitwiseOR(F.col("acked").bitwiseAND(F.bitwise_not(present)))
+    return words.withColumn("place", F.explode(set_places(marked))).select(
+        *PARTITION,
+        (F.col("word_start") + place).alias("msg_offset"),
+        (F.getbit(present, place) == 1).alias("is_message"),
+        (F.getbit(F.shiftleft(present, 1), place) == 1).alias("follows_message"),
     )
 
 
@@ -72,14 +88,15 @@ def partition_loads(messages: DataFrame) -> DataFrame:
 
 def key_order(messages: DataFrame) -> DataFrame:
     """For each key: the partitions it uses, its messages of other users, and its events out of time order."""
+    parsed = parse_messages(messages.dropna(subset=["msg_key"]), {"user_id": "variant", "timestamp": "string"})
     other_user = as_string(field("user_id")).cast("binary") != F.col("msg_key")
-    keyed = (
-        with_event_instant(parse_messages(messages.where(F.col("msg_key").isNotNull())))
-        .select(*POSITION, lower_hex("msg_key").alias("key_hex"), other_user.alias("other_user"), "event_timestamp")
+    instant, offset = F.col("event_timestamp"), F.col("msg_offset")
+    keyed = materialize(
+        with_event_instant(parsed)
+        .select(*POSITION, lower_hex("msg_key").alias("key_hex"), other_user.alias("other_user"), instant)
         .distinct()
     )
-    instant = F.col("event_timestamp")
-    ordered = fold_earlier(keyed, [*PARTITION, "key_hex"], ["msg_offset"], id_block("msg_offset"), latest=(F.max, instant))
+    ordered = fold_earlier(keyed, [*PARTITION, "key_hex"], [offset], id_block(offset), latest=(F.max, instant))
     return ordered.groupBy("topic", "key_hex").agg(
         F.count("*").alias("messages"),
         F.count_distinct("partition_id").alias("partitions_used"),
@@ -95,7 +112,7 @@ def surplus_rows(messages: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
     events = (
-        with_match_id(parse_messages(messages))
+        with_match_id(messages, message_text())
         .groupBy(*POSITION, "event_id", digest)
         .agg(F.count("*").alias("rows"))
         .groupBy("topic", "event_id", "digest")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import lookup_join
-from tarnflow.scratch import materialize
+from tarnflow.scratch import materialize, materialize_measured
 
 EDGES_PER_TASK = 500_000
 
@@ -23,18 +23,18 @@ def link_holders(holdings: DataFrame) -> DataFrame:
 
     Each holder of an id is linked only to the id's smallest holder, so k holders make k links and not k².
     """
-    holdings = materialize(holdings.select("holder", "event_id").distinct(), "holdings")
+    holdings = materialize(holdings.select("holder", "event_id").distinct())
     shared = (
         holdings.groupBy("event_id")
         .agg(F.min("holder").alias("hub"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
     links = (
-        lookup_join(holdings, materialize(shared, "shared-ids"), ["event_id"], "left")
+        lookup_join(holdings, shared, ["event_id"], "left")
         .groupBy("holder", "hub")
         .agg(F.count("*").alias("ids"), F.max("holders").alias("holders"))
     )
-    links = materialize(links, "links")
+    links = materialize(links)
     is_linked = F.col("hub") < F.col("holder")
     edges = links.where(is_linked).select(F.col("holder").alias("node"), F.col("hub").alias("parent"))
     roots = component_roots(edges).withColumnRenamed("node", "holder")
@@ -50,16 +50,17 @@ def link_holders(holdings: DataFrame) -> DataFrame:
 def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Turn edges (`node`, `parent`) into one edge from each node to the smallest node of its component.
 
-    That smallest node gets no row. Rounds alternate the large-star step of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), with a contraction inside each task that covers their
-    small-star step, so a chain of n nodes takes about log n rounds. The first round deals edges out evenly.
-    After it a node has at most one edge from each task, which makes it safe to partition by node.
+    That smallest node gets no row. Passes alternate the large-star step of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014), with a contraction inside each task that covers their small-star step, so a
+    chain of n nodes takes about log n passes. The first pass deals edges out evenly. After it a node has at most
+    one edge from each task, which makes it safe to partition by node.
     """
     spread_by = ["node", "parent"]
+    size = edges.count()
     while True:
-        tasks = edges.count() // edges_per_task + 1
-        edges = materialize(_contract(edges.repartition(tasks, *spread_by)), "components")
-        if _is_star_forest(edges):
+        tasks = size // edges_per_task + 1
+        edges, size = materialize_measured(_contract(edges.repartition(tasks, *spread_by)), F.count("*"))
+        if tasks == 1 or _is_star_forest(edges):
             return edges
         edges, spread_by = _adopt_grandparents(edges), ["node"]
 

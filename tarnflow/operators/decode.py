@@ -1,78 +1,92 @@
 """From message bytes and raw lines to event fields, for batches and streams alike."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.numbers import parse_number
 from tarnflow.functions.text import match_id
 from tarnflow.functions.times import parse_instant, written_day
-from tarnflow.functions.variants import as_amount, as_string
-from tarnflow.operators.documents import compute_once, field, field_text, is_document, parse_documents
+from tarnflow.functions.variants import as_string
+from tarnflow.operators.documents import compute_once, field, is_document, is_json, parse_documents
+from tarnflow.schemas import EVENT_FIELDS
 
 DECODE_ERRORS = ("null_value", "bad_utf8", "bad_json", "not_object")
 TEXT_FIELDS = ("event_id", "event_type", "user_id", "device", "location")
 
+# Senders put numbers in ids and strings in amounts, so every field is read as text first.
+SENT_EVENT = dict.fromkeys(EVENT_FIELDS, "string")
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Parse `msg_value`. Adds `document`, and `decode_error` with the first fault of a value that has none."""
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = parse_documents(messages.withColumn("_text", text), F.col("_text"))
-    error = (
-        F.when(F.col("msg_value").isNull(), "null_value")
-        .when(F.col("_text").isNull(), "bad_utf8")
-        .when(~F.col("is_json"), "bad_json")
-        .when(~is_document(), "not_object")
-    )
-    return parsed.withColumn("decode_error", error).drop("_text")
+
+def message_text() -> Column:
+    """`msg_value` as text, null if it is not valid UTF-8."""
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
+def parse_messages(messages: DataFrame, fields: Mapping[str, str] = SENT_EVENT) -> DataFrame:
+    """Parse `msg_value` into `document`."""
+    return parse_documents(messages, message_text(), fields)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse `line_text` into `document`."""
-    return parse_documents(lines, F.col("line_text"))
+    return parse_documents(lines, F.col("line_text"), SENT_EVENT)
 
 
-def with_event_fields(parsed: DataFrame) -> DataFrame:
-    """Add the event's fields as they were sent, and `bad_amount` for an amount that is not numeric."""
-    fields = parsed.withColumns(
-        {name: field_text(name) for name in TEXT_FIELDS}
-        | {"event_time": field_text("timestamp"), "_amount": field("amount")}
-    )
-    has_amount = F.col("_amount").isNotNull() & ~F.is_variant_null("_amount")
+def decode_error() -> Column:
+    """The first fault of a parsed message that is no document. Only those messages are looked at again."""
+    text = message_text()
     return (
-        fields.withColumn("amount", F.when(has_amount, as_amount(F.col("_amount"))))
-        .withColumn("bad_amount", has_amount & F.col("amount").isNull())
-        .drop("_amount")
+        F.when(is_document(), None)
+        .when(F.col("msg_value").isNull(), "null_value")
+        .when(text.isNull(), "bad_utf8")
+        .when(text.startswith("{") | ~is_json(text), "bad_json")
+        .otherwise("not_object")
     )
 
 
+def with_event_fields(parsed: DataFrame) -> DataFrame:
+    """Add the event's fields as they were sent, and `bad_amount` for an amount that is not numeric."""
+    sent = {name: field(name) for name in TEXT_FIELDS}
+    fields = parsed.withColumns(sent | {"event_time": field("timestamp"), "amount": parse_number(field("amount"))})
+    return fields.withColumn("bad_amount", field("amount").isNotNull() & F.col("amount").isNull())
+
+
 def with_event_instant(parsed: DataFrame) -> DataFrame:
-    """Add the timestamp as written, `event_time`, and its instant, `event_timestamp` (null if not valid)."""
-    timed = parsed.withColumn("event_time", field_text("timestamp"))
-    return compute_once(timed, event_timestamp=parse_instant(F.col("event_time")))
+    """Add `event_timestamp`, the instant of the event's timestamp. It is null if that is not valid."""
+    return compute_once(parsed, event_timestamp=parse_instant(field("timestamp")))
+
 
+def with_match_id(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the `event_id` in a JSON text, in the form that identifies it across stores. Only non-blank strings do."""
+    sent = parse_documents(rows, text, {"event_id": "variant"}).withColumn("_sent_id", as_string(field("event_id")))
+    return compute_once(sent, event_id=match_id(F.col("_sent_id"))).drop("document", "_sent_id")
 
-def with_match_id(parsed: DataFrame) -> DataFrame:
-    """Add `event_id` in the form that identifies an event across stores. Only non-blank strings do."""
-    sent = parsed.withColumn("_sent_id", as_string(field("event_id")))
-    return compute_once(sent, event_id=match_id(F.col("_sent_id"))).drop("_sent_id")
 
+def identified_messages(messages: DataFrame) -> DataFrame:
+    """The messages that identify an event, with its `event_id`."""
+    return with_match_id(messages, message_text()).where(F.col("event_id").isNotNull())
 
-def identified(parsed: DataFrame) -> DataFrame:
-    """The rows that identify an event, with its `event_id`."""
-    return with_match_id(parsed).where(F.col("event_id").isNotNull())
+
+def identified_lines(lines: DataFrame) -> DataFrame:
+    """The raw lines that identify an event, with its `event_id`."""
+    return with_match_id(lines, F.col("line_text")).where(F.col("event_id").isNotNull())
 
 
 def route_messages(messages: DataFrame) -> DataFrame:
-    """Decide where each message goes: as `line_text` to its `folder_day`, or aside for a `reason`.
+    """Decide where each message goes: to its `folder_day`, or aside for a `reason`."""
+    day = compute_once(parse_messages(messages, {"timestamp": "string"}), folder_day=written_day(field("timestamp")))
+    reason = F.when(F.col("folder_day").isNull(), F.coalesce(decode_error(), F.lit("bad_timestamp")))
+    return day.select(*messages.columns, "folder_day", reason.alias("reason"))
+
 
-    The line is the sender's own text, so unknown fields survive. Strict JSON has raw line breaks only
-    between tokens, where a space means the same.
+def message_line() -> Column:
+    """A storable message as one line. It is the sender's own text, so unknown fields survive.
+
+    Strict JSON has raw line breaks only between tokens, where a space means the same.
     """
-    timed = parse_messages(messages).withColumn("event_time", field_text("timestamp"))
-    dated = compute_once(timed, folder_day=written_day(F.col("event_time")))
-    reason = F.coalesce("decode_error", F.when(F.col("folder_day").isNull(), "bad_timestamp"))
     line = F.col("msg_value").cast("string")
     for line_break in "\r\n":
         line = F.replace(line, F.lit(line_break), F.lit(" "))
-    return dated.select(
-        *messages.columns, "folder_day", reason.alias("reason"), F.when(reason.isNull(), line).alias("line_text")
-    )
+    return line

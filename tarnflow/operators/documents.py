@@ -1,42 +1,57 @@
-"""Strict JSON parsing in the JVM, once per row.
+"""Strict JSON parsing with a declared schema, in the JVM and once for each row.
 
-Spark's JSON readers stop after the first value and ignore what follows it. To notice trailing text, the
-input is parsed as the first element of an array whose second element is the hash of the input. The hash
-comes back in that place only if the input was exactly one value.
+Spark's JSON reader stops after the first value and ignores what follows it. To notice trailing text, the input is
+parsed as the first element of a list whose second element is a seal that no input can know. The seal comes back in
+that place only if the input was exactly one value.
 """
 
+import secrets
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_SPACE = " \t\r\n"
+_SEAL = f"s{secrets.token_hex(6)}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will test.
 
-    Catalyst copies a projected expression into every filter that it pushes below the projection. It cannot
-    push below a generator, so a generator of exactly one row keeps each expression in one place.
+    Catalyst copies a projected expression into every filter that it pushes below the projection. It cannot push
+    below a generator, so a generator of exactly one row keeps each expression in one place.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
 
 
-def parse_documents(rows: DataFrame, text: Column) -> DataFrame:
-    """Add `is_json` (the text is exactly one JSON value) and `document` (set if that value is an object).
+def parse_documents(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add `document`, a struct of the declared fields that is null unless the text is exactly one JSON object.
 
-    Read the document with `field` and `field_text`. Of a repeated name the last wins; Spark offers that only
-    as a session setting, which is therefore switched on here.
+    A field declared as string takes any value: a string unescaped, anything else as compact JSON. Declare it as
+    variant where its JSON type matters. Absent fields are null, and of a repeated name the last wins.
     """
+    if "variant" in fields.values():
+        allow_repeated_names(rows)
+    members = ", ".join(f"{name}: {kind}" for name, kind in {**fields, _SEAL: "string"}.items())
+    values = F.col(f"_parsed.{_SEAL}")
+    intact = F.col("_parsed.fault").isNull() & F.get(values, 1)[_SEAL].isNotNull()
+    parsed = rows.withColumn("_parsed", _parse_sealed(text, f"struct<{members}>"))
+    return compute_once(parsed, document=F.when(intact, F.get(values, 0))).drop("_parsed")
+
+
+def allow_repeated_names(rows: DataFrame) -> None:
+    """Let the last of a repeated name win inside variants too. Spark offers that only as a session setting."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_json = F.try_variant_get("_parsed", "$[1]", "bigint").eqNullSafe(seal)
-    opens_object = text.startswith("{") | F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
-    return compute_once(
-        rows.withColumn("_parsed", parsed),
-        is_json=is_json,
-        document=F.when(is_json & opens_object, F.col("_parsed")),
-    ).drop("_parsed")
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value of any kind."""
+
+    def intact(parsed: Column) -> Column:
+        return parsed["fault"].isNull() & F.get(parsed[_SEAL], 1).eqNullSafe(f'{{"{_SEAL}":""}}')
+
+    return F.exists(F.array(_parse_sealed(text, "string")), intact)
 
 
 def is_document() -> Column:
@@ -44,11 +59,11 @@ def is_document() -> Column:
     return F.col("document").isNotNull()
 
 
-def field(name: str | None = None) -> Column:
-    """A top-level field of the row's document as a variant, or without a name the whole object."""
-    return F.try_variant_get("document", f"$[0].{name}" if name else "$[0]", "variant")
+def field(name: str) -> Column:
+    """A declared field of the row's document."""
+    return F.col(f"document.{name}")
 
 
-def field_text(name: str) -> Column:
-    """A top-level field as text: a string unescaped, any other value as compact JSON, null if absent."""
-    return F.try_variant_get("document", f"$[0].{name}", "string")
+def _parse_sealed(text: Column, element_type: str) -> Column:
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    return F.from_json(sealed, f"{_SEAL} array<{element_type}>, fault string", _STRICT)

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.numbers import total
-from tarnflow.scratch import materialize
+from tarnflow.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.tarnflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -16,33 +15,45 @@ HOT_KEYS = 1000
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each fact to the lookup rows of its key. `how` is inner, left, left_semi or left_anti.
 
-    The lookup is measured first, which runs a job, and is broadcast only if it is under the limit in
+    The lookup is computed and measured first, which runs a job, and is broadcast only if it is under the limit in
     `spark.tarnflow.broadcastLimitBytes`. A larger one is shuffled, with the most frequent keys salted.
     """
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _size_in_bytes(lookup) < limit:
+    lookup, size = materialize_measured(lookup, F.sum(_row_bytes(lookup)))
+    if size < limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(facts, lookup, list(keys), how)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """Rows of flat columns take eight bytes for each value, plus their text and bytes."""
-    lengths = [total(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return rows.agg(sum(lengths, F.count("*") * 8 * (len(rows.columns) + 1))).first()[0]
+def _row_bytes(rows: DataFrame) -> Column:
+    """A row takes eight bytes for each value, plus its text and bytes. Nested values count as twice their JSON."""
+    size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith(("array", "struct", "map")):
+            size += F.zeroifnull(F.octet_length(F.to_json(name))) * 2
+    return size
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Split each of the most frequent keys in proportion to its rows, and repeat its lookup row to match.
+    """Split each of the most frequent keys in proportion to its rows, and repeat its lookup rows to match.
 
-    A key outside the top thousand holds less than a thousandth of the facts, so no task is overloaded.
+    A key outside the top thousand holds less than a thousandth of the facts, so no task is overloaded. Keys are
+    known by their hash here, which covers null keys and bounds the broadcast at a thousand pairs of numbers.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    frequent = materialize(frequent, "hot-keys")
-    most_rows = frequent.agg(F.max("_rows")).scalar()
-    hot = F.broadcast(frequent.select(*keys, F.ceil(F.col("_rows") / most_rows * tasks).alias("_parts")))
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    counts = facts.groupBy(key_hash).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    counts, hot_rows = materialize_measured(counts, F.sum("count"))
+    hot = F.broadcast(counts.select("_key_hash", F.ceil(F.col("count") / hot_rows * tasks).alias("_parts")))
 
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.select("*", key_hash).join(hot, "_key_hash", "left").select(*rows.columns, salt.alias("_salt"))
+
+    # The task number spreads rows that are exact copies of each other.
     parts = F.coalesce("_parts", F.lit(1))
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), parts))
-    repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.drop("_parts").join(repeated.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+    salted = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), parts))
+    alike = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    repeated = with_salt(alike, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -16,6 +16,10 @@ from tarnflow.operators.documents import compute_once, field, parse_documents
 CONSUMER_LIST = "events"
 PRODUCER_LIST = "failed_events"
 
+_LISTS = {CONSUMER_LIST: "variant", PRODUCER_LIST: "variant"}
+_TEXTS = ("batch_id", "error", "original_topic", "producer_topic", "consumer_group")
+_BODY = _LISTS | dict.fromkeys(_TEXTS, "string") | {"timestamp": "variant"}
+
 
 def build_letters(
     events: DataFrame, chunk: Sequence[str], list_name: str, key: Column, **header: Column
@@ -44,13 +48,13 @@ def build_letters(
 
 def open_letters(letters: DataFrame) -> DataFrame:
     """Parse the bodies. Adds `document`, the `side` that wrote the letter, and the `elements` of its list."""
-    lists = {name: as_list(field(name)) for name in (CONSUMER_LIST, PRODUCER_LIST)}
+    lists = {name: as_list(field(name)) for name in _LISTS}
     side = (
         F.when(F.col(CONSUMER_LIST).isNotNull(), "consumer")
         .when(F.col(PRODUCER_LIST).isNotNull(), "producer")
         .otherwise("unreadable")
     )
-    opened = parse_documents(letters, F.col("letter_body")).withColumns(lists)
+    opened = parse_documents(letters, F.col("letter_body"), _BODY).withColumns(lists)
     return compute_once(opened, side=side, elements=F.coalesce(*lists)).drop(*lists)
 
 
@@ -63,6 +67,6 @@ def with_element_id(elements: DataFrame) -> DataFrame:
 def letter_event_ids(letters: DataFrame) -> DataFrame:
     """One row of `letter_id` and `event_id` for each identified event in either list of a letter."""
     lists = F.array_compact(F.array(as_list(field(CONSUMER_LIST)), as_list(field(PRODUCER_LIST))))
-    parsed = parse_documents(letters, F.col("letter_body"))
+    parsed = parse_documents(letters, F.col("letter_body"), _LISTS)
     elements = parsed.select("letter_id", F.explode(F.flatten(lists)).alias("element"))
     return with_element_id(elements).where(F.col("event_id").isNotNull()).drop("element")

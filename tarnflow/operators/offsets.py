@@ -1,10 +1,22 @@
-"""Reading positions of consumer groups."""
+"""Positions of messages, and the reading positions of consumer groups."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.offsets import offset_bit, word_start
 from tarnflow.operators.joins import lookup_join
-from tarnflow.schemas import GROUP_PARTITION
+from tarnflow.schemas import GROUP_PARTITION, PARTITION
+
+
+def count_once(messages: DataFrame, groups: Sequence[Column | str], *extremes: Column) -> DataFrame:
+    """Partial counts of `messages` by partition and `groups`, in which the rows at one position count once.
+
+    Callers add them up. `extremes` are further aggregates, which repeats must not change.
+    """
+    distinct_offsets = F.bit_count(F.bit_or(offset_bit())).alias("messages")
+    return messages.groupBy(*PARTITION, word_start(), *groups).agg(distinct_offsets, *extremes)
 
 
 def latest_offset() -> Column:
@@ -13,13 +25,14 @@ def latest_offset() -> Column:
 
 
 def current_positions(commits: DataFrame) -> DataFrame:
-    """The `position` of each group in each partition on which it has committed."""
-    return commits.groupBy(*GROUP_PARTITION).agg(latest_offset().alias("position"))
+    """The `position` and `last_commit_at` of each group in each partition on which it has committed."""
+    partitions = commits.groupBy(*GROUP_PARTITION)
+    return partitions.agg(latest_offset().alias("position"), F.max("committed_at").alias("last_commit_at"))
 
 
 def group_positions(commits: DataFrame, group: str) -> DataFrame:
     """The `position` of one group in each partition on which it has committed."""
-    return current_positions(commits.where(F.col("group_id") == group)).drop("group_id")
+    return current_positions(commits.where(F.col("group_id") == group)).select(*PARTITION, "position")
 
 
 def subscriptions(commits: DataFrame) -> DataFrame:
@@ -27,10 +40,10 @@ def subscriptions(commits: DataFrame) -> DataFrame:
     return commits.select("group_id", "topic").distinct()
 
 
-def with_readers(rows: DataFrame, commits: DataFrame) -> DataFrame:
+def with_readers(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Give rows of a partition once to each group on its topic, with the group's `position` there, if any."""
-    subscribed = lookup_join(rows, subscriptions(commits), ["topic"])
-    return lookup_join(subscribed, current_positions(commits), GROUP_PARTITION, "left")
+    subscribed = lookup_join(rows, subscriptions(positions), ["topic"])
+    return lookup_join(subscribed, positions, GROUP_PARTITION, "left")
 
 
 def is_unread() -> Column:

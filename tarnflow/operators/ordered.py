@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import HOUR_S, period_no
+from tarnflow.functions.times import MINUTE_S, period_no
 from tarnflow.scratch import materialize
 
 ID_BLOCK_BITS = 16
@@ -23,8 +23,8 @@ def id_block(number: Column | str) -> Column:
 
 
 def time_block(instant: Column | str) -> Column:
-    """Blocks for rows ordered by time: one hour each."""
-    return period_no(instant, HOUR_S)
+    """Blocks for rows ordered by time: one minute each."""
+    return period_no(instant, MINUTE_S)
 
 
 def fold_earlier(
@@ -68,6 +68,6 @@ def with_row_no(
     """
     if block is None:
         ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-        return with_row_no(materialize(ranges, "ranges"), keys, order, F.col("_range")).drop("_range")
+        return with_row_no(materialize(ranges), keys, order, F.col("_range")).drop("_range")
     counted = fold_earlier(rows, keys, order, block, row_no=(F.sum, F.lit(1)))
     return counted.withColumn("row_no", F.coalesce("row_no", F.lit(0)) + 1)

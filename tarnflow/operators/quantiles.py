@@ -1,54 +1,78 @@
-"""Exact percentiles that neither sort a group nor hold it in memory.
+"""Exact percentiles for groups of any size.
 
-Spark's `percentile` keeps every distinct value of a group in one task, and it follows the inclusive
-definition. Here a fine histogram finds the few bins that hold the wanted ranks, and only those are sorted.
+Spark's `percentile` keeps every distinct value of a group in one task, and it follows the inclusive definition.
+Here groups are counted first. A small one is simply sorted. Of a large one, a fine histogram finds the few bins
+that hold the wanted ranks, and only the values in those are shuffled at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BINS_PER_E_FOLD = 1024
+from tarnflow.operators.joins import lookup_join
+from tarnflow.scratch import materialize_measured
+
+SMALL_GROUP = 50_000
+BINS_PER_E_FOLD = 4096
 
 
 def exclusive_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, percents: Sequence[int] = (50, 95, 99)
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    percents: Sequence[int] = (50, 95, 99),
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
-    """One row per non-null key with `samples`, `largest` and a column such as `p95` for each percent.
+    """One row for each non-null key with `samples`, `largest` and a column such as `p95` for each percent.
 
-    For sorted values x[1..n] and h = p(n+1), the percentile lies on the line through x[j] and x[j+1], where j
-    is floor(h) kept within 1..n-1. Small samples therefore extrapolate. Null values are left out.
+    For sorted values x[1..n] and h = p(n+1), the percentile lies on the line through x[j] and x[j+1], where j is
+    floor(h) kept within 1..n-1. Small samples therefore extrapolate. Null values are left out.
     """
-    counts = (
-        rows.select(*keys, value.alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("bin", F.floor(F.signum("value") * F.log1p(F.abs("value")) * BINS_PER_E_FOLD))
+    values = rows.select(*keys, value.alias("value")).dropna()
+    sizes = values.groupBy(*keys).count()
+    large, large_groups = materialize_measured(sizes.where(F.col("count") > small_group).select(*keys), F.count("*"))
+    if not large_groups:
+        return _by_sorting(values, keys, percents)
+    of_small = _by_sorting(lookup_join(values, large, keys, "left_anti"), keys, percents)
+    return of_small.unionByName(_by_histogram(lookup_join(values, large, keys, "left_semi"), keys, percents))
+
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    def value_at(rank: Column) -> Column:
+        return F.element_at("sorted", rank.cast("int"))
+
+    groups = values.groupBy(*keys).agg(
+        F.count("*").alias("samples"),
+        F.max("value").alias("largest"),
+        F.sort_array(F.collect_list("value")).alias("sorted"),
     )
+    return groups.select(*keys, "samples", "largest", *[_interpolate(percent, value_at) for percent in percents])
+
+
+def _by_histogram(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("last_rank") >= rank, F.col("value")))
+
+    binned = values.withColumn("bin", F.floor(F.signum("value") * F.log1p(F.abs("value")) * BINS_PER_E_FOLD))
     ranks = [rank for percent in percents for rank in _neighbour_ranks(percent)]
+    candidates = lookup_join(binned, _bins_holding(binned, keys, ranks), [*keys, "bin"])
     through_value = Window.partitionBy(*keys, "bin").orderBy("value")
-    ranked = counts.join(_bins_holding(counts, keys, ranks), [*keys, "bin"]).withColumn(
-        "last_rank", F.col("below") + F.sum("copies").over(through_value)
-    )
-    return ranked.groupBy(*keys, "samples", "largest").agg(
-        *[_interpolate(percent).alias(f"p{percent}") for percent in percents]
+    return (
+        candidates.groupBy(*candidates.columns)
+        .count()
+        .withColumn("last_rank", F.col("below") + F.sum("count").over(through_value))
+        .groupBy(*keys, "samples", "largest")
+        .agg(*[_interpolate(percent, value_at) for percent in percents])
     )
 
 
-def _neighbour_ranks(percent: int) -> tuple[Column, Column]:
-    samples = F.col("samples")
-    lower = F.greatest(F.least(F.floor((samples + 1) * percent / 100), samples - 1), F.lit(1))
-    return lower, F.least(lower + 1, samples)
-
-
-def _bins_holding(counts: DataFrame, keys: Sequence[str], ranks: list[Column]) -> DataFrame:
+def _bins_holding(binned: DataFrame, keys: Sequence[str], ranks: list[Column]) -> DataFrame:
     """The bins in which the ranks fall, each with the number of its group's values `below` it."""
     group = Window.partitionBy(*keys)
     return (
-        counts.groupBy(*keys, "bin")
-        .agg(F.sum("copies").alias("size"), F.max("value").alias("largest"))
+        binned.groupBy(*keys, "bin")
+        .agg(F.count("*").alias("size"), F.max("value").alias("largest"))
         .withColumns(
             {
                 "samples": F.sum("size").over(group),
@@ -60,8 +84,13 @@ def _bins_holding(counts: DataFrame, keys: Sequence[str], ranks: list[Column]) -
     )
 
 
-def _interpolate(percent: int) -> Column:
-    ranks = _neighbour_ranks(percent)
-    lower, upper = (F.min(F.when(F.col("last_rank") >= rank, F.col("value"))) for rank in ranks)
-    hundredths = (F.col("samples") + 1) * percent - ranks[0] * 100
-    return lower + (upper - lower) * hundredths / 100
+def _neighbour_ranks(percent: int) -> tuple[Column, Column]:
+    samples = F.col("samples")
+    lower = F.greatest(F.least(F.floor((samples + 1) * percent / 100), samples - 1), F.lit(1))
+    return lower, F.least(lower + 1, samples)
+
+
+def _interpolate(percent: int, value_at: Callable[[Column], Column]) -> Column:
+    lower, upper = _neighbour_ranks(percent)
+    hundredths = (F.col("samples") + 1) * percent - lower * 100
+    return (value_at(lower) + (value_at(upper) - value_at(lower)) * hundredths / 100).alias(f"p{percent}")

@@ -9,10 +9,12 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def statements() -> dict[str, str]:
-    """One complete statement for each query that has one. The tables must be visible under their names."""
+def with_views(statement: str) -> str:
+    """A statement with the shared views in front of it. The tables must be visible under their names."""
     views = (_PACKAGE / "operators" / "views.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
-    }
+    return f"{views}SELECT * FROM (\n{statement}\n)"
+
+
+def statements() -> dict[str, str]:
+    """One complete statement for each query that has one."""
+    return {path.stem: with_views(path.read_text(encoding="utf-8")) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}

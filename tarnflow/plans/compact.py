@@ -13,7 +13,7 @@ COMPACTED_BATCH = "compacted"
 
 
 class CompactionError(RuntimeError):
-    """The rewritten files do not hold the lines of the input."""
+    """The rewritten files do not, or would not, hold exactly the lines of the input."""
 
 
 def stored_bytes() -> Column:
@@ -21,16 +21,18 @@ def stored_bytes() -> Column:
     return F.sum(F.octet_length("line_text") + F.lit(1).cast("bigint"))
 
 
-def compact_zone(source: RawSource, target: RawZone, file_bytes: int = FILE_BYTES) -> None:
+def compact_zone(source: RawSource, target: RawZone, file_bytes: int = FILE_BYTES) -> int:
     """Rewrite every line, byte for byte, into files of about `file_bytes`, then read them back and compare.
 
-    The source is left as it is; switch readers over once this returns. Each day gets as many tasks as it needs
-    files, so a busy day takes no longer than a quiet one.
+    Returns the number of files. The source is left as it is; switch readers over afterwards. Each day gets as many
+    tasks as it needs files, so a busy day takes no longer than a quiet one.
     """
+    if source == target:
+        raise CompactionError("Compacting a zone into itself would double its lines.")
     lines = source.lines()
     expected = _fingerprints(lines)
     if not expected:
-        return
+        return 0
     days = sorted(expected)
     files = [expected[day].bytes // file_bytes + 1 for day in days]
     first_files = list(accumulate(files, initial=0))
@@ -44,6 +46,7 @@ def compact_zone(source: RawSource, target: RawZone, file_bytes: int = FILE_BYTE
     differing = [day.isoformat() for day in days if found.get(day) != expected[day]]
     if differing:
         raise CompactionError(f"The compacted lines differ from the input on {', '.join(differing)}.")
+    return sum(files)
 
 
 def _fingerprints(lines: DataFrame) -> dict[date, Row]:

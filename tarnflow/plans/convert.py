@@ -1,7 +1,7 @@
 """The converter: raw JSON lines in, cleaned Parquet out, a whole day at a time.
 
-A run writes its days first and records their files in the ledger last. A stop in between leaves those days
-due, and rebuilding a day replaces it, so nothing is lost or doubled.
+A run writes its days first and records their files in the ledger last. A stop in between leaves those days due,
+and rebuilding a day replaces it, so nothing is lost or doubled.
 """
 
 import logging
@@ -9,39 +9,37 @@ from dataclasses import dataclass
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.operators.clean import clean_lines, is_bad_line, is_kept
-from tarnflow.scratch import cached
+from tarnflow.scratch import cached, materialize
+from tarnflow.service_log import log_event
 from tarnflow.sources.batch_table import numbered_batch
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawSource, RawZone
 
-log = logging.getLogger(__name__)
-
 
 class Days(Enum):
     """Which days a run rebuilds."""
 
-    ALL = "all"
     CHANGED = "changed"  # Those with a new or grown file, so that late events arrive.
     PENDING = "pending"  # Those never converted. Late files of other days are left waiting.
+    ALL = "all"  # All that have raw files, whatever they held before.
 
 
 @dataclass(frozen=True)
 class Conversion:
-    """What one run did."""
+    """What one run did. `held_days` have new files, but rebuilding them would lose rows; merge those instead."""
 
     days: tuple[date, ...] = ()
+    held_days: tuple[date, ...] = ()
     rows: int = 0
     quarantined: int = 0
     skipped_files: int = 0
 
 
-def convert_folders(
-    spark: SparkSession, raw_root: str, processed_root: str, which: Days = Days.CHANGED
-) -> Conversion:
+def convert_folders(spark: SparkSession, raw_root: str, processed_root: str, which: Days = Days.CHANGED) -> Conversion:
     """Convert the JSON-lines files under one root into the Parquet zone under another."""
     return convert(RawZone(spark, raw_root), ProcessedZone(spark, processed_root), which)
 
@@ -50,29 +48,25 @@ def convert(
     source: RawSource, zone: ProcessedZone, which: Days = Days.CHANGED, skip_days: DataFrame | None = None
 ) -> Conversion:
     """Rebuild the days that are due from all of their files, except any `folder_day` in `skip_days`."""
-    files = source.files()
-    if skip_days is not None:
-        files = _outside(files, skip_days)
-    ledger = zone.ledger.read()
-    if which is Days.PENDING:
-        files = _outside(files, ledger)
-    new_files = files.join(ledger, ["object_key", "size"], "left_anti")
-
-    files_by_day = _count_by_day(files if which is Days.ALL else new_files)
-    if not files_by_day:
-        return Conversion()
-    skipped_files = files_by_day.pop(None, 0)
+    files = materialize(_against_ledger(source.files(), zone.ledger.read()))
+    states = _day_states(files, skip_days)
+    skipped_files = states.pop(None).new_files if None in states else 0
+    days, held_days = _choose_days(states, zone, which)
     if skipped_files:
-        log.warning("Skipping %d files whose path names no day; the ledger lists them", skipped_files)
-    days = tuple(sorted(files_by_day))
+        log_event("convert_skipped_files", logging.WARNING, files=skipped_files, ledger=zone.ledger.root)
+    if held_days:
+        log_event("convert_held_days", logging.WARNING, days=held_days)
+    if not days and not skipped_files:
+        return Conversion(held_days=held_days)
 
     with cached(clean_lines(source.lines(days))) as lines:
-        rows = zone.events.replace_days(lines.where(is_kept()), days)
-        quarantined = zone.quarantine.replace_days(bad_lines(source, lines), days)
+        rows = zone.events.replace_days(lines.where(is_kept()), days).rows
+        quarantined = zone.quarantine.replace_days(bad_lines(source, lines), days).rows
     run = zone.ledger.next_batch_no()
-    zone.ledger.write(new_files.withColumn("run", F.lit(run)).hint("rebalance"), numbered_batch("run", run))
-    log.info("Run %d rebuilt %d days with %d rows and quarantined %d lines", run, len(days), rows, quarantined)
-    return Conversion(days, rows, quarantined, skipped_files)
+    dealt_with = files.where(F.col("changed") & (F.col("folder_day").isNull() | F.col("folder_day").isin(*days)))
+    zone.ledger.write(dealt_with.withColumn("run", F.lit(run)), numbered_batch("run", run))
+    log_event("convert_ok", run=run, days=len(days), event_count=rows, quarantined=quarantined)
+    return Conversion(days, held_days, rows, quarantined, skipped_files)
 
 
 def bad_lines(source: RawSource, cleaned: DataFrame) -> DataFrame:
@@ -80,12 +74,36 @@ def bad_lines(source: RawSource, cleaned: DataFrame) -> DataFrame:
     return source.numbered(cleaned, is_bad_line()).withColumnRenamed("outcome", "reason")
 
 
-def _count_by_day(rows: DataFrame) -> dict[date | None, int]:
-    """Only one number for each calendar day is collected, however many files there are."""
-    return dict(rows.groupBy("folder_day").count().collect())
+def _against_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each file that is or was there: its `size` (null if gone), its `recorded` size, and whether it `changed`."""
+    return (
+        files.unionByName(ledger.withColumnRenamed("size", "recorded"), allowMissingColumns=True)
+        .groupBy("object_key", "folder_day")
+        .agg(F.max("size").alias("size"), F.max_by("recorded", "run").alias("recorded"))
+        .withColumn("changed", ~F.col("size").eqNullSafe(F.col("recorded")))
+    )
+
+
+def _day_states(files: DataFrame, skip_days: DataFrame | None) -> dict[date | None, Row]:
+    """One row for each calendar day with files is collected, however many files there are."""
+    present = F.col("size").isNotNull()
+    days = files.groupBy("folder_day").agg(
+        F.count_if(present).alias("files"),
+        F.count_if(present & F.col("changed")).alias("new_files"),
+        F.count_if(~present & F.col("changed")).alias("lost_files"),
+        F.count("recorded").alias("converted_files"),
+    )
+    if skip_days is not None:
+        days = days.join(skip_days, "folder_day", "left_anti")
+    return {row.folder_day: row for row in days.where(F.col("files") > 0).collect()}
 
 
-def _outside(files: DataFrame, done: DataFrame) -> DataFrame:
-    """The files whose day is not among those of `done`, files without a day included."""
-    days = [day for day in _count_by_day(done) if day]
-    return files.where(~F.col("folder_day").isin(days).eqNullSafe(True))
+def _choose_days(states: dict[date, Row], zone: ProcessedZone, which: Days) -> tuple[tuple[date, ...], ...]:
+    """The days to rebuild, and those that are due but hold rows which their raw files no longer give."""
+    if which is Days.ALL:
+        return tuple(sorted(states)), ()
+    due = {day for day, state in states.items() if state.new_files}
+    if which is Days.PENDING:
+        due = {day for day in due if not states[day].converted_files}
+    held = {day for day in due if states[day].lost_files or zone.is_protected(day)}
+    return tuple(sorted(due - held)), tuple(sorted(held))

@@ -30,22 +30,22 @@ def merge_raw_events(source: RawSource, file_times: DataFrame, zone: ProcessedZo
     """Let the newest raw version of each event replace all rows with its id. Returns the days rewritten.
 
     `file_times` gives the `modified_at` of each `object_key`; unlisted files count as oldest. Merged rows are
-    stored with an extra column, `origin`.
+    stored with an extra column, `origin`. From then on the converter leaves the rewritten days alone.
     """
     table = _with_origin(zone)
     journals = f"{zone.meta_root}/merges"
     earlier = StorePath(zone.spark, journals).child_names()
     if earlier:
-        _apply(f"{journals}/{earlier[-1]}", table)
+        _apply(f"{journals}/{earlier[-1]}", zone)
 
     with cached(clean_lines(source.lines())) as lines:
         zone.quarantine.replace_days(bad_lines(source, lines))
         incoming = source.numbered(lines, is_kept() & (F.col("event_id") != ""))
-        newest = materialize(_newest_versions(incoming, file_times), "merge-input")
+        newest = materialize(_newest_versions(incoming, file_times))
 
     journal = f"{journals}/{numbered_batch('merge', len(earlier) + 1)}"
-    _stage(journal, table, materialize(_changes(newest, table.read()), "merge-changes"))
-    return _apply(journal, table)
+    _stage(journal, table, materialize(_changes(newest, table.read())))
+    return _apply(journal, zone)
 
 
 def merged_events(zone: ProcessedZone) -> DataFrame:
@@ -95,11 +95,13 @@ def _stage(journal: str, table: DayTable, changes: DataFrame) -> None:
     StorePath(table.spark, f"{journal}/{_STAGED}").touch()
 
 
-def _apply(journal: str, table: DayTable) -> list[date]:
+def _apply(journal: str, zone: ProcessedZone) -> list[date]:
+    table = _with_origin(zone)
     markers = StorePath(table.spark, journal).child_names()
     if _STAGED not in markers or _APPLIED in markers:
         return []
     days = _staged_days(journal, table)
+    zone.protect(days)
     table.replace_days(table.spark.read.parquet(f"{journal}/rows"), days)
     StorePath(table.spark, f"{journal}/{_APPLIED}").touch()
     return days

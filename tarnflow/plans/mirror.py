@@ -4,17 +4,20 @@ In strict mode a refused copy fails the job. Otherwise it is reported in the `er
 """
 
 import logging
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.functions.keys import key_day
 from tarnflow.operators.joins import lookup_join
-from tarnflow.scratch import materialize
+from tarnflow.scratch import materialize, materialize_measured
+from tarnflow.service_log import log_event
+from tarnflow.sources.batch_table import BatchTable, numbered_batch
+from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.listing import list_files
 from tarnflow.sources.objects import copy_objects, write_line_objects
 
-log = logging.getLogger(__name__)
-
 
 def compare_listings(local: DataFrame, bucket: DataFrame) -> DataFrame:
     """The `status` of each `object_key` in either listing. Checksums count only where both are known."""
@@ -39,30 +42,47 @@ def mirror_lines(
     local: DataFrame, bucket: DataFrame, lines: DataFrame, bucket_root: str, strict: bool = True
 ) -> DataFrame:
     """Mirror a zone that is held as listings and a table of lines. Returns what was done for each key."""
-    plan = materialize(compare_listings(local, bucket), "mirror-plan")
+    plan = materialize(compare_listings(local, bucket))
     due = _due(plan)
     due_lines = lookup_join(lines, due, ["object_key"], "left_semi").unionByName(due, allowMissingColumns=True)
     return _report(plan, write_line_objects(due_lines, bucket_root, strict))
 
 
 def mirror_folder(spark: SparkSession, source_root: str, bucket_root: str, strict: bool = True) -> DataFrame:
-    """Mirror the files of a raw or processed zone, told apart by key and size."""
+    """Mirror files that keep their names, such as those of committed raw batches, told apart by key and size."""
     local, bucket = (
         list_files(spark, root).withColumn("checksum", F.lit(None).cast("string"))
         for root in (source_root, bucket_root)
     )
-    plan = materialize(compare_listings(local, bucket), "mirror-plan")
+    plan = materialize(compare_listings(local, bucket))
     return _report(plan, copy_objects(_due(plan), source_root, bucket_root, strict))
 
 
+def mirror_days(source: DayTable, bucket_root: str) -> list[date]:
+    """Mirror a Parquet table by whole days, and return those that were copied.
+
+    A rebuilt day has new file names, so copying files would leave its old rows beside the new ones. Instead a day
+    is replaced whenever its listing differs from the one that the last complete run recorded.
+    """
+    record = BatchTable(source.spark, f"{bucket_root}/_meta/mirrored", "folder_day date, listing bigint")
+    files = list_files(source.spark, source.root).withColumn("folder_day", key_day(F.col("object_key"), "", ".+"))
+    fingerprint = F.bit_xor(F.xxhash64("object_key", "size_bytes", "modified_at")).alias("listing")
+    listings = materialize(files.dropna(subset=["folder_day"]).groupBy("folder_day").agg(fingerprint))
+    changed = listings.join(record.read(record.batch_ids()[-1:]), listings.columns, "left_anti")
+    days = sorted(row.folder_day for row in changed.collect())
+    if days:
+        DayTable(source.spark, bucket_root, source.schema).replace_days(source.read(days), days)
+        record.write(listings, numbered_batch("run", record.next_batch_no()))
+    return days
+
+
 def _due(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("status").isin("missing", "differs")).select("object_key")
 
 
 def _report(plan: DataFrame, receipts: DataFrame) -> DataFrame:
     """Run the copies by storing their receipts, so that reading the report copies nothing again."""
-    outcome = Observation()
-    receipts = materialize(receipts.observe(outcome, F.count("error").alias("refused")), "mirror-receipts")
-    if outcome.get["refused"]:
-        log.warning("The store refused %d copies", outcome.get["refused"])
+    receipts, refused = materialize_measured(receipts, F.count("error"))
+    if refused:
+        log_event("mirror_failed", logging.WARNING, files=refused)
     return plan.join(receipts, "object_key", "left").fillna(0, ["copied_lines", "copied_bytes"])

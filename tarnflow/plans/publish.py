@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from tarnflow.functions.events import wire_json
 from tarnflow.functions.numbers import total, total_if
 from tarnflow.functions.times import format_instant
+from tarnflow.operators.decode import parse_messages
+from tarnflow.operators.documents import field
+from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.letters import PRODUCER_LIST, build_letters
 from tarnflow.operators.ordered import id_block, with_row_no
 from tarnflow.retry import SEND_RETRIES, RetryPolicy
-from tarnflow.scratch import materialize
+from tarnflow.schemas import POSITION
+from tarnflow.scratch import materialize, materialize_measured, stage_table
+from tarnflow.service_log import log_event
 from tarnflow.sources.batch_table import unique_batch
 from tarnflow.sources.dead_letters import LetterSink
+from tarnflow.sources.filesystem import STORE_ERRORS, refusal_text
 from tarnflow.sources.topics import DEFAULT_TOPIC, Topics
 
-log = logging.getLogger(__name__)
-
 SEND_BATCH_SIZE = 100
 SEND_BATCH = ["topic", "batch_no"]
 
@@ -31,6 +35,8 @@ BatchSender = Callable[[DataFrame], DataFrame]
 
 
 class Backfill(NamedTuple):
+    """How many rows a backfill sent, and how many it skipped for lack of a time."""
+
     sent: int
     skipped: int
 
@@ -61,13 +67,26 @@ def encode_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def publish_outbox(outbox: DataFrame, target: Topics) -> int:
-    """Publish every queued event as it is, in queue order for each user. Returns the number sent."""
-    sent = target.publish(encode_messages(outbox).withColumnRenamed("outbox_id", "sequence_no"))
-    log.info("Published %d events", sent)
+def publish_outbox(outbox: DataFrame, target: Topics, topic: str | None = None) -> int:
+    """Publish every queued event as it is, to its own topic or to `topic`, in queue order for each user.
+
+    Returns the number sent.
+    """
+    messages = encode_messages(outbox).withColumnRenamed("outbox_id", "sequence_no")
+    sent = target.publish(messages.withColumn("topic", F.lit(topic)) if topic else messages)
+    log_event("send_ok", event_count=sent)
     return sent
 
 
+def delivery_log(messages: DataFrame) -> DataFrame:
+    """Where and when the broker put each published event, as a `delivery_acks` table.
+
+    Spark's writers hand back no acknowledgements, so the log is made from the messages as they are read back.
+    """
+    parsed = parse_messages(messages, {"event_id": "string"})
+    return parsed.select(*POSITION, field("event_id").alias("event_id"), F.col("appended_at").alias("acked_at"))
+
+
 def backfill_topic(events: DataFrame, target: Topics, topic: str = DEFAULT_TOPIC) -> Backfill:
     """Publish rows of the processed zone again, in time order. Consumers could not file those without a time."""
     timed = F.col("event_timestamp").isNotNull()
@@ -79,10 +98,25 @@ def backfill_topic(events: DataFrame, target: Topics, topic: str = DEFAULT_TOPIC
         }
     )
     result = Backfill(sent=target.publish(encode_messages(messages)), skipped=events.where(~timed).count())
-    log.info("Republished %d events and skipped %d without a time", *result)
+    log_event("send_ok", event_count=result.sent, skipped_without_time=result.skipped)
     return result
 
 
+def sender_to(target: Topics) -> BatchSender:
+    """A sender for `publish_in_batches`. A failed write does not tell what arrived, so all batches are refused."""
+
+    def send(messages: DataFrame) -> DataFrame:
+        batches = messages.select(*SEND_BATCH).distinct()
+        try:
+            target.publish(messages)
+        except STORE_ERRORS as failure:
+            log_event("broker_refused", logging.WARNING, error=refusal_text(failure))
+            return batches
+        return batches.limit(0)
+
+    return send
+
+
 def publish_in_batches(
     outbox: DataFrame,
     send: BatchSender,
@@ -96,18 +130,24 @@ def publish_in_batches(
     and returns one row of `topic` and `batch_no` for each that it refused. So a try is one parallel pass,
     however many batches there are.
     """
-    pending = batched = materialize(_cut_into_batches(outbox, batch_size), "send-batches")
+    pending = batched = stage_table(_cut_into_batches(outbox, batch_size), "send-batches")
     refusals = []
-    for _ in retries.attempts():
-        refusals.append(send(pending).select(*SEND_BATCH))
-        pending = batched.join(refusals[-1], SEND_BATCH, "left_semi")
-        if refusals[-1].isEmpty():
+    for attempt in retries.attempts():
+        refused, batches = materialize_measured(send(pending).select(*SEND_BATCH), F.count("*"))
+        if not batches:
             break
+        refusals.append(refused)
+        pending, events = materialize_measured(lookup_join(pending, refused, SEND_BATCH, "left_semi"), F.count("*"))
+        log_event("send_failed", logging.WARNING, attempt=attempt, event_count=events)
     else:
+        log_event("send_gave_up", logging.ERROR, event_count=events)
         dead_letters.write(_producer_letters(pending), unique_batch("send"))
+        log_event("send_dead_letter", logging.WARNING, event_count=events)
 
-    report = SendReport(materialize(_batch_outcomes(batched, refusals, retries.tries), "send-report"))
-    log.info("Send counters: %s", report.counters())
+    report = SendReport(materialize(_batch_outcomes(batched, refusals, retries.tries)))
+    counters = report.counters()
+    if counters["events_sent"]:
+        log_event("send_ok", event_count=counters["events_sent"], **counters)
     return report
 
 
@@ -135,10 +175,10 @@ def _producer_letters(messages: DataFrame) -> DataFrame:
 
 
 def _batch_outcomes(batched: DataFrame, refusals: list[DataFrame], tries: int) -> DataFrame:
-    history = batched.select(*SEND_BATCH, "sequence_no")
+    history = batched.select(*SEND_BATCH, "sequence_no", F.lit(False).alias("refused"))
     for refused in refusals:
         history = history.unionByName(refused.withColumn("refused", F.lit(True)), allowMissingColumns=True)
-    failures = F.count("refused")
+    failures = F.count_if("refused")
     return history.groupBy(*SEND_BATCH).agg(
         F.min("sequence_no").alias("first_outbox_id"),
         F.count("sequence_no").alias("events"),

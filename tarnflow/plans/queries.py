@@ -15,7 +15,7 @@ from tarnflow.plans.compact import compact_zone, stored_bytes
 from tarnflow.plans.convert import Days, convert
 from tarnflow.plans.dedup import rewrite_without_copies
 from tarnflow.plans.merge import merge_raw_events, merged_events
-from tarnflow.plans.mirror import mirror_lines
+from tarnflow.plans.mirror import mirror_days, mirror_lines
 from tarnflow.plans.publish import SEND_BATCH, BatchSender, backfill_topic, publish_in_batches, publish_outbox
 from tarnflow.plans.replay import refused_entries, replay_letters
 from tarnflow.plans.resume import ConsumerGroup
@@ -68,8 +68,8 @@ def _sender_with_outage(topics: Topics, start: datetime, end: datetime) -> Batch
 
     def send(messages: DataFrame) -> DataFrame:
         affected = messages.where((F.col("queued_at") >= start) & (F.col("queued_at") < end))
-        refused = materialize(affected.select(*SEND_BATCH).distinct(), "refused")
-        accepted = messages.join(refused, SEND_BATCH, "left_anti")
+        refused = materialize(affected.select(*SEND_BATCH).distinct())
+        accepted = lookup_join(messages, refused, SEND_BATCH, "left_anti")
         if not accepted.isEmpty():
             topics.publish(accepted)
         return refused
@@ -153,7 +153,7 @@ def refresh_late_days(
         return zone.events.read().groupBy("folder_day").agg(F.count("*").alias(name))
 
     convert(RawTable(lookup_join(lines, early_keys, ["object_key"], "left_semi")), zone)
-    rows_first = materialize(rows_by_day("rows_first"), "first-run")
+    rows_first = materialize(rows_by_day("rows_first"))
     is_late = F.col("run") >= zone.ledger.next_batch_no()
     convert(RawTable(lines), zone)
     convert(RawTable(lines), zone)
@@ -181,7 +181,8 @@ def upsert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the processed zone with one row for each event id, and read it back."""
     events = read_table(spark, data_dir, "lake_events")
-    return rewrite_without_copies(events, scratch_folder(spark, "deduplicated")).read().select(*events.columns, "copies")
+    rewritten = rewrite_without_copies(events, scratch_folder(spark, "deduplicated"))
+    return rewritten.read().select(*events.columns, "copies")
 
 
 def read_lake_range(
@@ -226,11 +227,33 @@ def mirror_to_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror_lines(in_store(listing, "local"), in_store(listing, "bucket"), lines, bucket_root).drop("error")
 
 
+def mirror_lake_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the processed zone by day and mirror it, then compare each day's rows and checksum with the bucket's."""
+    folder = scratch_folder(spark, "mirrored")
+    events = read_table(spark, data_dir, "lake_events")
+    zone, bucket = DayTable(spark, f"{folder}/processed"), DayTable(spark, f"{folder}/bucket")
+    zone.replace_days(events)
+    mirror_days(zone, bucket.root)
+
+    side = F.col("side")
+    checksum = F.sum(side * F.xxhash64(*events.columns).cast("decimal(19, 0)"))
+    return (
+        events.withColumn("side", F.lit(1))
+        .unionByName(bucket.read().withColumn("side", F.lit(-1)))
+        .groupBy("folder_day")
+        .agg(
+            F.count_if(side > 0).alias("source_rows"),
+            F.count_if(side < 0).alias("mirrored_rows"),
+            (checksum == 0).alias("identical"),
+        )
+    )
+
+
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dead-lettered events that the raw zone lacks, and give each event's outcome."""
     folder = scratch_folder(spark, "replayed")
     return replay_letters(
-        read_table(spark, data_dir, "dead_letters"),
+        read_for_parsing(spark, data_dir, "dead_letters"),
         RawZone(spark, f"{folder}/raw"),
         refused_entries(spark, f"{folder}/quarantine"),
         other_lines=read_for_parsing(spark, data_dir, "raw_lines"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.times import written_day
 from tarnflow.functions.variants import is_object
-from tarnflow.operators.decode import identified, parse_lines
+from tarnflow.operators.decode import identified_lines
 from tarnflow.operators.letters import open_letters, with_element_id
 from tarnflow.scratch import materialize
 from tarnflow.sources.batch_table import BatchTable, unique_batch
@@ -28,11 +28,11 @@ def replay_letters(
     Returns one row for each event id: its first `letter_id` and `side`, the `letters` holding it, the `outcome`
     and, if replayed, its `folder_day`. A second run finds the events stored and adds nothing.
     """
-    entries = materialize(_letter_entries(letters), "letter-entries")
+    entries = materialize(_letter_entries(letters))
     stored_lines = zone.lines().select("line_text")
     if other_lines is not None:
         stored_lines = stored_lines.union(other_lines.select("line_text"))
-    events = materialize(_decide(entries.where(F.col("reason").isNull()), stored_lines), "replay")
+    events = materialize(_decide(entries.where(F.col("reason").isNull()), stored_lines))
 
     batch_id = unique_batch("replay")
     zone.write(events.where(F.col("outcome") == "replayed").withColumn("batch_id", F.lit(batch_id)))
@@ -69,7 +69,7 @@ def _decide(entries: DataFrame, stored_lines: DataFrame) -> DataFrame:
         F.min(F.struct(*_ENTRY, "side", "folder_day", "line_text")).alias("first"),
         F.count_distinct("letter_id").alias("letters"),
     )
-    stored_ids = identified(parse_lines(stored_lines)).select("event_id").distinct()
+    stored_ids = identified_lines(stored_lines).select("event_id").distinct()
     outcome = (
         F.when(F.col("stored"), "already_stored")
         .when(F.col("first.folder_day").isNull(), "bad_timestamp")

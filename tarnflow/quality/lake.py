@@ -56,10 +56,9 @@ def mix_drift(events: DataFrame) -> DataFrame:
 def id_conflicts(events: DataFrame) -> DataFrame:
     """The event ids stored with different contents, and the columns in which they differ."""
     content = CLEAN_COLUMNS[1:]
-    versions = (
-        events.where(F.col("event_id") != "")
-        .groupBy("event_id", *content)
-        .agg(F.count("*").alias("copies"), F.min("folder_day").alias("first_day"), F.max("folder_day").alias("last_day"))
+    identified = events.where(F.col("event_id") != "")
+    versions = identified.groupBy("event_id", *content).agg(
+        F.count("*").alias("copies"), F.min("folder_day").alias("first_day"), F.max("folder_day").alias("last_day")
     )
     return (
         versions.groupBy("event_id")

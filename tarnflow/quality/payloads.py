@@ -7,11 +7,19 @@ columns are shuffled and never the payloads.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.numbers import count_each
+from tarnflow.functions.numbers import total_if
 from tarnflow.functions.times import DAY_S, HOUR_S, MINUTE_S, seconds_between, utc_day, written_day
-from tarnflow.functions.variants import json_type
-from tarnflow.operators.decode import DECODE_ERRORS, parse_messages, with_event_fields, with_event_instant
-from tarnflow.operators.documents import field, is_document
+from tarnflow.functions.variants import json_type, type_tag
+from tarnflow.operators.decode import (
+    DECODE_ERRORS,
+    decode_error,
+    message_text,
+    parse_messages,
+    with_event_fields,
+    with_event_instant,
+)
+from tarnflow.operators.documents import allow_repeated_names, compute_once, field, is_document
+from tarnflow.operators.offsets import count_once
 from tarnflow.schemas import EVENT_FIELDS, POSITION
 
 
@@ -24,38 +32,37 @@ def decoded_events(messages: DataFrame) -> DataFrame:
 
 def daily_rejects(messages: DataFrame) -> DataFrame:
     """For each topic and day, how many messages fail to decode, and why."""
-    error = F.col("decode_error")
+    groups = [utc_day("appended_at").alias("append_day"), decode_error().alias("error")]
+    error, counted = F.col("error"), F.col("messages")
     return (
-        parse_messages(messages)
-        .select(*POSITION, utc_day("appended_at").alias("append_day"), error)
-        .distinct()
+        count_once(parse_messages(messages, {}), groups)
         .groupBy("topic", "append_day")
         .agg(
-            F.count("*").alias("messages"),
-            *count_each(error, DECODE_ERRORS),
-            F.count_if(error.isNull()).alias("decoded"),
-            (F.count(error) / F.count("*")).alias("reject_rate"),
+            F.sum(counted).alias("messages"),
+            *[total_if(error == name, counted).alias(name) for name in DECODE_ERRORS],
+            total_if(error.isNull(), counted).alias("decoded"),
+            (total_if(error.isNotNull(), counted) / F.sum(counted)).alias("reject_rate"),
         )
     )
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Every top-level field name and JSON type in use, including those that the converter would drop."""
-    members = F.map_entries(field().cast("map<string, variant>"))
-    shape = F.transform(members, lambda member: F.struct(member.key.alias("name"), json_type(member.value).alias("type")))
-    shapes = (
-        parse_messages(messages)
-        .where(is_document())
-        .select(*POSITION, "appended_at", shape.alias("shape"))
-        .distinct()
-    )
+    """Every top-level field name and JSON type in use, including those that the converter would drop.
+
+    Messages are counted by their whole shape first. Shapes are few, and only they are taken apart into fields.
+    """
+    allow_repeated_names(messages)
+    objects = parse_messages(messages, {}).where(is_document())
+    members = compute_once(objects, members=F.try_parse_json(message_text()).cast("map<string, variant>"))
+    shape = [F.map_keys("members").alias("names"), F.transform(F.map_values("members"), type_tag).alias("tags")]
+    shapes = count_once(members, shape, F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
     return (
-        shapes.select("appended_at", F.inline("shape").alias("field_name", "json_type"))
-        .groupBy("field_name", "json_type")
+        shapes.select("messages", "first", "last", F.inline(F.arrays_zip("names", "tags")).alias("field_name", "tag"))
+        .groupBy("field_name", json_type(F.col("tag")).alias("json_type"))
         .agg(
-            F.count("*").alias("messages"),
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
             F.col("field_name").isin(*EVENT_FIELDS).alias("documented"),
         )
     )
@@ -63,18 +70,8 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 def delay_profile(messages: DataFrame) -> DataFrame:
     """For each day and band of delay, how late events arrive and how many belong to a day already over."""
-    arrivals = (
-        with_event_instant(parse_messages(messages))
-        .where(F.col("event_timestamp").isNotNull())
-        .select(
-            *POSITION,
-            utc_day("appended_at").alias("append_day"),
-            seconds_between("event_timestamp", "appended_at").alias("delay_s"),
-            written_day(F.col("event_time")).alias("written_day"),
-        )
-        .distinct()
-    )
-    delay = F.col("delay_s")
+    arrivals = with_event_instant(parse_messages(messages)).where(F.col("event_timestamp").isNotNull())
+    delay = seconds_between("event_timestamp", "appended_at")
     band = (
         F.when(delay < 0, "early")
         .when(delay < MINUTE_S, "under_1m")
@@ -82,8 +79,14 @@ def delay_profile(messages: DataFrame) -> DataFrame:
         .when(delay < DAY_S, "under_1d")
         .otherwise("days_late")
     )
-    return arrivals.groupBy("append_day", band.alias("band")).agg(
-        F.count("*").alias("messages"),
-        F.max(delay).alias("max_delay_s"),
-        F.count_if(F.col("written_day") < F.col("append_day")).alias("past_day"),
+    day = utc_day("appended_at")
+    groups = [day.alias("append_day"), band.alias("band"), (written_day(field("timestamp")) < day).alias("is_past")]
+    return (
+        count_once(arrivals, groups, F.max(delay).alias("delay_s"))
+        .groupBy("append_day", "band")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.max("delay_s").alias("max_delay_s"),
+            total_if(F.col("is_past"), F.col("messages")).alias("past_day"),
+        )
     )

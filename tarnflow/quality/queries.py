@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.quality import lake, listings, payloads, raw_files
+from tarnflow.sources.listing import converted_days
+from tarnflow.sources.raw_zone import RawTable
 from tarnflow.sources.tables import read_for_parsing, read_table, read_tables
 
 
@@ -43,22 +45,30 @@ def conflicting_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning drops and alters in each raw day."""
-    return raw_files.line_outcomes(read_for_parsing(spark, data_dir, "raw_lines"))
+    return raw_files.line_outcomes(RawTable(read_for_parsing(spark, data_dir, "raw_lines")))
 
 
 def folder_day_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How day folders differ from the UTC dates of their events."""
-    return raw_files.utc_days_by_folder(read_for_parsing(spark, data_dir, "raw_lines"))
+    return raw_files.utc_days_by_folder(RawTable(read_for_parsing(spark, data_dir, "raw_lines")))
 
 
 def raw_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's lines in the raw zone against the count logged as saved."""
-    return raw_files.batches_against_logs(*read_tables(spark, data_dir, "raw_lines", "service_logs"))
+    lines, logs = read_tables(spark, data_dir, "raw_lines", "service_logs")
+    return raw_files.batches_against_logs(RawTable(lines), logs)
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct events of each raw day, as a cheap check on duplication."""
-    return raw_files.estimate_duplication(read_for_parsing(spark, data_dir, "raw_lines"))
+    return raw_files.estimate_duplication(RawTable(read_for_parsing(spark, data_dir, "raw_lines")))
+
+
+def missed_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw events of each converted day the processed zone holds, holds differently, or lacks."""
+    listing, events = read_tables(spark, data_dir, "processed_objects", "lake_events")
+    source = RawTable(read_for_parsing(spark, data_dir, "raw_lines"))
+    return raw_files.events_left_behind(source, converted_days(listing), events)
 
 
 def replay_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:

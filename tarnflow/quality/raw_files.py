@@ -1,4 +1,4 @@
-"""Audits of what the raw zone's files hold."""
+"""Audits of what the raw zone's files hold. They take a live zone or a table of its lines alike."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,21 +6,23 @@ from pyspark.sql import functions as F
 from tarnflow.functions.keys import raw_file_batch
 from tarnflow.functions.numbers import count_each
 from tarnflow.functions.times import has_offset, utc_day
-from tarnflow.operators.clean import OUTCOMES, is_kept, trace_cleaning
+from tarnflow.operators.clean import OUTCOMES, clean_lines, is_kept, trace_cleaning
 from tarnflow.operators.components import link_holders
-from tarnflow.operators.decode import identified, parse_lines, with_event_instant
-from tarnflow.operators.documents import is_document
+from tarnflow.operators.decode import identified_lines, parse_lines, with_event_instant
+from tarnflow.operators.documents import field, is_document
 from tarnflow.operators.joins import lookup_join
-from tarnflow.sources.raw_zone import RawTable, day_file_lines
+from tarnflow.schemas import CLEAN_COLUMNS
+from tarnflow.scratch import materialize
+from tarnflow.sources.raw_zone import RawSource
 
 # 2^16 registers give a standard error of 0.4%.
 ID_SKETCH_BITS = 16
 
 
-def line_outcomes(lines: DataFrame) -> DataFrame:
+def line_outcomes(source: RawSource) -> DataFrame:
     """Account for every line of each day: what cleaning drops, and what it alters in the rest."""
     return (
-        trace_cleaning(day_file_lines(lines))
+        trace_cleaning(source.lines())
         .groupBy("folder_day")
         .agg(
             F.count("*").alias("lines"),
@@ -32,10 +34,10 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def utc_days_by_folder(lines: DataFrame) -> DataFrame:
+def utc_days_by_folder(source: RawSource) -> DataFrame:
     """How day folders, which follow the date as written, differ from the UTC dates of their events."""
-    events = with_event_instant(parse_lines(day_file_lines(lines)).where(is_document()))
-    valid_offset = F.col("event_timestamp").isNotNull() & has_offset(F.col("event_time"))
+    events = with_event_instant(parse_lines(source.lines()).where(is_document()))
+    valid_offset = F.col("event_timestamp").isNotNull() & has_offset(field("timestamp"))
     return (
         events.groupBy("folder_day", utc_day("event_timestamp").alias("utc_day"))
         .agg(F.count("*").alias("events"), F.count_if(valid_offset).alias("with_offset"))
@@ -43,17 +45,18 @@ def utc_days_by_folder(lines: DataFrame) -> DataFrame:
     )
 
 
-def batches_against_logs(lines: DataFrame, logs: DataFrame) -> DataFrame:
+def batches_against_logs(source: RawSource, logs: DataFrame) -> DataFrame:
     """Compare the lines of each batch's files with the count that its consumer last logged as saved."""
     stored = (
-        RawTable(lines)
-        .files()
+        source.lines()
+        .groupBy("object_key", "folder_day")
+        .count()
         .withColumn("batch_id", raw_file_batch(F.col("object_key")))
-        .dropna(subset=["folder_day", "batch_id"])
+        .dropna(subset=["batch_id"])
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("files"),
-            F.sum("size").alias("lines"),
+            F.sum("count").alias("lines"),
             F.min("folder_day").alias("first_day"),
             F.max("folder_day").alias("last_day"),
         )
@@ -72,10 +75,10 @@ def batches_against_logs(lines: DataFrame, logs: DataFrame) -> DataFrame:
     return stored.join(logged, "batch_id", "full").fillna(0, ["files", "lines"]).withColumn("status", status)
 
 
-def estimate_duplication(lines: DataFrame) -> DataFrame:
+def estimate_duplication(source: RawSource) -> DataFrame:
     """Estimate the distinct events of each day, and of all days in the row without one, shuffling no ids."""
     daily = (
-        identified(parse_lines(day_file_lines(lines)))
+        identified_lines(source.lines())
         .groupBy("folder_day")
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("event_id", ID_SKETCH_BITS).alias("ids"))
     )
@@ -87,10 +90,34 @@ def estimate_duplication(lines: DataFrame) -> DataFrame:
     )
 
 
+def events_left_behind(source: RawSource, converted: DataFrame, lake: DataFrame) -> DataFrame:
+    """What the raw files of the `converted` days hold, which a run over pending days alone will never look at.
+
+    Each of a day's ids is `converted` if the lake has one of its versions, `corrected` if the lake has only other
+    content under that id, and else `missing`.
+    """
+    version = F.struct(*CLEAN_COLUMNS).alias("version")
+    lines = lookup_join(source.lines(), converted.select("folder_day"), ["folder_day"], "left_semi")
+    identified = clean_lines(lines).where(is_kept() & (F.col("event_id") != ""))
+    raw = materialize(identified.select("folder_day", "event_id", version).distinct())
+    stored = lookup_join(lake, raw.select("event_id").distinct(), ["event_id"], "left_semi")
+    versions = materialize(stored.select(version, F.lit("converted").alias("fate")).distinct())
+    ids = versions.select("version.event_id", F.lit("corrected").alias("other_fate")).distinct()
+    fate = F.coalesce("fate", "other_fate", F.lit("missing"))
+    return (
+        raw.join(versions, "version", "left")
+        .groupBy("folder_day", "event_id")
+        .agg(F.max("fate").alias("fate"))
+        .join(ids, "event_id", "left")
+        .groupBy("folder_day")
+        .agg(F.count("*").alias("events"), *count_each(fate, ("converted", "corrected", "missing")))
+    )
+
+
 def overlapping_files(lines: DataFrame) -> DataFrame:
     """Group the files that share events, directly or through other files. Each group is one replay to clean up."""
-    holdings = identified(parse_lines(lines)).select(F.col("object_key").alias("holder"), "event_id")
-    files = link_holders(holdings).where(F.col("shared_ids") > 0)
+    holdings = identified_lines(lines).select(F.col("object_key").alias("holder"), "event_id")
+    files = materialize(link_holders(holdings).where(F.col("shared_ids") > 0))
     groups = files.groupBy("component").agg(F.count("*").alias("group_files"), F.sum("own_ids").alias("group_events"))
     return lookup_join(files, groups, ["component"]).select(
         F.col("holder").alias("object_key"),

@@ -1,8 +1,8 @@
 """How often, and how patiently, a refused write is tried."""
 
-import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from time import sleep
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class RetryPolicy:
         """Yield attempt numbers from 1, pausing only when the caller comes back for another."""
         yield 1
         for failures in range(1, self.tries):
-            time.sleep(self.pause_s * self.growth ** (failures - 1))
+            sleep(self.pause_s * self.growth ** (failures - 1))
             yield failures + 1
 
 

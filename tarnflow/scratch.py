@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tarnflow.sources.filesystem import StorePath
 
@@ -16,12 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster see. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tarnflow-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="tarnflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -31,8 +33,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a scratch table, which cuts their lineage and gives them exact statistics."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a checkpoint in the shared folder, which also cuts their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize rows, and work out an aggregate over them in the same pass. It is 0 where it would be null."""
+    observation = Observation()
+    kept = materialize(rows.observe(observation, measure.alias("measure")))
+    return kept, observation.get.get("measure") or 0
+
+
+def stage_table(rows: DataFrame, label: str) -> DataFrame:
+    """Compute wide rows once into a scratch table, of which later passes read only the columns they need."""
     spark = rows.sparkSession
     table = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(table)

@@ -7,6 +7,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a busy day.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A stream makes checkpoints in every batch, and Spark drops each once nothing uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the INT96 default, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression costs more than planning the query.

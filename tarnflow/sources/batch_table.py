@@ -30,24 +30,19 @@ class BatchTable:
         row = self.spark.range(1, numPartitions=1)
         self.write(row.withColumns({name: F.lit(value) for name, value in values.items()}), batch_id)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """All rows with their `batch_id`.
+    def read(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all batches, or of some of those that `batch_ids` gave, with their `batch_id`."""
+        folders = None if batch_ids is None else [f"batch_id={batch_id}" for batch_id in batch_ids]
+        return read_parquet_or_empty(self.spark, self.root, f"{self.schema}, batch_id string", folders)
 
-        A replayed batch must not see its own first attempt, so it reads only the batches `before` itself.
-        """
-        rows = read_parquet_or_empty(self.spark, self.root, f"{self.schema}, batch_id string")
-        return rows if before is None else rows.where(F.col("batch_id") < before)
-
-    def current(self, keys: Sequence[str], before: str | None = None) -> DataFrame:
-        """Read the batches as upserts: for each key, the row of the latest batch that wrote it."""
-        rows = self.read(before)
-        values = [name for name in rows.columns if name not in (*keys, "batch_id")]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
-        return latest.select(*keys, "latest.*")
+    def batch_ids(self, before: str | None = None) -> list[str]:
+        """The stored batches in order. A replayed batch asks for those `before` itself, to skip its first attempt."""
+        stored = StorePath(self.spark, self.root).partition_values("batch_id")
+        return [batch_id for batch_id in stored if before is None or batch_id < before]
 
     def next_batch_no(self) -> int:
         """The number, from 1, of the batch that follows those stored."""
-        return 1 + sum(name.startswith("batch_id=") for name in StorePath(self.spark, self.root).child_names())
+        return len(self.batch_ids()) + 1
 
 
 def numbered_batch(owner: str, number: int) -> str:

@@ -1,8 +1,10 @@
-"""Parquet tables in year=/month=/day= folders: the processed zone and its side tables."""
+"""Parquet tables in year=/month=/day= folders: the processed zone, its side tables and the history of streams."""
 
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,17 @@ from tarnflow.schemas import CLEAN_EVENT
 from tarnflow.sources.filesystem import StorePath, no_rows, read_parquet_or_empty, replace_partitions
 
 
+class Written(NamedTuple):
+    """How many rows a write stored, and in which days."""
+
+    rows: int
+    days: list[date]
+
+
 def spread_by_day(rows: DataFrame) -> DataFrame:
     """Arrange rows for writing, so that a quiet day makes one file and a busy day uses many tasks.
 
-    Adaptive execution does this from the shuffle's sizes. Stateful streams run without it, so there the days
-    are cut into equal ranges of a row hash.
+    Adaptive execution does this from the shuffle's sizes. Without it the days are cut into equal ranges of a hash.
     """
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", "folder_day")
@@ -32,46 +40,64 @@ class DayTable:
     root: str
     schema: str = CLEAN_EVENT
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> int:
-        """Make the rows the whole content of the days they fall in, and return their number.
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> Written:
+        """Make the rows the whole content of the days they fall in.
 
         Those of `days` in which no row falls are left without rows. All other days are untouched.
         """
-        written = Observation()
-        filed = self._spread(rows).observe(
-            written, F.count("*").alias("rows"), F.collect_set(F.col("folder_day").cast("string")).alias("days")
-        )
-        self._write(filed, [*DAY_PARTS])
-        filled = set(written.get["days"])
-        for day in days:
-            folder = f"{self.root}/{day_folder(day)}"
-            if day.isoformat() not in filled and StorePath(self.spark, folder).exists():
-                no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
-        return written.get["rows"]
-
-    def add_batch(self, rows: DataFrame, batch_id: str) -> None:
+        written = self._write(rows)
+        for day in self._present(set(days).difference(written.days)):
+            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.root}/{day_folder(day)}")
+        return written
+
+    def add_batch(self, rows: DataFrame, batch_id: str) -> Written:
         """Add rows to their days under a batch_id= folder, which a replay replaces.
 
         Spark expects one folder depth in a table, so feed a table either this way or by whole days.
         """
-        self._write(self._spread(rows).withColumn("batch_id", F.lit(batch_id)), [*DAY_PARTS, "batch_id"])
+        return self._write(rows, batch_id=batch_id)
+
+    def read(self, days: Iterable[date] | None = None, before: str | None = None) -> DataFrame:
+        """The rows with their `folder_day`. With `days`, the folders of other days are not even listed.
 
-    def read(self) -> DataFrame:
-        """All rows with their `folder_day`. Filters on that column prune folders before any file is opened."""
-        folders = ", ".join(f"{part} string" for part in DAY_PARTS)
-        rows = read_parquet_or_empty(self.spark, self.root, f"{self.schema}, {folders}")
+        Of a table fed by batches, `before` leaves out one batch and all that follow it.
+        """
+        folders = None if days is None else [day_folder(day) for day in self._present(days)]
+        levels = ", ".join(f"{level} string" for level in (*DAY_PARTS, "batch_id"))
+        rows = read_parquet_or_empty(self.spark, self.root, f"{self.schema}, {levels}", folders)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
         return rows.select(*self._columns(), F.concat_ws("-", *DAY_PARTS).try_cast("date").alias("folder_day"))
 
-    def read_range(self, first_day: date, last_day: date) -> DataFrame:
+    def read_range(self, first_day: date, last_day: date = date.max) -> DataFrame:
         """The rows of the folders from one day through another."""
-        return self.read().where(F.col("folder_day").between(first_day, last_day))
+        return self.read(day for day in self.days() if first_day <= day <= last_day)
+
+    def days(self) -> list[date]:
+        """The days that have a folder, in order. No day folder is opened."""
+        found = []
+        for year in StorePath(self.spark, self.root).partition_values("year"):
+            for month in StorePath(self.spark, f"{self.root}/year={year}").partition_values("month"):
+                for day in StorePath(self.spark, f"{self.root}/year={year}/month={month}").partition_values("day"):
+                    with suppress(ValueError):
+                        found.append(date.fromisoformat(f"{year}-{month}-{day}"))
+        return found
+
+    def _present(self, days: Iterable[date]) -> list[date]:
+        return [day for day in sorted(set(days)) if StorePath(self.spark, f"{self.root}/{day_folder(day)}").exists()]
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        return spread_by_day(rows.select(*self._columns(), "folder_day"))
-
-    def _write(self, rows: DataFrame, folders: list[str]) -> None:
-        filed = rows.withColumns(day_parts(F.col("folder_day"))).drop("folder_day")
-        replace_partitions(filed, self.root, folders)
+    def _write(self, rows: DataFrame, **inner_folders: str) -> Written:
+        folders = day_parts(F.col("folder_day")) | {name: F.lit(value) for name, value in inner_folders.items()}
+        days = F.concat_ws(" ", F.collect_set("folder_day").cast("array<string>"))
+        written = Observation()
+        filed = (
+            spread_by_day(rows.select(*self._columns(), "folder_day"))
+            .observe(written, F.count("*").alias("rows"), days.alias("days"))
+            .withColumns(folders)
+            .drop("folder_day")
+        )
+        replace_partitions(filed, self.root, list(folders))
+        return Written(written.get["rows"], sorted(map(date.fromisoformat, written.get["days"].split())))

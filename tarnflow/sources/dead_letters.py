@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.schemas import TABLES
+from tarnflow.schemas import POSITION, TABLES
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.topics import Topics
 
@@ -32,7 +32,18 @@ class DeadLetterTopic:
     topics: Topics
     name: str = DEFAULT_DEAD_LETTER_TOPIC
 
+    def read(self) -> DataFrame:
+        """The letters that the topic holds now. Each takes its `letter_id` from its position."""
+        messages = self.topics.read().where(F.col("topic") == self.name)
+        return messages.select(
+            F.shiftrightunsigned(F.xxhash64(*POSITION), 1).alias("letter_id"),
+            F.col("msg_key").cast("string").alias("letter_key"),
+            F.col("msg_value").cast("string").alias("letter_body"),
+            "appended_at",
+        )
+
     def write(self, rows: DataFrame, batch_id: str) -> None:
+        """Publish the letters of one batch."""
         self.topics.publish(
             rows.select(
                 F.lit(self.name).alias("topic"),

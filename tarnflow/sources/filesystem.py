@@ -1,14 +1,21 @@
 """The few file-system calls that the DataFrame API lacks, made through Hadoop so that any store works."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+# What a write raises when the store or the broker behind it refuses.
+STORE_ERRORS = (OSError, Py4JJavaError, PySparkException)
+
 
 class StorePath:
     """A file or folder in any store that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._store = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         return self._store.exists(self._path)
@@ -16,8 +23,10 @@ class StorePath:
     def is_file(self) -> bool:
         return self._store.isFile(self._path)
 
-    def size_bytes(self) -> int:
-        return self._store.getFileStatus(self._path).getLen()
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file, which is the most tasks that can read it."""
+        footer = self._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(self._settings, self._path)
+        return footer.getBlocks().size()
 
     def uri(self) -> str:
         """The absolute, percent-encoded URI."""
@@ -28,6 +37,10 @@ class StorePath:
         children = self._store.listStatus(self._path) if self.exists() else []
         return sorted(child.getPath().getName() for child in children)
 
+    def partition_values(self, column: str) -> list[str]:
+        """The sorted values of the column= folders directly inside the folder, as they are spelled there."""
+        return [name.partition("=")[2] for name in self.child_names() if name.startswith(f"{column}=")]
+
     def touch(self) -> None:
         """Create an empty marker file."""
         self._store.createNewFile(self._path)
@@ -40,16 +53,24 @@ class StorePath:
         self._store.deleteOnExit(self._path)
 
 
+def refusal_text(failure: Exception) -> str:
+    """The first line of the reason that a store gave."""
+    return str(getattr(failure, "java_exception", failure)).strip().partition("\n")[0]
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_parquet_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """A Parquet folder, which counts as empty until its first write."""
-    if not StorePath(spark, root).exists():
+def read_parquet_or_empty(spark: SparkSession, root: str, schema: str, folders: list[str] | None = None) -> DataFrame:
+    """A Parquet table, which counts as empty until its first write. With `folders`, no others are even listed."""
+    if folders == [] or not StorePath(spark, root).exists():
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(root)
+    reader = spark.read.schema(schema)
+    if folders is None:
+        return reader.parquet(root)
+    return reader.option("basePath", root).parquet(*[f"{root}/{folder}" for folder in folders])
 
 
 def replace_partitions(rows: DataFrame, root: str, folders: list[str], file_format: str = "parquet") -> None:

@@ -1,5 +1,6 @@
 """Topics on a Kafka cluster. Needs the spark-sql-kafka connector on the session's class path."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal
@@ -7,9 +8,10 @@ from typing import ClassVar, Literal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.sources.topics import DEFAULT_TOPIC
+from tarnflow.sources.topics import DEFAULT_TOPIC, FolderTopics, Topics
 
 SERVERS_SETTING = "spark.tarnflow.kafkaServers"
+SCHEME = "kafka://"
 MIB = 1024 * 1024
 
 # Client settings for acknowledged, compressed, idempotent writes and for committed-only reads.
@@ -46,26 +48,44 @@ class KafkaTopics:
         """Send messages at least once: the client's own retries are idempotent, but a repeated task is not."""
         sent = Observation()
         records = to_records(messages).observe(sent, F.count("*").alias("messages"))
-        records.write.format("kafka").options(**self._options(PRODUCER_SETTINGS)).mode("append").save()
+        records.write.format("kafka").options(**self.write_options()).mode("append").save()
         return sent.get["messages"]
 
+    def read(self) -> DataFrame:
+        """All committed messages that the topics still hold."""
+        return from_records(self.spark.read.format("kafka").options(**self.read_options()).load())
+
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """Stream at most `batch_size` messages at a time. `start` applies until there is a checkpoint."""
-        options = self._options(CONSUMER_SETTINGS) | {
-            "subscribe": ",".join(self.topics),
-            "startingOffsets": self.start,
-            # Cuts a busy partition into offset ranges, so that it is read by many tasks.
-            "minPartitions": self.spark.sparkContext.defaultParallelism,
-        }
-        if batch_size:
-            options["maxOffsetsPerTrigger"] = batch_size
-        return from_records(self.spark.readStream.format("kafka").options(**options).load())
+        return from_records(self.spark.readStream.format("kafka").options(**self.stream_options(batch_size)).load())
+
+    def write_options(self) -> dict[str, object]:
+        """The connector's options for `publish`."""
+        return self._options(PRODUCER_SETTINGS)
+
+    def read_options(self) -> dict[str, object]:
+        """The connector's options for `read`. A busy partition is cut into offset ranges for many tasks."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        return self._options(CONSUMER_SETTINGS) | {"subscribe": ",".join(self.topics), "minPartitions": tasks}
+
+    def stream_options(self, batch_size: int | None = None) -> dict[str, object]:
+        """The connector's options for `stream`."""
+        limit = {"maxOffsetsPerTrigger": batch_size} if batch_size else {}
+        return self.read_options() | {"startingOffsets": self.start} | limit
 
     def _options(self, defaults: Mapping[str, object]) -> dict[str, object]:
         settings = {"bootstrap.servers": self.servers, **defaults, **self.client_settings}
         return {f"kafka.{name}": value for name, value in settings.items()}
 
 
+def open_topics(spark: SparkSession, address: str) -> Topics:
+    """The topics at kafka://SERVERS[/TOPICS], both lists separated by commas, or else in a folder."""
+    if not address.startswith(SCHEME):
+        return FolderTopics(spark, address)
+    servers, _, topics = address.removeprefix(SCHEME).partition("/")
+    return KafkaTopics(spark, servers, (topics or DEFAULT_TOPIC).split(","))
+
+
 def to_records(messages: DataFrame) -> DataFrame:
     """Messages as the connector writes them.
 
@@ -86,3 +106,13 @@ def from_records(records: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
+
+
+def offsets_behind(read_to: str, latest: str) -> int:
+    """A stream's lag, from the `endOffset` and `latestOffset` in its progress report."""
+    positions = json.loads(read_to)
+    return sum(
+        max(end - positions.get(topic, {}).get(partition, 0), 0)
+        for topic, ends in json.loads(latest).items()
+        for partition, end in ends.items()
+    )

@@ -18,12 +18,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_files(
-    spark: SparkSession, root: str, file_format: str, folders: Sequence[str] | None = None
+    spark: SparkSession, root: str, file_format: str, folders: Sequence[str] | None = None, names: str = "*"
 ) -> DataFrame:
-    """Read the files under the root, or under some of its `folders`, and add each row's `object_key`."""
+    """Read the files with matching `names` under the root, or under some of its `folders`, with their `object_key`."""
     paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
     present = [path for path in paths if StorePath(spark, path).exists()]
-    rows = spark.read.load(present, file_format, recursiveFileLookup=True, lineSep="\n")
+    rows = spark.read.load(present, file_format, recursiveFileLookup=True, pathGlobFilter=names, lineSep="\n")
 
     root_uri = urlsplit(StorePath(spark, root).uri())
     prefix = f"{root_uri.netloc}{root_uri.path}/"

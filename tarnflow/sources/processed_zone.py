@@ -1,10 +1,15 @@
 """The processed zone: cleaned events by day, with the bookkeeping that belongs to them."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.functions.keys import PROCESSED_FILE, day_folder
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.day_table import DayTable
+from tarnflow.sources.filesystem import StorePath
 
 _BAD_LINE = "object_key string, line_no bigint, reason string, line_text string"
 _SEEN_FILE = "object_key string, size bigint, folder_day date, run int"
@@ -25,4 +30,18 @@ class ProcessedZone:
 
     def skipped_files(self) -> DataFrame:
         """The raw files that were left out because their path names no day, with the `run` that met them."""
-        return self.ledger.read().where(F.col("folder_day").isNull()).select("object_key", "run")
+        skipped = self.ledger.read().where(F.col("folder_day").isNull() & F.col("size").isNotNull())
+        return skipped.select("object_key", "run")
+
+    def protect(self, days: Iterable[date]) -> None:
+        """Record that these days hold rows which their raw files would not give back."""
+        for day in days:
+            self._protection(day).touch()
+
+    def is_protected(self, day: date) -> bool:
+        """Whether a day is recorded as protected, or holds the single Parquet file of another converter."""
+        inherited = StorePath(self.spark, f"{self.events.root}/{day_folder(day)}/{PROCESSED_FILE}")
+        return inherited.exists() or self._protection(day).exists()
+
+    def _protection(self, day: date) -> StorePath:
+        return StorePath(self.spark, f"{self.meta_root}/protected/{day.isoformat()}")

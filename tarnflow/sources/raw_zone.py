@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts, key_day, raw_file_day
+from tarnflow.operators.documents import compute_once
 from tarnflow.sources.day_table import spread_by_day
 from tarnflow.sources.filesystem import replace_partitions
 from tarnflow.sources.listing import list_files, scan_files
@@ -32,8 +33,7 @@ class RawSource(Protocol):
 
 def day_file_lines(lines: DataFrame) -> DataFrame:
     """The rows of a table of raw lines that lie in day files, with their `folder_day`."""
-    dated = lines.withColumn("folder_day", raw_file_day(F.col("object_key")))
-    return dated.where(F.col("folder_day").isNotNull())
+    return _in_day_files(lines, raw_file_day(F.col("object_key")))
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class RawZone:
 
     def write(self, lines: DataFrame) -> None:
         """Store each `line_text` under its `folder_day` and `batch_id`. A replayed batch replaces itself."""
-        self.write_as_partitioned(spread_by_day(lines))
+        self.write_as_partitioned(spread_by_day(lines.select("folder_day", "batch_id", "line_text")))
 
     def write_as_partitioned(self, lines: DataFrame) -> None:
         """Like `write`, for a caller that has decided which lines share a file."""
@@ -72,20 +72,24 @@ class RawZone:
         replace_partitions(filed, self.root, [*DAY_PARTS, "batch_id"], "text")
 
     def files(self) -> DataFrame:
-        """The non-empty files, with their bytes as `size` and with `modified_at`. No content is read."""
-        return _with_folder_day(list_files(self.spark, self.root)).withColumnRenamed("size_bytes", "size")
+        """The non-empty files, with their bytes as `size`. No content is read.
+
+        The parts in a batch folder count as one file, because a replay writes the same lines under new names.
+        """
+        parts = list_files(self.spark, self.root).withColumn("folder_day", _folder_day())
+        whole = F.regexp_replace("object_key", r"(/batch_id=[^/]+)/part-[^/]+\z", "$1").alias("object_key")
+        return parts.groupBy(whole, "folder_day").agg(F.sum("size_bytes").alias("size"))
 
     def lines(self, days: Sequence[date] | None = None) -> DataFrame:
         """The lines of day files. Large files are read in parallel, and only the given days are listed."""
         folders = None if days is None else [day_folder(day) for day in days]
-        lines = _with_folder_day(scan_files(self.spark, self.root, "text", folders))
-        return lines.where(F.col("folder_day").isNotNull()).select(
+        lines = scan_files(self.spark, self.root, "text", folders, "{*.jsonl,part-*}").select(
             "object_key",
-            "folder_day",
             F.col("value").alias("line_text"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("scan_no"),
         )
+        return _in_day_files(lines, _folder_day())
 
     def numbered(self, lines: DataFrame, wanted: Column) -> DataFrame:
         """Derive line numbers from scan order, in which the lines of one split of a file are consecutive."""
@@ -99,5 +103,9 @@ class RawZone:
         return lines.where(wanted).join(splits, split).withColumn("line_no", F.col("scan_no") + F.col("shift"))
 
 
-def _with_folder_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("folder_day", key_day(F.col("object_key"), "", _DAY_FILE_NAME))
+def _folder_day() -> Column:
+    return key_day(F.col("object_key"), "", _DAY_FILE_NAME)
+
+
+def _in_day_files(lines: DataFrame, folder_day: Column) -> DataFrame:
+    return compute_once(lines, folder_day=folder_day).where(F.col("folder_day").isNotNull())

@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnflow.schemas import TABLES
 from tarnflow.sources.filesystem import StorePath
 
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -25,14 +23,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose JSON is about to be parsed.
 
-    A file of a single row group cannot be split, and one core would parse all of it. Only such a small table
-    is dealt out to all cores first; larger ones are parsed where they are scanned.
+    A row group is read by one task. A single file with too few of them would leave most cores idle, so only such
+    a table is dealt out to all cores first. Any other is parsed where it is scanned.
     """
     rows = read_table(spark, data_dir, name)
     path = StorePath(spark, table_path(data_dir, name))
-    if path.is_file() and path.size_bytes() < ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if path.is_file() and path.row_groups() < cores / 2 else rows
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

@@ -28,8 +28,11 @@ class Topics(Protocol):
     def publish(self, messages: DataFrame) -> int:
         """Append rows of `topic`, `msg_key` and `msg_value`, each key's in `sequence_no` order. Count them."""
 
+    def read(self) -> DataFrame:
+        """The messages that are there now, with their position, `appended_at`, `msg_key` and `msg_value`."""
+
     def stream(self, batch_size: int | None = None) -> DataFrame:
-        """Stream the messages with their position, `appended_at`, `msg_key` and `msg_value`."""
+        """The same columns as a stream."""
 
 
 @dataclass(frozen=True)

@@ -1,23 +1,24 @@
 """Alert on sends that the broker did not acknowledge in time.
 
 A join of two watermarked streams would drop rows that arrive late, hold back the last sends for ever, and pair
-every send of an id with every acknowledgement of it. Here acknowledgements are reduced to the first and the
-last of each id in slots as long as the timeout. A send is confirmed exactly if the last one in its own slot is
-not before it, or the first one in the next slot is within the timeout.
+every send of an id with every acknowledgement of it. Here acknowledgements are reduced to the first and the last
+of each id in slots as long as the timeout. A send is confirmed exactly if the last one in its own slot is not
+before it, or the first one in the next slot is within the timeout.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import period_no, seconds_between
-from tarnflow.sources.batch_table import BatchTable
+from tarnflow.functions.times import period_no, utc_day
+from tarnflow.sources.day_table import DayTable
+from tarnflow.sources.upsert_table import UpsertTable
 from tarnflow.streaming.job import StreamJob
 
 ACK_TIMEOUT_S = 30
 
 _SEND = ["outbox_id", "topic", "event_id", "queued_at"]
 _SLOT = ["topic", "event_id", "slot"]
-_ALERT = "outbox_id bigint, topic string, event_id string, queued_at timestamp, withdrawn boolean"
+_ALERT = "outbox_id bigint, topic string, event_id string, queued_at timestamp"
 _SLOTTED_ACK = "topic string, event_id string, slot bigint, acked_at timestamp"
 
 
@@ -29,38 +30,45 @@ class AckWatch:
 
     def __init__(self, sends: DataFrame, acks: DataFrame, root: str, timeout_s: int = ACK_TIMEOUT_S) -> None:
         self._timeout_s = timeout_s
-        self._acks = BatchTable(sends.sparkSession, f"{root}/acks", _SLOTTED_ACK)
-        self.alerts = BatchTable(sends.sparkSession, f"{root}/alerts", _ALERT)
+        self._acks = DayTable(sends.sparkSession, f"{root}/acks", _SLOTTED_ACK)
+        self._alerts = UpsertTable(sends.sparkSession, f"{root}/alerts", _ALERT, ["outbox_id"])
         both = (
             sends.select(*_SEND)
             .unionByName(acks.select("topic", "event_id", "acked_at"), allowMissingColumns=True)
             .where(F.col("event_id") != "")
-            .withColumn("slot", period_no(F.coalesce("queued_at", "acked_at"), timeout_s))
         )
         self.job = StreamJob(both, self._match_batch, f"{root}/checkpoint")
 
-    def unconfirmed(self, before: str | None = None) -> DataFrame:
+    def unconfirmed(self) -> DataFrame:
         """The sends that stand unconfirmed, with the `deadline` after which a pager should go off."""
-        standing = self.alerts.current(["outbox_id"], before).where(~F.col("withdrawn"))
-        return standing.select(*_SEND, F.timestamp_add("SECOND", F.lit(self._timeout_s), "queued_at").alias("deadline"))
+        return self._alerts.read().withColumn("deadline", self._deadline())
 
     def _match_batch(self, batch: DataFrame, batch_id: str) -> None:
-        new_sends = batch.where(F.col("acked_at").isNull()).select(*_SEND, "slot")
-        self._acks.write(batch.where(F.col("acked_at").isNotNull()), batch_id)
-
-        # Older acknowledgements matter only near the new sends, and Parquet statistics skip the rest.
-        first_slot, last_slot = new_sends.agg(F.min("slot"), F.max("slot") + 1).first()
-        acks = self._acks.read()
-        older = acks.where((F.col("batch_id") < batch_id) & F.col("slot").between(first_slot, last_slot))
-        relevant = acks.where(F.col("batch_id") == batch_id).union(older)
-
-        standing = self.unconfirmed(before=batch_id).select(*_SEND, period_no("queued_at", self._timeout_s))
-        sends = new_sends.withColumn("alerted", F.lit(False)).union(standing.withColumn("alerted", F.lit(True)))
-        confirmed = (F.col("last_in_slot") >= F.col("queued_at")) | (
-            seconds_between("queued_at", "first_in_next") <= self._timeout_s
+        new_sends = batch.where(F.col("acked_at").isNull()).select(*_SEND)
+        new_acks = batch.where(F.col("acked_at").isNotNull()).select(
+            "topic", "event_id", self._slot("acked_at"), "acked_at", utc_day("acked_at").alias("folder_day")
         )
-        checked = sends.join(_slot_bounds(relevant), _SLOT, "left").withColumn("withdrawn", confirmed.eqNullSafe(True))
-        self.alerts.write(checked.where(F.col("withdrawn") == F.col("alerted")), batch_id)
+        acks = new_acks.unionByName(self._earlier_acks_near(new_sends, batch_id))
+        self._acks.add_batch(new_acks, batch_id)
+
+        standing = self._alerts.read(before=batch_id).withColumn("alerted", F.lit(True))
+        sends = new_sends.withColumn("alerted", F.lit(False)).unionByName(standing).select("*", self._slot("queued_at"))
+        confirmed = (F.col("last_in_slot") >= F.col("queued_at")) | (F.col("first_in_next") <= self._deadline())
+        checked = sends.join(_slot_bounds(acks), _SLOT, "left").withColumn("withdrawn", confirmed.eqNullSafe(True))
+        self._alerts.write(checked.where(F.col("withdrawn") == F.col("alerted")), batch_id)
+
+    def _earlier_acks_near(self, sends: DataFrame, batch_id: str) -> DataFrame:
+        """Only the days that the sends can reach are listed, and Parquet statistics skip their other slots."""
+        reach = F.explode(F.sequence(utc_day("queued_at"), utc_day(self._deadline())))
+        slot = period_no("queued_at", self._timeout_s)
+        days, first, last = sends.withColumn("day", reach).agg(F.collect_set("day"), F.min(slot), F.max(slot)).first()
+        return self._acks.read(days, before=batch_id).where(F.col("slot").between(first, F.lit(last) + 1))
+
+    def _slot(self, time: str) -> Column:
+        return period_no(time, self._timeout_s).alias("slot")
+
+    def _deadline(self) -> Column:
+        return F.col("queued_at") + F.make_dt_interval(secs=F.lit(self._timeout_s))
 
 
 def _slot_bounds(acks: DataFrame) -> DataFrame:

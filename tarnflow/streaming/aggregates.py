@@ -9,38 +9,37 @@ from tarnflow.functions.events import is_purchase, purchase_amount
 from tarnflow.functions.numbers import total
 from tarnflow.functions.text import strip
 from tarnflow.operators.decode import parse_messages, with_event_instant
-from tarnflow.operators.documents import field_text
-from tarnflow.sources.batch_table import BatchTable
+from tarnflow.operators.documents import field
+from tarnflow.sources.upsert_table import UpsertTable
 from tarnflow.streaming.job import StreamJob
 
 WINDOW_S = 60
 
 
-class UpsertedTable:
+class RunningTotals:
     """Keeps the result of a streaming aggregation as a table under `root`.
 
-    Each batch writes the new totals of only those keys that it changed. They are totals and not increments,
-    so a replayed batch counts nothing twice.
+    Each batch writes the new totals of only those keys that it changed. They are totals and not increments, so a
+    replayed batch counts nothing twice.
     """
 
     def __init__(self, totals: DataFrame, keys: Sequence[str], root: str) -> None:
-        self._keys = keys
-        self._changes = BatchTable(totals.sparkSession, f"{root}/rows", totals.schema.toNullable().toDDL())
-        self.job = StreamJob(totals, self._changes.write, f"{root}/checkpoint", output_mode="update")
+        self._table = UpsertTable(totals.sparkSession, root, totals.schema.toNullable().toDDL(), keys)
+        self.job = StreamJob(totals, self._table.write, f"{root}/checkpoint", output_mode="update")
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._changes.current(self._keys)
+        return self._table.read()
 
 
-def minute_metrics(messages: DataFrame, root: str, max_lateness: str | None = None) -> UpsertedTable:
+def minute_metrics(messages: DataFrame, root: str, max_lateness: str | None = None) -> RunningTotals:
     """Count events by type in 60-second windows of event time.
 
     By default every window stays open, so an event counts however late it comes. `max_lateness`, such as
     "2 days", closes older windows and frees their state.
     """
     timed = with_event_instant(parse_messages(messages)).where(F.col("event_timestamp").isNotNull())
-    events = timed.select("event_timestamp", field_text("event_type").alias("sent_type"))
+    events = timed.select("event_timestamp", field("event_type").alias("sent_type"))
     if max_lateness:
         events = events.withWatermark("event_timestamp", max_lateness)
     totals = (
@@ -54,10 +53,10 @@ def minute_metrics(messages: DataFrame, root: str, max_lateness: str | None = No
             (F.col("events") / WINDOW_S).alias("events_per_s"),
         )
     )
-    return UpsertedTable(totals, ["window_start", "event_type"], root)
+    return RunningTotals(totals, ["window_start", "event_type"], root)
 
 
-def user_state(events: DataFrame, root: str) -> UpsertedTable:
+def user_state(events: DataFrame, root: str) -> RunningTotals:
     """Keep each user's totals and newest event. Newest is by event time, so a late row overwrites nothing."""
     newest = F.max(F.struct("event_timestamp", "event_id", "event_type", "device"))
     totals = (
@@ -73,4 +72,4 @@ def user_state(events: DataFrame, root: str) -> UpsertedTable:
             newest["device"].alias("last_device"),
         )
     )
-    return UpsertedTable(totals, ["user_id"], root)
+    return RunningTotals(totals, ["user_id"], root)

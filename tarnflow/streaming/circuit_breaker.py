@@ -5,53 +5,49 @@ reported. So the outcomes are kept, and each batch works out the openings of its
 only to a success that precedes all of its own rows, because a success resets the breaker.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnflow.functions.times import HOUR_S, period_no, period_start, utc_day
 from tarnflow.operators.joins import lookup_join
+from tarnflow.operators.logs import logged
 from tarnflow.operators.ordered import fold_earlier, time_block
 from tarnflow.schemas import FAILURE_MESSAGES, SUCCESS_MESSAGES
-from tarnflow.scratch import cached
-from tarnflow.sources.batch_table import BatchTable
+from tarnflow.scratch import materialize_measured
+from tarnflow.sources.day_table import DayTable
+from tarnflow.sources.upsert_table import UpsertTable
 from tarnflow.streaming.job import StreamJob
 
 FAILURES_TO_OPEN = 3
 
-_OUTCOME = "process_name string, logged_at timestamp, logged_us bigint, log_id bigint, succeeded boolean"
-_RESET = "process_name string, reset struct<logged_us: bigint, log_id: bigint>"
-_OPENING = (
-    "opened_log_id bigint, process_name string, opened_at timestamp, closed_at timestamp, failures bigint, "
-    "withdrawn boolean"
-)
+_OUTCOME = "process_name string, logged_at timestamp, log_id bigint, succeeded boolean"
+_HOUR = ["process_name", "hour", "succeeded"]
+_HOUR_MARK = "process_name string, hour bigint, succeeded boolean, last struct<logged_at: timestamp, log_id: bigint>"
+_OPENING = "opened_log_id bigint, process_name string, opened_at timestamp, closed_at timestamp, failures bigint"
 
 
 def find_openings(outcomes: DataFrame, threshold: int = FAILURES_TO_OPEN) -> DataFrame:
     """One row for each run of at least `threshold` failures of a process.
 
-    A run is known by the success that ends it. Of each hour of a run only the first few failures and the count
+    A run is known by the success that ends it. Of each minute of a run only the first few failures and the count
     go on, so even a process that never recovers is not handled by one task.
     """
-    outcomes = outcomes.select("process_name", "logged_at", "log_id", "succeeded").distinct()
-    success = F.when(F.col("succeeded"), F.struct("logged_at", "log_id"))
-    backwards = [F.desc("logged_at"), F.desc("log_id")]
+    order = ["logged_at", "log_id"]
+    outcomes = outcomes.select("process_name", *order, "succeeded").distinct()
+    success = F.when(F.col("succeeded"), F.struct(*order))
+    backwards = [F.desc(name) for name in order]
     ended = fold_earlier(outcomes, ["process_name"], backwards, -time_block("logged_at"), end=(F.min, success))
 
     run = Window.partitionBy("process_name", "end")
-    hour = Window.partitionBy("process_name", "end", "hour")
+    block = Window.partitionBy("process_name", "end", "block")
     place = F.col("place")
+    run_failures = F.sum(F.when(place == 1, F.col("failures"))).over(run)
     return (
         ended.where(~F.col("succeeded"))
-        .withColumn("hour", time_block("logged_at"))
-        .withColumns(
-            {"place": F.row_number().over(hour.orderBy("logged_at", "log_id")), "failures": F.count("*").over(hour)}
-        )
+        .withColumn("block", time_block("logged_at"))
+        .withColumns({"place": F.row_number().over(block.orderBy(*order)), "failures": F.count("*").over(block)})
         .where(place <= threshold)
-        .withColumns(
-            {
-                "place": F.row_number().over(run.orderBy("logged_at", "log_id")),
-                "failures": F.sum(F.when(place == 1, F.col("failures"))).over(run),
-            }
-        )
+        .withColumns({"place": F.row_number().over(run.orderBy(*order)), "failures": run_failures})
         .where(place == threshold)
         .select(
             F.col("log_id").alias("opened_log_id"),
@@ -69,53 +65,54 @@ class CircuitBreakers:
     def __init__(self, logs: DataFrame, root: str, threshold: int = FAILURES_TO_OPEN) -> None:
         spark = logs.sparkSession
         self._threshold = threshold
-        self._outcomes = BatchTable(spark, f"{root}/outcomes", _OUTCOME)
-        self._resets = BatchTable(spark, f"{root}/resets", _RESET)
-        self._openings = BatchTable(spark, f"{root}/openings", _OPENING)
-        outcomes = logs.where(F.col("message").isin(*FAILURE_MESSAGES, *SUCCESS_MESSAGES)).select(
+        self._outcomes = DayTable(spark, f"{root}/outcomes", _OUTCOME)
+        self._hours = UpsertTable(spark, f"{root}/hours", _HOUR_MARK, _HOUR)
+        self._openings = UpsertTable(spark, f"{root}/openings", _OPENING, ["opened_log_id"])
+        outcomes = logs.where(logged(*FAILURE_MESSAGES, *SUCCESS_MESSAGES)).select(
             "process_name",
             "logged_at",
-            F.unix_micros("logged_at").alias("logged_us"),
             "log_id",
-            F.col("message").isin(*SUCCESS_MESSAGES).alias("succeeded"),
+            logged(*SUCCESS_MESSAGES).alias("succeeded"),
+            utc_day("logged_at").alias("folder_day"),
         )
         self.job = StreamJob(outcomes, self._update, f"{root}/checkpoint")
 
-    def openings(self, before: str | None = None) -> DataFrame:
+    def openings(self) -> DataFrame:
         """One row for each opening. `closed_at` is null while the breaker is still open."""
-        return self._openings.current(["opened_log_id"], before).where(~F.col("withdrawn")).drop("withdrawn")
+        return self._openings.read()
 
     def _update(self, batch: DataFrame, batch_id: str) -> None:
-        moment = F.struct("logged_us", "log_id")
-        processes = batch.groupBy("process_name").agg(
-            F.min(moment).alias("first"), F.max(F.when(F.col("succeeded"), moment)).alias("reset")
-        )
-        self._outcomes.write(batch, batch_id)
-        self._resets.write(processes, batch_id)
-
-        with cached(self._restart_points(processes.drop("reset"), batch_id)) as restarts:
-            oldest = restarts.agg(F.min(F.struct("since_us"))["since_us"]).first()[0]
-            history = self._outcomes.read()
-            recent = history if oldest is None else history.where(F.col("logged_us") >= oldest)
-            found = find_openings(_after(recent, restarts, "logged_at", "log_id"), self._threshold)
-            reported = _after(self.openings(before=batch_id), restarts, "opened_at", "opened_log_id")
-            self._openings.write(_revisions(found, reported), batch_id)
-
-    def _restart_points(self, processes: DataFrame, batch_id: str) -> DataFrame:
-        """For each process of a batch, the latest known reset before its `first` row. Null if there is none."""
-        usable = F.max(F.when(F.col("reset") < F.col("first"), F.col("reset")))
+        hours = batch.withColumn("hour", period_no("logged_at", HOUR_S)).groupBy(*_HOUR)
+        self._hours.write(hours.agg(F.max(_moment()).alias("last")), batch_id)
+        self._outcomes.add_batch(batch, batch_id)
+
+        restarts, first_day = materialize_measured(self._restart_points(batch), F.min(utc_day("since.logged_at")))
+        if first_day:
+            recent = _after(self._outcomes.read_range(first_day), restarts, _moment())
+            reported = _after(self._openings.read(before=batch_id), restarts, _moment("opened_at", "opened_log_id"))
+            self._openings.write(_revisions(find_openings(recent, self._threshold), reported), batch_id)
+
+    def _restart_points(self, batch: DataFrame) -> DataFrame:
+        """For each process of a batch, a known success before its first row, or else the start of its first hour."""
+        success = F.max(F.when(F.col("succeeded") & (F.col("last") < F.col("first")), F.col("last")))
+        beginning = _moment(period_start(F.min("hour"), HOUR_S), F.lit(None).cast("bigint"))
         return (
-            processes.join(self._resets.read(before=batch_id), "process_name", "left")
+            batch.groupBy("process_name")
+            .agg(F.min(_moment()).alias("first"))
+            .join(self._hours.read(), "process_name")
             .groupBy("process_name")
-            .agg(usable["logged_us"].alias("since_us"), usable["log_id"].alias("since_id"))
+            .agg(F.coalesce(success, beginning).alias("since"))
         )
 
 
-def _after(rows: DataFrame, restarts: DataFrame, time: str, log_id: str) -> DataFrame:
-    """The rows that follow the restart point of their process. A null point sorts before everything."""
-    moment = F.struct(F.unix_micros(time).alias("since_us"), F.col(log_id).alias("since_id"))
-    placed = lookup_join(rows, restarts, ["process_name"])
-    return placed.where(moment > F.struct("since_us", "since_id")).select(*rows.columns)
+def _moment(time: Column | str = "logged_at", log_id: Column | str = "log_id") -> Column:
+    """A row's place in the order of its process. A null id sorts before every row of its time."""
+    return F.named_struct(F.lit("logged_at"), time, F.lit("log_id"), log_id)
+
+
+def _after(rows: DataFrame, restarts: DataFrame, moment: Column) -> DataFrame:
+    """The rows that follow the restart point of their process."""
+    return lookup_join(rows, restarts, ["process_name"]).where(moment > F.col("since")).select(*rows.columns)
 
 
 def _revisions(found: DataFrame, reported: DataFrame) -> DataFrame:

@@ -1,24 +1,65 @@
-"""Pass each event on once from a stream with redeliveries and republished copies."""
+"""Pass each message, or each event, on once from a stream with redeliveries and republished copies."""
 
-from collections.abc import Sequence
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from tarnflow.operators.decode import identified, parse_messages
-from tarnflow.schemas import TABLES
+from tarnflow.functions.offsets import offset_bit, word_start
+from tarnflow.functions.times import utc_day
+from tarnflow.operators.decode import identified_messages
+from tarnflow.operators.joins import lookup_join
+from tarnflow.schemas import PARTITION, TABLES
 from tarnflow.sources.batch_table import BatchTable
+from tarnflow.sources.day_table import DayTable
 from tarnflow.streaming.job import StreamJob
 
+_WORD = [*PARTITION, "word_start"]
+
 
-def first_arrivals(messages: DataFrame, keys: Sequence[str], memory: str | None = None) -> DataFrame:
-    """Keep the first message of each key. The keys live in the state store and survive restarts.
+class SeenPositions:
+    """Remembers for good which positions a stream has delivered, in one bit each.
 
-    They are remembered for good unless `memory`, such as "7 days", bounds that. Messages appended that long
-    before the newest one are then ignored.
+    Copies of a message share its broker time, so a batch looks only into the days on which its own were appended.
     """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._words = DayTable(spark, root, "topic string, partition_id bigint, word_start bigint, bits bigint")
+
+    def drop_seen(self, messages: DataFrame, batch_id: str) -> DataFrame:
+        """Record the positions of a batch, and return the messages that no earlier batch held."""
+        day = utc_day("appended_at").alias("folder_day")
+        words = messages.groupBy(*PARTITION, word_start(), day).agg(F.bit_or(offset_bit()).alias("bits"))
+        earlier = self._words.read(self._words.add_batch(words, batch_id).days, before=batch_id)
+        if earlier.isEmpty():
+            return messages
+        repeats = (
+            earlier.withColumnRenamed("bits", "earlier_bits")
+            .join(words, [*_WORD, "folder_day"])
+            .groupBy(*_WORD)
+            .agg(F.bit_or(F.col("bits").bitwiseAND(F.col("earlier_bits"))).alias("repeated"))
+            .where(F.col("repeated") != 0)
+        )
+        placed = lookup_join(messages.select("*", word_start()), repeats, _WORD, "left")
+        return placed.where(F.zeroifnull("repeated").bitwiseAND(offset_bit()) == 0).select(*messages.columns)
+
+
+def first_arrivals(events: DataFrame, memory: str | None = None) -> DataFrame:
+    """Keep the first message of each `event_id`. The ids live in the state store and survive restarts.
+
+    They are remembered for good unless `memory`, such as "7 days", bounds that. Messages appended that long before
+    the newest one are then ignored.
+
+    Spark shuffles every copy to the task that holds its id. So copies that meet in one Arrow batch are dropped
+    beforehand, which thins an id with a third of all rows by thousands to one. Only the ids visit Python.
+    """
+
+    def first_in_batch(ids: pd.Series) -> pd.Series:
+        return ~ids.duplicated()
+
+    thinned = events.where(F.pandas_udf(first_in_batch, "boolean").asNondeterministic()("event_id"))
     if memory is None:
-        return messages.dropDuplicates(list(keys))
-    return messages.withWatermark("appended_at", memory).dropDuplicatesWithinWatermark(list(keys))
+        return thinned.dropDuplicates(["event_id"])
+    return thinned.withWatermark("appended_at", memory).dropDuplicatesWithinWatermark(["event_id"])
 
 
 class UniqueEvents:
@@ -27,5 +68,5 @@ class UniqueEvents:
     def __init__(self, messages: DataFrame, root: str, memory: str | None = None) -> None:
         schema = f"event_id string, {TABLES['topic_messages']}"
         self.table = BatchTable(messages.sparkSession, f"{root}/events", schema)
-        events = identified(parse_messages(messages)).select("event_id", *messages.columns)
-        self.job = StreamJob(first_arrivals(events, ["event_id"], memory), self.table.write, f"{root}/checkpoint")
+        events = first_arrivals(identified_messages(messages), memory)
+        self.job = StreamJob(events, self.table.write, f"{root}/checkpoint")

@@ -6,8 +6,10 @@ from itertools import count
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnflow.scratch import scratch_folder
 from tarnflow.sources.filesystem import StorePath
 from tarnflow.sources.raw_zone import RawZone
+from tarnflow.sources.tables import read_table, table_path
 from tarnflow.streaming.job import StreamJob
 
 
@@ -15,11 +17,20 @@ class PlannedCrash(RuntimeError):
     """The stop that a drill forces."""
 
 
-def record_for_replay(rows: DataFrame, folder: str, batches: int, *order: str) -> int:
-    """Write rows as files that each hold a range of `order`. Returns the files to read in each batch."""
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
-    return files_per_batch
+def in_batches(spark: SparkSession, data_dir: str, name: str, batches: int, *order: str) -> tuple[str, int]:
+    """A path from which a table streams in about that many batches, and the files to read in each.
+
+    A table with enough files is streamed where it lies. A smaller one is first cut into ranges of `order`.
+    """
+    rows = read_table(spark, data_dir, name)
+    files = len(rows.inputFiles())
+    if files >= batches:
+        return table_path(data_dir, name), files // batches
+    folder = f"{scratch_folder(spark, 'replay')}/{name}"
+    cores = spark.sparkContext.defaultParallelism
+    ranges = rows.repartitionByRange(batches * cores, *order)
+    ranges.write.parquet(folder)
+    return folder, cores
 
 
 def crash_before_commit(job: StreamJob, after_batches: int = 1) -> bool:
@@ -45,7 +56,8 @@ def drain_until(job: StreamJob, expected: type[Exception]) -> bool:
     return False
 
 
-def unwritable_zone(spark: SparkSession, path: str) -> RawZone:
+def unwritable_zone(spark: SparkSession) -> RawZone:
     """A raw zone that really refuses every write, because a file stands where its parent folder should be."""
-    StorePath(spark, path).touch()
-    return RawZone(spark, f"{path}/raw")
+    obstacle = f"{scratch_folder(spark, 'outage')}/store"
+    StorePath(spark, obstacle).touch()
+    return RawZone(spark, f"{obstacle}/raw")

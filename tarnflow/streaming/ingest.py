@@ -4,31 +4,29 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import total
-from tarnflow.operators.decode import route_messages
+from tarnflow.operators.decode import message_line, route_messages
 from tarnflow.operators.letters import CONSUMER_LIST, build_letters
 from tarnflow.retry import SAVE_RETRIES, RetryPolicy
 from tarnflow.schemas import PARTITION, POSITION, RAW_WRITER_GROUP, TABLES
 from tarnflow.scratch import cached
+from tarnflow.service_log import log_event
 from tarnflow.sources.batch_table import BatchTable, unique_batch
 from tarnflow.sources.dead_letters import LetterSink, dead_letter_table
+from tarnflow.sources.filesystem import STORE_ERRORS, refusal_text
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.topics import Topics
-from tarnflow.streaming.dedup import first_arrivals
+from tarnflow.streaming.dedup import SeenPositions
 from tarnflow.streaming.job import StreamJob
 
-log = logging.getLogger(__name__)
-
 EVENTS_PER_LETTER = 1000
 
-_STORE_ERRORS = (OSError, Py4JJavaError, PySparkException)
-_BATCH_METRICS = "events bigint, rejected bigint, failed_tries bigint, dead_letters bigint, seconds double"
+_COUNTERS = ("events", "rejected", "failed_tries", "dead_letters")
 
 
 class BatchNotStored(RuntimeError):
@@ -46,8 +44,7 @@ class RawIngest:
 
     A batch that the zone keeps refusing is dead-lettered, and the stream then fails without recording it, so a
     restart stores it after all. Put `state_root` in another store, or send letters to a topic through
-    `letter_sink`, so that they can be written during such an outage. `mirrors` get a best-effort copy of every
-    batch.
+    `letter_sink`, so that they can be written during such an outage. `mirrors` get a best-effort copy of every batch.
     """
 
     zone: RawZone
@@ -59,69 +56,76 @@ class RawIngest:
 
     @property
     def quarantine(self) -> BatchTable:
+        """The messages that were set aside."""
         return message_quarantine(self.zone.spark, f"{self.state_root}/quarantine")
 
     @property
     def dead_letters(self) -> BatchTable:
+        """The letters of refused batches, unless they go to a `letter_sink`."""
         return dead_letter_table(self.zone.spark, f"{self.state_root}/dead_letters")
 
     @property
     def metrics(self) -> BatchTable:
-        return BatchTable(self.zone.spark, f"{self.state_root}/metrics", _BATCH_METRICS)
-
-    def job(self, source: Topics, batch_size: int | None = None, memory: str | None = None) -> StreamJob:
-        """The stream from `source` into the zone.
+        """One row of counts and seconds for each stored batch, and one for each that was given up."""
+        counters = ", ".join(f"{name} bigint" for name in _COUNTERS)
+        return BatchTable(self.zone.spark, f"{self.state_root}/metrics", f"{counters}, seconds double")
 
-        Where a source may deliver a position twice, positions are remembered: for good, or for `memory`.
-        """
-        messages = source.stream(batch_size)
-        if source.may_repeat_positions:
-            messages = first_arrivals(messages, POSITION, memory)
-        return StreamJob(messages, self.store_batch, f"{self.state_root}/checkpoint")
+    def job(self, source: Topics, batch_size: int | None = None) -> StreamJob:
+        """The stream from `source` into the zone. A position that the source delivers twice is stored once."""
+        checkpoint = f"{self.state_root}/checkpoint"
+        seen = SeenPositions(self.zone.spark, f"{checkpoint}/positions") if source.may_repeat_positions else None
+        return StreamJob(source.stream(batch_size), partial(self._store_batch, seen), checkpoint)
 
     def counters(self) -> DataFrame:
         """One row of totals over all runs."""
         return self.metrics.read().agg(
-            total("events").alias("events"),
+            *[total(name).alias(name) for name in _COUNTERS],
             F.count_if(F.col("events") > 0).alias("batches"),
-            total("rejected").alias("rejected"),
-            total("failed_tries").alias("failed_tries"),
-            total("dead_letters").alias("dead_letters"),
             F.try_divide(F.sum("events"), F.sum("seconds")).alias("events_per_s"),
         )
 
-    def store_batch(self, messages: DataFrame, batch_id: str) -> None:
+    def _store_batch(self, seen: SeenPositions | None, messages: DataFrame, batch_id: str) -> None:
         """Decode a batch once, and write its lines, its rejects and its metrics. An empty one writes nothing."""
         started = time.monotonic()
         storable = F.col("reason").isNull()
-        routed = route_messages(messages).withColumn("msg_value", F.when(~storable, F.col("msg_value")))
-        with cached(routed):
-            events, rejected = routed.agg(F.count_if(storable), F.count_if(~storable)).first()
-            failed_tries = self._save(routed.where(storable), batch_id, started) if events else 0
+        with cached(route_messages(messages.distinct() if seen else messages)) as routed:
+            fresh = seen.drop_seen(routed, batch_id) if seen else routed
+            events, rejected = fresh.agg(F.count_if(storable), F.count_if(~storable)).first()
+            failed_tries = self._save(fresh.where(storable), events, batch_id, started) if events else 0
             if rejected:
-                self.quarantine.write(routed.where(~storable), batch_id)
+                self.quarantine.write(fresh.where(~storable), batch_id)
         if events or rejected:
             self._record(batch_id, started, events=events, rejected=rejected, failed_tries=failed_tries)
 
-    def _save(self, events: DataFrame, batch_id: str, started: float) -> int:
-        """Write the lines, and return how many tries failed first."""
-        lines = events.select(*POSITION, "folder_day", "line_text", F.lit(batch_id).alias("batch_id"))
+    def _save(self, messages: DataFrame, events: int, batch_id: str, started: float) -> int:
+        """Write the messages as lines, and return how many tries failed first."""
+        log = partial(log_event, batch_id=batch_id, event_count=events)
+        lines = messages.withColumns({"line_text": message_line(), "batch_id": F.lit(batch_id)})
         for attempt in self.retries.attempts():
             error = _refusal(self.zone, lines)
             if error is None:
-                for mirror in self.mirrors:
-                    _refusal(mirror, lines)
+                log("save_ok", attempt=attempt)
+                self._mirror(lines, batch_id)
                 return attempt - 1
+            log("save_failed", logging.ERROR, attempt=attempt, error=error)
 
         with cached(self._letters(lines, batch_id, error)) as letters:
             (self.letter_sink or self.dead_letters).write(letters, batch_id)
             self._record(unique_batch(batch_id), started, failed_tries=attempt, dead_letters=letters.count())
+        log("save_dead_letter", logging.WARNING, error=error)
         raise BatchNotStored(f"Batch {batch_id} was dead-lettered after {attempt} tries: {error}")
 
+    def _mirror(self, lines: DataFrame, batch_id: str) -> None:
+        for mirror in self.mirrors:
+            error = _refusal(mirror, lines)
+            if error is not None:
+                log_event("mirror_failed", logging.WARNING, batch_id=batch_id, mirror=mirror.root, error=error)
+
     def _letters(self, lines: DataFrame, batch_id: str, error: str) -> DataFrame:
-        events = lines.withColumn("chunk", F.floor(F.col("msg_offset") / EVENTS_PER_LETTER))
+        chunk = F.floor(F.col("msg_offset") / EVENTS_PER_LETTER).alias("chunk")
+        events = lines.select(*POSITION, chunk, F.col("line_text").alias("event_json"))
         return build_letters(
-            events.withColumnsRenamed({"msg_offset": "sequence_no", "line_text": "event_json"}),
+            events.withColumnRenamed("msg_offset", "sequence_no"),
             [*PARTITION, "chunk"],
             CONSUMER_LIST,
             key=F.lit(batch_id),
@@ -132,17 +136,13 @@ class RawIngest:
         )
 
     def _record(self, batch_id: str, started: float, **counts: int) -> None:
-        counts = dict.fromkeys(("events", "rejected", "failed_tries", "dead_letters"), 0) | counts
-        self.metrics.write_row(batch_id, seconds=time.monotonic() - started, **counts)
-        log.info("Batch %s: %s", batch_id, counts)
+        self.metrics.write_row(batch_id, seconds=time.monotonic() - started, **dict.fromkeys(_COUNTERS, 0) | counts)
 
 
 def _refusal(zone: RawZone, lines: DataFrame) -> str | None:
     """Try one write. Returns why the store refused it, or None if it did not."""
     try:
         zone.write(lines)
-    except _STORE_ERRORS as failure:
-        reason = str(getattr(failure, "java_exception", failure)).partition("\n")[0]
-        log.warning("%s refused a batch: %s", zone.root, reason)
-        return reason
+    except STORE_ERRORS as failure:
+        return refusal_text(failure)
     return None

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import total
-from tarnflow.operators.decode import parse_messages
-from tarnflow.operators.documents import is_document
+from tarnflow.operators.decode import decode_error, parse_messages
+from tarnflow.operators.documents import compute_once, is_document
 from tarnflow.schemas import PARTITION
-from tarnflow.scratch import cached
+from tarnflow.scratch import materialize
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.filesystem import StorePath
 from tarnflow.sources.topics import FolderTopics, Topics
 from tarnflow.streaming.job import StreamJob
 
+_COUNTS = ("events_processed", "rejected", "value_bytes")
 _TOPIC_METRICS = (
-    "topic string, events_processed bigint, rejected bigint, value_bytes bigint, rows_to_date bigint, "
-    "lag bigint, seconds double, events_per_s double"
+    "topic string, events_processed bigint, rejected bigint, value_bytes bigint, lag bigint, "
+    "counted_until timestamp, seconds double, events_per_s double"
 )
 _TAIL_COUNTS = (
     "topic string, partition_id bigint, received bigint, errors bigint, first_offset bigint, last_offset bigint"
@@ -40,7 +41,7 @@ class TopicMeter:
             self.metrics.read()
             .groupBy("topic")
             .agg(
-                *[F.sum(name).alias(name) for name in ("events_processed", "rejected", "value_bytes")],
+                *[F.sum(name).alias(name) for name in _COUNTS],
                 F.max_by("lag", "batch_id").alias("final_lag"),
                 F.count_if(held_rows).alias("batches"),
                 F.zeroifnull(F.try_divide(F.sum("events_processed"), busy_seconds)).alias("events_per_s"),
@@ -49,36 +50,39 @@ class TopicMeter:
 
     def _measure_batch(self, messages: DataFrame, batch_id: str) -> None:
         started = time.monotonic()
-        counts = (
-            parse_messages(messages)
-            .groupBy("topic")
-            .agg(
-                F.count("*").alias("rows"),
-                F.count_if(is_document()).alias("decoded"),
+        decoded = parse_messages(messages).groupBy("topic")
+        counts = materialize(
+            decoded.agg(
+                F.count_if(is_document()).alias("events_processed"),
+                F.count_if(~is_document()).alias("rejected"),
                 total(F.octet_length("msg_value")).alias("value_bytes"),
+                (-F.count("*")).alias("lag"),
             )
         )
-        with cached(counts):
-            counts.count()
-            seconds = time.monotonic() - started
-            available = self._source.read().select("topic", F.lit(1).alias("available"))
-            earlier = self.metrics.read(before=batch_id).select("topic", "rows_to_date")
-            rows_to_date = F.zeroifnull(F.max("rows_to_date")) + total("rows")
-            metrics = (
-                counts.unionByName(available, allowMissingColumns=True)
-                .unionByName(earlier, allowMissingColumns=True)
-                .groupBy("topic")
-                .agg(
-                    total("decoded").alias("events_processed"),
-                    (total("rows") - total("decoded")).alias("rejected"),
-                    total("value_bytes").alias("value_bytes"),
-                    rows_to_date.alias("rows_to_date"),
-                    F.greatest(total("available") - rows_to_date, F.lit(0)).alias("lag"),
-                    F.lit(seconds).alias("seconds"),
-                    (total("decoded") / seconds).alias("events_per_s"),
-                )
+        seconds = time.monotonic() - started
+        metrics = (
+            counts.unionByName(self._backlog(batch_id), allowMissingColumns=True)
+            .groupBy("topic")
+            .agg(
+                *[total(name).alias(name) for name in _COUNTS],
+                F.greatest(total("lag"), F.lit(0)).alias("lag"),
+                F.max("counted_until").alias("counted_until"),
+                F.lit(seconds).alias("seconds"),
+                (total("events_processed") / seconds).alias("events_per_s"),
             )
-            self.metrics.write(metrics, batch_id)
+        )
+        self.metrics.write(metrics, batch_id)
+
+    def _backlog(self, batch_id: str) -> DataFrame:
+        """Parts of each topic's `lag` before a batch: what the last one left, and the rows of newer files.
+
+        Files are chosen by the time of their writing, so each is counted once and never opened again.
+        """
+        left = self.metrics.read(self.metrics.batch_ids(before=batch_id)[-1:]).select("topic", "lag", "counted_until")
+        counted_us = left.agg(F.zeroifnull(F.max(F.unix_micros("counted_until")))).first()[0]
+        written_at = F.col("_metadata.file_modification_time")
+        newer = self._source.read().where(written_at > F.timestamp_micros(F.lit(counted_us)))
+        return left.union(newer.select("topic", F.lit(1), written_at))
 
 
 class TopicTail:
@@ -106,10 +110,11 @@ class TopicTail:
         return _add_up(self._counts.read())
 
     def _count_batch(self, messages: DataFrame, batch_id: str) -> None:
-        counts = parse_messages(messages).select(
+        readable = is_document() | (decode_error() == "not_object")
+        counts = compute_once(parse_messages(messages), readable=readable).select(
             *PARTITION,
-            F.col("is_json").cast("bigint").alias("received"),
-            (~F.col("is_json")).cast("bigint").alias("errors"),
+            F.col("readable").cast("bigint").alias("received"),
+            (~F.col("readable")).cast("bigint").alias("errors"),
             F.col("msg_offset").alias("first_offset"),
             F.col("msg_offset").alias("last_offset"),
         )

@@ -23,7 +23,7 @@ from tarnflow.streaming.ack_timeouts import AckWatch
 from tarnflow.streaming.aggregates import minute_metrics, user_state
 from tarnflow.streaming.circuit_breaker import CircuitBreakers
 from tarnflow.streaming.dedup import UniqueEvents
-from tarnflow.streaming.drills import crash_before_commit, drain_until, record_for_replay, unwritable_zone
+from tarnflow.streaming.drills import crash_before_commit, drain_until, in_batches, unwritable_zone
 from tarnflow.streaming.end_to_end import clean_continuously, ingest_and_convert
 from tarnflow.streaming.ingest import BatchNotStored, RawIngest, message_quarantine
 from tarnflow.streaming.meters import TopicMeter, TopicTail
@@ -41,19 +41,19 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every message that the consumer cannot store, and list each with its position and reason."""
     quarantine = message_quarantine(spark, scratch_folder(spark, "quarantine"))
     routed = route_messages(read_for_parsing(spark, data_dir, "topic_messages"))
-    quarantine.write(routed.where(F.col("reason").isNotNull()).drop("line_text").distinct(), "export")
+    quarantine.write(routed.where(F.col("reason").isNotNull()).distinct(), "export")
     value_bytes = F.octet_length("msg_value").cast("bigint")
     return quarantine.read().select(*POSITION, "appended_at", "reason", value_bytes.alias("value_bytes"))
 
 
-def ingest_restart_replay(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def ingest_restart_replay(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Rehearse a crash between storing and committing, and count what the outputs hold in the end.
 
     The quarantine is the row without a day.
     """
     ingest = _new_ingest(spark)
     job = ingest.job(*_replayed_topics(spark, data_dir, batches))
-    crash_before_commit(job, after_batches=batches)
+    crash_before_commit(job, after_batches=2)
     job.drain()
     job.drain()
     stored = _stored_events(ingest.zone).select("folder_day", "event_id")
@@ -67,7 +67,7 @@ def ingest_outage_dead_letter(spark: SparkSession, data_dir: str, batches: int =
     """Rehearse an outage of the raw zone and the restart after it; count stored and dead-lettered events by day."""
     ingest = _new_ingest(spark)
     source, batch_size = _replayed_topics(spark, data_dir, batches)
-    during_outage = replace(ingest, zone=unwritable_zone(spark, f"{ingest.state_root}/outage"))
+    during_outage = replace(ingest, zone=unwritable_zone(spark))
     drain_until(during_outage.job(source, batch_size), BatchNotStored)
     ingest.job(source, batch_size).drain()
 
@@ -112,7 +112,7 @@ def live_broker_io(spark: SparkSession, data_dir: str, topic: str = "events-roun
         broker = FolderTopics(spark, scratch_folder(spark, "topics"))
     ingest = _new_ingest(spark)
     ingest.job(broker).drain()
-    sent = publish_outbox(read_table(spark, data_dir, "outbox_events").withColumn("topic", F.lit(topic)), broker)
+    sent = publish_outbox(read_table(spark, data_dir, "outbox_events"), broker, topic)
     ingest.job(broker).drain()
     return ingest.counters().select(
         F.lit("kafka" if servers else "folder").alias("broker"),
@@ -125,11 +125,8 @@ def live_broker_io(spark: SparkSession, data_dir: str, topic: str = "events-roun
 
 def stream_raw_to_lake(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Clean raw lines as a stream that is stopped and restarted once, and total the Parquet zone by day."""
-    folder = scratch_folder(spark, "lake-feed")
-    landing = f"{folder}/landing"
-    lines = read_table(spark, data_dir, "raw_lines")
-    batch_size = record_for_replay(lines, landing, batches, "object_key", "line_no")
-    processed = ProcessedZone(spark, f"{folder}/processed")
+    landing, batch_size = in_batches(spark, data_dir, "raw_lines", batches, "object_key", "line_no")
+    processed = ProcessedZone(spark, scratch_folder(spark, "processed"))
     job = clean_continuously(stream_parquet(spark, landing, TABLES["raw_lines"], batch_size), processed)
     crash_before_commit(job)
     job.drain()
@@ -215,9 +212,8 @@ def _exported_topics(spark: SparkSession, data_dir: str) -> FolderTopics:
 
 def _replayed_topics(spark: SparkSession, data_dir: str, batches: int) -> tuple[FolderTopics, int]:
     """The exported messages as a source, with the batch size at which it takes that many batches."""
-    topics = FolderTopics(spark, f"{scratch_folder(spark, 'replay')}/topics")
-    messages = read_table(spark, data_dir, "topic_messages")
-    return topics, record_for_replay(messages, topics.root, batches, "appended_at", *POSITION)
+    folder, batch_size = in_batches(spark, data_dir, "topic_messages", batches, "appended_at", *POSITION)
+    return FolderTopics(spark, folder), batch_size
 
 
 def _stored_events(zone: RawZone) -> DataFrame:
