@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 from tarnflow.schemas import TABLES
 
 TOPICS = ["events-000", "events-001", "007", "ü/x y:%=+"]
-IDS = ["hot", None, "", " ", " hot\t", "HOT", "007", "7", "​", "é", "～", "\U0001f600"]
+IDS = ["hot", None, "", " ", "\u2003hot\t", "HOT", "007", "7", "\u200b", "é", "～", "\U0001f600"]
 IDS += [f"{number:08x}-0000-4000-8000-000000000000" for number in range(400)]
 TYPES = ["purchase", *["click", "login", "logout"] * 4, " purchase\xa0", "Purchase", "", "other", "view"]
 USERS = ["user_7", None, "", " user_7", "user_1", "user_2", "user_3", "user_٣", "user_4\n", "～", "\U0001f600"]
 DEVICES = ["mobile", "desktop", "tablet", None, "", "\x1cmobile\x85", "a\r\nb", 'say "hi" \\']
-PLACES = ["USA", "UK", "India", None, "", "usa", "São Paulo ", "x" * 300]
+PLACES = ["USA", "UK", "India", None, "", "usa", "São Paulo\u2028", "x" * 300]
 AMOUNTS = [None, 10.0, 500.0, 9.99, 500.01, 12.5, 123.456, 0.0, -3.0, 1e12, math.nan, math.inf, -math.inf]
 GOOD_TIMES = [
     "2025-12-27T10:00:00.123456",
@@ -54,7 +54,8 @@ BAD_TIMES = [
     "2025-12-27T10:00:00+0100",
     "20251227T101010",
 ]
-JSON_AMOUNTS = ["null", "12.5", "120", "1e2", "-0.5", '"12.50"', '"-3"', '""', '"n/a"', '"12,50"', '"NaN"', "true", "[1]"]
+JSON_AMOUNTS = ["null", "12.5", "120", "1e2", "-0.5", '"12.50"', '"-3"']
+BAD_JSON_AMOUNTS = ['""', '"n/a"', '"12,50"', '"NaN"', "true", "[1]"]
 EXTRA_MEMBERS = [
     '"event_id": 7',
     '"event_id": true',
@@ -68,7 +69,7 @@ EXTRA_MEMBERS = [
     '"": []',
     '"tags": ["],", "nan"]',
 ]
-NON_EVENTS = ["", " \t", " ", "null", "12", "true", '"ping"', "[]", "{}", "NaN", '{"amount": NaN}', "1,2", "]"]
+NON_EVENTS = ["", " \t", "\u2003", "null", "12", "true", '"ping"', "[]", "{}", "NaN", '{"amount": NaN}', "1,2", "]"]
 LOG_MESSAGES = [
     *["save_failed", "send_failed", "metrics", "assigned"] * 3,
     *["save_ok", "send_ok", "revoked"] * 2,
@@ -145,13 +146,13 @@ class _Maker(Random):
         }
         escape = self.random() < 0.5
         members = [f'"{name}": {json.dumps(value, ensure_ascii=escape)}' for name, value in fields.items()]
-        members.append(f'"amount": {self.choice(JSON_AMOUNTS[:7] * 3 + JSON_AMOUNTS)}')
+        members.append(f'"amount": {self.choice(JSON_AMOUNTS * 4 + BAD_JSON_AMOUNTS)}')
         kept = [member for member in members if self.random() < 0.97]
         return "{" + ", ".join(kept + self.choices(EXTRA_MEMBERS, k=self.choice([0, 0, 0, 1, 2]))) + "}"
 
     def damaged(self, text):
         faults = [text[:-9], text + " #end", text + text, f"{text},{text}", f"{text}]", text[:-1] + ",}", f"[{text}]"]
-        faults += [text.replace('"', "'"), f" \t{text} ", f"﻿{text}", f"\x0c{text}", *NON_EVENTS]
+        faults += [text.replace('"', "'"), f" \t{text} ", f"\ufeff{text}", f"\x0c{text}", *NON_EVENTS]
         return text if self.random() < 0.8 else self.choice(faults)
 
     def outbox_events(self):
