@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.catalog import all_queries
+from tarnflow.functions.numbers import total
 from tarnflow.plans.compact import compact_zone
 from tarnflow.plans.convert import Days, convert_folders
 from tarnflow.plans.dedup import rewrite_without_copies
@@ -15,16 +16,25 @@ from tarnflow.plans.merge import merge_raw_events
 from tarnflow.plans.mirror import mirror_days, mirror_folder
 from tarnflow.plans.publish import SEND_BATCH_SIZE, backfill_topic, publish_in_batches, publish_outbox, sender_to
 from tarnflow.plans.replay import refused_entries, replay_letters
+from tarnflow.plans.resume import ConsumerGroup
+from tarnflow.plans.save import refused_events, save_batches
 from tarnflow.retry import SAVE_RETRIES, RetryPolicy
-from tarnflow.schemas import RAW_WRITER_GROUP, TABLES
+from tarnflow.schemas import CLEAN_EVENT, RAW_WRITER_GROUP, TABLES
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.dead_letters import DeadLetterTopic, dead_letter_table
+from tarnflow.sources.filesystem import no_rows
 from tarnflow.sources.kafka import open_topics
 from tarnflow.sources.listing import list_files
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
+from tarnflow.sources.tables import stream_parquet
 from tarnflow.sources.topics import DEFAULT_TOPIC
+from tarnflow.streaming.ack_timeouts import AckWatch
+from tarnflow.streaming.aggregates import minute_metrics, user_state
+from tarnflow.streaming.circuit_breaker import CircuitBreakers
+from tarnflow.streaming.dedup import UniqueEvents
 from tarnflow.streaming.ingest import RawIngest
+from tarnflow.streaming.job import StreamJob
 from tarnflow.streaming.service import serve
 
 Summary = dict[str, object]
@@ -34,13 +44,19 @@ def publish(
     spark: SparkSession, outbox: str, broker: str, dead_letters: str | None = None, batch_size: int = SEND_BATCH_SIZE
 ) -> Summary:
     """Publish a Parquet outbox. With a folder for dead letters, refused batches are retried and then kept there."""
-    events = spark.read.schema(TABLES["outbox_events"]).parquet(outbox)
-    target = open_topics(spark, broker)
+    events, target = _read_outbox(spark, outbox), open_topics(spark, broker)
     if dead_letters is None:
         return {"events_sent": publish_outbox(events, target)}
     return publish_in_batches(events, sender_to(target), dead_letter_table(spark, dead_letters), batch_size).counters()
 
 
+def save(spark: SparkSession, outbox: str, raw: str, quarantine: str, batch_id: str) -> Summary:
+    """Save a Parquet outbox straight into the raw zone as one batch. Saving the same batch again replaces it."""
+    events = _read_outbox(spark, outbox).withColumn("batch_id", F.lit(batch_id))
+    result = save_batches(events, RawZone(spark, raw), refused_events(spark, quarantine)).first()
+    return result.asDict() if result else {"batch_id": batch_id, "status": "no-op", "event_count": 0}
+
+
 def backfill(
     spark: SparkSession, processed: str, broker: str, first_day: date, last_day: date, topic: str = DEFAULT_TOPIC
 ) -> Summary:
@@ -71,14 +87,18 @@ def ingest(
         [RawZone(spark, root) for root in mirrors],
         DeadLetterTopic(open_topics(spark, dead_letter_broker)) if dead_letter_broker else None,
     )
-    job = consumer.job(open_topics(spark, broker), batch_size)
-    if every:
-        serve(job, every)
-    else:
-        job.drain()
+    _run(consumer.job(open_topics(spark, broker), batch_size), every)
     return consumer.counters().first().asDict()
 
 
+def resume(spark: SparkSession, broker: str, group: str, target: str, commits: str | None = None) -> Summary:
+    """Catch a consumer group up from its own commits under the target, or from a Parquet table of earlier ones."""
+    schema = TABLES["offset_commits"]
+    earlier = spark.read.schema(schema).parquet(commits) if commits else no_rows(spark, schema)
+    read = ConsumerGroup(spark, target, group).resume(open_topics(spark, broker).read(), earlier)
+    return read.agg(total("messages").alias("messages"), total("decoded").alias("decoded")).first().asDict()
+
+
 def convert(spark: SparkSession, raw: str, processed: str, days: Days = Days.CHANGED) -> Summary:
     """Clean the changed, the pending or all days of the raw zone into Parquet."""
     return asdict(convert_folders(spark, raw, processed, days))
@@ -118,6 +138,46 @@ def replay(spark: SparkSession, letters: str, raw: str, quarantine: str, from_br
     return _tally(events.select("outcome"))
 
 
+def watch_minutes(
+    spark: SparkSession, broker: str, target: str, every: str | None = None, max_lateness: str | None = None
+) -> Summary:
+    """Keep a table of events by type and minute."""
+    metrics = minute_metrics(open_topics(spark, broker).stream(), target, max_lateness)
+    _run(metrics.job, every)
+    return {"windows": metrics.read().count()}
+
+
+def watch_unique(
+    spark: SparkSession, broker: str, target: str, every: str | None = None, memory: str | None = None
+) -> Summary:
+    """Append the first message of each event id to a table."""
+    unique = UniqueEvents(open_topics(spark, broker).stream(), target, memory)
+    _run(unique.job, every)
+    return {"events": unique.table.read().count()}
+
+
+def watch_users(spark: SparkSession, events: str, target: str, every: str | None = None) -> Summary:
+    """Keep one current row for each user from a growing Parquet folder of cleaned events."""
+    users = user_state(stream_parquet(spark, events, CLEAN_EVENT), target)
+    _run(users.job, every)
+    return {"users": users.read().count()}
+
+
+def watch_acks(spark: SparkSession, outbox: str, acks: str, target: str, every: str | None = None) -> Summary:
+    """Keep a table of unconfirmed sends from growing Parquet folders of sends and acknowledgements."""
+    sends = stream_parquet(spark, outbox, TABLES["outbox_events"])
+    watch = AckWatch(sends, stream_parquet(spark, acks, TABLES["delivery_acks"]), target)
+    _run(watch.job, every)
+    return {"unconfirmed": watch.unconfirmed().count()}
+
+
+def watch_breakers(spark: SparkSession, logs: str, target: str, every: str | None = None) -> Summary:
+    """Keep a table of circuit-breaker openings from a growing Parquet folder of service logs."""
+    breakers = CircuitBreakers(stream_parquet(spark, logs, TABLES["service_logs"]), target)
+    _run(breakers.job, every)
+    return {"open": breakers.openings().where(F.col("closed_at").isNull()).count()}
+
+
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> Summary:
     """Run a query on a folder of exported tables. Show its first rows, or write all to a new Parquet folder."""
     queries = all_queries()
@@ -131,7 +191,21 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
     return {"query": name, "output": output}
 
 
-COMMANDS = (publish, backfill, ingest, convert, merge, compact, dedup, mirror_raw, mirror_processed, replay, query)
+COMMANDS = (
+    *(publish, save, backfill, ingest, resume, convert, merge, compact, dedup, mirror_raw, mirror_processed, replay),
+    *(watch_minutes, watch_unique, watch_users, watch_acks, watch_breakers, query),
+)
+
+
+def _read_outbox(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TABLES["outbox_events"]).parquet(path)
+
+
+def _run(job: StreamJob, every: str | None) -> None:
+    if every:
+        serve(job, every)
+    else:
+        job.drain()
 
 
 def _tally(labels: DataFrame) -> Summary:

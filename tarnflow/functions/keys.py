@@ -1,5 +1,6 @@
 """The year=/month=/day= layout of both zones, and the object keys that follow it."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def day_folder(day: date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 
+def in_days(days: Iterable[date]) -> Column:
+    """Whether `folder_day` is one of these. They are compared as text, since PySpark garbles years before 1000."""
+    return F.col("folder_day").cast("string").isin([day.isoformat() for day in days])
+
+
 def day_parts(day: Column) -> dict[str, Column]:
     """The zero-padded folder values of a date, by partition column."""
     text = day.cast("string")

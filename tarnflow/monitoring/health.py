@@ -5,10 +5,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnflow.functions.numbers import total
 from tarnflow.functions.times import HOUR_S, period_no, period_start, seconds_between
 from tarnflow.monitoring.lag import hourly_lag
 from tarnflow.operators.logs import log_rows, logged
-from tarnflow.schemas import FAILURE_MESSAGES, POSITION
+from tarnflow.operators.offsets import count_once
+from tarnflow.schemas import FAILURE_MESSAGES
 
 SILENCE_S = HOUR_S
 ALERT_SCORE = 4.0
@@ -56,9 +58,9 @@ def hourly_signals(messages: DataFrame, commits: DataFrame, logs: DataFrame) ->
     """
     hour = period_no("appended_at", HOUR_S)
     first, last = messages.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
-    appended = messages.select(*POSITION, hour.alias("hour")).distinct().withColumn("signal", F.lit("rate"))
+    appended = count_once(messages, [hour.alias("hour"), F.lit("rate").alias("signal")])
     failed = log_rows(logs, logged(*FAILURE_MESSAGES) & F.col("extra.topic").isNotNull(), "topic").withColumns(
-        {"hour": period_no("logged_at", HOUR_S), "signal": F.lit("failures")}
+        {"hour": period_no("logged_at", HOUR_S), "signal": F.lit("failures"), "observed": F.lit(1)}
     )
     every_hour = (
         messages.select("topic")
@@ -67,11 +69,11 @@ def hourly_signals(messages: DataFrame, commits: DataFrame, logs: DataFrame) ->
         .withColumn("signal", F.explode(F.lit(["rate", "failures"])))
     )
     counts = (
-        appended.unionByName(failed, allowMissingColumns=True)
-        .withColumn("happened", F.lit(True))
+        appended.withColumnRenamed("messages", "observed")
+        .unionByName(failed, allowMissingColumns=True)
         .unionByName(every_hour, allowMissingColumns=True)
         .groupBy("topic", "signal", "hour")
-        .agg(F.count("happened").alias("observed"))
+        .agg(total("observed").alias("observed"))
     )
     hour_ends = (datetime.fromtimestamp((number + 1) * HOUR_S, timezone.utc) for number in (first, last))
     lags = hourly_lag(messages, commits, *hour_ends).select(

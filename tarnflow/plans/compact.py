@@ -3,24 +3,20 @@
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tarnflow.sources.raw_zone import RawSource, RawZone
 
 FILE_BYTES = 128 * 1024 * 1024
 COMPACTED_BATCH = "compacted"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 class CompactionError(RuntimeError):
     """The rewritten files do not, or would not, hold exactly the lines of the input."""
 
 
-def stored_bytes() -> Column:
-    """Aggregate: the bytes that the lines take in a file, line feeds included."""
-    return F.sum(F.octet_length("line_text") + F.lit(1).cast("bigint"))
-
-
 def compact_zone(source: RawSource, target: RawZone, file_bytes: int = FILE_BYTES) -> int:
     """Rewrite every line, byte for byte, into files of about `file_bytes`, then read them back and compare.
 
@@ -37,7 +33,7 @@ def compact_zone(source: RawSource, target: RawZone, file_bytes: int = FILE_BYTE
     files = [expected[day].bytes // file_bytes + 1 for day in days]
     first_files = list(accumulate(files, initial=0))
 
-    day_no = F.array_position(F.lit(days), F.col("folder_day")).cast("int") - 1
+    day_no = F.array_position(F.lit(list(map(str, days))).cast("array<date>"), F.col("folder_day")).cast("int") - 1
     file_no = F.get(F.lit(first_files), day_no) + F.pmod(F.hash(*lines.columns), F.get(F.lit(files), day_no))
     arranged = lines.withColumn("file_no", file_no).repartitionById(sum(files), "file_no")
     target.write_as_partitioned(arranged.withColumn("batch_id", F.lit(COMPACTED_BATCH)))
@@ -50,10 +46,15 @@ def compact_zone(source: RawSource, target: RawZone, file_bytes: int = FILE_BYTE
 
 
 def _fingerprints(lines: DataFrame) -> dict[date, Row]:
-    """For each day, its lines, its bytes and a checksum that ignores the order of the lines."""
+    """For each day, its lines, its bytes and a checksum that ignores the order of the lines.
+
+    Byte-order marks are left out. They are written like any text, but Spark skips one that starts a file.
+    """
+    line = F.col("line_text")
+    text = F.when(line.startswith(BYTE_ORDER_MARK), F.ltrim(line, F.lit(BYTE_ORDER_MARK))).otherwise(line)
     days = lines.groupBy("folder_day").agg(
         F.count("*").alias("lines"),
-        stored_bytes().alias("bytes"),
-        F.sum(F.shiftright(F.xxhash64("line_text"), 44)).alias("checksum"),
+        (F.sum(F.octet_length(text)) + F.count("*")).alias("bytes"),
+        F.sum(F.shiftright(F.xxhash64(text), 44)).alias("checksum"),
     )
     return {row.folder_day: row for row in days.collect()}

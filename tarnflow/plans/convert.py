@@ -12,6 +12,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.functions.keys import in_days
 from tarnflow.operators.clean import clean_lines, is_bad_line, is_kept
 from tarnflow.scratch import cached, materialize
 from tarnflow.service_log import log_event
@@ -63,7 +64,7 @@ def convert(
         rows = zone.events.replace_days(lines.where(is_kept()), days).rows
         quarantined = zone.quarantine.replace_days(bad_lines(source, lines), days).rows
     run = zone.ledger.next_batch_no()
-    dealt_with = files.where(F.col("changed") & (F.col("folder_day").isNull() | F.col("folder_day").isin(*days)))
+    dealt_with = files.where(F.col("changed") & (F.col("folder_day").isNull() | in_days(days)))
     zone.ledger.write(dealt_with.withColumn("run", F.lit(run)), numbered_batch("run", run))
     log_event("convert_ok", run=run, days=len(days), event_count=rows, quarantined=quarantined)
     return Conversion(days, held_days, rows, quarantined, skipped_files)

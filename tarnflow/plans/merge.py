@@ -89,7 +89,7 @@ def _stage(journal: str, table: DayTable, changes: DataFrame) -> None:
     if changes.isEmpty():
         return
     changes.select(F.explode("days").alias("folder_day")).distinct().write.parquet(f"{journal}/days")
-    touched = table.read().where(F.col("folder_day").isin(_staged_days(journal, table)))
+    touched = table.read(_staged_days(journal, table))
     kept = lookup_join(touched, changes.select("event_id"), ["event_id"], "left_anti")
     kept.unionByName(changes.drop("days")).write.parquet(f"{journal}/rows")
     StorePath(table.spark, f"{journal}/{_STAGED}").touch()

@@ -43,8 +43,10 @@ def mirror_lines(
 ) -> DataFrame:
     """Mirror a zone that is held as listings and a table of lines. Returns what was done for each key."""
     plan = materialize(compare_listings(local, bucket))
-    due = _due(plan)
-    due_lines = lookup_join(lines, due, ["object_key"], "left_semi").unionByName(due, allowMissingColumns=True)
+    is_empty_file = (F.col("size_bytes") == 0) & ~F.col("object_key").endswith("/")
+    empty_files = local.where(is_empty_file).select("object_key", F.lit(0).alias("line_no"))
+    content = lines.unionByName(empty_files, allowMissingColumns=True)
+    due_lines = lookup_join(content, _due(plan), ["object_key"], "left_semi")
     return _report(plan, write_line_objects(due_lines, bucket_root, strict))
 
 

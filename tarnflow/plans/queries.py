@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.events import is_purchase
-from tarnflow.functions.keys import DAY_PARTS, day_parts
+from tarnflow.functions.keys import DAY_PARTS, day_parts, in_days
 from tarnflow.functions.times import utc_day
 from tarnflow.operators.decode import parse_messages, with_event_fields
 from tarnflow.operators.joins import lookup_join
-from tarnflow.plans.compact import compact_zone, stored_bytes
+from tarnflow.plans.compact import compact_zone
 from tarnflow.plans.convert import Days, convert
 from tarnflow.plans.dedup import rewrite_without_copies
 from tarnflow.plans.merge import merge_raw_events, merged_events
@@ -131,7 +131,7 @@ def convert_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
         files.unionByName(zone.events.read(), allowMissingColumns=True)
         .groupBy("folder_day")
         .agg(
-            F.when(F.col("folder_day").isin(list(run.days)), "converted").otherwise("skipped").alias("status"),
+            F.when(in_days(run.days), "converted").otherwise("skipped").alias("status"),
             F.count("object_key").alias("files"),
             F.sum("size").alias("lines"),
             F.count("event_id").alias("rows_written"),
@@ -203,20 +203,15 @@ def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     target = RawZone(spark, scratch_folder(spark, "compacted"))
     compact_zone(source, target)
 
-    def files_by_day(files: DataFrame, name: str) -> DataFrame:
-        return files.groupBy("folder_day").agg(F.count("*").alias(name))
-
+    before = source.files().groupBy("folder_day").agg(F.count("*").alias("files_before"))
+    after = target.files().groupBy("folder_day").agg(F.count("*").alias("files_after"), F.sum("size").alias("bytes"))
     content = (
         target.lines()
         .groupBy("folder_day")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_distinct("line_text").alias("distinct_lines"),
-            stored_bytes().alias("bytes"),
-        )
+        .agg(F.count("*").alias("lines"), F.count_distinct("line_text").alias("distinct_lines"))
     )
-    before, after = files_by_day(source.files(), "files_before"), files_by_day(target.files(), "files_after")
-    return before.join(after, "folder_day").join(content, "folder_day")
+    days = before.join(after, "folder_day").join(content, "folder_day")
+    return days.select("folder_day", "files_before", "files_after", "lines", "distinct_lines", "bytes")
 
 
 def mirror_to_object_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.times import written_day
 from tarnflow.functions.variants import is_object
 from tarnflow.operators.decode import identified_lines
+from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.letters import open_letters, with_element_id
 from tarnflow.scratch import materialize
 from tarnflow.sources.batch_table import BatchTable, unique_batch
@@ -69,7 +70,8 @@ def _decide(entries: DataFrame, stored_lines: DataFrame) -> DataFrame:
         F.min(F.struct(*_ENTRY, "side", "folder_day", "line_text")).alias("first"),
         F.count_distinct("letter_id").alias("letters"),
     )
-    stored_ids = identified_lines(stored_lines).select("event_id").distinct()
+    wanted = lookup_join(identified_lines(stored_lines), events.select("event_id"), ["event_id"], "left_semi")
+    stored_ids = wanted.select("event_id").distinct()
     outcome = (
         F.when(F.col("stored"), "already_stored")
         .when(F.col("first.folder_day").isNull(), "bad_timestamp")

@@ -8,10 +8,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tarnflow.session import with_defaults
 from tarnflow.sources.filesystem import StorePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Unless this is on, a cache that follows a shuffle keeps every shuffle partition, however small.
+_RESIZE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster see. Only a local session may leave it unset."""
@@ -57,7 +61,8 @@ def stage_table(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share rows between several writes. Lineage is kept, so lost blocks are computed again."""
-    rows.persist()
+    with with_defaults(rows.sparkSession, {_RESIZE_CACHES_SETTING: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

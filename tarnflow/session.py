@@ -1,5 +1,8 @@
 """A Spark session tuned for the library's jobs. Any other session gives the same results."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +25,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tarnflow").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those settings that the session leaves open, for as long as a stream or a cache needs to copy them."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

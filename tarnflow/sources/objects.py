@@ -1,7 +1,7 @@
 """Write objects under exact keys from the executors, which Spark's own writers cannot do.
 
-An object is one stream and so has one writer, but it passes through in pieces and is never held whole. It
-appears under its key only when complete, so a lost or repeated task leaves no torn copy.
+An object passes through its writer in pieces and is never held whole. It appears under its key only when complete,
+so a lost or repeated task leaves no torn copy. Stores are reached through PyArrow, with the executors' credentials.
 """
 
 import sys
@@ -19,11 +19,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.scratch import materialize, scratch_folder
 from tarnflow.sources.filesystem import StorePath
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINES_PER_PART = 50_000
 PIECE_BYTES = 8 * 1024 * 1024
 _RECEIPT = "object_key string, copied_lines bigint, copied_bytes bigint, error string"
 _RECEIPT_ARROW = pa.schema(
@@ -31,61 +33,72 @@ _RECEIPT_ARROW = pa.schema(
 )
 
 
-def write_line_objects(lines: DataFrame, root: str, strict: bool) -> DataFrame:
+def write_line_objects(lines: DataFrame, root: str, strict: bool, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """Lazily write the `line_text` of each `object_key` in `line_no` order. A null line makes an empty object.
 
     Gives one receipt for each object. A refused write fails the job if `strict`, and else sets `error`.
-    """
-    target = StorePath(lines.sparkSession, root).uri()
-
-    def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, runs in groupby(_key_runs(batches), itemgetter(0)):
-            yield _put(target, key, map(itemgetter(1), runs), strict)
 
-    ordered = lines.repartition("object_key").sortWithinPartitions("object_key", "line_no")
-    data = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
-    return ordered.select("object_key", data.alias("data")).mapInArrow(write_task, _RECEIPT)
+    Only the first lines of an object are shuffled to its writer. The rest are sorted and staged in parts by many
+    tasks, and the writer merely appends the bytes of those parts.
+    """
+    part = F.concat_ws("-", F.sha2("object_key", 256), F.floor(F.col("line_no") / lines_per_part))
+    is_later = F.col("line_no") >= lines_per_part
+    lines = lines.withColumn("part", F.lit(None).cast("string"))
+    parts_root = scratch_folder(lines.sparkSession, "parts")
+    content, later_lines = lines.where(~is_later), lines.where(is_later)
+    if not later_lines.isEmpty():
+        materialize(_write_in_order(later_lines.withColumn("object_key", part), parts_root, parts_root, strict=True))
+        parts = later_lines.groupBy("object_key", part.alias("part")).agg(F.min("line_no").alias("line_no"))
+        content = content.unionByName(parts, allowMissingColumns=True)
+    return _write_in_order(content, parts_root, root, strict)
 
 
 def copy_objects(keys: DataFrame, source_root: str, target_root: str, strict: bool) -> DataFrame:
     """Lazily copy each `object_key` from one root to the other, with receipts as `write_line_objects` gives."""
-    spark = keys.sparkSession
-    source, target = (StorePath(spark, root).uri() for root in (source_root, target_root))
+    whole = {"line_no": F.lit(1), "line_text": F.lit(None).cast("string"), "part": F.col("object_key")}
+    return _write_in_order(keys.withColumns(whole), source_root, target_root, strict)
 
-    def copy_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key in batch["object_key"].to_pylist():
-                yield _put(target, key, _get(source, key), strict)
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return keys.select("object_key").repartition(tasks, "object_key").mapInArrow(copy_task, _RECEIPT)
+def _write_in_order(content: DataFrame, parts_root: str, root: str, strict: bool) -> DataFrame:
+    """Each row adds to its object either a `line_text` or the bytes of the `part` that it names."""
+    spark = content.sparkSession
+    uris = [StorePath(spark, folder).uri() for folder in (parts_root, root)]
 
+    def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, target = (FileSystem.from_uri(uri.replace("s3a://", "s3://", 1)) for uri in uris)
+        for key, runs in groupby(_key_runs(batches), itemgetter(0)):
+            yield _put(*target, key, _pieces(*source, runs), strict)
 
-def _key_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """The joined data of each run of equal keys within a batch."""
-    for batch in batches:
-        runs = pc.run_end_encode(batch["object_key"])
-        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["data"])
-        joined = pc.binary_join(grouped, pa.scalar(b"", batch["data"].type))
-        yield from zip(runs.values.to_pylist(), joined.to_pylist())
+    # A row that names a part is tiny but costly, so the number of tasks must not follow the shuffle's size.
+    tasks = spark.sparkContext.defaultParallelism
+    ordered = content.repartition(tasks, "object_key").sortWithinPartitions("object_key", "line_no")
+    data = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
+    return ordered.select("object_key", data.alias("data"), "part").mapInArrow(write_task, _RECEIPT)
 
 
-def _open_store(root_uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+def _key_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, list[str]]]:
+    """For each run of equal keys within a batch: the key, its joined lines, and the parts that follow them."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["object_key"])
+        ends = runs.run_ends.to_pylist()
+        for key, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            run = batch.slice(start, end - start)
+            yield key, b"".join(run["data"].to_numpy(zero_copy_only=False)), run["part"].drop_null().to_pylist()
 
 
-def _get(root_uri: str, key: str) -> Iterator[bytes]:
-    store, root = _open_store(root_uri)
-    with store.open_input_stream(f"{root}/{key}", compression=None) as stream:
-        yield from iter(partial(stream.read, PIECE_BYTES), b"")
+def _pieces(store: FileSystem, root: str, runs: Iterable[tuple[str, bytes, list[str]]]) -> Iterator[bytes]:
+    for _, data, parts in runs:
+        yield data
+        for part in parts:
+            with store.open_input_stream(f"{root}/{part}", compression=None) as stream:
+                yield from iter(partial(stream.read, PIECE_BYTES), b"")
 
 
-def _put(root_uri: str, key: str, pieces: Iterable[bytes], strict: bool) -> pa.RecordBatch:
+def _put(store: FileSystem, root: str, key: str, pieces: Iterable[bytes], strict: bool) -> pa.RecordBatch:
     lines, size, error = 0, 0, None
     try:
         if {"", ".", ".."} & set(key.split("/")):
             raise OSError(f"The key {key!r} does not name a file inside the store.")
-        store, root = _open_store(root_uri)
         folder = dirname(f"{root}/{key}")
         unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
         store.create_dir(folder)

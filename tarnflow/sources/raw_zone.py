@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts, key_day, raw_file_day
+from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts, in_days, key_day, raw_file_day
 from tarnflow.operators.documents import compute_once
 from tarnflow.sources.day_table import spread_by_day
 from tarnflow.sources.filesystem import replace_partitions
@@ -49,7 +49,7 @@ class RawTable:
 
     def lines(self, days: Sequence[date] | None = None) -> DataFrame:
         lines = day_file_lines(self.rows)
-        return lines if days is None else lines.where(F.col("folder_day").isin(list(days)))
+        return lines if days is None else lines.where(in_days(days))
 
     def numbered(self, lines: DataFrame, wanted: Column) -> DataFrame:
         return lines.where(wanted)

@@ -18,6 +18,8 @@ _STORED_MESSAGE = (
     "msg_offset bigint, appended_at timestamp, msg_key binary, msg_value binary, sequence_no bigint, "
     "topic string, partition_id bigint"
 )
+# Spark reads the folder of an empty topic name back as null.
+_UNNAMED = {"topic": ""}
 
 
 class Topics(Protocol):
@@ -71,11 +73,12 @@ class FolderTopics:
 
     def read(self) -> DataFrame:
         """All messages that are there now, with the `sequence_no` that their publisher gave them."""
-        return read_parquet_or_empty(self.spark, self.root, _STORED_MESSAGE)
+        return read_parquet_or_empty(self.spark, self.root, _STORED_MESSAGE).fillna(_UNNAMED)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """Stream from the first message, `batch_size` files at a time."""
-        return stream_parquet(self.spark, self.root, _STORED_MESSAGE, batch_size).select(*MESSAGE_COLUMNS)
+        messages = stream_parquet(self.spark, self.root, _STORED_MESSAGE, batch_size)
+        return messages.fillna(_UNNAMED).select(*MESSAGE_COLUMNS)
 
     def _end_offset(self) -> int:
         if not StorePath(self.spark, self.root).child_names():

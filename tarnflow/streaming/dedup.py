@@ -9,6 +9,7 @@ from tarnflow.functions.times import utc_day
 from tarnflow.operators.decode import identified_messages
 from tarnflow.operators.joins import lookup_join
 from tarnflow.schemas import PARTITION, TABLES
+from tarnflow.scratch import materialize_measured
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.day_table import DayTable
 from tarnflow.streaming.job import StreamJob
@@ -39,6 +40,9 @@ class SeenPositions:
             .agg(F.bit_or(F.col("bits").bitwiseAND(F.col("earlier_bits"))).alias("repeated"))
             .where(F.col("repeated") != 0)
         )
+        repeats, words_repeated = materialize_measured(repeats, F.count("*"))
+        if not words_repeated:
+            return messages
         placed = lookup_join(messages.select("*", word_start()), repeats, _WORD, "left")
         return placed.where(F.zeroifnull("repeated").bitwiseAND(offset_bit()) == 0).select(*messages.columns)
 

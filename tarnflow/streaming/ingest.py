@@ -93,7 +93,7 @@ class RawIngest:
             events, rejected = fresh.agg(F.count_if(storable), F.count_if(~storable)).first()
             failed_tries = self._save(fresh.where(storable), events, batch_id, started) if events else 0
             if rejected:
-                self.quarantine.write(fresh.where(~storable), batch_id)
+                self.quarantine.write(fresh.where(~storable).hint("rebalance"), batch_id)
         if events or rejected:
             self._record(batch_id, started, events=events, rejected=rejected, failed_tries=failed_tries)
 

@@ -1,12 +1,12 @@
 """What all streams here have in common: a stream, a function that stores one batch, and a checkpoint."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnflow.session import with_defaults
 from tarnflow.sources.batch_table import numbered_batch
 
 # State grows with the number of keys, so it belongs on local disk rather than on the heap.
@@ -49,21 +49,13 @@ class StreamJob:
             self.store_batch(batch, numbered_batch(stream_id.rpartition("-")[2], batch_no))
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(store).trigger(**trigger)
-        with _state_defaults(spark):
+        with with_defaults(spark, _state_settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open, for as long as a stream needs to copy them."""
-    defaults = dict(STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition gets a state store of its own, and one machine has no use for Spark's default of 200."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return STATE_SETTINGS

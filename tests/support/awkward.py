@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tarnflow.schemas import TABLES
 
-TOPICS = ["events-000", "events-001", "007", "ü/x y:%=+"]
+TOPICS = ["events-000", "events-001", "007", "ü/x y:%=+", ""]
 IDS = ["hot", None, "", " ", "\u2003hot\t", "HOT", "007", "7", "\u200b", "é", "～", "\U0001f600"]
 IDS += [f"{number:08x}-0000-4000-8000-000000000000" for number in range(400)]
 TYPES = ["purchase", *["click", "login", "logout"] * 4, " purchase\xa0", "Purchase", "", "other", "view"]

@@ -55,6 +55,22 @@ def test_from_the_outbox_to_the_lake_and_back(spark, run, tmp_path):
     assert run("backfill @lake-bucket @new-topics 2026-01-01 2026-01-31") == {"sent": 3, "skipped": 0}
 
 
+def test_saving_resuming_and_watching(spark, run, tmp_path):
+    land(table(spark, "outbox_events", [{"event_id": name} for name in "aab"]), tmp_path / "outbox")
+    land(table(spark, "delivery_acks", [{"event_id": "a"}]), tmp_path / "acks")
+    land(table(spark, "service_logs", [{"message": "save_failed"}] * 3), tmp_path / "logs")
+    land(table(spark, "lake_events", [{}, {}]), tmp_path / "events")
+
+    assert run("save @outbox @raw @refused b1")["event_count"] == 3
+    assert run("publish @outbox @topics") == {"events_sent": 3}
+    assert [run("resume @topics audit @groups")["decoded"] for _ in range(2)] == [3, 0]
+    assert run("watch-minutes @topics @minutes") == {"windows": 1}
+    assert run("watch-unique @topics @unique") == {"events": 2}
+    assert run("watch-users @events @users") == {"users": 1}
+    assert run("watch-acks @outbox @acks @alerts") == {"unconfirmed": 1}
+    assert run("watch-breakers @logs @breakers") == {"open": 1}
+
+
 def test_a_query_is_run_by_name(spark, run, sample_dir, tmp_path):
     run(f"query latency_percentiles {sample_dir} --output @result")
     assert values(spark.read.parquet(str(tmp_path / "result")), "worker_role") == ["consumer", "producer"]

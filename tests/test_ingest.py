@@ -121,6 +121,15 @@ def test_a_mirror_that_refuses_does_not_stop_the_consumer(spark, tmp_path, topic
     assert stored_ids(ingest.zone) == stored_ids(working) == ["a"]
 
 
+def test_times_at_the_ends_of_the_calendar_reach_the_lake(spark, tmp_path, topics, ingest):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    processed = ProcessedZone(spark, str(tmp_path / "processed"))
+    land(messages(spark, *[event(timestamp=f"{day}T00:00:00Z") for day in days]), topics.root)
+    ingest_and_convert(topics, ingest, processed)
+    assert [day.isoformat() for day in values(processed.events.read(), "folder_day")] == days
+    assert ingest_and_convert(topics, ingest, processed) == Conversion()
+
+
 def test_scheduled_runs_carry_new_messages_to_the_lake_and_a_rerun_changes_nothing(spark, tmp_path, topics, ingest):
     processed = ProcessedZone(spark, str(tmp_path / "processed"))
     land(messages(spark, event("a"), event("b", amount="n/a"), event("c", timestamp="soon")), topics.root)

@@ -11,6 +11,7 @@ from tarnflow.plans.mirror import mirror_days, mirror_folder, mirror_lines
 from tarnflow.plans.replay import refused_entries, replay_letters
 from tarnflow.plans.resume import ConsumerGroup
 from tarnflow.sources.day_table import DayTable
+from tarnflow.sources.objects import write_line_objects
 from tarnflow.sources.raw_zone import RawTable, RawZone
 from tarnflow.sources.tables import read_table
 from tests.support.compare import assert_same_rows
@@ -38,6 +39,13 @@ def test_compaction_keeps_every_line_sizes_files_by_day_and_can_be_repeated(spar
     assert_same_rows(*(zone.lines().select("folder_day", "line_text").collect() for zone in (target, source)))
 
 
+def test_compaction_keeps_a_byte_order_mark_and_carriage_returns(spark, tmp_path):
+    line = {"object_key": "data/raw/events/year=0001/month=01/day=01/a.jsonl", "line_text": "\ufeff{}\r \r"}
+    compact_zone(RawTable(table(spark, "raw_lines", [line])), RawZone(spark, str(tmp_path)))
+    (name,) = data_files(tmp_path)
+    assert (tmp_path / name).read_bytes() == f"{line['line_text']}\n".encode()
+
+
 def test_compaction_notices_a_lost_line_and_refuses_its_own_source(spark, monkeypatch, tmp_path):
     write_raw_file(tmp_path / "raw", DAY_1, "events.jsonl", "kept", "lost")
     source = RawZone(spark, str(tmp_path / "raw"))
@@ -50,7 +58,7 @@ def test_compaction_notices_a_lost_line_and_refuses_its_own_source(spark, monkey
 
 
 def mirror_keys(spark, root, keys, strict):
-    local = table(spark, "raw_objects", [{"object_key": key, "size_bytes": 1} for key in keys])
+    local = table(spark, "raw_objects", [{"object_key": key, "size_bytes": 0} for key in keys])
     lines = [{"object_key": keys[0], "line_no": number, "line_text": f"é {number}"} for number in range(30, 0, -1)]
     return mirror_lines(local, local.limit(0), table(spark, "raw_lines", lines), str(root), strict)
 
@@ -63,6 +71,28 @@ def test_copies_lie_under_their_own_keys_in_line_order(spark, setting, tmp_path)
     assert (tmp_path / "a b/full.jsonl").read_text("utf-8") == "".join(f"é {number}\n" for number in range(1, 31))
 
 
+def test_a_long_file_is_staged_in_parts_and_comes_out_whole(spark, setting, tmp_path):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    sizes = {"long.jsonl": 125, "longer.jsonl": 300, "short.jsonl": 9}
+    rows = [
+        {"object_key": key, "line_no": number, "line_text": f"{key} {number}"}
+        for key, size in sizes.items()
+        for number in range(size, 0, -1)
+    ]
+    receipts = write_line_objects(table(spark, "raw_lines", rows), str(tmp_path), strict=True, lines_per_part=10)
+    assert dict(receipts.select("object_key", "copied_lines").collect()) == sizes
+    for key, size in sizes.items():
+        assert (tmp_path / key).read_text().splitlines() == [f"{key} {number}" for number in range(1, size + 1)]
+
+
+def test_a_file_whose_lines_are_unknown_does_not_empty_its_copy(spark, tmp_path):
+    (tmp_path / "stale.jsonl").write_text("old\n")
+    listed = [{"object_key": "stale.jsonl", "size_bytes": 9}, {"object_key": "folder/", "size_bytes": 0}]
+    local = table(spark, "raw_objects", listed)
+    mirror_lines(local, local.limit(0), table(spark, "raw_lines", []), str(tmp_path))
+    assert (tmp_path / "stale.jsonl").read_text() == "old\n"
+
+
 def test_a_refused_copy_fails_a_strict_run_and_is_reported_by_a_best_effort_one(spark, tmp_path):
     (tmp_path / "bucket").mkdir()
     (tmp_path / "bucket" / "file").touch()
