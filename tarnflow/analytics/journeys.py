@@ -1,121 +1,109 @@
-"""Sessions and funnels, which depend on the order of each user's events.
+"""Sessions and funnels, which depend on the order of each user's events."""
 
-Both work through each ten-minute slot of a user on its own and then combine the slots, so a user with a third of all
-events is spread over as many tasks as there are slots.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarnflow.functions.events import is_purchase
-from tarnflow.functions.times import MINUTE_S, period_no, seconds_between, utc_day
+from tarnflow.functions.times import MINUTE_S, seconds_between, utc_day
+from tarnflow.operators.joins import lookup_join, split_by_size
+from tarnflow.operators.ordered import in_range_blocks
 from tarnflow.scratch import materialize
 
 IDLE_LIMIT_S = 30 * MINUTE_S
-SLOT_S = 10 * MINUTE_S
+FUNNEL = ("login", "click", "purchase")
 
-_USER_SLOT = ["user_id", "slot"]
+_ORDER = ["event_timestamp", "event_id", "event_type"]
+_SESSION = ["user_id", "session_no", "started_at", "ended_at", "events", "purchases", "logged_out"]
 
 
 def cut_sessions(events: DataFrame, idle_limit_s: int = IDLE_LIMIT_S) -> DataFrame:
-    """One row for each session. A session starts at a login, after a logout, and after too long a pause."""
-
-    def starts_session(event: Column, previous: Column) -> Column:
-        idle_s = seconds_between(previous["event_timestamp"], event["event_timestamp"])
-        continues = (event["event_type"] != "login") & (previous["event_type"] != "logout") & (idle_s <= idle_limit_s)
-        return F.when(continues, 0).otherwise(1)
-
-    order = ["event_timestamp", "event_id", "event_type"]
-    in_slot = Window.partitionBy(*_USER_SLOT).orderBy(*order)
-    event = F.struct("event_timestamp", "event_type")
-    marked = (
-        events.dropna(subset=["user_id", "event_timestamp"])
-        .select("user_id", *order)
-        .distinct()
-        .withColumn("slot", period_no("event_timestamp", SLOT_S))
-        .withColumn("starts", starts_session(event, F.lag(event).over(in_slot)))
-        .withColumn("piece_no", F.sum("starts").over(in_slot))
-    )
-    # A login can only be the first event of a piece, and a logout only its last.
-    pieces = marked.groupBy(*_USER_SLOT, "piece_no").agg(
-        F.min("event_timestamp").alias("started_at"),
-        F.max("event_timestamp").alias("ended_at"),
-        F.count("*").alias("events"),
-        F.count_if(is_purchase()).alias("purchases"),
-        F.bool_or(F.col("event_type") == "login").alias("logged_in"),
-        F.bool_or(F.col("event_type") == "logout").alias("logged_out"),
-    )
-    pieces = materialize(pieces)
-    return (
-        pieces.join(_session_offsets(pieces, idle_limit_s), _USER_SLOT)
-        .groupBy("user_id", (F.col("offset") + F.col("piece_no")).alias("session_no"))
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("events").alias("events"),
-            F.sum("purchases").alias("purchases"),
-            F.bool_or("logged_out").alias("logged_out"),
-        )
+    """One row for each session. A session starts at a login, after a logout, and after too long a pause.
+
+    Ordinary users take one shuffle. The events of a very large one are cut into blocks, whose sessions are found in
+    parallel and then stitched together.
+    """
+    timed = events.dropna(subset=["user_id", "event_timestamp"]).select("user_id", *_ORDER)
+    ordinary, large = split_by_size(timed, ["user_id"])
+    sessions = _sessions_within(ordinary.repartition("user_id").distinct(), ["user_id"], idle_limit_s).select(*_SESSION)
+    if large is None:
+        return sessions
+    blocks = in_range_blocks(large.distinct(), ["user_id"], _ORDER)
+    pieces = materialize(_sessions_within(blocks, ["user_id", "block"], idle_limit_s))
+    return sessions.union(_stitch(pieces, idle_limit_s).select(*_SESSION))
+
+
+def _sessions_within(events: DataFrame, scope: list[str], idle_limit_s: int) -> DataFrame:
+    """Treat each event as a session of its own, then combine those that go on with the one before."""
+    single = events.withColumns(
+        {
+            "started_at": F.col("event_timestamp"),
+            "ended_at": F.col("event_timestamp"),
+            "events": F.lit(1),
+            "purchases": is_purchase().cast("int"),
+            "logged_in": F.col("event_type") == "login",
+            "logged_out": F.col("event_type") == "logout",
+        }
     )
+    so_far = Window.partitionBy(*scope).orderBy(*_ORDER)
+    marked = single.withColumn("starts", 1 - _goes_on(so_far, idle_limit_s))
+    return marked.withColumn("session_no", F.sum("starts").over(so_far)).groupBy(*scope, "session_no").agg(*_totals())
 
 
-def _session_offsets(pieces: DataFrame, idle_limit_s: int) -> DataFrame:
-    """What to add to the piece numbers of each slot. Its first piece may go on with the previous session."""
-    slots = pieces.groupBy(*_USER_SLOT).agg(
+def _stitch(pieces: DataFrame, idle_limit_s: int) -> DataFrame:
+    """Number the sessions of a user's blocks through. A block's first one may go on with the last of the one before."""
+    blocks = pieces.groupBy("user_id", "block").agg(
         F.count("*").alias("pieces"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
-        F.min_by("logged_in", "piece_no").alias("logged_in"),
-        F.max_by("logged_out", "piece_no").alias("logged_out"),
+        F.min_by("logged_in", "session_no").alias("logged_in"),
+        F.max_by("logged_out", "session_no").alias("logged_out"),
     )
-    so_far = Window.partitionBy("user_id").orderBy("slot")
-    idle_s = seconds_between(F.lag("ended_at").over(so_far), "started_at")
-    goes_on = ~F.col("logged_in") & ~F.lag("logged_out").over(so_far) & (idle_s <= idle_limit_s)
-    counted = slots.withColumn("new_sessions", F.col("pieces") - F.when(goes_on, 1).otherwise(0))
-    return counted.select(*_USER_SLOT, (F.sum("new_sessions").over(so_far) - F.col("pieces")).alias("offset"))
+    so_far = Window.partitionBy("user_id").orderBy("block")
+    counted = blocks.withColumn("new_sessions", F.col("pieces") - _goes_on(so_far, idle_limit_s))
+    shifts = counted.select("user_id", "block", (F.sum("new_sessions").over(so_far) - F.col("pieces")).alias("shift"))
+    session_no = (F.col("shift") + F.col("session_no")).alias("session_no")
+    return pieces.join(shifts, ["user_id", "block"]).groupBy("user_id", session_no).agg(*_totals())
+
+
+def _goes_on(order: WindowSpec, idle_limit_s: int) -> Column:
+    """1 if a row belongs to the same session as the row before it, else 0."""
+    idle_s = seconds_between(F.lag("ended_at").over(order), "started_at")
+    return F.when(~F.col("logged_in") & ~F.lag("logged_out").over(order) & (idle_s <= idle_limit_s), 1).otherwise(0)
+
+
+def _totals() -> list[Column]:
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *[F.sum(name).alias(name) for name in ("events", "purchases")],
+        *[F.bool_or(name).alias(name) for name in ("logged_in", "logged_out")],
+    ]
 
 
 def login_to_purchase(events: DataFrame) -> DataFrame:
     """For each UTC day, how many users log in, then click, then purchase, and how long that takes them.
 
-    Whatever step a user has reached when a slot begins, only one of its logins, two of its clicks and three of
-    its purchases can be the next steps. So a user's day comes down to six instants for each slot.
+    Each step is a minimum over the events that follow the step before, so no user's events are ever sorted.
     """
-    time, kind = F.col("event_timestamp"), F.col("event_type")
-    slot = Window.partitionBy(*_USER_SLOT)
-
-    def first(event_type: str, after: str | None = None) -> Column:
-        return F.min(F.when((kind == event_type) & (time > F.col(after) if after else F.lit(True)), time))
-
-    def first_after(candidates: str, step: Column) -> Column:
-        return F.array_min(F.filter(candidates, lambda candidate: candidate > step))
-
-    slots = (
-        events.where(kind.isin("login", "click", "purchase"))
-        .dropna(subset=["user_id", "event_timestamp"])
-        .select("user_id", time, kind)
-        .distinct()
-        .withColumn("slot", period_no(time, SLOT_S))
-        .withColumns({"login": first("login").over(slot), "click": first("click").over(slot)})
-        .withColumn("next_click", first("click", after="login").over(slot))
-        .groupBy(*_USER_SLOT, utc_day(time).alias("event_day"), "login", "click", "next_click")
-        .agg(F.array(*[first("purchase", after) for after in (None, "click", "next_click")]).alias("purchases"))
-    )
-    users = (
-        slots.groupBy("user_id", "event_day")
-        .agg(
-            F.min("login").alias("login"),
-            F.flatten(F.collect_list(F.array("click", "next_click"))).alias("clicks"),
-            F.flatten(F.collect_list("purchases")).alias("purchases"),
-        )
-        .dropna(subset=["login"])
-        .withColumn("click", first_after("clicks", F.col("login")))
-        .withColumn("purchase", first_after("purchases", F.col("click")))
+    user_day, time = ["user_id", "event_day"], F.col("event_timestamp")
+    dated = events.dropna(subset=["user_id", "event_timestamp"]).withColumn("event_day", utc_day(time))
+    logins, clicks, purchases = (dated.where(F.col("event_type") == step).select(*user_day, time) for step in FUNNEL)
+
+    def next_step(candidates: DataFrame, reached: DataFrame) -> DataFrame:
+        following = lookup_join(candidates, reached, user_day).where(time > F.col("reached_at"))
+        return following.groupBy(*user_day, "login_at").agg(F.min(time).alias("reached_at"))
+
+    logged_in = materialize(logins.groupBy(*user_day).agg(F.min(time).alias("login_at")))
+    clicked = materialize(next_step(clicks, logged_in.withColumn("reached_at", F.col("login_at"))))
+    purchased = next_step(purchases, clicked)
+    steps = (
+        purchased.select("event_day", F.lit(3).alias("step"), seconds_between("login_at", "reached_at").alias("took_s"))
+        .union(clicked.select("event_day", F.lit(2), F.lit(None)))
+        .union(logged_in.select("event_day", F.lit(1), F.lit(None)))
     )
-    return users.groupBy("event_day").agg(
-        F.count("*").alias("logged_in"),
-        F.count("click").alias("clicked"),
-        F.count("purchase").alias("purchased"),
-        (F.count("purchase") / F.count("*")).alias("conversion"),
-        F.avg(seconds_between("login", "purchase")).alias("mean_seconds"),
+    users = [F.count_if(F.col("step") == step) for step in (1, 2, 3)]
+    return steps.groupBy("event_day").agg(
+        *[count.alias(name) for count, name in zip(users, ("logged_in", "clicked", "purchased"))],
+        (users[-1] / users[0]).alias("conversion"),
+        F.avg("took_s").alias("mean_seconds"),
     )

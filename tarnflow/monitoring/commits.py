@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.offsets import count_from, offset_bit, word_start
 from tarnflow.functions.times import seconds_between
 from tarnflow.operators.joins import lookup_join
-from tarnflow.operators.ordered import fold_earlier, id_block, time_block
+from tarnflow.operators.ordered import fold_earlier, id_block
 from tarnflow.schemas import GROUP_PARTITION, PARTITION, POSITION
 from tarnflow.scratch import materialize_measured
 
@@ -46,14 +47,8 @@ def waiting_times(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def find_rewinds(commits: DataFrame, messages: DataFrame, page_bits: int = PAGE_BITS) -> DataFrame:
     """The commits that moved a group backwards, the messages it then read again, and when it had caught up."""
     order = ["committed_at", "commit_id"]
-    history = fold_earlier(
-        commits,
-        GROUP_PARTITION,
-        order,
-        time_block("committed_at"),
-        previous=(F.max, F.struct(*order, "next_offset")),
-        step=(F.sum, F.lit(1)),
-    )
+    commit = F.struct(*order, "next_offset")
+    history = fold_earlier(commits, GROUP_PARTITION, order, previous=(F.max, commit), step=(F.sum, F.lit(1)))
     history, last_step = materialize_measured(history.fillna(0, ["step"]), F.max("step"))
     rewinds = history.select(
         "commit_id",
@@ -71,18 +66,21 @@ def find_rewinds(commits: DataFrame, messages: DataFrame, page_bits: int = PAGE_
 
 
 def _reread_messages(rewinds: DataFrame, messages: DataFrame) -> DataFrame:
-    """Count the messages in each rewound range as those below its upper end minus those below its lower."""
-    ends = F.stack(F.lit(2), F.lit(1), F.col("from_offset"), F.lit(-1), F.col("to_offset"))
-    probes = rewinds.select("commit_id", *PARTITION, ends.alias("sign", "msg_offset"))
-    counted = fold_earlier(
-        messages.select(*POSITION).distinct().unionByName(probes, allowMissingColumns=True),
-        PARTITION,
-        ["msg_offset", F.asc_nulls_last("sign")],
-        id_block("msg_offset"),
-        below=(F.sum, F.col("sign").isNull().cast("int")),
+    """Count the messages in each rewound range as those from its lower end on, minus those from its upper end on."""
+    word = [*PARTITION, "word_start"]
+    both_ends = F.stack(F.lit(2), F.lit(1), F.col("to_offset"), F.lit(-1), F.col("from_offset"))
+    ends = rewinds.select("commit_id", *PARTITION, both_ends.alias("sign", "msg_offset")).select("*", word_start())
+    words = (
+        messages.select(*PARTITION, word_start(), offset_bit().alias("bits"), F.lit(False).alias("has_end"))
+        .union(ends.select(*word, F.lit(0), F.lit(True)))
+        .groupBy(*word)
+        .agg(F.bit_or("bits").alias("bits"), F.bool_or("has_end").alias("has_end"))
     )
-    signed = F.col("sign") * F.zeroifnull("below")
-    return counted.where(F.col("sign").isNotNull()).groupBy("commit_id").agg(F.sum(signed).alias("reread"))
+    downwards = [F.desc("word_start")]
+    counted = fold_earlier(words, PARTITION, downwards, -id_block("word_start"), above=(F.sum, F.bit_count("bits")))
+    from_end_on = F.zeroifnull("above") + count_from(F.col("bits"), F.col("msg_offset"))
+    placed = lookup_join(ends, counted.where("has_end"), word)
+    return placed.groupBy("commit_id").agg(F.sum(F.col("sign") * from_end_on).alias("reread"))
 
 
 def _catch_up_times(rewinds: DataFrame, history: DataFrame, last_step: int, page_bits: int) -> DataFrame:

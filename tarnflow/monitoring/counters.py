@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.numbers import total_if
 from tarnflow.functions.times import MICROS_PER_S, micros_between, utc_day
 from tarnflow.operators.logs import log_rows, logged
-from tarnflow.operators.ordered import fold_earlier, time_block
+from tarnflow.operators.ordered import fold_earlier
 
 
 def consumer_counters(logs: DataFrame) -> DataFrame:
@@ -49,7 +49,6 @@ def throughput_between_readings(logs: DataFrame) -> DataFrame:
         marks.dropna(subset=["total"]),
         ["process_name"],
         ["logged_at", "log_id"],
-        time_block("logged_at"),
         previous=(F.max, F.struct("logged_at", "log_id", "total")),
     )
     growth = F.col("total") - F.col("previous.total")

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import period_no, seconds_between
+from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.logs import log_rows, logged
-from tarnflow.operators.ordered import fold_earlier, time_block
+from tarnflow.operators.ordered import fold_earlier
 from tarnflow.schemas import PARTITION, SUCCESS_MESSAGES
+from tarnflow.scratch import materialize
 
 BURST_GAP_S = 300
 TROUBLE_LEVELS = ("WARNING", "ERROR")
@@ -44,26 +46,19 @@ def trouble_bursts(logs: DataFrame, gap_s: int = BURST_GAP_S) -> DataFrame:
     Time is cut into slots as long as the gap. A burst cannot end inside a slot, so slots are summarized in
     parallel and only the summaries are put in order.
     """
-    slot = ["process_name", "slot"]
-    is_trouble = F.col("log_level").isin(*TROUBLE_LEVELS)
-    trouble_at = F.when(is_trouble, F.col("logged_at"))
-    success_at = F.when(logged(*SUCCESS_MESSAGES), F.col("logged_at"))
-    rows = (
-        logs.where(is_trouble | logged(*SUCCESS_MESSAGES))
-        .drop("extra")
-        .distinct()
-        .withColumn("slot", period_no("logged_at", gap_s))
+    slot, time = ["process_name", "slot"], F.col("logged_at")
+    slotted = logs.withColumn("slot", period_no(time, gap_s))
+    said = materialize(
+        slotted.where(F.col("log_level").isin(*TROUBLE_LEVELS))
+        .groupBy(*slot, "message")
+        .agg(F.count_distinct("log_id").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last"))
     )
-    slots = (
-        rows.withColumn("ended_at", F.max(trouble_at).over(Window.partitionBy(*slot)))
-        .groupBy(*slot, "ended_at")
-        .agg(
-            F.min(trouble_at).alias("started_at"),
-            F.min(success_at).alias("first_success"),
-            F.min(F.when(success_at > F.col("ended_at"), success_at)).alias("success_after"),
-        )
+    troubled = said.groupBy(*slot).agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"))
+    successes = lookup_join(slotted.where(logged(*SUCCESS_MESSAGES)).select(*slot, time), troubled, slot, "left")
+    worked = successes.groupBy(*slot).agg(
+        F.min(time).alias("first_success"), F.min(F.when(time > F.col("ended_at"), time)).alias("success_after")
     )
-    said = rows.where(is_trouble).groupBy(*slot, "message").agg(F.count("*").alias("rows"))
+    slots = troubled.join(worked, slot, "full")
     by_message = (
         said.join(_assign_bursts(slots, gap_s), slot)
         .groupBy("process_name", "started_at", "message")
@@ -102,7 +97,6 @@ def ownership_spells(logs: DataFrame) -> DataFrame:
         rebalances.withColumn("partition_id", F.explode(partitions)).drop("partitions"),
         PARTITION,
         ["logged_at", "log_id"],
-        time_block("logged_at"),
         owner=(F.max, assignment),
     )
 

@@ -1,4 +1,7 @@
-"""A join to a lookup table that is safe for any size of that table and any skew of the keys."""
+"""Joins and splits that are safe for any size of their inputs and any skew of their keys.
+
+Each measures before it decides, so unlike a plain transformation it runs a job when it is called.
+"""
 
 from collections.abc import Sequence
 
@@ -8,52 +11,90 @@ from pyspark.sql import functions as F
 from tarnflow.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.tarnflow.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+GROUP_LIMIT_SETTING = "spark.tarnflow.groupLimitRows"
+DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, GROUP_LIMIT_SETTING: 50_000}
 HOT_KEYS = 1000
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each fact to the lookup rows of its key. `how` is inner, left, left_semi or left_anti.
 
-    The lookup is computed and measured first, which runs a job, and is broadcast only if it is under the limit in
-    `spark.tarnflow.broadcastLimitBytes`. A larger one is shuffled, with the most frequent keys salted.
+    The lookup is broadcast only if it measures under `spark.tarnflow.broadcastLimitBytes`, and else is shuffled.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     lookup, size = materialize_measured(lookup, F.sum(_row_bytes(lookup)))
-    if size < limit:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, list(keys), how)
+    return _join_by_size(facts, lookup, size, keys, how)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """A row takes eight bytes for each value, plus its text and bytes. Nested values count as twice their JSON."""
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            size += F.zeroifnull(F.octet_length(name))
-        elif kind.startswith(("array", "struct", "map")):
-            size += F.zeroifnull(F.octet_length(F.to_json(name))) * 2
-    return size
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Split each of the most frequent keys in proportion to its rows, and repeat its lookup rows to match.
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that splits each hot key in proportion to its facts, and repeats its lookup rows to match.
 
     A key outside the top thousand holds less than a thousandth of the facts, so no task is overloaded. Keys are
     known by their hash here, which covers null keys and bounds the broadcast at a thousand pairs of numbers.
     """
+    counts, hot_rows = materialize_measured(
+        _large_groups(facts, keys).orderBy(F.desc("count")).limit(HOT_KEYS), F.sum("count")
+    )
+    if not hot_rows:
+        return facts.join(lookup.hint("merge"), list(keys), how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    counts = facts.groupBy(key_hash).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    counts, hot_rows = materialize_measured(counts, F.sum("count"))
-    hot = F.broadcast(counts.select("_key_hash", F.ceil(F.col("count") / hot_rows * tasks).alias("_parts")))
+    hot = F.broadcast(counts.select("_group", F.ceil(F.col("count") / hot_rows * tasks)).toDF("_hot", "_parts"))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.select("*", key_hash).join(hot, "_key_hash", "left").select(*rows.columns, salt.alias("_salt"))
+        return rows.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left").select(*rows.columns, salt.alias("_salt"))
 
-    # The task number spreads rows that are exact copies of each other.
     parts = F.coalesce("_parts", F.lit(1))
-    salted = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), parts))
+    salted = with_salt(facts, F.pmod(scatter(*facts.columns), parts))
     alike = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     repeated = with_salt(alike, F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task may take whole, and those of larger groups, or None if there are none.
+
+    The limit is `spark.tarnflow.groupLimitRows`.
+    """
+    groups = _large_groups(rows, keys).select("_group")
+    groups, size = materialize_measured(groups, F.sum(_row_bytes(groups)))
+    if not size:
+        return rows, None
+    placed = rows.select("*", _group(keys))
+    small, large = (_join_by_size(placed, groups, size, ["_group"], how) for how in ("left_anti", "left_semi"))
+    return small.drop("_group"), large.drop("_group")
+
+
+def scatter(*columns: str) -> Column:
+    """A hash for spreading rows. It includes the task's number, so it even tells exact copies apart.
+
+    Unlike a random number, it comes out the same when a task is run again.
+    """
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
+def _join_by_size(facts: DataFrame, lookup: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
+    if size < _limit(facts, BROADCAST_LIMIT_SETTING):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(_group(keys)).count().where(F.col("count") > _limit(rows, GROUP_LIMIT_SETTING))
+
+
+def _group(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_group")
+
+
+def _limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """A row takes eight bytes for each value, plus its text and bytes. Nested values count as twice their JSON."""
+    size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith(("array", "struct", "map")):
+            size += F.zeroifnull(F.octet_length(F.to_json(name))) * 2
+    return size

@@ -1,19 +1,20 @@
 """Order-dependent calculations that stay parallel when one key holds most of the rows.
 
-A plain window sends all rows of a key to one task. Here a key's rows are cut into blocks along their order.
+A plain window sends all rows of a key to one task. Here a large key's rows are cut into blocks along their order.
 Blocks are worked on independently, and only one summary row for each block meets the rest of its key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import MINUTE_S, period_no
+from tarnflow.operators.joins import split_by_size
 from tarnflow.scratch import materialize
 
 ID_BLOCK_BITS = 16
 
+Order = Sequence[Column | str]
 Fold = tuple[Callable[[str], Column], Column]
 
 
@@ -22,52 +23,51 @@ def id_block(number: Column | str) -> Column:
     return F.shiftright(number, ID_BLOCK_BITS)
 
 
-def time_block(instant: Column | str) -> Column:
-    """Blocks for rows ordered by time: one minute each."""
-    return period_no(instant, MINUTE_S)
+def in_range_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add a `block` that never decreases along `order` and holds an equal share of all rows, however they bunch.
+
+    These are Spark's range partitions. They are written down, because their bounds come from a sample.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
 
 
 def fold_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None = None, **folds: Fold
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come strictly earlier; null for a key's first row.
 
-    Each fold is `name=(aggregate, value)` with `F.sum`, `F.min` or `F.max` as the aggregate. The row just
-    before is the maximum of a struct that starts with the order columns. `block` must never decrease along
-    `order`.
+    Each fold is `name=(aggregate, value)` with `F.sum`, `F.min` or `F.max` as the aggregate. The row just before is
+    the maximum of a struct that starts with the order columns.
 
-    What the earlier blocks amount to enters each block as a seed row that sorts first, so no join is needed.
+    Pass a `block` that never decreases along `order` if there is one of bounded size, such as `id_block`. Without
+    it the keys are counted first, and the large ones are cut into range blocks.
     """
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = earlier.partitionBy(*keys).orderBy("_block")
-    earlier_rows = earlier.partitionBy(*keys, "_block").orderBy(F.desc("_seed"), *order)
     aggregates = {name: aggregate(name) for name, (aggregate, _) in folds.items()}
-
-    values = rows.withColumns({name: value for name, (_, value) in folds.items()} | {"_block": block})
-    seeds = (
-        values.groupBy(*keys, "_block")
-        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-        .withColumns({name: aggregate.over(earlier_blocks) for name, aggregate in aggregates.items()})
-    )
-    return (
-        values.withColumn("_seed", F.lit(False))
-        .unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
-        .withColumns({name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()})
-        .where(~F.col("_seed"))
-        .drop("_seed", "_block")
-    )
-
-
-def with_row_no(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None = None
-) -> DataFrame:
-    """Add `row_no`, the row's rank from 1 within its key.
-
-    For an order without natural blocks, such as text, leave `block` out. Spark's range partitions then serve
-    as blocks, and they are written down first because their bounds come from a sample.
-    """
-    if block is None:
-        ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-        return with_row_no(materialize(ranges), keys, order, F.col("_range")).drop("_range")
+    values = rows.withColumns({name: value for name, (_, value) in folds.items()})
+    if block is not None:
+        return _fold_blocks(values.withColumn("block", block), keys, order, aggregates)
+    small, large = split_by_size(materialize(values), keys)
+    folded = _fold(small, keys, order, aggregates)
+    if large is None:
+        return folded
+    return folded.unionByName(_fold_blocks(in_range_blocks(large, keys, order), keys, order, aggregates))
+
+
+def with_row_no(rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None = None) -> DataFrame:
+    """Add `row_no`, the row's rank from 1 within its key."""
     counted = fold_earlier(rows, keys, order, block, row_no=(F.sum, F.lit(1)))
     return counted.withColumn("row_no", F.coalesce("row_no", F.lit(0)) + 1)
+
+
+def _fold(rows: DataFrame, keys: Sequence[str], order: Order, aggregates: Mapping[str, Column]) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
+
+
+def _fold_blocks(rows: DataFrame, keys: Sequence[str], order: Order, aggregates: Mapping[str, Column]) -> DataFrame:
+    """What the earlier blocks amount to enters each block as a seed row that sorts first, so no join is needed."""
+    summaries = rows.groupBy(*keys, "block").agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    seeds = _fold(summaries, keys, ["block"], aggregates).withColumn("_seed", F.lit(True))
+    seeded = rows.withColumn("_seed", F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+    folded = _fold(seeded, [*keys, "block"], [F.desc("_seed"), *order], aggregates)
+    return folded.where(~F.col("_seed")).drop("_seed", "block")

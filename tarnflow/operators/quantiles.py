@@ -10,32 +10,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.operators.joins import lookup_join
-from tarnflow.scratch import materialize_measured
+from tarnflow.operators.joins import lookup_join, split_by_size
 
-SMALL_GROUP = 50_000
 BINS_PER_E_FOLD = 4096
 
 
 def exclusive_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    percents: Sequence[int] = (50, 95, 99),
-    small_group: int = SMALL_GROUP,
+    rows: DataFrame, keys: Sequence[str], value: Column, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
     """One row for each non-null key with `samples`, `largest` and a column such as `p95` for each percent.
 
     For sorted values x[1..n] and h = p(n+1), the percentile lies on the line through x[j] and x[j+1], where j is
     floor(h) kept within 1..n-1. Small samples therefore extrapolate. Null values are left out.
     """
-    values = rows.select(*keys, value.alias("value")).dropna()
-    sizes = values.groupBy(*keys).count()
-    large, large_groups = materialize_measured(sizes.where(F.col("count") > small_group).select(*keys), F.count("*"))
-    if not large_groups:
-        return _by_sorting(values, keys, percents)
-    of_small = _by_sorting(lookup_join(values, large, keys, "left_anti"), keys, percents)
-    return of_small.unionByName(_by_histogram(lookup_join(values, large, keys, "left_semi"), keys, percents))
+    small, large = split_by_size(rows.select(*keys, value.alias("value")).dropna(), keys)
+    of_small = _by_sorting(small, keys, percents)
+    return of_small if large is None else of_small.unionByName(_by_histogram(large, keys, percents))
 
 
 def _by_sorting(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts
+from tarnflow.operators.joins import scatter
 from tarnflow.schemas import CLEAN_EVENT
 from tarnflow.sources.filesystem import StorePath, no_rows, read_parquet_or_empty, replace_partitions
 
@@ -29,7 +30,7 @@ def spread_by_day(rows: DataFrame) -> DataFrame:
     """
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", "folder_day")
-    return rows.repartitionByRange("folder_day", F.xxhash64(*rows.columns))
+    return rows.withColumn("_tie", scatter(*rows.columns)).repartitionByRange("folder_day", "_tie").drop("_tie")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.operators.joins import scatter
 from tarnflow.schemas import PARTITION, POSITION
 from tarnflow.sources.filesystem import StorePath, read_parquet_or_empty
 from tarnflow.sources.tables import stream_parquet
@@ -62,7 +63,9 @@ class FolderTopics:
         placed = (
             messages.select("topic", "sequence_no", "msg_key", "msg_value")
             .withColumn("partition_id", F.pmod(choice, F.lit(self.partitions)))
-            .repartitionByRange(*PARTITION, "sequence_no")
+            .withColumn("tie", scatter("msg_value"))
+            .repartitionByRange(*PARTITION, "sequence_no", "tie")
+            .drop("tie")
             .sortWithinPartitions(*PARTITION, "sequence_no")
             .withColumn("msg_offset", F.monotonically_increasing_id() + self._end_offset())
             .withColumn("appended_at", F.current_timestamp())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import period_no, utc_day
+from tarnflow.operators.joins import salted_join
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.upsert_table import UpsertTable
 from tarnflow.streaming.job import StreamJob
@@ -54,7 +55,8 @@ class AckWatch:
         standing = self._alerts.read(before=batch_id).withColumn("alerted", F.lit(True))
         sends = new_sends.withColumn("alerted", F.lit(False)).unionByName(standing).select("*", self._slot("queued_at"))
         confirmed = (F.col("last_in_slot") >= F.col("queued_at")) | (F.col("first_in_next") <= self._deadline())
-        checked = sends.join(_slot_bounds(acks), _SLOT, "left").withColumn("withdrawn", confirmed.eqNullSafe(True))
+        placed = salted_join(sends, _slot_bounds(acks), _SLOT, "left")
+        checked = placed.withColumn("withdrawn", confirmed.eqNullSafe(True))
         self._alerts.write(checked.where(F.col("withdrawn") == F.col("alerted")), batch_id)
 
     def _earlier_acks_near(self, sends: DataFrame, batch_id: str) -> DataFrame:

@@ -5,13 +5,13 @@ reported. So the outcomes are kept, and each batch works out the openings of its
 only to a success that precedes all of its own rows, because a success resets the breaker.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import HOUR_S, period_no, period_start, utc_day
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.logs import logged
-from tarnflow.operators.ordered import fold_earlier, time_block
+from tarnflow.operators.ordered import fold_earlier
 from tarnflow.schemas import FAILURE_MESSAGES, SUCCESS_MESSAGES
 from tarnflow.scratch import materialize_measured
 from tarnflow.sources.day_table import DayTable
@@ -29,34 +29,25 @@ _OPENING = "opened_log_id bigint, process_name string, opened_at timestamp, clos
 def find_openings(outcomes: DataFrame, threshold: int = FAILURES_TO_OPEN) -> DataFrame:
     """One row for each run of at least `threshold` failures of a process.
 
-    A run is known by the success that ends it. Of each minute of a run only the first few failures and the count
-    go on, so even a process that never recovers is not handled by one task.
+    A run, and the success that ends it, are known by the success before them. Each row counts the failures that
+    precede it, so the one that opens the breaker is fetched by its number and no run is ever gathered.
     """
-    order = ["logged_at", "log_id"]
-    outcomes = outcomes.select("process_name", *order, "succeeded").distinct()
-    success = F.when(F.col("succeeded"), F.struct(*order))
-    backwards = [F.desc(name) for name in order]
-    ended = fold_earlier(outcomes, ["process_name"], backwards, -time_block("logged_at"), end=(F.min, success))
-
-    run = Window.partitionBy("process_name", "end")
-    block = Window.partitionBy("process_name", "end", "block")
-    place = F.col("place")
-    run_failures = F.sum(F.when(place == 1, F.col("failures"))).over(run)
-    return (
-        ended.where(~F.col("succeeded"))
-        .withColumn("block", time_block("logged_at"))
-        .withColumns({"place": F.row_number().over(block.orderBy(*order)), "failures": F.count("*").over(block)})
-        .where(place <= threshold)
-        .withColumns({"place": F.row_number().over(run.orderBy(*order)), "failures": run_failures})
-        .where(place == threshold)
-        .select(
-            F.col("log_id").alias("opened_log_id"),
-            "process_name",
-            F.col("logged_at").alias("opened_at"),
-            F.col("end.logged_at").alias("closed_at"),
-            "failures",
-        )
+    succeeded = F.col("succeeded")
+    placed = fold_earlier(
+        outcomes.select("process_name", "logged_at", "log_id", succeeded).distinct(),
+        ["process_name"],
+        ["logged_at", "log_id"],
+        reset=(F.max, F.when(succeeded, _moment())),
+        failure_no=(F.sum, (~succeeded).cast("int")),
+    ).fillna(0, ["failure_no"])
+    runs = placed.groupBy("process_name", "reset").agg(
+        (F.min("failure_no") + threshold - 1).alias("failure_no"),
+        F.max(F.when(succeeded, F.col("logged_at"))).alias("closed_at"),
+        F.count_if(~succeeded).alias("failures"),
     )
+    opening = placed.where(~succeeded).join(runs.where(F.col("failures") >= threshold), ["process_name", "failure_no"])
+    named = opening.withColumnsRenamed({"log_id": "opened_log_id", "logged_at": "opened_at"})
+    return named.select("opened_log_id", "process_name", "opened_at", "closed_at", "failures")
 
 
 class CircuitBreakers:

@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnflow.operators.joins import scatter
 from tarnflow.scratch import scratch_folder
 from tarnflow.sources.filesystem import StorePath
 from tarnflow.sources.raw_zone import RawZone
@@ -28,8 +29,8 @@ def in_batches(spark: SparkSession, data_dir: str, name: str, batches: int, *ord
         return table_path(data_dir, name), files // batches
     folder = f"{scratch_folder(spark, 'replay')}/{name}"
     cores = spark.sparkContext.defaultParallelism
-    ranges = rows.repartitionByRange(batches * cores, *order)
-    ranges.write.parquet(folder)
+    ranges = rows.withColumn("tie", scatter()).repartitionByRange(batches * cores, *order, "tie")
+    ranges.drop("tie").write.parquet(folder)
     return folder, cores
 
 

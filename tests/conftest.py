@@ -5,6 +5,7 @@ import time
 
 import pytest
 
+from tarnflow.operators.joins import GROUP_LIMIT_SETTING
 from tarnflow.session import build_session
 from tests.support.awkward import write_awkward_tables, write_empty_tables
 
@@ -45,6 +46,13 @@ def setting(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_groups_count_as_large(setting):
+    """Sends a few dozen rows down the paths that are meant for billions."""
+    setting(GROUP_LIMIT_SETTING, "20")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tarnflow.operators.components import component_roots, link_holders
-from tarnflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
+from tarnflow.operators.joins import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING, lookup_join
 from tarnflow.operators.ordered import fold_earlier, with_row_no
 from tarnflow.operators.quantiles import exclusive_percentiles
 from tests.support.compare import assert_same_rows
@@ -21,6 +21,7 @@ def largest_task_share(setting):
     """Measures the share of a result's rows that its busiest task, of twenty, puts out."""
     setting("spark.sql.shuffle.partitions", "20")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting(GROUP_LIMIT_SETTING, "1000")
 
     def measure(rows, checked):
         tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(checked)).collect()
@@ -33,29 +34,32 @@ def skewed(spark, rows, hot_key=0):
     return spark.range(rows).withColumn("key", F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id") % 101))
 
 
-def test_folds_equal_a_plain_window(spark):
+@pytest.mark.parametrize("natural_blocks", [True, False])
+def test_folds_equal_a_plain_window(spark, small_groups_count_as_large, natural_blocks):
     rows = skewed(spark, 3000).withColumn("value", F.when(F.col("id") % 7 > 0, F.hash("id") % 1000))
     folds = {aggregate.__name__: (aggregate, F.col("value")) for aggregate in (F.sum, F.min, F.max)}
     earlier = Window.partitionBy("key").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: aggregate(value).over(earlier) for name, (aggregate, value) in folds.items()})
-    found = fold_earlier(rows, ["key"], [F.desc("id")], -F.floor(F.col("id") / 50), **folds)
+    block = -F.floor(F.col("id") / 50) if natural_blocks else None
+    found = fold_earlier(rows, ["key"], [F.desc("id")], block, **folds)
     assert_same_rows(found.collect(), expected.collect())
 
 
-def test_a_fold_spreads_a_hot_key_over_tasks(spark, largest_task_share):
-    numbered = with_row_no(skewed(spark, 20_000), ["key"], ["id"], F.floor(F.col("id") / 100))
+@pytest.mark.parametrize("natural_blocks", [True, False])
+def test_a_fold_spreads_a_hot_key_over_tasks(spark, largest_task_share, natural_blocks):
+    block = F.floor(F.col("id") / 100) if natural_blocks else None
+    numbered = with_row_no(skewed(spark, 20_000), ["key"], ["id"], block)
     assert largest_task_share(numbered, "row_no") < 0.1
 
 
-def test_rows_are_numbered_along_text_without_natural_blocks(spark, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_rows_are_numbered_along_text_without_natural_blocks(spark, small_groups_count_as_large):
     rows = skewed(spark, 1000, hot_key=None).withColumn("name", F.md5(F.col("id").cast("string")))
     expected = rows.withColumn("row_no", F.row_number().over(Window.partitionBy("key").orderBy("name")))
     assert_same_rows(with_row_no(rows, ["key"], ["name"]).collect(), expected.collect())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_over_the_limit_is_shuffled_and_gives_the_same_rows(spark, setting, how):
+def test_a_lookup_over_the_limit_is_shuffled_and_gives_the_same_rows(spark, setting, small_groups_count_as_large, how):
     facts = skewed(spark, 600).union(skewed(spark, 60, hot_key=None))
     lookup = spark.range(80).select((F.col("id") % 60).cast("int").alias("key"), F.repeat(F.lit("x"), 100))
     expected = facts.join(lookup, "key", how).collect()
@@ -76,8 +80,9 @@ def test_a_shuffled_lookup_spreads_a_hot_key_over_tasks(spark, setting, largest_
     assert largest_task_share(lookup_join(skewed(spark, 20_000, hot_key), lookup, ["key"], "left"), "found") < 0.25
 
 
-@pytest.mark.parametrize("small_group", [0, 19, 10_000])
-def test_percentiles_equal_those_of_the_statistics_module(spark, small_group):
+@pytest.mark.parametrize("group_limit", ["0", "19", "10000"])
+def test_percentiles_equal_those_of_the_statistics_module(spark, setting, group_limit):
+    setting(GROUP_LIMIT_SETTING, group_limit)
     random = Random(3)
     groups = {size: [random.lognormvariate(3, 1) - 20 for _ in range(size)] for size in (1, 2, 3, 18, 19, 98, 99, 500)}
     groups[0] = [5.0] * 700 + [5 + step * 1e-9 for step in range(300)]
@@ -88,7 +93,7 @@ def test_percentiles_equal_those_of_the_statistics_module(spark, small_group):
         for cuts in [statistics.quantiles(group, n=100) if len(group) > 1 else group * 99]
     ]
     samples = spark.createDataFrame(rows, "key int, latency double")
-    found = exclusive_percentiles(samples, ["key"], samples.latency, small_group=small_group)
+    found = exclusive_percentiles(samples, ["key"], samples.latency)
     assert_same_rows(found.collect(), expected)
 
 

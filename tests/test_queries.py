@@ -12,6 +12,10 @@ QUERIES = all_queries()
 STATEMENTS = statements()
 ROWS_FROM_NOTHING = {"latency_percentiles": 2, "live_broker_io": 1, "traffic_forecast": 168}
 LOOKUP_USERS = ("commit_rewinds", "consumer_lag", "offset_gaps", "parse_dead_letters", "upsert_late_events")
+GROUP_SPLITTERS = (
+    *("user_sessions", "purchase_funnel", "interval_throughput", "partition_ownership", "error_bursts"),
+    *("raw_file_manifest", "load_test_report", "stream_ack_timeouts", "stream_circuit_breaker"),
+)
 
 
 def assert_matches_statement(spark, name, data_dir):
@@ -35,8 +39,8 @@ def test_result_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_statement(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", LOOKUP_USERS)
-def test_result_when_no_lookup_may_be_broadcast(spark, setting, awkward_dir, name):
+@pytest.mark.parametrize("name", LOOKUP_USERS + GROUP_SPLITTERS)
+def test_result_on_the_paths_for_large_data(spark, setting, small_groups_count_as_large, awkward_dir, name):
     setting(BROADCAST_LIMIT_SETTING, "0")
     assert_matches_statement(spark, name, awkward_dir)
 
