@@ -25,14 +25,14 @@ def hourly_forecast(
     first, cut = (int(instant.timestamp() // HOUR_S) for instant in (train_from, train_until))
     if cut <= first:
         raise ValueError("Training needs at least one full hour.")
-    hour = F.col("hour")
+    hour, time = F.col("hour"), F.col("event_timestamp")
     every_hour = events.sparkSession.range(first, cut + hours, numPartitions=1).toDF("hour")
     counts = (
-        events.select(period_no("event_timestamp", HOUR_S).alias("hour"), "event_timestamp")
-        .where(hour.between(first, cut + hours - 1))
+        events.where((time >= period_start(F.lit(first), HOUR_S)) & (time < period_start(F.lit(cut + hours), HOUR_S)))
+        .select(period_no(time, HOUR_S).alias("hour"), time)
         .unionByName(every_hour, allowMissingColumns=True)
         .groupBy(hour)
-        .agg(F.count("event_timestamp").alias("actual"))
+        .agg(F.count(time).alias("actual"))
     )
     counts = materialize(counts).withColumn("known", F.when(hour < cut, F.col("actual")))
 

@@ -12,7 +12,7 @@ from tarnflow.functions.numbers import total
 from tarnflow.plans.compact import compact_zone
 from tarnflow.plans.convert import Days, convert_folders
 from tarnflow.plans.dedup import rewrite_without_copies
-from tarnflow.plans.merge import merge_raw_events
+from tarnflow.plans.merge import merge_days, merge_raw_events
 from tarnflow.plans.mirror import mirror_days, mirror_folder
 from tarnflow.plans.publish import SEND_BATCH_SIZE, backfill_topic, publish_in_batches, publish_outbox, sender_to
 from tarnflow.plans.replay import refused_entries, replay_letters
@@ -99,13 +99,18 @@ def resume(spark: SparkSession, broker: str, group: str, target: str, commits: s
     return read.agg(total("messages").alias("messages"), total("decoded").alias("decoded")).first().asDict()
 
 
-def convert(spark: SparkSession, raw: str, processed: str, days: Days = Days.CHANGED) -> Summary:
-    """Clean the changed, the pending or all days of the raw zone into Parquet."""
-    return asdict(convert_folders(spark, raw, processed, days))
+def convert(
+    spark: SparkSession, raw: str, processed: str, days: Days = Days.CHANGED, merge_held: bool = False
+) -> Summary:
+    """Clean the changed, the pending or all raw days into Parquet, and if asked merge those that are held back."""
+    run = convert_folders(spark, raw, processed, days)
+    if merge_held and run.held_days:
+        merge_days(RawZone(spark, raw), ProcessedZone(spark, processed), run.held_days)
+    return asdict(run)
 
 
 def merge(spark: SparkSession, raw: str, processed: str) -> Summary:
-    """Merge raw events into the processed zone by id. This serves days whose earlier raw files are gone."""
+    """Merge all raw events into the processed zone by id, so that corrections replace what was stored."""
     return {"days": merge_raw_events(RawZone(spark, raw), list_files(spark, raw), ProcessedZone(spark, processed))}
 
 

@@ -44,22 +44,25 @@ def unstored_events(acks: DataFrame, lines: DataFrame, commits: DataFrame, group
 def event_whereabouts(
     outbox: DataFrame, acks: DataFrame, messages: DataFrame, lines: DataFrame, letters: DataFrame
 ) -> DataFrame:
-    """For each topic and queue day, how many queued events reached each stage, and how many vanished."""
+    """For each topic and queue day, how many queued events reached each stage, and how many vanished.
+
+    An event belongs where it was first queued. That row is fetched afterwards by its number, which keeps the large
+    aggregation to fixed-width values and so spares it a sort.
+    """
     stages = {
         "acked": _with_match_ids(acks),
         "in_topic": identified_messages(messages),
         "stored": identified_lines(lines),
         "dead_lettered": letter_event_ids(letters),
     }
-    queueing = F.struct("outbox_id", "topic", utc_day("queued_at").alias("queue_day"))
-    sightings = _with_match_ids(outbox).select("event_id", queueing.alias("queueing"))
+    sightings = _with_match_ids(outbox).select("event_id", "outbox_id")
     for stage, events in stages.items():
         sightings = sightings.unionByName(events.select("event_id", F.lit(True).alias(stage)), allowMissingColumns=True)
     return (
         sightings.groupBy("event_id")
-        .agg(F.min("queueing").alias("first"), *[F.max(stage).alias(stage) for stage in stages])
-        .where(F.col("first").isNotNull())
-        .groupBy("first.topic", "first.queue_day")
+        .agg(F.min("outbox_id").alias("outbox_id"), *[F.max(stage).alias(stage) for stage in stages])
+        .join(outbox.select("outbox_id", "topic", utc_day("queued_at").alias("queue_day")), "outbox_id")
+        .groupBy("topic", "queue_day")
         .agg(
             F.count("*").alias("queued"),
             *[F.count(stage).alias(stage) for stage in stages],

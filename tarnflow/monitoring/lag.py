@@ -104,9 +104,9 @@ def hourly_lag(messages: DataFrame, commits: DataFrame, first_hour: datetime, la
 
 def expiring_unread(messages: DataFrame, commits: DataFrame, retention_hours: int = RETENTION_HOURS) -> DataFrame:
     """What retention would delete from each partition, and how much of it each group has not read."""
-    newest = messages.agg(F.max("appended_at")).scalar()
+    kept_from = messages.agg(F.max("appended_at") - F.make_dt_interval(hours=F.lit(retention_hours))).scalar()
     expiring = (
-        messages.where(seconds_between("appended_at", newest) > retention_hours * HOUR_S)
+        messages.where(F.col("appended_at") < kept_from)
         .select(*POSITION, "appended_at", F.octet_length("msg_value").alias("value_bytes"))
         .distinct()
     )

@@ -12,11 +12,9 @@ from enum import Enum
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import in_days
 from tarnflow.operators.clean import clean_lines, is_bad_line, is_kept
-from tarnflow.scratch import cached, materialize
+from tarnflow.scratch import cached
 from tarnflow.service_log import log_event
-from tarnflow.sources.batch_table import numbered_batch
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawSource, RawZone
 
@@ -49,7 +47,7 @@ def convert(
     source: RawSource, zone: ProcessedZone, which: Days = Days.CHANGED, skip_days: DataFrame | None = None
 ) -> Conversion:
     """Rebuild the days that are due from all of their files, except any `folder_day` in `skip_days`."""
-    files = materialize(_against_ledger(source.files(), zone.ledger.read()))
+    files = zone.against_ledger(source.files())
     states = _day_states(files, skip_days)
     skipped_files = states.pop(None).new_files if None in states else 0
     days, held_days = _choose_days(states, zone, which)
@@ -63,10 +61,8 @@ def convert(
     with cached(clean_lines(source.lines(days))) as lines:
         rows = zone.events.replace_days(lines.where(is_kept()), days).rows
         quarantined = zone.quarantine.replace_days(bad_lines(source, lines), days).rows
-    run = zone.ledger.next_batch_no()
-    dealt_with = files.where(F.col("changed") & (F.col("folder_day").isNull() | in_days(days)))
-    zone.ledger.write(dealt_with.withColumn("run", F.lit(run)), numbered_batch("run", run))
-    log_event("convert_ok", run=run, days=len(days), event_count=rows, quarantined=quarantined)
+    zone.record(files, days)
+    log_event("convert_ok", days=len(days), event_count=rows, quarantined=quarantined)
     return Conversion(days, held_days, rows, quarantined, skipped_files)
 
 
@@ -75,16 +71,6 @@ def bad_lines(source: RawSource, cleaned: DataFrame) -> DataFrame:
     return source.numbered(cleaned, is_bad_line()).withColumnRenamed("outcome", "reason")
 
 
-def _against_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each file that is or was there: its `size` (null if gone), its `recorded` size, and whether it `changed`."""
-    return (
-        files.unionByName(ledger.withColumnRenamed("size", "recorded"), allowMissingColumns=True)
-        .groupBy("object_key", "folder_day")
-        .agg(F.max("size").alias("size"), F.max_by("recorded", "run").alias("recorded"))
-        .withColumn("changed", ~F.col("size").eqNullSafe(F.col("recorded")))
-    )
-
-
 def _day_states(files: DataFrame, skip_days: DataFrame | None) -> dict[date | None, Row]:
     """One row for each calendar day with files is collected, however many files there are."""
     present = F.col("size").isNotNull()

@@ -5,6 +5,7 @@ content of those days is first written to a journal folder and only then moved i
 unfinished journal completes it before it starts its own.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -19,18 +20,31 @@ from tarnflow.scratch import cached, materialize
 from tarnflow.sources.batch_table import numbered_batch
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.filesystem import StorePath
+from tarnflow.sources.listing import list_files
 from tarnflow.sources.processed_zone import ProcessedZone
-from tarnflow.sources.raw_zone import RawSource
+from tarnflow.sources.raw_zone import RawSource, RawZone
 
 _CONTENT = (*CLEAN_COLUMNS[1:], "folder_day")
 _STAGED, _APPLIED = "_STAGED", "_APPLIED"
 
 
-def merge_raw_events(source: RawSource, file_times: DataFrame, zone: ProcessedZone) -> list[date]:
+def merge_days(raw: RawZone, zone: ProcessedZone, days: Sequence[date]) -> list[date]:
+    """Merge the files of days that the converter held back, and record them as done. Returns the days rewritten."""
+    files = zone.against_ledger(raw.files())
+    rewritten = merge_raw_events(raw, list_files(raw.spark, raw.root), zone, days)
+    zone.protect(days)
+    zone.record(files, days)
+    return rewritten
+
+
+def merge_raw_events(
+    source: RawSource, file_times: DataFrame, zone: ProcessedZone, days: Sequence[date] | None = None
+) -> list[date]:
     """Let the newest raw version of each event replace all rows with its id. Returns the days rewritten.
 
-    `file_times` gives the `modified_at` of each `object_key`; unlisted files count as oldest. Merged rows are
-    stored with an extra column, `origin`. From then on the converter leaves the rewritten days alone.
+    The raw files of `days` are read, or all. `file_times` gives the `modified_at` of each `object_key`; unlisted
+    files count as oldest. Merged rows are stored with an extra column, `origin`. From then on the converter leaves
+    the rewritten days alone.
     """
     table = _with_origin(zone)
     journals = f"{zone.meta_root}/merges"
@@ -38,7 +52,7 @@ def merge_raw_events(source: RawSource, file_times: DataFrame, zone: ProcessedZo
     if earlier:
         _apply(f"{journals}/{earlier[-1]}", zone)
 
-    with cached(clean_lines(source.lines())) as lines:
+    with cached(clean_lines(source.lines(days))) as lines:
         zone.quarantine.replace_days(bad_lines(source, lines))
         incoming = source.numbered(lines, is_kept() & (F.col("event_id") != ""))
         newest = materialize(_newest_versions(incoming, file_times))

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the INT96 default, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One batch of a stream generates more classes than the default cache holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams run in sessions of their own, which share that cache only if they share a class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

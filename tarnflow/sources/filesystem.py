@@ -14,7 +14,7 @@ class StorePath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
         self._settings = spark._jsc.hadoopConfiguration()
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
@@ -25,8 +25,8 @@ class StorePath:
 
     def row_groups(self) -> int:
         """The number of row groups in a Parquet file, which is the most tasks that can read it."""
-        footer = self._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(self._settings, self._path)
-        return footer.getBlocks().size()
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._settings, self._path).getBlocks().size()
 
     def uri(self) -> str:
         """The absolute, percent-encoded URI."""

@@ -108,8 +108,10 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def offsets_behind(read_to: str, latest: str) -> int:
-    """A stream's lag, from the `endOffset` and `latestOffset` in its progress report."""
+def offsets_behind(read_to: str, latest: str) -> int | None:
+    """A source's lag, from the `endOffset` and `latestOffset` in a progress report. None unless it is a broker."""
+    if not latest.endswith("}}"):
+        return None
     positions = json.loads(read_to)
     return sum(
         max(end - positions.get(topic, {}).get(partition, 0), 0)

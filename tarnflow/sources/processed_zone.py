@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import PROCESSED_FILE, day_folder
-from tarnflow.sources.batch_table import BatchTable
+from tarnflow.functions.keys import PROCESSED_FILE, day_folder, in_days
+from tarnflow.scratch import materialize
+from tarnflow.sources.batch_table import BatchTable, numbered_batch
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.filesystem import StorePath
 
@@ -28,6 +29,21 @@ class ProcessedZone:
         self.quarantine = DayTable(spark, f"{self.meta_root}/quarantine", _BAD_LINE)
         self.ledger = BatchTable(spark, f"{self.meta_root}/ledger", _SEEN_FILE)
 
+    def against_ledger(self, files: DataFrame) -> DataFrame:
+        """Each raw file that is or was there: its `size` (null if gone), its `recorded` size, and if it `changed`."""
+        return materialize(
+            files.unionByName(self.ledger.read().withColumnRenamed("size", "recorded"), allowMissingColumns=True)
+            .groupBy("object_key", "folder_day")
+            .agg(F.max("size").alias("size"), F.max_by("recorded", "run").alias("recorded"))
+            .withColumn("changed", ~F.col("size").eqNullSafe(F.col("recorded")))
+        )
+
+    def record(self, files: DataFrame, days: Iterable[date]) -> None:
+        """Enter in the ledger the changes that `against_ledger` found in these days, and among files without a day."""
+        run = self.ledger.next_batch_no()
+        dealt_with = files.where(F.col("changed") & (F.col("folder_day").isNull() | in_days(days)))
+        self.ledger.write(dealt_with.withColumn("run", F.lit(run)), numbered_batch("run", run))
+
     def skipped_files(self) -> DataFrame:
         """The raw files that were left out because their path names no day, with the `run` that met them."""
         skipped = self.ledger.read().where(F.col("folder_day").isNull() & F.col("size").isNotNull())

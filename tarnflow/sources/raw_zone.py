@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts, in_days, key_day, raw_file_day
+from tarnflow.functions.keys import DAY_PARTS, RAW_PREFIX, day_folder, day_parts, in_days, key_day, raw_file_day
 from tarnflow.operators.documents import compute_once
 from tarnflow.sources.day_table import spread_by_day
 from tarnflow.sources.filesystem import replace_partitions
@@ -48,10 +48,14 @@ class RawTable:
         return files.withColumn("folder_day", raw_file_day(F.col("object_key")))
 
     def lines(self, days: Sequence[date] | None = None) -> DataFrame:
-        lines = day_file_lines(self.rows)
-        return lines if days is None else lines.where(in_days(days))
+        """The lines of day files. Keys sort by day, so the scan can skip row groups outside the given days."""
+        if days is None:
+            return day_file_lines(self.rows)
+        first, last = (RAW_PREFIX + day_folder(pick(days, default=date.min)) for pick in (min, max))
+        return day_file_lines(self.rows.where(F.col("object_key").between(first, f"{last}~"))).where(in_days(days))
 
     def numbered(self, lines: DataFrame, wanted: Column) -> DataFrame:
+        """The table holds the numbers already."""
         return lines.where(wanted)
 
 

@@ -13,7 +13,7 @@ from tarnflow.functions.times import period_no, utc_day
 from tarnflow.operators.joins import salted_join
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.upsert_table import UpsertTable
-from tarnflow.streaming.job import StreamJob
+from tarnflow.streaming.job import StreamJob, read_once
 
 ACK_TIMEOUT_S = 30
 
@@ -38,7 +38,7 @@ class AckWatch:
             .unionByName(acks.select("topic", "event_id", "acked_at"), allowMissingColumns=True)
             .where(F.col("event_id") != "")
         )
-        self.job = StreamJob(both, self._match_batch, f"{root}/checkpoint")
+        self.job = StreamJob(both, read_once(self._match_batch), f"{root}/checkpoint")
 
     def unconfirmed(self) -> DataFrame:
         """The sends that stand unconfirmed, with the `deadline` after which a pager should go off."""

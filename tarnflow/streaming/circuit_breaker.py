@@ -16,7 +16,7 @@ from tarnflow.schemas import FAILURE_MESSAGES, SUCCESS_MESSAGES
 from tarnflow.scratch import materialize_measured
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.upsert_table import UpsertTable
-from tarnflow.streaming.job import StreamJob
+from tarnflow.streaming.job import StreamJob, read_once
 
 FAILURES_TO_OPEN = 3
 
@@ -66,7 +66,7 @@ class CircuitBreakers:
             logged(*SUCCESS_MESSAGES).alias("succeeded"),
             utc_day("logged_at").alias("folder_day"),
         )
-        self.job = StreamJob(outcomes, self._update, f"{root}/checkpoint")
+        self.job = StreamJob(outcomes, read_once(self._update), f"{root}/checkpoint")
 
     def openings(self) -> DataFrame:
         """One row for each opening. `closed_at` is null while the breaker is still open."""

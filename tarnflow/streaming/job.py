@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnflow.scratch import cached
 from tarnflow.session import with_defaults
 from tarnflow.sources.batch_table import numbered_batch
 
@@ -17,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchStore = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -29,7 +32,7 @@ class StreamJob:
     """
 
     rows: DataFrame
-    store_batch: Callable[[DataFrame, str], None]
+    store_batch: BatchStore
     checkpoint: str
     output_mode: str = "append"
 
@@ -53,6 +56,16 @@ class StreamJob:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+def read_once(store_batch: BatchStore) -> BatchStore:
+    """For a function that uses its batch several times: the source is then read, and counted, only once."""
+
+    def store_cached(batch: DataFrame, batch_id: str) -> None:
+        with cached(batch):
+            store_batch(batch, batch_id)
+
+    return store_cached
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Each shuffle partition gets a state store of its own, and one machine has no use for Spark's default of 200."""
     context = spark.sparkContext

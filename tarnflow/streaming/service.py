@@ -57,9 +57,7 @@ class _Readings:
             if progress.batchId > self._last_batch_no and progress.numInputRows:
                 self._last_batch_no = progress.batchId
                 self._events += progress.numInputRows
-                brokers = [source for source in progress.sources if source.description.startswith("Kafka")]
-                if brokers:
-                    self._lag = sum(offsets_behind(source.endOffset, source.latestOffset) for source in brokers)
+                self._lag = offsets_behind(progress.sources[0].endOffset, progress.sources[0].latestOffset)
 
     def age_s(self) -> float:
         return time.monotonic() - self._logged_at

@@ -19,6 +19,7 @@ def spark():
     """The session's own zone is far from UTC, so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",

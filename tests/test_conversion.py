@@ -6,7 +6,7 @@ import pytest
 
 from tarnflow.plans.convert import Conversion, Days, convert
 from tarnflow.plans.dedup import first_copies
-from tarnflow.plans.merge import merge_raw_events, merged_events
+from tarnflow.plans.merge import merge_days, merge_raw_events, merged_events
 from tarnflow.schemas import CLEAN_COLUMNS
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.day_table import DayTable
@@ -90,13 +90,17 @@ def test_a_replayed_batch_is_no_new_file(spark, raw, zone):
 
 def test_a_day_whose_raw_files_expired_is_not_rebuilt_from_a_late_one(raw, zone):
     expiring = write_raw_file(raw.root, DAY_1, "old.jsonl", event("old"))
+    write_raw_file(raw.root, DAY_2, "other.jsonl", event("other"))
     convert(raw, zone)
     expiring.unlink()
-    write_raw_file(raw.root, DAY_1, "late.jsonl", event("late"))
 
-    assert convert(raw, zone) == Conversion(held_days=(DAY_1,))
-    assert merge(raw, zone) == [DAY_1]
-    assert values(zone.events.read(), "event_id") == ["late", "old"]
+    for name in ("late", "later"):
+        write_raw_file(raw.root, DAY_1, f"{name}.jsonl", event(name))
+        assert convert(raw, zone) == Conversion(held_days=(DAY_1,))
+        assert merge_days(raw, zone, [DAY_1]) == [DAY_1]
+        assert convert(raw, zone) == Conversion()
+    assert values(zone.events.read(), "event_id") == ["late", "later", "old", "other"]
+    assert not zone.is_protected(DAY_2)
 
 
 def test_a_day_from_another_converter_is_kept_even_after_a_merge(raw, zone):

@@ -76,6 +76,15 @@ def test_a_crash_and_redelivered_positions_double_nothing(spark, topics, ingest)
     assert data_files(ingest.zone.root) == before
 
 
+def test_a_source_that_never_repeats_positions_needs_no_memory_of_them(spark, monkeypatch, topics, ingest):
+    monkeypatch.setattr(FolderTopics, "may_repeat_positions", False)
+    land(messages(spark, event("a"), event("b"), None), topics.root)
+    assert crash_before_commit(ingest.job(topics))
+    ingest.job(topics).drain()
+    assert stored_ids(ingest.zone) == ["a", "b"]
+    assert not data_files(f"{ingest.state_root}/checkpoint/positions")
+
+
 def test_an_empty_batch_writes_nothing(spark, topics, ingest):
     land(messages(spark), topics.root)
     ingest.job(topics).drain()

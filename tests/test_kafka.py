@@ -48,3 +48,4 @@ def test_records_become_messages(spark):
 
 def test_lag_adds_up_over_topics_and_partitions():
     assert offsets_behind('{"a": {"0": 5, "1": 9}}', '{"a": {"0": 8, "1": 9}, "b": {"0": 2}}') == 5
+    assert offsets_behind('{"logOffset":3}', "None") is None

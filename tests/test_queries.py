@@ -6,6 +6,7 @@ from tarnflow.catalog import all_queries
 from tarnflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tarnflow.plain_sql import statements
 from tests.support.compare import assert_same_rows, plain_result
+from tests.support.losses import losing_executor_data
 from tests.support.rows import executed_plan
 
 QUERIES = all_queries()
@@ -45,6 +46,12 @@ def test_result_on_the_paths_for_large_data(spark, setting, small_groups_count_a
     assert_matches_statement(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["topic_to_lake", "upsert_late_events", "user_sessions", "replay_file_groups"])
+def test_result_while_executors_keep_losing_their_data(spark, small_groups_count_as_large, awkward_dir, name):
+    with losing_executor_data(spark):
+        assert_matches_statement(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_result_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_FROM_NOTHING.get(name, 0)

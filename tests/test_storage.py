@@ -29,15 +29,15 @@ def test_a_batch_written_again_replaces_only_itself(spark, tmp_path):
 
 
 def test_upserts_survive_snapshots_and_replays_and_old_batches_are_not_read(spark, tmp_path):
-    state = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], every=3)
-    steps = [[("a", 1, False), ("b", 1, False)], [("a", 2, False)], [("b", 0, True)], [("c", 4, False)]]
-    for number in (0, 1, 2, 2, 3):
-        changes = spark.createDataFrame(steps[number], "key string, value int, withdrawn boolean")
+    state = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], every=2)
+    steps = [("a", 1, False), ("b", 1, False), ("a", 2, False), ("b", 0, True), ("c", 4, False)]
+    for number in (0, 1, 2, 3, 3, 4):
+        changes = spark.createDataFrame([steps[number]], "key string, value int, withdrawn boolean")
         state.write(changes, numbered_batch("s", number))
 
     assert sorted(state.read().collect()) == [("a", 2), ("c", 4)]
-    assert sorted(state.read(before=numbered_batch("s", 2)).collect()) == [("a", 2), ("b", 1)]
-    assert {Path(file).parent.name[-1] for file in state.read().inputFiles()} == {"2", "3"}
+    assert sorted(state.read(before=numbered_batch("s", 3)).collect()) == [("a", 2), ("b", 1)]
+    assert {Path(file).parent.name[-1] for file in state.read().inputFiles()} == {"3", "4"}
 
 
 def test_an_unfinished_snapshot_is_ignored(spark, tmp_path):
