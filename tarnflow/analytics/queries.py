@@ -13,49 +13,77 @@ HOLDOUT_START = datetime(2025, 12, 20, tzinfo=timezone.utc)
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily events, users and revenue by location and device, with subtotals."""
+    """Daily events, users and revenue by location and device, with subtotals.
+
+    `grain` tells subtotals from groups whose location or device is null. Identical rows count once.
+    """
     return activity.rollup_by_place(read_table(spark, data_dir, "lake_events"))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users with the highest purchase total in each location."""
+    """The ten users with the highest purchase total in each location.
+
+    Only amounts in the documented range count, and identical rows once. Equal totals are ranked by user id.
+    """
     return activity.biggest_spenders(read_table(spark, data_dir, "lake_events"))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What share of each week's new users is active in later weeks."""
+    """What share of each week's new users is active in later weeks.
+
+    A user belongs to the week of their first event. Weeks in which none of a cohort was active are left out.
+    """
     return activity.weekly_retention(read_table(spark, data_dir, "lake_events"))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily and trailing seven-day users, from one stored sketch for each day."""
+    """Estimated daily and trailing seven-day users, from one stored sketch for each day.
+
+    A user who is active on several of the seven days counts once.
+    """
     sketches = activity.UserSketches(spark, scratch_folder(spark, "user-sketches"))
     sketches.update(read_table(spark, data_dir, "lake_events"))
     return sketches.daily_and_weekly()
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's events, cut into sessions by logins, logouts and 30 idle minutes."""
+    """Each user's events, cut into sessions by logins, logouts and 30 idle minutes.
+
+    Sessions are numbered from 1 for each user and may cross days. Copies of an event count once.
+    """
     return journeys.cut_sessions(read_table(spark, data_dir, "lake_events"))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users go from login to click to purchase each day."""
+    """How many users go from login to click to purchase each day.
+
+    Each step must come strictly after the one before, on the same UTC day. `mean_seconds` runs from login to
+    purchase.
+    """
     return journeys.login_to_purchase(read_table(spark, data_dir, "lake_events"))
 
 
 def traffic_forecast(
     spark: SparkSession, data_dir: str, train_from: datetime = HISTORY_START, train_until: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """A week of forecast hourly volume, beside what happened."""
+    """A week of forecast hourly volume, beside what happened.
+
+    Only hours before `train_until` shape the forecast. `baseline` is their mean, which it should beat.
+    """
     return forecast.hourly_forecast(read_table(spark, data_dir, "lake_events"), train_from, train_until)
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str, cut: datetime = HOLDOUT_START) -> DataFrame:
-    """Each user's probability of a purchase in the week after the cut, beside what happened."""
+    """Each user's probability of a purchase in the week after the cut, beside what happened.
+
+    One row for each user seen before the cut. Later events decide only `purchased`, never the probability.
+    """
     return propensity.predict_purchases(read_table(spark, data_dir, "lake_events"), cut)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in four segments by what they do and which devices they use."""
+    """Users in four segments by what they do and which devices they use.
+
+    Users need five events to be placed. The segments' numbers carry no meaning.
+    """
     return segments.segment_users(read_table(spark, data_dir, "lake_events"))

@@ -7,7 +7,11 @@ from tarnflow.sources.tables import read_table, read_tables
 
 
 def load_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's volume, throughput, latency percentiles, success rate, loss and verdicts."""
+    """Each run's volume, throughput, latency percentiles, success rate, loss and verdicts.
+
+    Columns that start with send describe the producers, and those with recv the consumers. A run should reach 90% of
+    its target rate and a 95th percentile under 100 ms.
+    """
     return report.run_reports(*read_tables(spark, data_dir, "load_runs", "load_samples"))
 
 
@@ -17,40 +21,67 @@ def load_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact send and processing latency percentiles over all runs."""
+    """Exact send and processing latency percentiles over all runs.
+
+    They follow the exclusive definition, so with few samples they can exceed the largest. Only finite latencies of
+    successes count.
+    """
     return report.role_percentiles(read_table(spark, data_dir, "load_samples"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated latency percentiles by day and overall."""
+    """Estimated latency percentiles by day and overall.
+
+    The row without a day covers all days of a role. Each estimate is a sample whose rank is off by at most 0.05%.
+    """
     return report.estimated_percentiles(read_table(spark, data_dir, "load_samples"))
 
 
 def worker_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each worker's throughput and median latency."""
+    """Each worker's throughput and median latency.
+
+    `role_share` is the worker's part of all successes in its role and run.
+    """
     return report.worker_reports(*read_tables(spark, data_dir, "load_samples", "load_runs"))
 
 
 def benchmark_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Achieved rate, 95th-percentile latency and error rate of each load configuration."""
+    """Achieved rate, 95th-percentile latency and error rate of each load configuration.
+
+    The sends of a configuration's runs are pooled, not averaged. The error rate is a percentage.
+    """
     return report.configuration_reports(*read_tables(spark, data_dir, "load_runs", "load_samples"))
 
 
 def load_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run second by second, to see warm-up, stalls and missed targets."""
+    """Each run second by second, to see warm-up, stalls and missed targets.
+
+    Seconds count from the run's start, and only those with samples appear. `behind_target` is negative while the run
+    is ahead.
+    """
     return report.second_by_second(*read_tables(spark, data_dir, "load_samples", "load_runs"))
 
 
 def reader_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's true loss, matched by event."""
+    """Each consumer's true loss, matched by event.
+
+    `unexpected` events were received without a successful send, and those `lost_by_all` reached no consumer of the
+    run.
+    """
     return deliveries.consumer_losses(read_table(spark, data_dir, "load_samples"))
 
 
 def true_end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's latency from producer to consumer, measured for every event."""
+    """Each run's latency from producer to consumer, measured for every event.
+
+    Each consumer's first receipt of an event is set against the event's first send.
+    """
     return deliveries.delivery_latencies(read_table(spark, data_dir, "load_samples"))
 
 
 def capacity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed and modelled send latency for each producer count and target rate."""
+    """Observed and modelled send latency for each producer count and target rate.
+
+    The logarithm of latency is fitted by least squares to the total rate and the rate of each producer.
+    """
     return capacity.observed_and_predicted(*read_tables(spark, data_dir, "load_samples", "load_runs"))

@@ -9,12 +9,18 @@ from tarnflow.sources.tables import read_for_parsing, read_table, read_tables
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind, by partition and in total."""
+    """How far each consumer group is behind, by partition and in total.
+
+    `lag` subtracts offsets as a broker would. `waiting` counts the messages really there, which gaps make fewer.
+    """
     return lag.current_lag(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
 
 
 def consumer_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer group's lag in seconds, telling slow partitions from stalled ones."""
+    """Each consumer group's lag in seconds, telling slow partitions from stalled ones.
+
+    Up to an hour's wait is ok. Beyond it a group is behind if it still commits there, and else stalled.
+    """
     return lag.time_lag(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
 
 
@@ -24,58 +30,95 @@ def lag_timeline(
     first_hour: datetime = datetime(2025, 12, 27, 1, tzinfo=timezone.utc),
     last_hour: datetime = datetime(2026, 1, 6, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """Each consumer group's lag, hour by hour."""
+    """Each consumer group's lag, hour by hour.
+
+    One row for each group, topic and full hour, quiet ones included, from what had happened strictly before that
+    hour.
+    """
     return lag.hourly_lag(*read_tables(spark, data_dir, "topic_messages", "offset_commits"), first_hour, last_hour)
 
 
 def retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a retention of seven days would delete before each group has read it."""
+    """What a retention of seven days would delete before each group has read it.
+
+    Age is measured from the newest message of all topics. Only partitions with expiring messages appear.
+    """
     return lag.expiring_unread(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
 
 
 def commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long messages wait between reaching the topic and being committed by each group."""
+    """How long messages wait between reaching the topic and being committed by each group.
+
+    A message is covered by the earliest commit beyond its offset, which a later rewind does not undo.
+    """
     return commits.waiting_times(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where groups moved backwards, how many messages they read again, and when they caught up."""
+    """Where groups moved backwards, how many messages they read again, and when they caught up.
+
+    One row for each commit below the one before it. `caught_up_at` is null while the old offset has not been reached
+    again.
+    """
     return commits.find_rewinds(*read_tables(spark, data_dir, "offset_commits", "topic_messages"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each partition's offsets, and whether the missing messages had been acknowledged."""
+    """The holes in each partition's offsets, and whether the missing messages had been acknowledged.
+
+    One row for each run of absent offsets between two messages, with the broker times of those two.
+    """
     return topics.find_gaps(*read_tables(spark, data_dir, "topic_messages", "delivery_acks"))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly each topic is spread over its partitions, and which key dominates each."""
+    """How evenly each topic is spread over its partitions, and which key dominates each.
+
+    A `load_ratio` of 1 is the topic's mean. Keys are bytes, so the most frequent is given in hexadecimal.
+    """
     return topics.partition_loads(read_table(spark, data_dir, "topic_messages"))
 
 
 def key_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each key keeps to one partition, to its own user and to time order."""
+    """Whether each key keeps to one partition, to its own user and to time order.
+
+    An event is out of order if an earlier offset of the same key and partition carries a later time.
+    """
     return topics.key_order(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's surplus rows, split into rereads, republished copies and altered copies."""
+    """Each topic's surplus rows, split into rereads, republished copies and altered copies.
+
+    A reread repeats a position. A republished copy repeats the bytes at a new position, and an altered one repeats
+    only the id.
+    """
     return topics.surplus_rows(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys with about 1% or more of a topic, found without a count for every key."""
+    """The keys with about 1% or more of a topic, found without a count for every key.
+
+    Every key with 1% of a topic's keyed rows appears, and none with under half of that.
+    """
     return topics.estimate_hot_keys(read_table(spark, data_dir, "topic_messages"))
 
 
 def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acknowledged events that are not in the raw zone, as lost or still waiting."""
+    """Acknowledged events that are not in the raw zone, as lost or still waiting.
+
+    An event is lost once the raw writer has committed past every position at which it was acknowledged.
+    """
     acks, offsets = read_tables(spark, data_dir, "delivery_acks", "offset_commits")
     return delivery.unstored_events(acks, read_for_parsing(spark, data_dir, "raw_lines"), offsets)
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many queued events were acknowledged, reached the topic, were stored, dead-lettered or vanished."""
+    """How many queued events were acknowledged, reached the topic, were stored, dead-lettered or vanished.
+
+    Events are matched by trimmed id, and belong to the topic and day of their first queueing. A vanished one is in no
+    topic, raw file or dead letter.
+    """
     return delivery.event_whereabouts(
         outbox=read_table(spark, data_dir, "outbox_events"),
         acks=read_table(spark, data_dir, "delivery_acks"),
@@ -86,57 +129,94 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ack_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders' delivery log against what the topic holds at each position."""
+    """The senders' delivery log against what the topic holds at each position.
+
+    Each position lacks its message, lacks its acknowledgement, is unreadable, matches by id, or holds another event.
+    """
     acks = read_table(spark, data_dir, "delivery_acks")
     return delivery.acks_against_topic(acks, read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumers' daily and running counters."""
+    """The consumers' daily and running counters.
+
+    One row for each process and UTC day. `save_failures` counts tries, and `events_to_date` runs on through restarts.
+    """
     return counters.consumer_counters(read_table(spark, data_dir, "service_logs"))
 
 
 def send_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producers' daily counters and delivery rate."""
+    """The producers' daily counters and delivery rate.
+
+    One row for each process and UTC day. `send_failures` counts the batches that were given up, and the rate is a
+    percentage of events.
+    """
     return counters.producer_counters(read_table(spark, data_dir, "service_logs"))
 
 
 def interval_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true throughput between a process's metric readings, across restarts."""
+    """The true throughput between a process's metric readings, across restarts.
+
+    One row for each reading that follows a start or another reading. The rates are null if no time has passed.
+    """
     return counters.throughput_between_readings(read_table(spark, data_dir, "service_logs"))
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch that failed to save, and what became of it."""
+    """Every batch that failed to save, and what became of it.
+
+    A batch is saved if it ever was, else dead-lettered or unresolved. Only the first line of its first error is kept.
+    """
     return incidents.failed_batches(read_table(spark, data_dir, "service_logs"))
 
 
 def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each process's bursts of warnings and errors, and when it worked again."""
+    """Each process's bursts of warnings and errors, and when it worked again.
+
+    A burst ends after five minutes without trouble. `recovered_at` is the process's next successful save or send.
+    """
     return incidents.trouble_bursts(read_table(spark, data_dir, "service_logs"))
 
 
 def partition_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which consumer owned each partition when, exposing takeovers without a hand-over."""
+    """Which consumer owned each partition when, exposing takeovers without a hand-over.
+
+    One row for each assignment of a partition. It lasts until its owner gives the partition up or anyone is assigned
+    it.
+    """
     return incidents.ownership_spells(read_table(spark, data_dir, "service_logs"))
 
 
 def parse_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead letters of consumers and producers in one table for triage."""
+    """The dead letters of consumers and producers in one table for triage.
+
+    A letter of neither shape is unreadable. `repeat_of` points to the first letter with the same body.
+    """
     return letters.triage_table(read_for_parsing(spark, data_dir, "dead_letters"))
 
 
 def dead_letter_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping dead letters collapsed into incidents."""
+    """Overlapping dead letters collapsed into incidents.
+
+    Letters belong together if a chain of shared event ids links them. `max_failures` is the most letters that hold
+    one event.
+    """
     return letters.crash_loops(read_for_parsing(spark, data_dir, "dead_letters"))
 
 
 def process_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's and reader's starts and long silences, and whether it still logs."""
+    """Each sender's and reader's starts and long silences, and whether it still logs.
+
+    A silence is more than an hour without a log row.
+    """
     return health.liveness(read_table(spark, data_dir, "service_logs"))
 
 
 def health_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a topic's rate, lag or failures strayed from their normal level."""
+    """The hours in which a topic's rate, lag or failures strayed from their normal level.
+
+    One row for each alert, with the value `observed`, the one `expected` at that hour of the day, and their distance
+    as a `score`.
+    """
     tables = read_tables(spark, data_dir, "topic_messages", "offset_commits", "service_logs")
     return health.straying_hours(health.hourly_signals(*tables))

@@ -33,7 +33,11 @@ from tarnflow.sources.topics import FolderTopics, Topics
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the outbox as JSON messages keyed by user, and read the topics back."""
+    """Publish the outbox as JSON messages keyed by user, and read the topics back.
+
+    One row for each queued event, sent as it is: nothing is checked, trimmed or deduplicated. The key alone picks one
+    of twelve partitions.
+    """
     topics = FolderTopics(spark, scratch_folder(spark, "topics"))
     publish_outbox(read_table(spark, data_dir, "outbox_events"), topics)
     return topics.read().select(
@@ -51,7 +55,11 @@ def publish_with_failures(
     outage_end: datetime = datetime(2026, 1, 1, 19, tzinfo=timezone.utc),
     pause_s: float = 0.05,
 ) -> DataFrame:
-    """Rehearse a broker outage: publish in batches, and tell which were sent and which dead-lettered."""
+    """Rehearse a broker outage: publish in batches, and tell which were sent and which dead-lettered.
+
+    One row for each batch of 100 in a topic. A batch that holds an event queued during the outage is refused on all
+    three tries. The pause is short because no real broker has to recover.
+    """
     folder = scratch_folder(spark, "broker-outage")
     send = _sender_with_outage(FolderTopics(spark, f"{folder}/topics"), outage_start, outage_end)
     report = publish_in_batches(
@@ -78,7 +86,10 @@ def _sender_with_outage(topics: Topics, start: datetime, end: datetime) -> Batch
 
 
 def republish_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a topic from the processed zone, and read the messages back."""
+    """Backfill a topic from the processed zone, and read the messages back.
+
+    One message for each row that has a time, which is written in UTC without a zone.
+    """
     topics = FolderTopics(spark, scratch_folder(spark, "backfill"))
     backfill_topic(read_table(spark, data_dir, "lake_events"), topics)
     return with_event_fields(parse_messages(topics.read())).select(
@@ -87,7 +98,11 @@ def republish_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the outbox straight into day folders, one batch for each topic and queue day, and give the results."""
+    """Save the outbox straight into day folders, one batch for each topic and queue day, and give the results.
+
+    Events without a valid time are quarantined. `first_folder` is that of the earliest queued event that was written,
+    and a batch that wrote nothing is a no-op.
+    """
     folder = scratch_folder(spark, "saved")
     batch_id = F.concat_ws("_", "topic", utc_day("queued_at").cast("string"))
     events = read_table(spark, data_dir, "outbox_events").withColumn("batch_id", batch_id)
@@ -97,7 +112,10 @@ def save_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_events_to_folder(
     spark: SparkSession, data_dir: str, split_at: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """Append the events queued before `split_at` to one folder, then the rest, and read the folder back."""
+    """Append the events queued before `split_at` to one folder, then the rest, and read the folder back.
+
+    Every value comes back as it went in, except amounts that JSON cannot hold.
+    """
     folder = scratch_folder(spark, "appended")
     outbox = read_table(spark, data_dir, "outbox_events")
     append_events(outbox.where(F.col("queued_at") < split_at), folder)
@@ -106,21 +124,30 @@ def append_events_to_folder(
 
 
 def resume_from_commits(spark: SparkSession, data_dir: str, group: str = "audit-reader") -> DataFrame:
-    """Resume a consumer group, and tell what it read in each partition and where it now stands."""
+    """Resume a consumer group, and tell what it read in each partition and where it now stands.
+
+    The group starts at its latest commit, even after a rewind. Messages that do not decode still move it on.
+    """
     reader = ConsumerGroup(spark, scratch_folder(spark, "groups"), group)
     commits = reader.resume(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
     return commits.select(*PARTITION, "resumed_at", "first_offset", "messages", "decoded", "next_offset")
 
 
 def convert_raw_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all raw days into the Parquet zone, and read it back."""
+    """Clean all raw days into the Parquet zone, and read it back.
+
+    One row for each kept line, repeats included. `folder_day` is that of the line's file, whatever the event's time.
+    """
     zone = ProcessedZone(spark, scratch_folder(spark, "processed"))
     convert(RawTable(read_for_parsing(spark, data_dir, "raw_lines")), zone, Days.ALL)
     return zone.events.read()
 
 
 def convert_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert only the raw days that the processed listing lacks, and account for every raw day."""
+    """Convert only the raw days that the processed listing lacks, and account for every raw day.
+
+    A listed day is skipped even if newer raw files wait; `missed_late_events` shows what that costs.
+    """
     source = RawTable(read_for_parsing(spark, data_dir, "raw_lines"))
     zone = ProcessedZone(spark, scratch_folder(spark, "processed"))
     done = converted_days(read_table(spark, data_dir, "processed_objects"))
@@ -143,7 +170,10 @@ def convert_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_late_days(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2026, 1, 2, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """Convert the files that existed at `first_run_at`, then all files, then all again; tell each day's story."""
+    """Convert the files that existed at `first_run_at`, then all files, then all again; tell each day's story.
+
+    Each run rebuilds only the days that have new files, so the third writes nothing. Unlisted files count as late.
+    """
     lines = read_for_parsing(spark, data_dir, "raw_lines")
     listing = in_store(read_table(spark, data_dir, "raw_objects"), "local")
     early_keys = listing.where(F.col("modified_at") < first_run_at).select("object_key")
@@ -170,7 +200,11 @@ def refresh_late_days(
 
 
 def upsert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw zone into a copy of the processed zone, and return every row with its origin."""
+    """Merge the raw zone into a copy of the processed zone, and return every row with its origin.
+
+    The version in the most recently modified file wins, then that with the greatest key and line number. It replaces
+    every stored row of its id, in any day.
+    """
     zone = ProcessedZone(spark, scratch_folder(spark, "merged"))
     zone.events.replace_days(read_table(spark, data_dir, "lake_events"))
     file_times = in_store(read_table(spark, data_dir, "raw_objects"), "local")
@@ -179,7 +213,10 @@ def upsert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the processed zone with one row for each event id, and read it back."""
+    """Rewrite the processed zone with one row for each event id, and read it back.
+
+    The copy in the earliest day stays, and `copies` counts the rows that had its id. Rows with an empty id all stay.
+    """
     events = read_table(spark, data_dir, "lake_events")
     rewritten = rewrite_without_copies(events, scratch_folder(spark, "deduplicated"))
     return rewritten.read().select(*events.columns, "copies")
@@ -188,7 +225,10 @@ def dedup_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_lake_range(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 11, 28), last_day: date = date(2025, 12, 3)
 ) -> DataFrame:
-    """Store the processed zone by day, and read the purchases of a range of days from those folders alone."""
+    """Store the processed zone by day, and read the purchases of a range of days from those folders alone.
+
+    The folder decides, so rows whose own time is null or lies in another day are included.
+    """
     table = DayTable(spark, scratch_folder(spark, "processed"))
     table.replace_days(read_table(spark, data_dir, "lake_events"))
     purchases = table.read_range(first_day, last_day).where(is_purchase())
@@ -198,7 +238,10 @@ def read_lake_range(
 
 
 def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the raw zone, and measure each day in the rewritten files."""
+    """Compact the raw zone, and measure each day in the rewritten files.
+
+    Blank, broken and repeated lines are kept like any other. `bytes` includes the line feeds.
+    """
     source = RawTable(read_table(spark, data_dir, "raw_lines"))
     target = RawZone(spark, scratch_folder(spark, "compacted"))
     compact_zone(source, target)
@@ -215,7 +258,10 @@ def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_to_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the raw files that the bucket lacks or holds differently, and tell what was done for each key."""
+    """Copy the raw files that the bucket lacks or holds differently, and tell what was done for each key.
+
+    Files differ by size, or by checksum where both are known. Files that only the bucket has are reported and kept.
+    """
     listing = read_table(spark, data_dir, "raw_objects")
     lines = read_table(spark, data_dir, "raw_lines")
     bucket_root = scratch_folder(spark, "bucket")
@@ -245,7 +291,11 @@ def mirror_lake_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dead-lettered events that the raw zone lacks, and give each event's outcome."""
+    """Store the dead-lettered events that the raw zone lacks, and give each event's outcome.
+
+    One row for each event id, taken from the first letter that holds it: already stored, without a valid time, or
+    replayed.
+    """
     folder = scratch_folder(spark, "replayed")
     return replay_letters(
         read_for_parsing(spark, data_dir, "dead_letters"),

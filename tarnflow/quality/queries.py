@@ -9,83 +9,138 @@ from tarnflow.sources.tables import read_for_parsing, read_table, read_tables
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic messages as typed event fields with their positions, as they were sent."""
+    """Topic messages as typed event fields with their positions, as they were sent.
+
+    One row for each message that is a JSON object. Nothing is trimmed, and an amount that is not numeric is null and
+    flagged.
+    """
     return payloads.decoded_events(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages of each topic fail to decode each day, and why."""
+    """How many messages of each topic fail to decode each day, and why.
+
+    Days are the broker's, in UTC. Any JSON object counts as decoded, whatever its fields hold.
+    """
     return payloads.daily_rejects(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types producers send."""
+    """Which fields and JSON types producers send.
+
+    One row for each top-level name and type, with when it was first and last seen. Fields that are not `documented`
+    never reach the Parquet zone.
+    """
     return payloads.field_census(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events reach the topics."""
+    """How late events reach the topics.
+
+    The delay runs from the event's own time to the broker's, and is banded for each day. `past_day` counts events
+    bound for the folder of an earlier day.
+    """
     return payloads.delay_profile(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the processed zone that break the event format, by day and rule."""
+    """Rows of the processed zone that break the event format, by day and rule.
+
+    Every rule has a row for every day, even without violations, and one event may break several.
+    """
     return lake.rule_violations(read_table(spark, data_dir, "lake_events"))
 
 
 def event_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's mix of event types against the expected one."""
+    """Each day's mix of event types against the expected one.
+
+    Unknown types count as other. `day_drift` is the share of events that would have to change type to match.
+    """
     return lake.mix_drift(read_table(spark, data_dir, "lake_events"))
 
 
 def conflicting_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event ids stored with different contents, which deduplication would silently resolve."""
+    """Event ids stored with different contents, which deduplication would silently resolve.
+
+    The day of a row is no part of its content. `differing` lists the columns in which the versions disagree.
+    """
     return lake.id_conflicts(read_table(spark, data_dir, "lake_events"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning drops and alters in each raw day."""
+    """What cleaning drops and alters in each raw day.
+
+    Each line is blank, unparsed, has a bad amount, lacks a required field, or is kept. The last three counts describe
+    kept lines and may overlap.
+    """
     return raw_files.line_outcomes(RawTable(read_for_parsing(spark, data_dir, "raw_lines")))
 
 
 def folder_day_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How day folders differ from the UTC dates of their events."""
+    """How day folders differ from the UTC dates of their events.
+
+    One row for each pair of folder and UTC date that occurs. The date is null for events without a valid time.
+    """
     return raw_files.utc_days_by_folder(RawTable(read_for_parsing(spark, data_dir, "raw_lines")))
 
 
 def raw_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's lines in the raw zone against the count logged as saved."""
+    """Each batch's lines in the raw zone against the count logged as saved.
+
+    A batch is ok, short or in surplus, or unlogged if no count is known. Logged batches without files appear too.
+    """
     lines, logs = read_tables(spark, data_dir, "raw_lines", "service_logs")
     return raw_files.batches_against_logs(RawTable(lines), logs)
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct events of each raw day, as a cheap check on duplication."""
+    """Estimated distinct events of each raw day, as a cheap check on duplication.
+
+    The row without a day covers all days. Only lines with a non-blank string id count.
+    """
     return raw_files.estimate_duplication(RawTable(read_for_parsing(spark, data_dir, "raw_lines")))
 
 
 def missed_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw events of each converted day the processed zone holds, holds differently, or lacks."""
+    """How many raw events of each converted day the processed zone holds, holds differently, or lacks.
+
+    A converter that skips finished days never picks up the `corrected` and `missing` ones.
+    """
     listing, events = read_tables(spark, data_dir, "processed_objects", "lake_events")
     source = RawTable(read_for_parsing(spark, data_dir, "raw_lines"))
     return raw_files.events_left_behind(source, converted_days(listing), events)
 
 
 def replay_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of raw files that share events."""
+    """Groups of raw files that share events.
+
+    One row for each file that shares an id with another. A group is named after its smallest key and spans chains of
+    any length.
+    """
     return raw_files.overlapping_files(read_for_parsing(spark, data_dir, "raw_lines"))
 
 
 def raw_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw files with their day and Parquet target, flagging those that the converter skips."""
+    """The raw files with their day and Parquet target, flagging those that the converter skips.
+
+    Covers the local .jsonl files under the raw prefix. `file_no` ranks a day's files by key.
+    """
     return listings.file_manifest(read_table(spark, data_dir, "raw_objects"))
 
 
 def day_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which days are unconverted, stale or current."""
+    """Which days are unconverted, stale or current.
+
+    A day is stale if a local raw file was modified after its conversion, and processed_only once its raw files are
+    gone.
+    """
     return listings.conversion_backlog(*read_tables(spark, data_dir, "raw_objects", "processed_objects"))
 
 
 def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Storage use and small files by store, zone and month."""
+    """Storage use and small files by store, zone and month.
+
+    Objects outside any month folder are unfiled, and the month named all is the area's total. Small means under 4
+    KiB.
+    """
     return listings.usage_by_month(*read_tables(spark, data_dir, "raw_objects", "processed_objects"))

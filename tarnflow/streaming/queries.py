@@ -30,7 +30,11 @@ from tarnflow.streaming.meters import TopicMeter, TopicTail
 
 
 def ingest_topic_to_raw(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
-    """Stream the topics into day folders of JSON lines, and read the raw zone back."""
+    """Stream the topics into day folders of JSON lines, and read the raw zone back.
+
+    One row for each stored line. A position that was read twice is stored once, but an event sent twice is stored
+    twice.
+    """
     ingest = _new_ingest(spark)
     ingest.job(_exported_topics(spark, data_dir), batch_size).drain()
     lines = _stored_events(ingest.zone).withColumns(day_parts(F.col("folder_day")))
@@ -38,7 +42,10 @@ def ingest_topic_to_raw(spark: SparkSession, data_dir: str, batch_size: int | No
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside every message that the consumer cannot store, and list each with its position and reason."""
+    """Set aside every message that the consumer cannot store, and list each with its position and reason.
+
+    The reason is the first fault met: no value, bad UTF-8, bad JSON, not an object, or no valid timestamp.
+    """
     quarantine = message_quarantine(spark, scratch_folder(spark, "quarantine"))
     routed = route_messages(read_for_parsing(spark, data_dir, "topic_messages"))
     quarantine.write(routed.where(F.col("reason").isNotNull()).distinct(), "export")
@@ -64,7 +71,10 @@ def ingest_restart_replay(spark: SparkSession, data_dir: str, batches: int = 3)
 
 
 def ingest_outage_dead_letter(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Rehearse an outage of the raw zone and the restart after it; count stored and dead-lettered events by day."""
+    """Rehearse an outage of the raw zone and the restart after it; count stored and dead-lettered events by day.
+
+    The first batch is tried three times and dead-lettered. It was never committed, so the restart stores it as well.
+    """
     ingest = _new_ingest(spark)
     source, batch_size = _replayed_topics(spark, data_dir, batches)
     during_outage = replace(ingest, zone=unwritable_zone(spark))
@@ -83,7 +93,11 @@ def ingest_outage_dead_letter(spark: SparkSession, data_dir: str, batches: int =
 
 
 def topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ingest and conversion, and total what reaches the Parquet zone by day and type."""
+    """Run ingest and conversion, and total what reaches the Parquet zone by day and type.
+
+    An event has to pass both stages: the consumer needs a valid timestamp, and the converter an id, a type and a
+    readable amount.
+    """
     processed = ProcessedZone(spark, scratch_folder(spark, "processed"))
     ingest_and_convert(_exported_topics(spark, data_dir), _new_ingest(spark), processed)
     return (
@@ -124,7 +138,10 @@ def live_broker_io(spark: SparkSession, data_dir: str, topic: str = "events-roun
 
 
 def stream_raw_to_lake(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Clean raw lines as a stream that is stopped and restarted once, and total the Parquet zone by day."""
+    """Clean raw lines as a stream that is stopped and restarted once, and total the Parquet zone by day.
+
+    The zone ends up the same as after one batch conversion. `null_times` counts rows whose timestamp was not valid.
+    """
     landing, batch_size = in_batches(spark, data_dir, "raw_lines", batches, "object_key", "line_no")
     processed = ProcessedZone(spark, scratch_folder(spark, "processed"))
     job = clean_continuously(stream_parquet(spark, landing, TABLES["raw_lines"], batch_size), processed)
@@ -143,21 +160,31 @@ def stream_raw_to_lake(spark: SparkSession, data_dir: str, batches: int = 2) ->
 
 
 def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event counts and rates by type in 60-second windows of event time."""
+    """Event counts and rates by type in 60-second windows of event time.
+
+    Every row read counts, repeats too, however late it is. Types are trimmed, and a missing type is null.
+    """
     table = minute_metrics(stream_table(spark, data_dir, "topic_messages"), scratch_folder(spark, "minutes"))
     table.job.drain()
     return table.read()
 
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row for each user, upserted from the event stream."""
+    """One current row for each user, upserted from the event stream.
+
+    Rows without a user or a time are ignored. The last type and device are those of the newest event, not the last to
+    arrive.
+    """
     table = user_state(stream_table(spark, data_dir, "lake_events"), scratch_folder(spark, "users"))
     table.job.drain()
     return table.read()
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one message that was passed on for each event id."""
+    """The one message that was passed on for each event id.
+
+    Ids are trimmed and match across topics. Messages without a non-blank string id are left out.
+    """
     unique = UniqueEvents(stream_table(spark, data_dir, "topic_messages"), scratch_folder(spark, "unique"))
     unique.job.drain()
     return unique.table.read().select("event_id", *POSITION, "appended_at")
@@ -166,7 +193,10 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tail(
     spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2026, 1, 3, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """What a reader sees in each partition if it starts from the latest position at `joined_at`."""
+    """What a reader sees in each partition if it starts from the latest position at `joined_at`.
+
+    Any JSON value counts as `received`, not only an event, and everything else as an error.
+    """
     folder = scratch_folder(spark, "tail")
     topics = FolderTopics(spark, f"{folder}/topics")
     messages = read_table(spark, data_dir, "topic_messages")
@@ -179,7 +209,10 @@ def stream_tail(
 
 
 def stream_ingest_counters(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """A running reader's own counters, throughput and lag for each topic."""
+    """A running reader's own counters, throughput and lag for each topic.
+
+    Lag is the topic's rows not yet read. The rate divides by the time spent decoding the batches that held the topic.
+    """
     source, batch_size = _replayed_topics(spark, data_dir, batches)
     meter = TopicMeter(source, scratch_folder(spark, "meter"), batch_size)
     meter.job.drain()
@@ -187,7 +220,10 @@ def stream_ingest_counters(spark: SparkSession, data_dir: str, batches: int = 3)
 
 
 def stream_ack_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sends that no acknowledgement confirmed within 30 seconds."""
+    """The sends that no acknowledgement confirmed within 30 seconds.
+
+    An acknowledgement must have the same topic and exactly the same id, and may confirm several sends.
+    """
     sends, acks = (stream_table(spark, data_dir, name) for name in ("outbox_events", "delivery_acks"))
     watch = AckWatch(sends, acks, scratch_folder(spark, "ack-watch"))
     watch.job.drain()
@@ -195,7 +231,10 @@ def stream_ack_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_circuit_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time that a process failed three times in a row, and when it next succeeded."""
+    """Each time that a process failed three times in a row, and when it next succeeded.
+
+    An opening is known by the log id of the third failure. `failures` is the length of the whole run.
+    """
     breakers = CircuitBreakers(stream_table(spark, data_dir, "service_logs"), scratch_folder(spark, "breakers"))
     breakers.job.drain()
     return breakers.openings()
