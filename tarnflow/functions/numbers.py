@@ -1,4 +1,4 @@
-"""Null-safe arithmetic and the conditional aggregates that the reports share."""
+"""Null-safe arithmetic, conditional aggregates and hashing."""
 
 from collections.abc import Iterable
 
@@ -39,3 +39,11 @@ def count_each(label: Column, values: Iterable[str]) -> list[Column]:
 def per_second(amount: Column, seconds: Column) -> Column:
     """A rate, which is null unless the duration is positive."""
     return F.when(seconds > 0, amount / seconds)
+
+
+def scatter(*columns: str) -> Column:
+    """A hash for spreading rows. It includes the task's number, so it even tells exact copies apart.
+
+    Unlike a random number, it comes out the same when a task is run again.
+    """
+    return F.xxhash64(F.spark_partition_id(), *columns)

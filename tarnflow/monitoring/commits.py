@@ -8,8 +8,9 @@ from tarnflow.functions.times import seconds_between
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.ordered import fold_earlier, id_block
 from tarnflow.schemas import GROUP_PARTITION, PARTITION, POSITION
-from tarnflow.scratch import materialize_measured
+from tarnflow.scratch import materialize, materialize_measured
 
+# A page of the search for catch-up times lists 64 spans of commits.
 PAGE_BITS = 6
 
 
@@ -44,7 +45,7 @@ def waiting_times(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def find_rewinds(commits: DataFrame, messages: DataFrame, page_bits: int = PAGE_BITS) -> DataFrame:
+def find_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """The commits that moved a group backwards, the messages it then read again, and when it had caught up."""
     order = ["committed_at", "commit_id"]
     commit = F.struct(*order, "next_offset")
@@ -61,7 +62,7 @@ def find_rewinds(commits: DataFrame, messages: DataFrame, page_bits: int = PAGE_
     return (
         rewinds.drop("step")
         .join(_reread_messages(rewinds, messages), "commit_id")
-        .join(_catch_up_times(rewinds, history, last_step, page_bits), "commit_id")
+        .join(_catch_up_times(rewinds, history, last_step), "commit_id")
     )
 
 
@@ -83,28 +84,28 @@ def _reread_messages(rewinds: DataFrame, messages: DataFrame) -> DataFrame:
     return placed.groupBy("commit_id").agg(F.sum(F.col("sign") * from_end_on).alias("reread"))
 
 
-def _catch_up_times(rewinds: DataFrame, history: DataFrame, last_step: int, page_bits: int) -> DataFrame:
+def _catch_up_times(rewinds: DataFrame, history: DataFrame, last_step: int) -> DataFrame:
     """Find the first later commit that reaches each rewind's old offset, without pairing it with all that follow.
 
     The search narrows from long spans of the history down to single commits. At each length, the span that holds
     the answer lies beside the rewind's own span, or inside the one that the step before has found.
     """
     search = rewinds.select("commit_id", *GROUP_PARTITION, "step", "from_offset", F.lit(None).alias("span"))
-    for span_bits in reversed(range(0, max(last_step.bit_length(), 1), page_bits)):
-        search = _narrow(search, history, span_bits, page_bits)
-    return search.select("commit_id", F.col("started_at").alias("caught_up_at"))
+    for span_bits in reversed(range(PAGE_BITS, last_step.bit_length(), PAGE_BITS)):
+        search = materialize(_narrow(search, history, span_bits))
+    return _narrow(search, history, 0).select("commit_id", F.col("started_at").alias("caught_up_at"))
 
 
-def _narrow(search: DataFrame, history: DataFrame, span_bits: int, page_bits: int) -> DataFrame:
+def _narrow(search: DataFrame, history: DataFrame, span_bits: int) -> DataFrame:
     """Give each rewind the first later `span` of 2^span_bits commits that reaches its offset. It reads two pages."""
     own_span = F.shiftright("step", span_bits)
     pages = (
         history.groupBy(*GROUP_PARTITION, own_span.alias("span"))
         .agg(F.max("next_offset").alias("peak"), F.min("committed_at").alias("started_at"))
-        .groupBy(*GROUP_PARTITION, F.shiftright("span", page_bits).alias("page"))
+        .groupBy(*GROUP_PARTITION, F.shiftright("span", PAGE_BITS).alias("page"))
         .agg(F.collect_list(F.struct("span", "peak", "started_at")).alias("spans"))
     )
-    opened = search.withColumn("page", F.explode(F.array_compact(F.array(F.shiftright(own_span, page_bits), "span"))))
+    opened = search.withColumn("page", F.explode(F.array_compact(F.array(F.shiftright(own_span, PAGE_BITS), "span"))))
     reaching = F.filter("spans", lambda entry: (entry.span > own_span) & (entry.peak >= F.col("from_offset")))
     rewind = ["commit_id", *GROUP_PARTITION, "step", "from_offset"]
     return (

@@ -25,7 +25,7 @@ def message_text() -> Column:
 
 
 def parse_messages(messages: DataFrame, fields: Mapping[str, str] = SENT_EVENT) -> DataFrame:
-    """Parse `msg_value` into `document`."""
+    """Parse `msg_value` into `document`. Fewer `fields` are faster, and none still tell whether it is an object."""
     return parse_documents(messages, message_text(), fields)
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.numbers import scatter
 from tarnflow.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.tarnflow.broadcastLimitBytes"
@@ -63,14 +64,6 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return small.drop("_group"), large.drop("_group")
 
 
-def scatter(*columns: str) -> Column:
-    """A hash for spreading rows. It includes the task's number, so it even tells exact copies apart.
-
-    Unlike a random number, it comes out the same when a task is run again.
-    """
-    return F.xxhash64(F.spark_partition_id(), *columns)
-
-
 def _join_by_size(facts: DataFrame, lookup: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
     if size < _limit(facts, BROADCAST_LIMIT_SETTING):
         return facts.join(F.broadcast(lookup), list(keys), how)

@@ -1,4 +1,4 @@
-"""Keep an object-store copy of a zone up to date. Only missing or different files move, and none is deleted.
+"""Keep an object-store copy of a zone up to date. Only what is missing or different moves.
 
 In strict mode a refused copy fails the job. Otherwise it is reported in the `error` column and the rest go on.
 """

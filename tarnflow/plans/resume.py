@@ -36,7 +36,7 @@ class ConsumerGroup:
         placed = lookup_join(messages, group_positions(history, self.group), PARTITION, "left")
         unread = placed.where(is_unread()).distinct()
 
-        with cached(parse_messages(unread).select(*unread.columns, is_document().alias("decodes"))) as read:
+        with cached(parse_messages(unread, {}).select(*unread.columns, is_document().alias("decodes"))) as read:
             self.decoded.write(read.where("decodes"), batch_id)
             self.commits.write(self._new_commits(read, history), batch_id)
         return self.commits.read().where(F.col("batch_id") == batch_id)

@@ -70,7 +70,8 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 def delay_profile(messages: DataFrame) -> DataFrame:
     """For each day and band of delay, how late events arrive and how many belong to a day already over."""
-    arrivals = with_event_instant(parse_messages(messages)).where(F.col("event_timestamp").isNotNull())
+    parsed = parse_messages(messages, {"timestamp": "string"})
+    arrivals = with_event_instant(parsed).where(F.col("event_timestamp").isNotNull())
     delay = seconds_between("event_timestamp", "appended_at")
     band = (
         F.when(delay < 0, "early")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts
-from tarnflow.operators.joins import scatter
+from tarnflow.functions.numbers import scatter
 from tarnflow.schemas import CLEAN_EVENT
 from tarnflow.sources.filesystem import StorePath, no_rows, read_parquet_or_empty, replace_partitions
 

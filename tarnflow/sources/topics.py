@@ -6,7 +6,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.operators.joins import scatter
+from tarnflow.functions.numbers import scatter
 from tarnflow.schemas import PARTITION, POSITION
 from tarnflow.sources.filesystem import StorePath, read_parquet_or_empty
 from tarnflow.sources.tables import stream_parquet

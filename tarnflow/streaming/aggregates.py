@@ -38,7 +38,8 @@ def minute_metrics(messages: DataFrame, root: str, max_lateness: str | None = No
     By default every window stays open, so an event counts however late it comes. `max_lateness`, such as
     "2 days", closes older windows and frees their state.
     """
-    timed = with_event_instant(parse_messages(messages)).where(F.col("event_timestamp").isNotNull())
+    parsed = parse_messages(messages, {"timestamp": "string", "event_type": "string"})
+    timed = with_event_instant(parsed).where(F.col("event_timestamp").isNotNull())
     events = timed.select("event_timestamp", field("event_type").alias("sent_type"))
     if max_lateness:
         events = events.withWatermark("event_timestamp", max_lateness)

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.operators.joins import scatter
+from tarnflow.functions.numbers import scatter
 from tarnflow.scratch import scratch_folder
 from tarnflow.sources.filesystem import StorePath
 from tarnflow.sources.raw_zone import RawZone

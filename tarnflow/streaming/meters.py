@@ -49,8 +49,9 @@ class TopicMeter:
         )
 
     def _measure_batch(self, messages: DataFrame, batch_id: str) -> None:
+        """The lag is a sum of parts, to which the rows of this batch add a negative one."""
         started = time.monotonic()
-        decoded = parse_messages(messages).groupBy("topic")
+        decoded = parse_messages(messages, {}).groupBy("topic")
         counts = materialize(
             decoded.agg(
                 F.count_if(is_document()).alias("events_processed"),
@@ -111,7 +112,7 @@ class TopicTail:
 
     def _count_batch(self, messages: DataFrame, batch_id: str) -> None:
         readable = is_document() | (decode_error() == "not_object")
-        counts = compute_once(parse_messages(messages), readable=readable).select(
+        counts = compute_once(parse_messages(messages, {}), readable=readable).select(
             *PARTITION,
             F.col("readable").cast("bigint").alias("received"),
             (~F.col("readable")).cast("bigint").alias("errors"),

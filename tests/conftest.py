@@ -22,7 +22,6 @@ def spark():
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,7 +1,7 @@
 """Sketches against exact counts, and models against held-out data or a direct solution."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -14,6 +14,7 @@ from tarnflow.analytics.activity import UserSketches
 from tarnflow.analytics.forecast import hourly_forecast
 from tarnflow.analytics.propensity import predict_purchases
 from tarnflow.analytics.segments import SHARES, segment_users
+from tarnflow.functions.times import DAY_S
 from tarnflow.loadtests import queries as loadtests
 from tarnflow.loadtests.capacity import observed_and_predicted
 from tarnflow.monitoring import queries as monitoring
@@ -137,6 +138,34 @@ def test_the_forecast_beats_the_mean_and_does_not_see_the_future(spark, large_di
     assert list(blind.toPandas().sort_values("hour_start").forecast) == pytest.approx(list(week.forecast))
 
 
+def test_the_forecast_learns_a_planted_rhythm_and_ignores_odd_times(spark):
+    times = [later(day * DAY_S) for day in range(21) for _ in range(50)] + [None, datetime(1970, 1, 1)]
+    events = table(spark, "lake_events", [{"event_timestamp": time} for time in times])
+    week = hourly_forecast(events, later(0), later(14 * DAY_S)).toPandas()
+    at_noon = week.actual == 50
+    assert (at_noon.sum(), week.actual.sum()) == (7, 350)
+    assert set(week.baseline) == {50 / 24}
+    assert week.forecast[at_noon].min() > 20 * week.forecast[~at_noon].max()
+
+
+def test_propensity_tells_planted_buyers_from_browsers_and_leavers(spark):
+    habits = {"buyer": ("purchase", range(-28, 7)), "browser": ("click", range(-28, 7)), "left": ("purchase", [-28])}
+    rows = [
+        {"user_id": f"{kind} {number}", "event_type": event_type, "event_timestamp": later(day * DAY_S)}
+        for kind, (event_type, days) in habits.items()
+        for number in range(10)
+        for day in days
+    ]
+    odd_rows = [{"user_id": None}, {"user_id": "untimed", "event_timestamp": None}, {"user_id": "joins at the cut"}]
+    users = predict_purchases(table(spark, "lake_events", rows + odd_rows), cut=later(0)).collect()
+    assert Counter((user.user_id.split()[0], user.past_events, user.purchased) for user in users) == {
+        ("buyer", 28, True): 10,
+        ("browser", 28, False): 10,
+        ("left", 1, False): 10,
+    }
+    assert all((user.probability > 0.5) == user.purchased for user in users)
+
+
 def test_propensity_ranks_held_out_buyers_and_does_not_see_the_future(spark, large_dir):
     users = analytics.purchase_propensity(spark, large_dir).toPandas().sort_values("user_id")
     buyers, others = users.probability[users.purchased].to_numpy(), users.probability[~users.purchased].to_numpy()
@@ -163,6 +192,18 @@ def test_segments_are_tight_and_each_user_is_near_their_own(spark, large_dir):
     assert (own**2).sum() <= 0.35 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
+def test_four_planted_habits_become_the_four_segments(spark):
+    habits = [(event_type, device) for event_type in ("click", "purchase") for device in ("mobile", "desktop")]
+    rows = [
+        {"user_id": f"{habit} {number}", "event_type": event_type, "device": device if step else None}
+        for habit, (event_type, device) in enumerate(habits)
+        for number in range(5)
+        for step in range(8 + number)
+    ]
+    found = {(user.user_id[0], user.segment) for user in segment_users(table(spark, "lake_events", rows)).collect()}
+    assert sorted(segment for _, segment in found) == [1, 2, 3, 4]
+
+
 def test_users_with_equal_shares_get_one_segment_and_rare_users_none(spark):
     rows = [{"user_id": user, "device": device} for user in ("a", "b", None) for device in ["mobile"] * 4 + [None]]
     found = segment_users(table(spark, "lake_events", [*rows, {"user_id": "rare"}]))
