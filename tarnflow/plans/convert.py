@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.operators.clean import clean_lines, is_bad_line, is_kept
+from tarnflow.operators.layout import gather_thin_days
 from tarnflow.scratch import cached
 from tarnflow.service_log import log_event
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawSource, RawZone
 
+# A long backlog is converted and recorded in steps, which bounds the cache and what a stop can undo.
+DAYS_PER_STEP = 31
+
 
 class Days(Enum):
     """Which days a run rebuilds."""
@@ -58,10 +62,13 @@ def convert(
     if not days and not skipped_files:
         return Conversion(held_days=held_days)
 
-    with cached(clean_lines(source.lines(days))) as lines:
-        rows = zone.events.replace_days(lines.where(is_kept()), days).rows
-        quarantined = zone.quarantine.replace_days(bad_lines(source, lines), days).rows
-    zone.record(files, days)
+    rows = quarantined = 0
+    for start in range(0, max(len(days), 1), DAYS_PER_STEP):
+        step = days[start : start + DAYS_PER_STEP]
+        with cached(clean_lines(source.lines(step))) as lines:
+            rows += zone.events.replace_days(lines.where(is_kept()), step, gather_thin_days).rows
+            quarantined += zone.quarantine.replace_days(bad_lines(source, lines), step).rows
+        zone.record(files, step, with_strays=start == 0)
     log_event("convert_ok", days=len(days), event_count=rows, quarantined=quarantined)
     return Conversion(days, held_days, rows, quarantined, skipped_files)
 

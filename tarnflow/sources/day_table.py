@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts
-from tarnflow.functions.numbers import scatter
+from tarnflow.operators.layout import Layout, spread_by_day
 from tarnflow.schemas import CLEAN_EVENT
 from tarnflow.sources.filesystem import StorePath, no_rows, read_parquet_or_empty, replace_partitions
 
@@ -23,16 +23,6 @@ class Written(NamedTuple):
     days: list[date]
 
 
-def spread_by_day(rows: DataFrame) -> DataFrame:
-    """Arrange rows for writing, so that a quiet day makes one file and a busy day uses many tasks.
-
-    Adaptive execution does this from the shuffle's sizes. Without it the days are cut into equal ranges of a hash.
-    """
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-        return rows.hint("rebalance", "folder_day")
-    return rows.withColumn("_tie", scatter(*rows.columns)).repartitionByRange("folder_day", "_tie").drop("_tie")
-
-
 @dataclass(frozen=True)
 class DayTable:
     """A table whose rows lie in the folder of their `folder_day`. The files hold the columns of `schema`."""
@@ -41,22 +31,22 @@ class DayTable:
     root: str
     schema: str = CLEAN_EVENT
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> Written:
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = (), layout: Layout = spread_by_day) -> Written:
         """Make the rows the whole content of the days they fall in.
 
         Those of `days` in which no row falls are left without rows. All other days are untouched.
         """
-        written = self._write(rows)
+        written = self._write(rows, layout)
         for day in self._present(set(days).difference(written.days)):
             no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.root}/{day_folder(day)}")
         return written
 
-    def add_batch(self, rows: DataFrame, batch_id: str) -> Written:
+    def add_batch(self, rows: DataFrame, batch_id: str, layout: Layout = spread_by_day) -> Written:
         """Add rows to their days under a batch_id= folder, which a replay replaces.
 
         Spark expects one folder depth in a table, so feed a table either this way or by whole days.
         """
-        return self._write(rows, batch_id=batch_id)
+        return self._write(rows, layout, batch_id=batch_id)
 
     def read(self, days: Iterable[date] | None = None, before: str | None = None) -> DataFrame:
         """The rows with their `folder_day`. With `days`, the folders of other days are not even listed.
@@ -90,12 +80,12 @@ class DayTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def _write(self, rows: DataFrame, **inner_folders: str) -> Written:
+    def _write(self, rows: DataFrame, layout: Layout, **inner_folders: str) -> Written:
         folders = day_parts(F.col("folder_day")) | {name: F.lit(value) for name, value in inner_folders.items()}
         days = F.concat_ws(" ", F.collect_set("folder_day").cast("array<string>"))
         written = Observation()
         filed = (
-            spread_by_day(rows.select(*self._columns(), "folder_day"))
+            layout(rows.select(*self._columns(), "folder_day"))
             .observe(written, F.count("*").alias("rows"), days.alias("days"))
             .withColumns(folders)
             .drop("folder_day")

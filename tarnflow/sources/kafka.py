@@ -12,6 +12,7 @@ from tarnflow.sources.topics import DEFAULT_TOPIC, FolderTopics, Topics
 
 SERVERS_SETTING = "spark.tarnflow.kafkaServers"
 SCHEME = "kafka://"
+BATCH_MESSAGES_PER_CORE = 1_000_000
 MIB = 1024 * 1024
 
 # Client settings for acknowledged, compressed, idempotent writes and for committed-only reads.
@@ -34,20 +35,24 @@ CONSUMER_SETTINGS = {
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """A cluster and the topics to read from it. `client_settings` adds to or overrides the defaults."""
+    """A cluster and the topics to read from it. `client_settings` adds to or overrides the defaults.
+
+    Order costs a shuffle and makes one task send all of a key. Without `keep_order`, every task sends what it holds.
+    """
 
     spark: SparkSession
     servers: str
     topics: Sequence[str] = (DEFAULT_TOPIC,)
     start: Literal["earliest", "latest"] = "earliest"
     client_settings: Mapping[str, str] = field(default_factory=dict)
+    keep_order: bool = True
 
     may_repeat_positions: ClassVar[bool] = False
 
     def publish(self, messages: DataFrame) -> int:
         """Send messages at least once: the client's own retries are idempotent, but a repeated task is not."""
         sent = Observation()
-        records = to_records(messages).observe(sent, F.count("*").alias("messages"))
+        records = to_records(messages, self.keep_order).observe(sent, F.count("*").alias("messages"))
         records.write.format("kafka").options(**self.write_options()).mode("append").save()
         return sent.get["messages"]
 
@@ -70,8 +75,8 @@ class KafkaTopics:
 
     def stream_options(self, batch_size: int | None = None) -> dict[str, object]:
         """The connector's options for `stream`."""
-        limit = {"maxOffsetsPerTrigger": batch_size} if batch_size else {}
-        return self.read_options() | {"startingOffsets": self.start} | limit
+        batch_size = batch_size or BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.read_options() | {"startingOffsets": self.start, "maxOffsetsPerTrigger": batch_size}
 
     def _options(self, defaults: Mapping[str, object]) -> dict[str, object]:
         settings = {"bootstrap.servers": self.servers, **defaults, **self.client_settings}
@@ -86,14 +91,15 @@ def open_topics(spark: SparkSession, address: str) -> Topics:
     return KafkaTopics(spark, servers, (topics or DEFAULT_TOPIC).split(","))
 
 
-def to_records(messages: DataFrame) -> DataFrame:
+def to_records(messages: DataFrame, keep_order: bool = True) -> DataFrame:
     """Messages as the connector writes them.
 
     A broker keeps order only within one client, so all messages of a key must leave from the same task.
     """
-    unkeyed_spread = F.when(F.col("msg_key").isNull(), F.col("sequence_no"))
-    ordered = messages.repartition("topic", "msg_key", unkeyed_spread).sortWithinPartitions("sequence_no")
-    return ordered.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    if keep_order:
+        unkeyed_spread = F.when(F.col("msg_key").isNull(), F.col("sequence_no"))
+        messages = messages.repartition("topic", "msg_key", unkeyed_spread).sortWithinPartitions("sequence_no")
+    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 def from_records(records: DataFrame) -> DataFrame:

@@ -38,10 +38,11 @@ class ProcessedZone:
             .withColumn("changed", ~F.col("size").eqNullSafe(F.col("recorded")))
         )
 
-    def record(self, files: DataFrame, days: Iterable[date]) -> None:
-        """Enter in the ledger the changes that `against_ledger` found in these days, and among files without a day."""
+    def record(self, files: DataFrame, days: Iterable[date], with_strays: bool = False) -> None:
+        """Enter in the ledger the changes that `against_ledger` found in these days, and if asked outside any day."""
         run = self.ledger.next_batch_no()
-        dealt_with = files.where(F.col("changed") & (F.col("folder_day").isNull() | in_days(days)))
+        chosen = F.when(F.col("folder_day").isNull(), with_strays).otherwise(in_days(days))
+        dealt_with = files.where(F.col("changed") & chosen)
         self.ledger.write(dealt_with.withColumn("run", F.lit(run)), numbered_batch("run", run))
 
     def skipped_files(self) -> DataFrame:

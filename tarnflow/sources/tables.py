@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnflow.schemas import TABLES
 from tarnflow.sources.filesystem import StorePath
 
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -21,26 +23,32 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose JSON is about to be parsed.
-
-    A row group is read by one task. A single file with too few of them would leave most cores idle, so only such
-    a table is dealt out to all cores first. Any other is parsed where it is scanned.
-    """
-    rows = read_table(spark, data_dir, name)
-    path = StorePath(spark, table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if path.is_file() and path.row_groups() < cores / 2 else rows
+    """Read a table whose JSON is about to be parsed."""
+    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet file or a growing folder from its start."""
+    """Stream a Parquet file or a growing folder from its start, by default in batches that suit the cluster."""
     if StorePath(spark, path).is_file():
         # The file source takes folders and patterns only, so one file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    default_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": default_bytes}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table where it lies, with its declared schema."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+
+
+def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a table whose JSON is about to be parsed."""
+    return _on_all_cores(stream_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a single file whose few row groups would leave most cores idle. Any other table stays as it is."""
+    source = StorePath(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source.is_file() and source.row_groups() < cores / 2 else rows

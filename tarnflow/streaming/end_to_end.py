@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tarnflow.operators.clean import clean_lines, is_bad_line, is_kept
+from tarnflow.operators.layout import gather_thin_days
 from tarnflow.plans.convert import Conversion, Days, convert
 from tarnflow.scratch import cached
 from tarnflow.sources.processed_zone import ProcessedZone
@@ -25,7 +26,7 @@ def clean_continuously(lines: DataFrame, processed: ProcessedZone) -> StreamJob:
 
     def store_batch(batch: DataFrame, batch_id: str) -> None:
         with cached(clean_lines(batch)) as cleaned:
-            processed.events.add_batch(cleaned.where(is_kept()), batch_id)
+            processed.events.add_batch(cleaned.where(is_kept()), batch_id, gather_thin_days)
             refused = cleaned.where(is_bad_line()).withColumnRenamed("outcome", "reason")
             processed.quarantine.add_batch(refused, batch_id)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import total
 from tarnflow.operators.decode import message_line, route_messages
+from tarnflow.operators.layout import ROWS_WORTH_A_FILE, gather_thin_days, spread_by_day
 from tarnflow.operators.letters import CONSUMER_LIST, build_letters
 from tarnflow.retry import SAVE_RETRIES, RetryPolicy
 from tarnflow.schemas import PARTITION, POSITION, RAW_WRITER_GROUP, TABLES
@@ -100,7 +101,9 @@ class RawIngest:
     def _save(self, messages: DataFrame, events: int, batch_id: str, started: float) -> int:
         """Write the messages as lines, and return how many tries failed first."""
         log = partial(log_event, batch_id=batch_id, event_count=events)
-        lines = messages.withColumns({"line_text": message_line(), "batch_id": F.lit(batch_id)})
+        layout = gather_thin_days if events >= ROWS_WORTH_A_FILE else spread_by_day
+        lines = layout(messages.select("folder_day", message_line().alias("line_text")))
+        lines = lines.withColumn("batch_id", F.lit(batch_id))
         for attempt in self.retries.attempts():
             error = _refusal(self.zone, lines)
             if error is None:
@@ -109,7 +112,7 @@ class RawIngest:
                 return attempt - 1
             log("save_failed", logging.ERROR, attempt=attempt, error=error)
 
-        with cached(self._letters(lines, batch_id, error)) as letters:
+        with cached(self._letters(messages, batch_id, error)) as letters:
             (self.letter_sink or self.dead_letters).write(letters, batch_id)
             self._record(unique_batch(batch_id), started, failed_tries=attempt, dead_letters=letters.count())
         log("save_dead_letter", logging.WARNING, error=error)
@@ -121,9 +124,9 @@ class RawIngest:
             if error is not None:
                 log_event("mirror_failed", logging.WARNING, batch_id=batch_id, mirror=mirror.root, error=error)
 
-    def _letters(self, lines: DataFrame, batch_id: str, error: str) -> DataFrame:
+    def _letters(self, messages: DataFrame, batch_id: str, error: str) -> DataFrame:
         chunk = F.floor(F.col("msg_offset") / EVENTS_PER_LETTER).alias("chunk")
-        events = lines.select(*POSITION, chunk, F.col("line_text").alias("event_json"))
+        events = messages.select(*POSITION, chunk, message_line().alias("event_json"))
         return build_letters(
             events.withColumnRenamed("msg_offset", "sequence_no"),
             [*PARTITION, "chunk"],
@@ -142,7 +145,7 @@ class RawIngest:
 def _refusal(zone: RawZone, lines: DataFrame) -> str | None:
     """Try one write. Returns why the store refused it, or None if it did not."""
     try:
-        zone.write(lines)
+        zone.write_as_partitioned(lines)
     except STORE_ERRORS as failure:
         return refusal_text(failure)
     return None

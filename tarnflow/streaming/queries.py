@@ -17,7 +17,14 @@ from tarnflow.scratch import scratch_folder
 from tarnflow.sources.kafka import SERVERS_SETTING, KafkaTopics
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
-from tarnflow.sources.tables import read_for_parsing, read_table, stream_parquet, stream_table, table_path
+from tarnflow.sources.tables import (
+    read_for_parsing,
+    read_table,
+    stream_for_parsing,
+    stream_parquet,
+    stream_table,
+    table_path,
+)
 from tarnflow.sources.topics import FolderTopics
 from tarnflow.streaming.ack_timeouts import AckWatch
 from tarnflow.streaming.aggregates import minute_metrics, user_state
@@ -164,7 +171,7 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every row read counts, repeats too, however late it is. Types are trimmed, and a missing type is null.
     """
-    table = minute_metrics(stream_table(spark, data_dir, "topic_messages"), scratch_folder(spark, "minutes"))
+    table = minute_metrics(stream_for_parsing(spark, data_dir, "topic_messages"), scratch_folder(spark, "minutes"))
     table.job.drain()
     return table.read()
 
@@ -185,7 +192,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ids are trimmed and match across topics. Messages without a non-blank string id are left out.
     """
-    unique = UniqueEvents(stream_table(spark, data_dir, "topic_messages"), scratch_folder(spark, "unique"))
+    unique = UniqueEvents(stream_for_parsing(spark, data_dir, "topic_messages"), scratch_folder(spark, "unique"))
     unique.job.drain()
     return unique.table.read().select("event_id", *POSITION, "appended_at")
 

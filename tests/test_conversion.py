@@ -80,6 +80,17 @@ def test_a_stop_before_the_ledger_is_written_leaves_the_day_due(monkeypatch, raw
     assert values(zone.events.read(), "event_id") == ["a"]
 
 
+def test_a_long_backlog_is_recorded_step_by_step(monkeypatch, raw, zone):
+    monkeypatch.setattr("tarnflow.plans.convert.DAYS_PER_STEP", 2)
+    for day in (DAY_1, DAY_2, DAY_3):
+        write_raw_file(raw.root, day, "events.jsonl", event(), "{torn")
+    write_raw_file(raw.root, DAY_3, "stray.tmp", event())
+
+    assert convert(raw, zone) == Conversion(days=(DAY_1, DAY_2, DAY_3), rows=3, quarantined=3, skipped_files=1)
+    assert values(zone.ledger.read(), "run") == [1, 1, 1, 2]
+    assert convert(raw, zone) == Conversion()
+
+
 def test_a_replayed_batch_is_no_new_file(spark, raw, zone):
     lines = spark.createDataFrame([(DAY_1, "b1", event())], "folder_day date, batch_id string, line_text string")
     raw.write(lines)

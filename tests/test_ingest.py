@@ -85,6 +85,14 @@ def test_a_source_that_never_repeats_positions_needs_no_memory_of_them(spark, mo
     assert not data_files(f"{ingest.state_root}/checkpoint/positions")
 
 
+def test_a_backlog_is_stored_in_bounded_batches_by_default(spark, monkeypatch, topics, ingest):
+    monkeypatch.setattr("tarnflow.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for offset, event_id in enumerate("ab"):
+        land(messages(spark, event(event_id), first_offset=offset), topics.root)
+    ingest.job(topics).drain()
+    assert values(ingest.metrics.read(), "events") == [1, 1]
+
+
 def test_an_empty_batch_writes_nothing(spark, topics, ingest):
     land(messages(spark), topics.root)
     ingest.job(topics).drain()
@@ -109,14 +117,14 @@ def test_a_refused_batch_is_dead_lettered_in_bounded_letters_and_stored_after_a_
 
 
 def test_a_write_that_works_on_the_second_try_needs_no_letter(spark, monkeypatch, topics, ingest):
-    write = RawZone.write
+    write = RawZone.write_as_partitioned
 
     def refuse_once(zone, lines):
         write(zone, lines)
-        monkeypatch.setattr(RawZone, "write", write)
+        monkeypatch.setattr(RawZone, "write_as_partitioned", write)
         raise OSError("The connection broke before the store answered.")
 
-    monkeypatch.setattr(RawZone, "write", refuse_once)
+    monkeypatch.setattr(RawZone, "write_as_partitioned", refuse_once)
     land(messages(spark, event("a")), topics.root)
     ingest.job(topics).drain()
     assert stored_ids(ingest.zone) == ["a"]

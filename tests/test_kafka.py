@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.sources.kafka import from_records, offsets_behind, open_topics, to_records
 from tarnflow.sources.topics import FolderTopics
-from tests.support.rows import NOON, messages
+from tests.support.rows import NOON, executed_plan, messages
 
 
 def test_an_address_names_a_cluster_or_a_folder(spark):
@@ -39,6 +39,10 @@ def test_each_key_leaves_from_one_task_in_order(spark):
         assert [record.value for record in own] == sorted(record.value for record in own)
 
 
+def test_without_order_nothing_is_shuffled(spark):
+    assert "Exchange" not in executed_plan(to_records(messages(spark, "{}"), keep_order=False))
+
+
 def test_records_become_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     found = from_records(spark.createDataFrame([(None, b"{}", "events", 0, 1, NOON)], schema))
