@@ -1,6 +1,13 @@
-"""Which rows share a task, and so a file, when they are written into day folders."""
+"""Which rows share a task, and so a file, when they are written into day folders.
 
-from collections.abc import Callable
+In every layout a quiet day makes one file and a busy day uses many tasks.
+"""
+
+from collections.abc import Callable, Mapping
+from datetime import date
+from itertools import accumulate
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,29 +16,56 @@ from tarnflow.functions.keys import in_days
 from tarnflow.functions.numbers import scatter
 
 ROWS_WORTH_A_FILE = 100_000
+MOST_ROWS_IN_A_FILE = 2_000_000
 
 Layout = Callable[[DataFrame], DataFrame]
 
 
+class DayCount(NamedTuple):
+    """How many rows a day has, and how many tasks hold them."""
+
+    rows: int
+    tasks: int
+
+
 def spread_by_day(rows: DataFrame) -> DataFrame:
-    """Arrange rows for writing, so that a quiet day makes one file and a busy day uses many tasks.
+    """The layout for rows that are costly to compute. Adaptive execution finds it from the sizes of the shuffle.
 
-    Adaptive execution does this from the shuffle's sizes. Without it the days are cut into equal ranges of a hash.
+    Without that, the days are cut into equal ranges of a hash.
     """
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", "folder_day")
     return rows.withColumn("_tie", scatter(*rows.columns)).repartitionByRange("folder_day", "_tie").drop("_tie")
 
 
-def gather_thin_days(rows: DataFrame, rows_worth_a_file: int = ROWS_WORTH_A_FILE) -> DataFrame:
-    """Like `spread_by_day`, but days that the tasks already hold in bulk are written where they are.
+def gather_thin_days(rows: DataFrame, counts: Mapping[date, DayCount] | None = None) -> DataFrame:
+    """The layout for cached or stored rows, which are cheap to count first.
 
-    Most of a batch belongs to the current day, so only its few late events are shuffled. The rows are counted
-    first, and should therefore be cached.
+    Days that the tasks already hold in bulk stay where they are. Most of a batch belongs to the current day, so
+    only its few late events are shuffled.
     """
+    counts = count_days(rows) if counts is None else counts
+    thin = {day: count.rows for day, count in counts.items() if count.rows < ROWS_WORTH_A_FILE * count.tasks}
+    if not thin:
+        return rows
+    even_share = sum(thin.values()) / rows.sparkSession.sparkContext.defaultParallelism
+    file_rows = min(max(even_share, ROWS_WORTH_A_FILE), MOST_ROWS_IN_A_FILE)
+    gathered = deal_into_files(rows, {day: ceil(size / file_rows) for day, size in thin.items()})
+    return gathered if len(thin) == len(counts) else gathered.union(rows.where(~in_days(thin)))
+
+
+def count_days(rows: DataFrame) -> dict[date | None, DayCount]:
+    """Two numbers for each calendar day are collected, however many rows there are."""
     cells = rows.withColumn("task", F.spark_partition_id()).groupBy("folder_day", "task").count()
-    days = cells.groupBy("folder_day").agg(F.avg("count").alias("rows_in_a_task"))
-    bulky = [row.folder_day for row in days.where(F.col("rows_in_a_task") >= rows_worth_a_file).collect()]
-    if not bulky:
-        return spread_by_day(rows)
-    return rows.where(in_days(bulky)).union(spread_by_day(rows.where(~in_days(bulky))))
+    days = cells.groupBy("folder_day").agg(F.sum("count"), F.count("*"))
+    return {day: DayCount(size, tasks) for day, size, tasks in days.collect()}
+
+
+def deal_into_files(rows: DataFrame, files: Mapping[date, int]) -> DataFrame:
+    """The rows of the given days, each day's dealt out evenly over that many tasks of its own."""
+    *first_files, tasks = accumulate(files.values(), initial=0)
+    days = F.lit([day.isoformat() for day in files]).cast("array<date>")
+    day_no = F.array_position(days, F.col("folder_day")).cast("int") - 1
+    within_day = F.pmod(scatter(*rows.columns), F.get(F.lit(list(files.values())), day_no)).cast("int")
+    numbered = rows.where(day_no >= 0).withColumn("_file_no", F.get(F.lit(first_files), day_no) + within_day)
+    return numbered.repartitionById(tasks, "_file_no").drop("_file_no")

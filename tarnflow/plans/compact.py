@@ -1,14 +1,14 @@
 """Combine the many small batch files of each raw day into a few large ones, in a new raw zone."""
 
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tarnflow.operators.layout import deal_into_files
 from tarnflow.sources.raw_zone import RawSource, RawZone
 
-FILE_BYTES = 128 * 1024 * 1024
+FILE_BYTES = 64 * 1024 * 1024
 COMPACTED_BATCH = "compacted"
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -30,19 +30,14 @@ def compact_zone(source: RawSource, target: RawZone, file_bytes: int = FILE_BYTE
     if not expected:
         return 0
     days = sorted(expected)
-    files = [expected[day].bytes // file_bytes + 1 for day in days]
-    first_files = list(accumulate(files, initial=0))
-
-    day_no = F.array_position(F.lit(list(map(str, days))).cast("array<date>"), F.col("folder_day")).cast("int") - 1
-    file_no = F.get(F.lit(first_files), day_no) + F.pmod(F.hash(*lines.columns), F.get(F.lit(files), day_no))
-    arranged = lines.withColumn("file_no", file_no).repartitionById(sum(files), "file_no")
-    target.write_as_partitioned(arranged.withColumn("batch_id", F.lit(COMPACTED_BATCH)))
+    files = {day: expected[day].bytes // file_bytes + 1 for day in days}
+    target.write_as_partitioned(deal_into_files(lines, files).withColumn("batch_id", F.lit(COMPACTED_BATCH)))
 
     found = _fingerprints(target.lines(days))
     differing = [day.isoformat() for day in days if found.get(day) != expected[day]]
     if differing:
         raise CompactionError(f"The compacted lines differ from the input on {', '.join(differing)}.")
-    return sum(files)
+    return sum(files.values())
 
 
 def _fingerprints(lines: DataFrame) -> dict[date, Row]:

@@ -116,7 +116,7 @@ def _apply(journal: str, zone: ProcessedZone) -> list[date]:
         return []
     days = _staged_days(journal, table)
     zone.protect(days)
-    table.replace_days(table.spark.read.parquet(f"{journal}/rows"), days)
+    table.copy_days(table.spark.read.parquet(f"{journal}/rows"), days)
     StorePath(table.spark, f"{journal}/{_APPLIED}").touch()
     return days
 

@@ -73,7 +73,7 @@ def mirror_days(source: DayTable, bucket_root: str) -> list[date]:
     changed = listings.join(record.read(record.batch_ids()[-1:]), listings.columns, "left_anti")
     days = sorted(row.folder_day for row in changed.collect())
     if days:
-        DayTable(source.spark, bucket_root, source.schema).replace_days(source.read(days), days)
+        DayTable(source.spark, bucket_root, source.schema).copy_days(source.read(days), days)
         record.write(listings, numbered_batch("run", record.next_batch_no()))
     return days
 

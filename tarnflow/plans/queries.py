@@ -206,7 +206,7 @@ def upsert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     every stored row of its id, in any day.
     """
     zone = ProcessedZone(spark, scratch_folder(spark, "merged"))
-    zone.events.replace_days(read_table(spark, data_dir, "lake_events"))
+    zone.events.copy_days(read_table(spark, data_dir, "lake_events"))
     file_times = in_store(read_table(spark, data_dir, "raw_objects"), "local")
     merge_raw_events(RawTable(read_for_parsing(spark, data_dir, "raw_lines")), file_times, zone)
     return merged_events(zone)
@@ -230,7 +230,7 @@ def read_lake_range(
     The folder decides, so rows whose own time is null or lies in another day are included.
     """
     table = DayTable(spark, scratch_folder(spark, "processed"))
-    table.replace_days(read_table(spark, data_dir, "lake_events"))
+    table.copy_days(read_table(spark, data_dir, "lake_events"))
     purchases = table.read_range(first_day, last_day).where(is_purchase())
     return purchases.withColumns(day_parts(F.col("folder_day"))).select(
         *DAY_PARTS, "event_id", "user_id", "event_timestamp", "device", "location", "amount"
@@ -273,7 +273,7 @@ def mirror_lake_days(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "mirrored")
     events = read_table(spark, data_dir, "lake_events")
     zone, bucket = DayTable(spark, f"{folder}/processed"), DayTable(spark, f"{folder}/bucket")
-    zone.replace_days(events)
+    zone.copy_days(events)
     mirror_days(zone, bucket.root)
 
     side = F.col("side")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts
-from tarnflow.operators.layout import Layout, spread_by_day
+from tarnflow.operators.layout import Layout, gather_thin_days, spread_by_day
 from tarnflow.schemas import CLEAN_EVENT
 from tarnflow.sources.filesystem import StorePath, no_rows, read_parquet_or_empty, replace_partitions
 
@@ -41,6 +41,10 @@ class DayTable:
             no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.root}/{day_folder(day)}")
         return written
 
+    def copy_days(self, stored: DataFrame, days: Iterable[date] = ()) -> Written:
+        """Like `replace_days`, for rows that come straight from Parquet and may be in day order already."""
+        return self.replace_days(stored, days, gather_thin_days)
+
     def add_batch(self, rows: DataFrame, batch_id: str, layout: Layout = spread_by_day) -> Written:
         """Add rows to their days under a batch_id= folder, which a replay replaces.
 

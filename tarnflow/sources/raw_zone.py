@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.keys import DAY_PARTS, RAW_PREFIX, day_folder, day_parts, in_days, key_day, raw_file_day
 from tarnflow.operators.documents import compute_once
-from tarnflow.operators.layout import Layout, spread_by_day
+from tarnflow.operators.layout import spread_by_day
 from tarnflow.sources.filesystem import replace_partitions
 from tarnflow.sources.listing import list_files, scan_files
 
@@ -66,9 +66,9 @@ class RawZone:
     spark: SparkSession
     root: str
 
-    def write(self, lines: DataFrame, layout: Layout = spread_by_day) -> None:
+    def write(self, lines: DataFrame) -> None:
         """Store each `line_text` under its `folder_day` and `batch_id`. A replayed batch replaces itself."""
-        self.write_as_partitioned(layout(lines.select("folder_day", "batch_id", "line_text")))
+        self.write_as_partitioned(spread_by_day(lines.select("folder_day", "batch_id", "line_text")))
 
     def write_as_partitioned(self, lines: DataFrame) -> None:
         """Like `write`, for a caller that has decided which lines share a file."""

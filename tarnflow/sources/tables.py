@@ -7,6 +7,9 @@ from tarnflow.sources.filesystem import StorePath
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# By default a stream silently skips a file that lands with a time over a week old, as a restored one does.
+_ANY_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -34,7 +37,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
         path = f"{path[:-1]}[{path[-1]}]"
     default_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": default_bytes}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import total
 from tarnflow.operators.decode import message_line, route_messages
-from tarnflow.operators.layout import ROWS_WORTH_A_FILE, gather_thin_days, spread_by_day
+from tarnflow.operators.layout import DayCount, count_days, gather_thin_days
 from tarnflow.operators.letters import CONSUMER_LIST, build_letters
 from tarnflow.retry import SAVE_RETRIES, RetryPolicy
 from tarnflow.schemas import PARTITION, POSITION, RAW_WRITER_GROUP, TABLES
@@ -91,19 +92,19 @@ class RawIngest:
         storable = F.col("reason").isNull()
         with cached(route_messages(messages.distinct() if seen else messages)) as routed:
             fresh = seen.drop_seen(routed, batch_id) if seen else routed
-            events, rejected = fresh.agg(F.count_if(storable), F.count_if(~storable)).first()
-            failed_tries = self._save(fresh.where(storable), events, batch_id, started) if events else 0
+            days = count_days(fresh)
+            rejected = days.pop(None).rows if None in days else 0
+            failed_tries = self._save(fresh.where(storable), days, batch_id, started) if days else 0
             if rejected:
                 self.quarantine.write(fresh.where(~storable).hint("rebalance"), batch_id)
-        if events or rejected:
-            self._record(batch_id, started, events=events, rejected=rejected, failed_tries=failed_tries)
+        if days or rejected:
+            self._record(batch_id, started, events=_events(days), rejected=rejected, failed_tries=failed_tries)
 
-    def _save(self, messages: DataFrame, events: int, batch_id: str, started: float) -> int:
+    def _save(self, messages: DataFrame, days: Mapping[date, DayCount], batch_id: str, started: float) -> int:
         """Write the messages as lines, and return how many tries failed first."""
-        log = partial(log_event, batch_id=batch_id, event_count=events)
-        layout = gather_thin_days if events >= ROWS_WORTH_A_FILE else spread_by_day
-        lines = layout(messages.select("folder_day", message_line().alias("line_text")))
-        lines = lines.withColumn("batch_id", F.lit(batch_id))
+        log = partial(log_event, batch_id=batch_id, event_count=_events(days))
+        arranged = gather_thin_days(messages.select("folder_day", message_line().alias("line_text")), days)
+        lines = arranged.withColumn("batch_id", F.lit(batch_id))
         for attempt in self.retries.attempts():
             error = _refusal(self.zone, lines)
             if error is None:
@@ -142,6 +143,10 @@ class RawIngest:
         self.metrics.write_row(batch_id, seconds=time.monotonic() - started, **dict.fromkeys(_COUNTERS, 0) | counts)
 
 
+def _events(days: Mapping[date, DayCount]) -> int:
+    return sum(day.rows for day in days.values())
+
+
 def _refusal(zone: RawZone, lines: DataFrame) -> str | None:
     """Try one write. Returns why the store refused it, or None if it did not."""
     try:

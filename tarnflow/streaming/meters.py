@@ -80,7 +80,7 @@ class TopicMeter:
         Files are chosen by the time of their writing, so each is counted once and never opened again.
         """
         left = self.metrics.read(self.metrics.batch_ids(before=batch_id)[-1:]).select("topic", "lag", "counted_until")
-        counted_us = left.agg(F.zeroifnull(F.max(F.unix_micros("counted_until")))).first()[0]
+        counted_us = left.agg(F.coalesce(F.max(F.unix_micros("counted_until")), F.lit(-1))).first()[0]
         written_at = F.col("_metadata.file_modification_time")
         newer = self._source.read().where(written_at > F.timestamp_micros(F.lit(counted_us)))
         return left.union(newer.select("topic", F.lit(1), written_at))

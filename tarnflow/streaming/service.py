@@ -17,7 +17,7 @@ STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 def serve(job: StreamJob, interval: str, metrics_interval_s: float = METRICS_INTERVAL_S) -> None:
     """Run one batch for each `interval`, logging metrics, until a signal asks for a stop or the stream fails.
 
-    Nothing is buffered between batches, and a batch that the stop cuts short comes again after the next start.
+    The batch that is under way is finished and committed first. Any that the stop cuts short comes again later.
     """
     stopping = Event()
     earlier_handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in STOP_SIGNALS}
@@ -36,12 +36,24 @@ def _watch(query: StreamingQuery, stopping: Event, metrics_interval_s: float) ->
             readings.take()
             if readings.age_s() >= metrics_interval_s:
                 readings.log()
+        _finish_batch(query)
     finally:
         query.stop()
         readings.take()
         readings.log()
 
 
+def _finish_batch(query: StreamingQuery) -> None:
+    def last_reported() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
+    before = last_reported()
+    while query.status["isTriggerActive"] and last_reported() == before:
+        if query.awaitTermination(timeout=0.1):
+            return
+
+
 class _Readings:
     """Adds up a stream's progress reports, of which Spark keeps only the latest."""
 

@@ -2,7 +2,10 @@
 
 import json
 import logging
+import os
 import signal
+import time
+from dataclasses import replace
 
 import pytest
 
@@ -93,3 +96,18 @@ def test_a_service_logs_its_metrics_and_stops_on_a_signal(spark, caplog, tmp_pat
     logged = [record for record in caplog.records if record.name == "tarnflow"]
     assert (logged[0].getMessage(), logged[-1].details["events_total"]) == ("started", 2)
     assert not spark.streams.active
+
+
+def test_a_signal_during_a_batch_lets_it_commit(spark, tmp_path):
+    stored = []
+
+    def store_slowly(batch, _):
+        os.kill(os.getpid(), signal.SIGTERM)
+        time.sleep(2.5)
+        stored.append(batch.count())
+
+    land(messages(spark, "{}"), tmp_path / "topics")
+    job = StreamJob(FolderTopics(spark, str(tmp_path / "topics")).stream(), store_slowly, str(tmp_path / "state"))
+    serve(job, "1 second")
+    replace(job, store_batch=lambda *_: stored.append("again")).drain()
+    assert stored == [1]

@@ -152,15 +152,12 @@ def test_a_merge_rewrites_only_changed_days_and_a_second_one_none(raw, zone, cor
 
 
 def test_a_merge_that_stops_with_its_days_half_replaced_is_completed_by_the_next(monkeypatch, raw, zone, corrections):
-    replace_days = DayTable.replace_days
-
-    def lose_the_days(days_table, rows, days=()):
-        replace_days(days_table, rows.where("false"), days)
-        if days:
-            stop()
+    def lose_the_days(days_table, rows, days):
+        days_table.replace_days(rows.where("false"), days)
+        stop()
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DayTable, "replace_days", lose_the_days)
+        patch.setattr(DayTable, "copy_days", lose_the_days)
         merge(raw, zone)
     assert values(zone.events.read(), "event_id") == ["apart"]
     merge(raw, zone)

@@ -1,6 +1,7 @@
 """The main consumer through crashes, outages and restarts. Bad messages are made up for the tests."""
 
 import json
+import os
 from collections import Counter
 from dataclasses import replace
 
@@ -93,6 +94,16 @@ def test_a_backlog_is_stored_in_bounded_batches_by_default(spark, monkeypatch, t
     assert values(ingest.metrics.read(), "events") == [1, 1]
 
 
+def test_a_restored_file_is_stored_however_old_it_is(spark, topics, ingest):
+    land(messages(spark, event("new"), first_offset=9), topics.root)
+    ingest.job(topics).drain()
+    land(messages(spark, event("restored")), topics.root)
+    for name in data_files(topics.root):
+        os.utime(f"{topics.root}/{name}", (0, 0))
+    ingest.job(topics).drain()
+    assert stored_ids(ingest.zone) == ["new", "restored"]
+
+
 def test_an_empty_batch_writes_nothing(spark, topics, ingest):
     land(messages(spark), topics.root)
     ingest.job(topics).drain()

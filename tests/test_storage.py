@@ -1,7 +1,6 @@
 """The table layouts, the raw zone and the scratch space."""
 
 from datetime import date
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -76,11 +75,12 @@ def test_a_busy_day_is_written_by_several_tasks(spark, setting, tmp_path, adapti
     assert files.count("day=02") > 2
 
 
-def test_only_thin_days_are_gathered_and_bulky_ones_stay_in_their_tasks(spark, tmp_path):
+def test_only_thin_days_are_gathered_and_bulky_ones_stay_in_their_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tarnflow.operators.layout.ROWS_WORTH_A_FILE", 500)
     day = F.when(F.col("id") % 100 == 0, DAY_1).otherwise(DAY_2)
     rows = spark.range(3000, numPartitions=3).withColumn("folder_day", day)
     days = DayTable(spark, str(tmp_path), "id bigint")
-    assert days.replace_days(rows, layout=partial(gather_thin_days, rows_worth_a_file=500)) == (3000, [DAY_1, DAY_2])
+    assert days.replace_days(rows, layout=gather_thin_days) == (3000, [DAY_1, DAY_2])
     files = days.read().groupBy("folder_day", F.input_file_name()).agg(F.min("id"), F.max("id")).collect()
     spans = sorted((folder_day, first, last) for folder_day, _, first, last in files)
     assert spans == [(DAY_1, 0, 2900), (DAY_2, 1, 999), (DAY_2, 1001, 1999), (DAY_2, 2001, 2999)]
