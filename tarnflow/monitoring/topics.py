@@ -88,8 +88,10 @@ def partition_loads(messages: DataFrame) -> DataFrame:
 
 def key_order(messages: DataFrame) -> DataFrame:
     """For each key: the partitions it uses, its messages of other users, and its events out of time order."""
-    parsed = parse_messages(messages.dropna(subset=["msg_key"]), {"user_id": "variant", "timestamp": "string"})
-    other_user = as_string(field("user_id")).cast("binary") != F.col("msg_key")
+    parsed = parse_messages(messages.dropna(subset=["msg_key"]), {"user_id": "string", "timestamp": "string"})
+    # Only a string names a user, and only the few messages that disagree with their key are read again to see that.
+    names_user = as_string(F.from_json(message_text(), "user_id variant")["user_id"]).isNotNull()
+    other_user = F.when(field("user_id").cast("binary") != F.col("msg_key"), names_user)
     instant, offset = F.col("event_timestamp"), F.col("msg_offset")
     keyed = materialize(
         with_event_instant(parsed)

@@ -11,6 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.scratch import materialize
+from tarnflow.session import with_settings
+
 _SEAL = f"s{secrets.token_hex(6)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -29,10 +32,9 @@ def parse_documents(rows: DataFrame, text: Column, fields: Mapping[str, str]) ->
     """Add `document`, a struct of the declared fields that is null unless the text is exactly one JSON object.
 
     A field declared as string takes any value: a string unescaped, anything else as compact JSON. Declare it as
-    variant where its JSON type matters. Absent fields are null, and of a repeated name the last wins.
+    variant where its JSON type matters, and see `materialize_nested` if it may hold objects. Absent fields are
+    null, and of a repeated name the last wins.
     """
-    if "variant" in fields.values():
-        allow_repeated_names(rows)
     members = ", ".join(f"{name}: {kind}" for name, kind in {**fields, _SEAL: "string"}.items())
     values = F.col(f"_parsed.{_SEAL}")
     intact = F.col("_parsed.fault").isNull() & F.get(values, 1)[_SEAL].isNotNull()
@@ -40,9 +42,13 @@ def parse_documents(rows: DataFrame, text: Column, fields: Mapping[str, str]) ->
     return compute_once(parsed, document=F.when(intact, F.get(values, 0))).drop("_parsed")
 
 
-def allow_repeated_names(rows: DataFrame) -> None:
-    """Let the last of a repeated name win inside variants too. Spark offers that only as a session setting."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def materialize_nested(rows: DataFrame) -> DataFrame:
+    """Compute rows whose variants hold whole objects, letting the last of a repeated name win inside those too.
+
+    Spark offers that only as a session setting. Computing the rows now lets the session have its own value back.
+    """
+    with with_settings(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(rows)
 
 
 def is_json(text: Column) -> Column:

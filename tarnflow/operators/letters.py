@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.events import json_object
 from tarnflow.functions.text import match_id
 from tarnflow.functions.variants import as_list, as_string
-from tarnflow.operators.documents import compute_once, field, parse_documents
+from tarnflow.operators.documents import compute_once, field, materialize_nested, parse_documents
 
 CONSUMER_LIST = "events"
 PRODUCER_LIST = "failed_events"
@@ -47,7 +47,7 @@ def build_letters(
 
 
 def open_letters(letters: DataFrame) -> DataFrame:
-    """Parse the bodies. Adds `document`, the `side` that wrote the letter, and the `elements` of its list."""
+    """Parse the bodies. Adds the `side` that wrote a letter, its list's `elements`, and the rest as `document`."""
     lists = {name: as_list(field(name)) for name in _LISTS}
     side = (
         F.when(F.col(CONSUMER_LIST).isNotNull(), "consumer")
@@ -55,7 +55,9 @@ def open_letters(letters: DataFrame) -> DataFrame:
         .otherwise("unreadable")
     )
     opened = parse_documents(letters, F.col("letter_body"), _BODY).withColumns(lists)
-    return compute_once(opened, side=side, elements=F.coalesce(*lists)).drop(*lists)
+    header = F.col("document").dropFields(*lists)
+    described = opened.withColumns({"side": side, "elements": F.coalesce(*lists), "document": header})
+    return materialize_nested(described.drop(*lists))
 
 
 def with_element_id(elements: DataFrame) -> DataFrame:
@@ -69,4 +71,4 @@ def letter_event_ids(letters: DataFrame) -> DataFrame:
     lists = F.array_compact(F.array(as_list(field(CONSUMER_LIST)), as_list(field(PRODUCER_LIST))))
     parsed = parse_documents(letters, F.col("letter_body"), _LISTS)
     elements = parsed.select("letter_id", F.explode(F.flatten(lists)).alias("element"))
-    return with_element_id(elements).where(F.col("event_id").isNotNull()).drop("element")
+    return materialize_nested(with_element_id(elements).where(F.col("event_id").isNotNull()).drop("element"))

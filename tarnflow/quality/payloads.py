@@ -18,7 +18,7 @@ from tarnflow.operators.decode import (
     with_event_fields,
     with_event_instant,
 )
-from tarnflow.operators.documents import allow_repeated_names, compute_once, field, is_document
+from tarnflow.operators.documents import field, is_document, materialize_nested, parse_documents
 from tarnflow.operators.offsets import count_once
 from tarnflow.schemas import EVENT_FIELDS, POSITION
 
@@ -51,12 +51,12 @@ def field_census(messages: DataFrame) -> DataFrame:
 
     Messages are counted by their whole shape first. Shapes are few, and only they are taken apart into fields.
     """
-    allow_repeated_names(messages)
-    objects = parse_messages(messages, {}).where(is_document())
-    members = compute_once(objects, members=F.try_parse_json(message_text()).cast("map<string, variant>"))
+    objects = parse_messages(messages, {}).where(is_document()).drop("document")
+    wrapped = parse_documents(objects, F.concat(F.lit('{"sent":'), message_text(), F.lit("}")), {"sent": "variant"})
+    members = wrapped.withColumn("members", field("sent").cast("map<string, variant>"))
     shape = [F.map_keys("members").alias("names"), F.transform(F.map_values("members"), type_tag).alias("tags")]
     shapes = count_once(members, shape, F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
-    return (
+    return materialize_nested(
         shapes.select("messages", "first", "last", F.inline(F.arrays_zip("names", "tags")).alias("field_name", "tag"))
         .groupBy("field_name", json_type(F.col("tag")).alias("json_type"))
         .agg(

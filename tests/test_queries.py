@@ -36,8 +36,11 @@ def test_result_and_plan_on_the_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_on_awkward_tables(spark, awkward_dir, name):
+def test_result_on_awkward_tables_leaves_the_session_as_it_was(spark, awkward_dir, name):
+    settings = spark.conf.getAll
     assert_matches_statement(spark, name, awkward_dir)
+    assert spark.conf.getAll == settings
+    assert not spark.streams.active
 
 
 @pytest.mark.parametrize("name", LOOKUP_USERS + GROUP_SPLITTERS)
