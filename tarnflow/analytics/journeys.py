@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.events import is_purchase
 from tarnflow.functions.times import MINUTE_S, seconds_between, utc_day
-from tarnflow.operators.joins import lookup_join, split_by_size
+from tarnflow.operators.joins import Lookup, split_by_size
 from tarnflow.operators.ordered import in_range_blocks
 from tarnflow.scratch import materialize
 
@@ -89,17 +89,17 @@ def login_to_purchase(events: DataFrame) -> DataFrame:
     dated = events.dropna(subset=["user_id", "event_timestamp"]).withColumn("event_day", utc_day(time))
     logins, clicks, purchases = (dated.where(F.col("event_type") == step).select(*user_day, time) for step in FUNNEL)
 
-    def next_step(candidates: DataFrame, reached: DataFrame) -> DataFrame:
-        following = lookup_join(candidates, reached, user_day).where(time > F.col("reached_at"))
+    def next_step(candidates: DataFrame, reached: Lookup) -> DataFrame:
+        following = reached.join(candidates, user_day).where(time > F.col("reached_at"))
         return following.groupBy(*user_day, "login_at").agg(F.min(time).alias("reached_at"))
 
-    logged_in = materialize(logins.groupBy(*user_day).agg(F.min(time).alias("login_at")))
-    clicked = materialize(next_step(clicks, logged_in.withColumn("reached_at", F.col("login_at"))))
+    logged_in = Lookup(logins.groupBy(*user_day).agg(F.min(time).alias("login_at"), F.min(time).alias("reached_at")))
+    clicked = Lookup(next_step(clicks, logged_in))
     purchased = next_step(purchases, clicked)
     steps = (
         purchased.select("event_day", F.lit(3).alias("step"), seconds_between("login_at", "reached_at").alias("took_s"))
-        .union(clicked.select("event_day", F.lit(2), F.lit(None)))
-        .union(logged_in.select("event_day", F.lit(1), F.lit(None)))
+        .union(clicked.rows.select("event_day", F.lit(2), F.lit(None)))
+        .union(logged_in.rows.select("event_day", F.lit(1), F.lit(None)))
     )
     users = [F.count_if(F.col("step") == step) for step in (1, 2, 3)]
     return steps.groupBy("event_day").agg(

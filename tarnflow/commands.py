@@ -197,8 +197,24 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
 
 
 COMMANDS = (
-    *(publish, save, backfill, ingest, resume, convert, merge, compact, dedup, mirror_raw, mirror_processed, replay),
-    *(watch_minutes, watch_unique, watch_users, watch_acks, watch_breakers, query),
+    publish,
+    save,
+    backfill,
+    ingest,
+    resume,
+    convert,
+    merge,
+    compact,
+    dedup,
+    mirror_raw,
+    mirror_processed,
+    replay,
+    watch_minutes,
+    watch_unique,
+    watch_users,
+    watch_acks,
+    watch_breakers,
+    query,
 )
 
 

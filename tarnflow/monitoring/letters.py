@@ -12,9 +12,9 @@ from tarnflow.operators.letters import letter_event_ids, open_letters
 
 def triage_table(letters: DataFrame) -> DataFrame:
     """Both shapes of letter in one table, each pointing to the first letter with the same body by SHA-256."""
-    digested = letters.withColumn("digest", F.sha2("letter_body", 256))
+    opened = open_letters(letters.withColumn("digest", F.sha2("letter_body", 256)))
     repeated = (
-        digested.groupBy("digest")
+        opened.groupBy("digest")
         .agg(F.min("letter_id").alias("original"), F.count("digest").alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -29,7 +29,7 @@ def triage_table(letters: DataFrame) -> DataFrame:
         "other_elements": (F.array_size("elements") - objects).cast("bigint"),
     }
     readable = F.col("side") != "unreadable"
-    described = open_letters(digested).select(
+    described = opened.select(
         "digest", "letter_id", "side", *[F.when(readable, value).alias(name) for name, value in details.items()]
     )
     return lookup_join(described, repeated, ["digest"], "left").select(

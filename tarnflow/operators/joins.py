@@ -17,13 +17,29 @@ DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, GROUP_LIMIT_SETTING
 HOT_KEYS = 1000
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join each fact to the lookup rows of its key. `how` is inner, left, left_semi or left_anti.
+class Lookup:
+    """A table that is computed once and measured, so that any number of joins know whether to broadcast it."""
 
-    The lookup is broadcast only if it measures under `spark.tarnflow.broadcastLimitBytes`, and else is shuffled.
-    """
-    lookup, size = materialize_measured(lookup, F.sum(_row_bytes(lookup)))
-    return _join_by_size(facts, lookup, size, keys, how)
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self.size_bytes = materialize_measured(rows, F.sum(_row_bytes(rows)))
+
+    def is_empty(self) -> bool:
+        """Whether it has no rows. This runs no job."""
+        return self.size_bytes == 0
+
+    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join each fact to the lookup rows of its key. `how` is inner, left, left_semi or left_anti.
+
+        The lookup is broadcast only if it is under `spark.tarnflow.broadcastLimitBytes`, and else is shuffled.
+        """
+        if self.size_bytes < _limit(facts, BROADCAST_LIMIT_SETTING):
+            return facts.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(facts, self.rows, keys, how)
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts to a `Lookup` that is needed only once."""
+    return Lookup(lookup).join(facts, keys, how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,19 +71,12 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 
     The limit is `spark.tarnflow.groupLimitRows`.
     """
-    groups = _large_groups(rows, keys).select("_group")
-    groups, size = materialize_measured(groups, F.sum(_row_bytes(groups)))
-    if not size:
+    large_groups = Lookup(_large_groups(rows, keys).select("_group"))
+    if large_groups.is_empty():
         return rows, None
     placed = rows.select("*", _group(keys))
-    small, large = (_join_by_size(placed, groups, size, ["_group"], how) for how in ("left_anti", "left_semi"))
-    return small.drop("_group"), large.drop("_group")
-
-
-def _join_by_size(facts: DataFrame, lookup: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
-    if size < _limit(facts, BROADCAST_LIMIT_SETTING):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    small, large = (large_groups.join(placed, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi"))
+    return small, large
 
 
 def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from tarnflow.functions.numbers import total, total_if
 from tarnflow.functions.times import format_instant
 from tarnflow.operators.decode import parse_messages
 from tarnflow.operators.documents import field
-from tarnflow.operators.joins import lookup_join
+from tarnflow.operators.joins import Lookup
 from tarnflow.operators.letters import PRODUCER_LIST, build_letters
 from tarnflow.operators.ordered import id_block, with_row_no
 from tarnflow.retry import SEND_RETRIES, RetryPolicy
@@ -133,11 +133,11 @@ def publish_in_batches(
     pending = batched = stage_table(_cut_into_batches(outbox, batch_size), "send-batches")
     refusals = []
     for attempt in retries.attempts():
-        refused, batches = materialize_measured(send(pending).select(*SEND_BATCH), F.count("*"))
-        if not batches:
+        refused = Lookup(send(pending).select(*SEND_BATCH))
+        if refused.is_empty():
             break
-        refusals.append(refused)
-        pending, events = materialize_measured(lookup_join(pending, refused, SEND_BATCH, "left_semi"), F.count("*"))
+        refusals.append(refused.rows)
+        pending, events = materialize_measured(refused.join(pending, SEND_BATCH, "left_semi"), F.count("*"))
         log_event("send_failed", logging.WARNING, attempt=attempt, event_count=events)
     else:
         log_event("send_gave_up", logging.ERROR, event_count=events)

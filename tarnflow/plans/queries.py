@@ -10,7 +10,7 @@ from tarnflow.functions.events import is_purchase
 from tarnflow.functions.keys import DAY_PARTS, day_parts, in_days
 from tarnflow.functions.times import utc_day
 from tarnflow.operators.decode import parse_messages, with_event_fields
-from tarnflow.operators.joins import lookup_join
+from tarnflow.operators.joins import Lookup, lookup_join
 from tarnflow.plans.compact import compact_zone
 from tarnflow.plans.convert import Days, convert
 from tarnflow.plans.dedup import rewrite_without_copies
@@ -75,12 +75,12 @@ def _sender_with_outage(topics: Topics, start: datetime, end: datetime) -> Batch
     """A sender that refuses every batch holding an event queued during the outage."""
 
     def send(messages: DataFrame) -> DataFrame:
-        affected = messages.where((F.col("queued_at") >= start) & (F.col("queued_at") < end))
-        refused = materialize(affected.select(*SEND_BATCH).distinct())
-        accepted = lookup_join(messages, refused, SEND_BATCH, "left_anti")
-        if not accepted.isEmpty():
-            topics.publish(accepted)
-        return refused
+        during_outage = (F.col("queued_at") >= start) & (F.col("queued_at") < end)
+        batches = materialize(messages.groupBy(*SEND_BATCH).agg(F.bool_or(during_outage).alias("refused")))
+        accepted = Lookup(batches.where(~F.col("refused")))
+        if not accepted.is_empty():
+            topics.publish(accepted.join(messages, SEND_BATCH, "left_semi"))
+        return batches.where("refused")
 
     return send
 

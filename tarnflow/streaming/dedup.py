@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from tarnflow.functions.offsets import offset_bit, word_start
 from tarnflow.functions.times import utc_day
 from tarnflow.operators.decode import identified_messages
-from tarnflow.operators.joins import lookup_join
+from tarnflow.operators.joins import Lookup
 from tarnflow.schemas import PARTITION, TABLES
-from tarnflow.scratch import materialize_measured
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.day_table import DayTable
 from tarnflow.streaming.job import StreamJob
@@ -33,17 +32,16 @@ class SeenPositions:
         earlier = self._words.read(self._words.add_batch(words, batch_id).days, before=batch_id)
         if earlier.isEmpty():
             return messages
-        repeats = (
+        repeats = Lookup(
             earlier.withColumnRenamed("bits", "earlier_bits")
             .join(words, [*_WORD, "folder_day"])
             .groupBy(*_WORD)
             .agg(F.bit_or(F.col("bits").bitwiseAND(F.col("earlier_bits"))).alias("repeated"))
             .where(F.col("repeated") != 0)
         )
-        repeats, words_repeated = materialize_measured(repeats, F.count("*"))
-        if not words_repeated:
+        if repeats.is_empty():
             return messages
-        placed = lookup_join(messages.select("*", word_start()), repeats, _WORD, "left")
+        placed = repeats.join(messages.select("*", word_start()), _WORD, "left")
         return placed.where(F.zeroifnull("repeated").bitwiseAND(offset_bit()) == 0).select(*messages.columns)
 
 
