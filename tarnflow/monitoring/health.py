@@ -26,14 +26,10 @@ def liveness(logs: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
 
     No such silence fits inside a slot of that length, so only the first and last row of each slot are put in order.
     """
-    slots = (
-        log_rows(logs, F.lit(True))
-        .groupBy("process_name", period_no("logged_at", silence_s))
-        .agg(
-            F.min("logged_at").alias("first"),
-            F.max("logged_at").alias("last"),
-            F.count_if(logged("started")).alias("starts"),
-        )
+    slots = logs.groupBy("process_name", period_no("logged_at", silence_s)).agg(
+        F.min("logged_at").alias("first"),
+        F.max("logged_at").alias("last"),
+        F.count_distinct(F.when(logged("started"), F.col("log_id"))).alias("starts"),
     )
     gap_s = seconds_between(F.lag("last").over(Window.partitionBy("process_name").orderBy("first")), "first")
     return (

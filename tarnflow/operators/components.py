@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarnflow.operators.joins import lookup_join
 from tarnflow.scratch import materialize, materialize_measured
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 200_000
 
 
 def link_holders(holdings: DataFrame) -> DataFrame:

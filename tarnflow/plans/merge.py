@@ -57,7 +57,8 @@ def merge_raw_events(
         incoming = source.numbered(lines, is_kept() & (F.col("event_id") != ""))
         newest = materialize(_newest_versions(incoming, file_times))
 
-    journal = f"{journals}/{numbered_batch('merge', len(earlier) + 1)}"
+    last_no = int(earlier[-1].rpartition("-")[2]) if earlier else 0
+    journal = f"{journals}/{numbered_batch('merge', last_no + 1)}"
     _stage(journal, table, materialize(_changes(newest, table.read())))
     return _apply(journal, zone)
 

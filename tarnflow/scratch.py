@@ -20,14 +20,12 @@ _RESIZE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartition
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster see. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tarnflow-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tarnflow-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -5,13 +5,18 @@ from threading import Event, Thread
 
 
 @contextmanager
-def losing_executor_data(spark, every_s=0.8):
-    """Keep discarding all shuffle outputs and cached blocks, so that Spark has to compute them again."""
+def losing_executor_data(spark):
+    """Keep discarding all shuffle outputs and cached blocks, so that Spark has to compute them again.
+
+    The losses grow rarer, so that a job comes to an end on a slow machine too.
+    """
     environment = spark._jsc.sc().env()
     done = Event()
 
     def discard():
-        while not done.wait(every_s):
+        pause_s = 0.4
+        while not done.wait(pause_s):
+            pause_s *= 1.15
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
             for cache_id in list(spark._jsc.getPersistentRDDs()):
                 environment.blockManager().master().removeRdd(cache_id, False)

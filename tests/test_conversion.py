@@ -1,5 +1,7 @@
 """The converter and the merge on real folders, with stops at the worst moments. Bad lines are made up."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -164,6 +166,15 @@ def test_a_merge_that_stops_with_its_days_half_replaced_is_completed_by_the_next
     assert merged(zone) == corrections
 
 
+def test_merges_go_on_after_old_journals_have_expired(raw, zone, corrections):
+    remaining = Path(zone.meta_root, "merges", "merge-0000000002")
+    remaining.mkdir(parents=True)
+    for marker in ("_STAGED", "_APPLIED"):
+        (remaining / marker).touch()
+    merge(raw, zone)
+    assert merged(zone) == corrections
+
+
 def test_deduplicating_again_removes_nothing(spark, awkward_dir):
     once = first_copies(read_table(spark, awkward_dir, "lake_events")).drop("copies")
     assert set(values(first_copies(once), "copies")) == {1}
