@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import lookup_join
 from tarnflow.scratch import materialize, materialize_measured
+from tarnflow.session import ship_with_tasks
 
 EDGES_PER_TASK = 200_000
 
+ship_with_tasks(__name__)
+
 
 def link_holders(holdings: DataFrame) -> DataFrame:
     """Group the holders in rows of (`holder`, `event_id`) that share ids, directly or through others.
@@ -60,11 +63,21 @@ def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     while True:
         tasks = size // edges_per_task + 1
         edges, size = materialize_measured(_contract(edges.repartition(tasks, *spread_by)), F.count("*"))
-        if tasks == 1 or _is_star_forest(edges):
+        if _is_star_forest(edges):
             return edges
         edges, spread_by = _adopt_grandparents(edges), ["node"]
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find within a task: from each node's smallest known relative, those after linking `left` to `right`."""
+    root = root.copy()
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _adopt_grandparents(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
     adopted = lookup_join(edges, lowest, ["parent"], "left")
@@ -88,11 +101,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         table = pa.Table.from_batches(batches)
         nodes = pc.unique(pa.chunked_array(table["node"].chunks + table["parent"].chunks)).sort()
         left, right = (pc.index_in(end, value_set=nodes).to_numpy() for end in table.columns)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = merge_roots(np.arange(len(nodes)), left, right)
         attached = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(attached), "parent": nodes.take(root[attached])})
 

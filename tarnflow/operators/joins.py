@@ -60,7 +60,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return rows.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left").select(*rows.columns, salt.alias("_salt"))
 
     parts = F.coalesce("_parts", F.lit(1))
-    salted = with_salt(facts, F.pmod(scatter(*facts.columns), parts))
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = with_salt(facts, F.pmod(scatter(*hashable), parts))
     alike = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     repeated = with_salt(alike, F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

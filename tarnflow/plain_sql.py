@@ -6,6 +6,8 @@ The views that statements share, such as decoded messages and cleaned lines, are
 
 from pathlib import Path
 
+from tarnflow.catalog import AREAS
+
 _PACKAGE = Path(__file__).parent
 
 
@@ -17,4 +19,5 @@ def with_views(statement: str) -> str:
 
 def statements() -> dict[str, str]:
     """One complete statement for each query that has one."""
-    return {path.stem: with_views(path.read_text(encoding="utf-8")) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    paths = sorted(path for area in AREAS for path in _PACKAGE.glob(f"{area}/sql/*.sql"))
+    return {path.stem: with_views(path.read_text(encoding="utf-8")) for path in paths}

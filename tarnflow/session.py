@@ -1,9 +1,11 @@
 """A Spark session tuned for the library's jobs. Any other session gives the same results."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from threading import RLock
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -36,6 +38,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's or package's code along with the tasks that use it, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block. Threads take turns, so that none undoes another's change."""

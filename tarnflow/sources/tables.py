@@ -27,7 +27,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose JSON is about to be parsed."""
-    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,10 +47,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table whose JSON is about to be parsed."""
-    return _on_all_cores(stream_table(spark, data_dir, name), table_path(data_dir, name))
+    return on_all_cores(stream_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out a single file whose few row groups would leave most cores idle. Any other table stays as it is."""
     source = StorePath(rows.sparkSession, path)
     cores = rows.sparkSession.sparkContext.defaultParallelism
