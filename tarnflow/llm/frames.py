@@ -11,7 +11,8 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The packed columns again, followed by results. A result replaces a packed column of the same name."""
-    kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
+    replaced = {name.lower() for name in results}
+    kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in replaced]
     return packed.select(*[F.col("row")[name].alias(name) for name in kept], *_named(results))
 
 

@@ -7,6 +7,7 @@ from tarnflow.functions.numbers import finite
 from tarnflow.functions.text import lower_hex
 from tarnflow.llm.decontamination import mark_contaminated
 from tarnflow.llm.language import identify_languages, train_language_model
+from tarnflow.llm.line_dedup import remove_repeated_lines
 from tarnflow.llm.mixing import Mixer, rotating_weights
 from tarnflow.llm.pii import KINDS, find_personal_data
 from tarnflow.llm.search import top_k_inner_products
@@ -78,6 +79,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose words are at least 80% those of an earlier line, and how many went."""
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of the benchmark, and from which items."""
     marked = mark_contaminated(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
