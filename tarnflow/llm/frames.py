@@ -13,7 +13,8 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The packed columns again, followed by results. A result replaces a packed column of the same name."""
     replaced = {name.lower() for name in results}
     kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in replaced]
-    return packed.select(*[F.col("row")[name].alias(name) for name in kept], *_named(results))
+    # In one projection, a name inside a lambda would resolve to the caller's column beside it.
+    return packed.select("row", *_named(results)).select(*[F.col("row")[name].alias(name) for name in kept], *results)
 
 
 def row_key(id_column: str, text_column: str) -> Column:
