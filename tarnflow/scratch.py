@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Unless this is on, a cache that follows a shuffle keeps every shuffle partition, however small.
 _RESIZE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +57,11 @@ def stage_table(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a chain of materialized steps: Spark frees each one's shuffle files when it ends, not at some later time."""
+    return with_defaults(spark, {_FREE_SHUFFLES_SETTING: "true"})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share rows between several writes. Lineage is kept, so lost blocks are computed again."""
