@@ -4,17 +4,22 @@ Exact copies are settled first by their digests, so that boilerplate enters the
 they are: digests, token prefixes and line numbers are shuffled, and the words of only those lines that may match.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.llm.frames import pack, row_key, unpack
-from tarnflow.llm.set_join import BLOCK_POSTINGS, SetJoin, rarity_order
+from tarnflow.llm.frames import pack, unpack
+from tarnflow.llm.set_join import BLOCK_POSTINGS, SetJoin
 from tarnflow.operators.documents import compute_once
 from tarnflow.operators.joins import lookup_join
-from tarnflow.scratch import materialize, stage_table
+from tarnflow.scratch import freeing_shuffles
 
 THRESHOLD = 0.8
 
+_OTHER_SPACE = "\t\x0b\x0c\r"
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -33,58 +38,39 @@ def remove_repeated_lines(
     document, and all get its result. Rows keep their other columns but for those of the added names. No rows give no
     rows.
     """
-    text = F.col(text_column)
-    key = F.struct(F.col(id_column).isNull().alias("unnumbered"), row_key(id_column, text_column).alias("key"))
+    doc_id, text = F.col(id_column), F.col(text_column)
+    key = F.struct(doc_id.isNull().alias("unnumbered"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
     texts = docs.select(key.alias("doc"), text.alias("text"))
 
-    copies = materialize(_later_copies(_lines(_split(texts), _all_numbers())))
-    first_copies = _lines(_with_numbers(texts, copies, "left"), _other_numbers())
-    by_rarity = rarity_order(docs.select(F.explode(_tokens(text)).alias("token")))
-    sets = first_copies.select("place", by_rarity(_tokens(F.col("line"))).alias("keys"))
-    join = SetJoin(sets, threshold, block_postings)
-    suspects = _lines(_with_numbers(texts, join.suspects, "inner"), F.col("numbers")).distinct()
-    matched = join.with_earlier_match(suspects.select("place", F.array_distinct(_tokens(F.col("line"))).alias("tokens")))
+    wanted = F.inline(F.transform("numbers", lambda number: F.struct(number, F.get("lines", number))))
+    with freeing_shuffles(docs.sparkSession):
+        join = SetJoin(_lines(texts, F.posexplode(F.split("text", "\n"))), _tokens, threshold, block_postings)
+        near_copies = join.near_copies(_lines(_with_numbers(texts, join.suspects, "inner"), wanted).distinct())
 
-    marked = _with_numbers(pack(docs, doc=key, text=text), copies.union(matched), "left")
-    kept = F.array_join(F.transform(_other_numbers(), lambda number: F.get("lines", number)), "\n")
-    results = {text_column: kept, "n_lines": F.zeroifnull(F.array_size("lines")), "removed_lines": F.col("numbers")}
-    return unpack(marked, **results)
-
-
-def _later_copies(lines: DataFrame) -> DataFrame:
-    digests = stage_table(lines.select("place", F.unhex(F.md5("line")).alias("digest")), "line-digests")
-    groups = digests.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    repeated = lookup_join(digests, groups.where(F.col("copies") > 1).drop("copies"), ["digest"])
-    return repeated.where(F.col("place") > F.col("first")).select("place")
+    marked = _with_numbers(pack(docs, doc=key, text=text), join.copies.union(near_copies), "left")
+    others = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "numbers")
+    kept = F.array_join(F.transform(others, lambda number: F.get("lines", number)), "\n")
+    rewritten = {text_column: F.when(F.size("numbers") > 0, kept).otherwise(F.col("text"))}
+    return unpack(marked, **rewritten, n_lines=F.zeroifnull(F.array_size("lines")), removed_lines=F.col("numbers"))
 
 
 def _with_numbers(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
     """Split texts into `lines`, and give each the sorted `numbers` of its lines that are among the places."""
-    numbers = places.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("numbers"))
-    return _split(lookup_join(texts, numbers, ["doc"], how)).withColumn("numbers", F.coalesce("numbers", F.array()))
-
+    doc = F.col("place").dropFields("line_no").alias("doc")
+    numbers = places.groupBy(doc).agg(F.sort_array(F.collect_set("place.line_no")).alias("numbers"))
+    split = compute_once(lookup_join(texts, numbers, ["doc"], how), lines=F.split("text", "\n"))
+    return split.withColumn("numbers", F.coalesce("numbers", F.array()))
 
-def _split(texts: DataFrame) -> DataFrame:
-    return compute_once(texts, lines=F.split("text", "\n"))
 
+def _lines(texts: DataFrame, numbered_lines: Column) -> DataFrame:
+    """The `place` and `text` of those of the generated lines that have a word. Most show it in their first byte."""
+    lines, text = texts.select("doc", numbered_lines.alias("line_no", "text")), F.col("text")
+    return lines.where((text >= "!") | text.rlike(r"\S")).select(F.struct("doc.*", "line_no").alias("place"), text)
 
-def _lines(split: DataFrame, numbers: Column) -> DataFrame:
-    """The `place` and text of each `line` with one of these numbers that has a word."""
-    chosen = F.transform(numbers, lambda number: F.struct(number.alias("line_no"), F.get("lines", number).alias("line")))
-    lines = split.select("doc", F.inline(chosen)).where(F.col("line").rlike(r"\S"))
-    return lines.select(F.struct("doc", "line_no").alias("place"), "line")
 
-
-def _all_numbers() -> Column:
-    return F.sequence(F.lit(0), F.array_size("lines") - 1)
-
-
-def _other_numbers() -> Column:
-    return F.array_except(_all_numbers(), "numbers")
-
-
-def _tokens(text: Column) -> Column:
-    """Splitting at one fixed character is several times faster than at a pattern."""
-    for white_space in "\t\n\x0b\x0c\r":
-        text = F.replace(text, F.lit(white_space), F.lit(" "))
-    return F.array_remove(F.split(F.lower(text), " "), "")
+def _tokens(text_column: str) -> Column:
+    """A line's distinct words. Splitting at one fixed character is several times faster than at a pattern."""
+    text = F.col(text_column)
+    has_other_space = reduce(or_, map(text.contains, _OTHER_SPACE))
+    text = F.when(has_other_space, F.translate(text, _OTHER_SPACE, " " * len(_OTHER_SPACE))).otherwise(text)
+    return F.array_except(F.split(F.lower(text), " "), F.array(F.lit("")))

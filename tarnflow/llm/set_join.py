@@ -1,171 +1,128 @@
-"""An exact Jaccard self-join that tells which token sets have an earlier match, without listing all matching pairs.
-
-Tokens are ordered by rarity, and two sets are compared only if their prefixes share a token and they pass the length
-and positional filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), and the
-parity filter of Sandes et al., "Bitmap Filter" (2020). None of these can reject a matching pair.
-"""
+"""An exact Jaccard self-join that tells which texts have an earlier match, without listing all matching pairs."""
 
 from collections.abc import Callable
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.joins import Lookup, lookup_join
-from tarnflow.scratch import materialize, materialize_measured, stage_table
-
-RARITY_BUCKETS = 2**18
-BLOCK_POSTINGS = 1000
-
-# The first pass compares a set with this many holders of each prefix token, and each next one with so many times more.
-_FIRST_HOLDERS = 2
-_GROWTH = 16
-# Sets from these sizes on need 128 and 256 bits of parity to tell strangers apart.
-_WIDE, _WIDEST = 64, 160
-_PARITY = ("parity", "parity_half", "parity_low", "parity_high")
-
-
-def rarity_order(tokens: DataFrame) -> Callable[[Column], Column]:
-    """Count every `token`, and give a function from a list of tokens to their distinct sort keys, rarest first.
-
-    Counts are kept for a fixed number of hash buckets, so they fit inside the expression and sets are ordered without
-    a shuffle. Tokens that share a bucket look more common than they are, which costs candidates but never a match.
-    """
-    counts = tokens.groupBy(F.xxhash64("token").bitwiseAND(RARITY_BUCKETS - 1).alias("bucket")).count()
-    buckets = tokens.sparkSession.range(RARITY_BUCKETS).toDF("bucket").join(counts, "bucket", "left")
-    grade = F.floor(2 * F.log2(F.zeroifnull("count") + 1)).cast("string").alias("grade")
-    listed = buckets.agg(F.array_join(F.sort_array(F.collect_list(F.struct("bucket", grade)))["grade"], ",")).first()[0]
-    grades = F.split(F.lit(listed), ",").cast("array<bigint>")
+from tarnflow.llm.set_filters import JaccardFilters, first_key_of, hash_bits, ordered_by_rarity
+from tarnflow.operators.documents import compute_once
+from tarnflow.operators.joins import Lookup, lookup_join, salted_join
+from tarnflow.scratch import materialize
 
-    def sort_key(hashed: Column) -> Column:
-        own_grade = F.get(grades, hashed.bitwiseAND(RARITY_BUCKETS - 1).cast("int"))
-        return F.coalesce(F.shiftleft(own_grade, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8)), F.lit(0))
+BLOCK_POSTINGS = 50_000
+SLICE_HOLDERS = 16
 
-    def ordered(token_list: Column) -> Column:
-        hashes = F.array_distinct(F.transform(token_list, lambda token: F.xxhash64(token)))
-        return F.sort_array(F.transform(hashes, sort_key))
-
-    return ordered
+_KEY = ["token", "size_class"]
+_DIGEST = ["digest", "second_digest"]
 
 
 class SetJoin:
-    """Finds the sets whose Jaccard similarity with a set at an earlier `place` is at least `threshold`.
+    """Finds the texts whose token set has a Jaccard similarity of at least `threshold` with one at an earlier place.
 
-    `sets` has a `place` and the non-empty `keys` of `rarity_order`; rows of one place are copies. `suspects` has the
-    places that the filters could not clear. Only their tokens are needed again, for `with_earlier_match`.
+    `texts` has a `place` and a `text` with at least one token; rows of one place count once. `tokens` gives a text's
+    distinct tokens. Texts are read once here, which settles the places of the exact `copies` by 128-bit digests and
+    clears most others. Only the texts at the places of the `suspects` are needed again, by `near_copies`.
     """
 
-    def __init__(self, sets: DataFrame, threshold: float, block_postings: int = BLOCK_POSTINGS) -> None:
-        if not 0 < threshold <= 1:
-            raise ValueError("The threshold must be above 0 and at most 1.")
-        self._shared, self._of = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
-        self._block = block_postings
-        profiles = stage_table(self._profiles(sets), "set-profiles")
-        suspects = lookup_join(profiles, self._suspect_numbers(profiles), ["set_no"], "left_semi")
-        self.suspects = materialize(suspects.drop("set_no").distinct())
-
-    def with_earlier_match(self, tokens: DataFrame) -> DataFrame:
-        """The places with a verified earlier match, given the distinct `tokens` at each suspect's `place`.
-
-        A token's holders are searched in slices of growing size, and a set stops searching at its first match. So n
-        near copies cost about n comparisons, while a set without a match has met all holders by the last slice.
-        """
-        tokens = Lookup(tokens)
-        postings = _postings(self.suspects, "place")
-        holders, most = materialize_measured(postings.groupBy("token").count(), F.max("count"))
-        postings = materialize(lookup_join(postings, holders.where(F.col("count") > 1), ["token"]))
-        slot = F.pmod(F.xxhash64("place"), F.lit(2**40)) / 2**40 * F.col("count")
-
-        matched = Lookup(self.suspects.select("place").limit(0))
-        start, end = 0, _FIRST_HOLDERS
-        while start < most:
-            searching = matched.join(postings.where(F.col("count") > start), ["place"], "left_anti")
-            pairs = self._candidates(searching, postings.where((slot >= start) & (slot < end)))
-            matched = Lookup(matched.rows.union(self._verified(materialize(pairs), tokens)))
-            start, end = end, end * _GROWTH
-        return matched.rows
-
-    def _profiles(self, sets: DataFrame) -> DataFrame:
-        """All that the filters need to know of a set. Two sets that match share a token of their prefixes."""
-        size = F.size("keys").cast("bigint")
-        length = F.call_function("div", size * (self._of - self._shared), F.lit(self._of)).cast("int") + 1
-        return sets.select(
-            F.monotonically_increasing_id().alias("set_no"),
-            "place",
-            size.alias("size"),
-            F.transform(F.slice("keys", 1, length), lambda key: key.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
-            _parity(F.col("keys")).alias("parity"),
-            F.when(size >= _WIDE, _parity(_keys_with(mask=64, bits=64))).alias("parity_half"),
-            F.when(size >= _WIDEST, _parity(_keys_with(mask=192, bits=128))).alias("parity_low"),
-            F.when(size >= _WIDEST, _parity(_keys_with(mask=192, bits=192))).alias("parity_high"),
+    def __init__(
+        self, texts: DataFrame, tokens: Callable[[str], Column], threshold: float, block_postings: int = BLOCK_POSTINGS
+    ) -> None:
+        self._filters, self._tokens, self._block = JaccardFilters(threshold), tokens, block_postings
+        sets = materialize(
+            texts.select(
+                F.monotonically_increasing_id().alias("set_no"),
+                "place",
+                *[F.xxhash64(F.lit(seed), "text").alias(name) for seed, name in enumerate(_DIGEST)],
+                F.transform(tokens("text"), lambda token: F.hash(token)).alias("hashes"),
+            )
         )
-
-    def _suspect_numbers(self, profiles: DataFrame) -> DataFrame:
-        """The sets that pass the filters with any other. Holders of a crowded token are all left to the search."""
-        postings = _postings(profiles, "set_no")
-        crowded = Lookup(postings.groupBy("token").count().where(F.col("count") > self._block).select("token"))
-        sparse = crowded.join(postings, ["token"], "left_anti")
-        partners = (F.col("a.token") == F.col("b.token")) & self._may_match() & (F.col("a.set_no") != F.col("b.set_no"))
-        partnered = sparse.alias("a").join(sparse.alias("b").hint("merge"), partners, "left_semi")
-        return partnered.unionByName(crowded.join(postings, ["token"], "left_semi")).select("set_no").distinct()
-
-    def _candidates(self, searching: DataFrame, searched: DataFrame) -> DataFrame:
-        """Distinct pairs of a `later` and an earlier `place`. A crowded token is split into tiles of bounded size."""
-        sides = searching.select("token", F.lit(True).alias("a")).union(searched.select("token", F.lit(False)))
-        blocks = [F.ceil(F.count_if(side) / self._block) for side in (F.col("a"), ~F.col("a"))]
-        grid = sides.groupBy("token").agg(*blocks).toDF("token", "rows", "columns")
-        grid = Lookup(grid.where(F.greatest("rows", "columns") > 1))
+        repeats = materialize(_repeats(sets))
+        self.copies = repeats.where("is_later").select("place")
+
+        distinct = lookup_join(sets, repeats.select("set_no"), ["set_no"], "left_anti")
+        live = self._with_any_partner(self._filters.postings(ordered_by_rarity(distinct)))
+        postings = F.collect_list(F.struct(*live.drop("set_no").columns)).alias("postings")
+        by_set = materialize(live.groupBy("set_no").agg(postings))
+        places = lookup_join(sets.select("set_no", "place"), by_set.select("set_no"), ["set_no"], "left_semi")
+        self.suspects = materialize(places.join(by_set, "set_no").drop("set_no"))
+
+    def near_copies(self, texts: DataFrame) -> DataFrame:
+        """The suspects' places that have a verified earlier match, given one `text` for each suspect's `place`.
+
+        A set stops searching at its first match. It first tries the earliest set whose rarest promising token is the
+        same, so n near copies cost about n comparisons. Then it meets all holders of its prefix tokens, and where many
+        sets are searching those, it does so in slices of growing size.
+        """
+        texts = materialize(texts)
+        leads = self.suspects.select("place", F.array_min("postings.token").alias("lead"))
+        led = lookup_join(leads, leads.groupBy("lead").agg(F.min("place").alias("earlier")), ["lead"])
+        matched = Lookup(self._verified(materialize(led.where(F.col("earlier") < F.col("place")).drop("lead")), texts))
+
+        searching = holders = self.suspects.select("place", F.inline("postings"))
+        width = SLICE_HOLDERS
+        while True:
+            searching = matched.join(searching, ["place"], "left_anti")
+            busy = self._busy_keys(searching, holders, width)
+            searching, holders = (busy.join(side, _KEY, "left") for side in (searching, holders))
+            in_slice = F.pmod(F.hash("place", F.lit(width)), F.coalesce("slices", F.lit(1))) == 0
+            pairs = materialize(self._candidates(searching, holders.where(in_slice)))
+            matched = Lookup(matched.rows.union(self._verified(pairs, texts)).distinct())
+            if busy.rows.where(F.col("slices") > 1).isEmpty():
+                return matched.rows
+            unfinished = (searching.where(F.col("slices") > 1), holders.where(~in_slice))
+            searching, holders = (materialize(side.drop("slices", "rows", "columns")) for side in unfinished)
+            width *= SLICE_HOLDERS
+
+    def _with_any_partner(self, postings: DataFrame) -> DataFrame:
+        """The postings that pass the filters with any other set's. The join stops at the first, so it emits no pairs.
+
+        A token that may have more holders than fit in a block is left to the search. Its postings all pass, and are
+        scattered meanwhile by flipping its hash bits.
+        """
+        crowded_from, token = first_key_of(F.lit(self._block)), F.col("token")
+        flipped = F.when(token >= crowded_from, token.bitwiseXOR(hash_bits(F.hash("set_no")))).otherwise(token)
+        # Spark sorts by radix only on a single key.
+        keyed = postings.withColumn("key", flipped.cast("bigint") * 256 + F.col("size_class")).drop(*_KEY)
+        is_other = F.col("a.set_no") != F.col("b.set_no")
+        passes = self._filters.may_match() & is_other | (F.shiftright("a.key", 8) >= crowded_from)
+        same_key = F.col("a.key") == F.col("b.key")
+        partnered = keyed.alias("a").join(keyed.alias("b").hint("merge"), same_key & passes, "left_semi")
+        parts = {"token": F.shiftright("key", 8).cast("int"), "size_class": F.col("key").bitwiseAND(255)}
+        return partnered.withColumns(parts).withColumn("token", flipped).drop("key")
+
+    def _busy_keys(self, searching: DataFrame, holders: DataFrame, width: int) -> Lookup:
+        """The keys whose holders are searched in `slices`, or that need `rows` by `columns` tiles of one block."""
+        sides = searching.select(*_KEY, F.lit(True).alias("searches")).union(holders.select(*_KEY, F.lit(False)))
+        searchers, held = F.count_if("searches"), F.count_if(~F.col("searches"))
+        slices = F.when((searchers > width) & (held > width), F.ceil(held / width)).otherwise(1)
+        tiles = [F.floor(count / self._block) + 1 for count in (searchers, held / slices)]
+        sizes = sides.groupBy(*_KEY).agg(slices, *tiles).toDF(*_KEY, "slices", "rows", "columns")
+        return Lookup(sizes.where(F.greatest("slices", "rows", "columns") > 1))
+
+    def _candidates(self, searching: DataFrame, holders: DataFrame) -> DataFrame:
+        """Distinct pairs of a searching `place` and an `earlier` one that pass the filters."""
 
         def tiled(postings: DataFrame, own: str, other: str) -> DataFrame:
-            sized = grid.join(postings, ["token"], "left").fillna(1, [own, other]).where(F.col(other) > 0)
-            dealt = sized.withColumn(own, F.pmod(F.hash("place"), F.col(own)))
+            dealt = postings.fillna(1, [own, other]).withColumn(own, F.pmod(F.xxhash64("place"), F.col(own)))
             return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-        a, b = tiled(searching, "rows", "columns").alias("a"), tiled(searched, "columns", "rows").alias("b")
-        pairs = a.join(b.hint("merge"), ["token", "rows", "columns"])
-        possible = pairs.where(self._may_match() & (F.col("b.place") < F.col("a.place")))
-        return possible.select(F.col("a.place").alias("later"), "b.place").distinct()
-
-    def _may_match(self) -> Column:
-        """Whether postings `a` and `b` pass the length, positional and parity filters, as their first shared token."""
-        sizes = (F.col("a.size"), F.col("b.size"))
-        long_enough = self._of * F.least(*sizes) >= self._shared * F.greatest(*sizes)
-        early_enough = (self._of + self._shared) * F.least("a.rest", "b.rest") >= self._shared * (sizes[0] + sizes[1])
-        whole, half, low, high = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _PARITY)
-        other_half = whole.bitwiseXOR(half)
-        differing = F.coalesce(
-            _bits(low, other_half.bitwiseXOR(low), high, half.bitwiseXOR(high)), _bits(half, other_half), _bits(whole)
-        )
-        alike_enough = (self._of + self._shared) * differing <= (self._of - self._shared) * (sizes[0] + sizes[1])
-        return long_enough & early_enough & alike_enough
-
-    def _verified(self, pairs: DataFrame, tokens: Lookup) -> DataFrame:
-        earlier = tokens.join(pairs, ["place"]).select(F.col("later").alias("place"), F.col("tokens").alias("earlier"))
-        shared = F.size(F.array_intersect("tokens", "earlier")).cast("bigint")
-        both = F.size("tokens").cast("bigint") + F.size("earlier")
-        similar = tokens.join(earlier, ["place"]).where((self._of + self._shared) * shared >= self._shared * both)
-        return similar.select("place").distinct()
-
-
-def _postings(profiles: DataFrame, identity: str) -> DataFrame:
-    """One row for each prefix `token`. `rest` counts the set's tokens from that one on."""
-    exploded = profiles.select("*", F.posexplode("prefix").alias("position", "token"))
-    return exploded.select("token", identity, "size", (F.col("size") - F.col("position")).alias("rest"), *_PARITY)
-
-
-def _parity(keys: Column) -> Column:
-    """Each key flips one of 64 bits, so two sets differ in at least as many tokens as their parities do in bits."""
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    return F.aggregate(keys, zero, lambda bits, key: bits.bitwiseXOR(F.call_function("shiftleft", one, _low_bits(key))))
-
-
-def _low_bits(key: Column) -> Column:
-    return key.bitwiseAND(63).cast("int")
-
-
-def _keys_with(mask: int, bits: int) -> Column:
-    return F.filter("keys", lambda key: key.bitwiseAND(mask) == bits)
-
-
-def _bits(*words: Column) -> Column:
-    return sum(map(F.bit_count, words[1:]), F.bit_count(words[0]))
+        a, b = tiled(searching, "rows", "columns").alias("a"), tiled(holders, "columns", "rows").alias("b")
+        pairs = a.join(b.hint("merge"), [*_KEY, "rows", "columns"])
+        possible = pairs.where(self._filters.may_match() & (F.col("b.place") < F.col("a.place")))
+        return possible.select("a.place", F.col("b.place").alias("earlier")).distinct()
+
+    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        with_earlier = salted_join(pairs, texts.select("place", "text").toDF("earlier", "earlier_text"), ["earlier"])
+        both = with_earlier.join(texts.hint("merge"), "place")
+        sets = compute_once(both, tokens=self._tokens("text"), earlier_tokens=self._tokens("earlier_text"))
+        return sets.where(self._filters.matches("tokens", "earlier_tokens")).select("place")
+
+
+def _repeats(sets: DataFrame) -> DataFrame:
+    """All sets but the first of each text. One that `is_later` is a copy, and any other a repeat of the same row."""
+    shared = sets.groupBy("digest").count().where(F.col("count") > 1).drop("count")
+    repeated = materialize(lookup_join(sets.drop("hashes"), shared, ["digest"], "left_semi"))
+    firsts = repeated.groupBy(*_DIGEST).agg(F.min(F.struct("place", "set_no")).alias("first"))
+    others = lookup_join(repeated, firsts, _DIGEST).where(F.col("set_no") != F.col("first.set_no"))
+    return others.select("set_no", "place", (F.col("place") > F.col("first.place")).alias("is_later"))
