@@ -32,7 +32,8 @@ _SMOOTHING = 0.02
 _SCRIPT_SHARE = 0.02
 _BUCKETS = 1 << GRAM_BITS
 _FEATURES = _BUCKETS + SCRIPTS
-# Texts are decoded together up to about this many bytes times languages.
+# Texts are read together up to about this many bytes, and decoded together up to this many bytes times languages.
+_GROUP_BYTES = 1 << 20
 _GROUP_CELLS = 1 << 24
 
 _LABELS = "struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>>"
@@ -78,7 +79,8 @@ class LanguageModel:
         sums = np.full(candidates.shape, -(1 << 60))
         for language in np.flatnonzero(candidates.any(axis=1)):
             running = self.weights[language].take(words.grams).sum(axis=0, dtype=np.int16).cumsum()
-            np.subtract(running[words.gram_end - 1], running[words.start - 1], sums[language], where=candidates[language])
+            own = running[words.gram_end - 1] - running[words.start - 1]
+            np.copyto(sums[language], own, where=candidates[language])
         limit, known = _WORD_LIMIT * _UNITS, candidates.any(axis=0)
         # Leaving a language for one word and coming back is cheaper than keeping it where its script is wrong.
         ruled_out = -(2 * penalty + limit + 1) * known
@@ -148,7 +150,7 @@ def _labels(spark: SparkSession, model: LanguageModel, switch_penalty: float, te
     @F.arrow_udf(_LABELS)
     def language_labels(texts: pa.Array) -> pa.Array:
         local = LanguageModel(languages, shared.value, written_in, alphabet)
-        groups = _groups(texts, _GROUP_CELLS // max(len(languages), 4))
+        groups = _groups(texts, min(_GROUP_BYTES, _GROUP_CELLS // len(languages)))
         return pa.concat_arrays([local.label(group, switch_penalty) for group in groups])
 
     return language_labels(_readable(text_column))
@@ -162,7 +164,7 @@ def _count_features(rows: DataFrame, alphabet: Alphabet) -> pa.Table:
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 own = counts.setdefault(language, np.zeros(_FEATURES, np.int64))
-                for group in _groups(batch["text"].filter(pc.equal(batch["language"], language)), _GROUP_CELLS):
+                for group in _groups(batch["text"].filter(pc.equal(batch["language"], language)), _GROUP_BYTES):
                     for words in alphabet.words(" ".join(group)):
                         own[:_BUCKETS] += np.bincount(words.grams.ravel(), minlength=_BUCKETS)
                         own[_BUCKETS:] += np.bincount(words.script, minlength=SCRIPTS)
