@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 TRAINING_ROWS = 10_000
 MAX_LANGUAGES = 256
 SWITCH_PENALTY = 12.0
-MIN_SCORE = 0.3
+MIN_SCORE = 0.5
 
 # Scores are whole numbers of this many to a nat, so that sums do not depend on how texts are batched.
 _UNITS = 256
