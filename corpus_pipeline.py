@@ -20,7 +20,7 @@ from tarnflow.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop those without letters or without a language that scores enough.
+    """Learn from the labelled documents, and drop those without letters or in which no language has half of them.
 
     A null `lang` only keeps a document from teaching. If no document has one, no language is known and all go.
     """
