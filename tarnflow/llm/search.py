@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tarnflow.llm.cover_tree import CoverTree, Matches, search
+from tarnflow.scratch import materialize_measured
 
 DATA_BLOCK_VALUES = 2**20
 QUERY_BLOCK_VALUES = 2**20
@@ -48,8 +49,9 @@ def top_k_inner_products(
         raise ValueError("k must be at least 1.")
     whole = all(isinstance(side.schema[vector_column].dataType.elementType, IntegralType) for side in (queries, data))
     number = "bigint" if whole else "double"
-    queries, data = (_usable(side, id_column, vector_column, number) for side in (queries, data))
-    blocks = {"query_block": _blocks(queries, query_block_values), "data_block": _blocks(data, data_block_values)}
+    queries, query_values = _usable(queries, id_column, vector_column, number)
+    data, data_values = _usable(data, id_column, vector_column, number)
+    blocks = {"query_block": query_values // query_block_values + 1, "data_block": data_values // data_block_values + 1}
 
     def search_cell(query_rows: pa.Table, data_rows: pa.Table) -> pa.Table:
         return _search_cell(query_rows, data_rows, k, skip_own_id, np.int64 if whole else np.float64)
@@ -60,15 +62,12 @@ def top_k_inner_products(
     return found.select("query_id", rank.alias("rank"), "match_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) -> DataFrame:
+def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) -> tuple[DataFrame, int]:
+    """One `vector` for each `id` that takes part, and how many values they hold in all."""
     typed = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast(f"array<{number}>"))
     finite = F.forall("vector", lambda component: F.abs(component.cast("double")) < _LARGEST_COMPONENT)
-    return typed.toDF("id", "vector").where(F.col("id").isNotNull() & finite)
-
-
-def _blocks(rows: DataFrame, block_values: int) -> int:
-    values = rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
-    return math.ceil(values / block_values)
+    usable = typed.toDF("id", "vector").where(F.col("id").isNotNull() & finite)
+    return materialize_measured(usable.groupBy("id").agg(F.min("vector").alias("vector")), F.sum(F.size("vector") + 1))
 
 
 def _deal(rows: DataFrame, own: str, blocks: dict[str, int]) -> GroupedData:
@@ -96,15 +95,10 @@ def _search_cell(queries: pa.Table, data: pa.Table, k: int, skip_own_id: bool, n
 
 
 def _matrix(rows: pa.Table, width: int, number: type) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and their zero-padded vectors."""
-    ids, lists = rows["id"].to_numpy(), rows["vector"].combine_chunks()
-    vectors = np.zeros((len(ids), width), number)
+    """The ids and their zero-padded vectors."""
+    lists, vectors = rows["vector"].combine_chunks(), np.zeros((len(rows), width), number)
     vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-    if len(np.unique(ids)) < len(ids):
-        order = np.lexsort((*vectors.T[::-1], ids))
-        ids, vectors = ids[order], vectors[order]
-    ids, first = np.unique(ids, return_index=True)
-    return ids, vectors[first]
+    return rows["id"].to_numpy(), vectors
 
 
 def _best(matches: Matches, k: int) -> Matches:

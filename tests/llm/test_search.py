@@ -78,7 +78,7 @@ def test_odd_vectors_and_scores_beyond_a_double(spark):
 
 
 def test_floats_score_as_doubles_and_non_finite_ones_take_no_part(spark):
-    data = table(spark, [(1, [0.5, 1.0]), (2, [2.0, 0.25]), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0])], "float")
+    data = table(spark, [(1, [0.5, 1.0]), (2, [2.0, 0.25]), (3, [np.nan, 1.0]), (4, [np.inf, 1.0])], "float")
     found = top_k_inner_products(data, data, 1, skip_own_id=False)
     assert sorted(map(tuple, found.collect())) == [(1, 1, 1, 1.25), (2, 1, 2, 4.0625)]
     assert top_k_inner_products(data, data.limit(0), 1).isEmpty()
