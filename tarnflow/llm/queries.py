@@ -63,7 +63,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and read back where each lies and what it weighs."""
     written = Sharding(read_documents(spark, data_dir)).write(f"{scratch_folder(spark, 'shards')}/documents")
     size = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    return written.select("doc_id", "shard_id", "shard_depth", "shard_bytes", size.alias("bytes"))
+    return written.select("doc_id", "shard_id", "shard_bytes", size.alias("bytes"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.numbers import scatter
 from tarnflow.llm.addresses import HASH_BITS, ROOT, address, prefix
 from tarnflow.llm.frames import pack, unpack
 from tarnflow.operators.joins import Lookup, lookup_join
-from tarnflow.scratch import materialize
+from tarnflow.operators.ordered import fold_earlier
+from tarnflow.scratch import materialize, materialize_measured
 
 SHARD_BYTES = 64 * 1024 * 1024
 BITS_PER_PASS = 12
@@ -22,48 +24,33 @@ MANIFEST_FOLDER = "_manifest"
 class Sharding:
     """The shards of a table. A row's size is the UTF-8 bytes of its text, 0 for a null text.
 
-    Rows of one key, repeated rows and null keys included, stay together. No hash bit can part them, so a key that is
-    over the limit by itself gets a shard of its own, marked `oversized`. Every other shard fits, exactly at the limit
-    too. No rows give no shards.
+    A shard's id is `h` and its hash bits, like `h0110`. No hash bit can part the rows of one key, such as repeated
+    rows or null keys, so if they exceed the limit together they overflow into numbered pages, like `h0110-3`. Every
+    shard fits, exactly at the limit too, but for one whose single text is larger. No rows give no shards.
 
-    `manifest` has one row for each shard: `shard_id`, its `depth` and `prefix` in bits, `bytes`, `rows`, `oversized`.
+    `manifest` has each shard's `shard_id`, `bytes` and `rows`, and `count` is their number.
     """
 
     def __init__(
         self, rows: DataFrame, max_bytes: int = SHARD_BYTES, key_column: str = "doc_id", text_column: str = "text"
     ) -> None:
         size = F.zeroifnull(F.octet_length(text_column)).cast("bigint")
-        self._packed = pack(rows, address=address(F.col(key_column)), bytes=size)
-        buckets = _split_until_fitting(materialize(self._packed.select("address", "bytes")), max_bytes)
-        self.manifest = materialize(
-            buckets.select(
-                F.col("bucket").alias("shard_id"),
-                "depth",
-                F.substring(F.bin("bucket"), 2, HASH_BITS).alias("prefix"),
-                "bytes",
-                "rows",
-                (F.col("bytes") > max_bytes).alias("oversized"),
-            )
-        )
-        self.count, self._shallowest = self.manifest.agg(F.count("*"), F.zeroifnull(F.min("depth"))).first()
+        packed = pack(rows, address=address(F.col(key_column)), bytes=size)
+        buckets = materialize(_split_until_fitting(materialize(packed.select("address", "bytes")), max_bytes))
+        overflows = (F.col("bytes") > max_bytes) & (F.col("rows") > 1)
+        placed, manifest = _placed(packed, buckets.where(~overflows)), buckets.where(~overflows)
+        overflowing = Lookup(buckets.where(overflows).select(F.col("lowest").alias("address"), "shard_id", "largest"))
+        if not overflowing.is_empty():
+            paged = materialize(_in_pages(overflowing.join(packed, ["address"]), max_bytes))
+            pages = paged.groupBy("shard_id").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
+            placed = placed.union(lookup_join(paged.drop("bytes"), pages, ["shard_id"]).select(*placed.columns))
+            manifest = manifest.unionByName(pages, allowMissingColumns=True)
+        self._placed = placed
+        self.manifest, self.count = materialize_measured(manifest.select("shard_id", "bytes", "rows"), F.count("*"))
 
     def assigned(self) -> DataFrame:
-        """Every row with its `shard_id`, `shard_depth` and `shard_bytes`, which replace columns of those names.
-
-        The directory is indexed by the bits that all shards use, and a slot lists the few shards that split further.
-        Indexing by the deepest shard's bits instead would let one huge key double the directory dozens of times.
-        """
-        slot = F.call_function("shiftright", "shard_id", F.col("depth") - self._shallowest)
-        shards = F.collect_list(F.struct("shard_id", "depth", "bytes"))
-        directory = self.manifest.groupBy(slot.alias("slot")).agg(shards.alias("shards"))
-        slotted = lookup_join(self._packed.withColumn("slot", prefix("address", self._shallowest)), directory, ["slot"])
-        own = F.filter("shards", lambda shard: prefix("address", shard["depth"]) == shard["shard_id"])[0]
-        return unpack(
-            slotted.withColumn("own", own),
-            shard_id=F.col("own.shard_id"),
-            shard_depth=F.col("own.depth"),
-            shard_bytes=F.col("own.bytes"),
-        )
+        """Every row with its `shard_id` and that shard's `shard_bytes`, which replace columns of those names."""
+        return unpack(self._placed, shard_id=F.col("shard_id"), shard_bytes=F.col("bytes"))
 
     def write(self, root: str) -> DataFrame:
         """Write one Parquet file for each shard, and then the manifest, under a new root. Returns the rows written."""
@@ -73,6 +60,28 @@ class Sharding:
         return rows.sparkSession.read.schema(rows.schema).parquet(root)
 
 
+def _placed(packed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each `row` that falls in one of the buckets, with that bucket's `shard_id` and `bytes`.
+
+    The directory is indexed by the bits that all buckets use, and a slot lists the few buckets that split further.
+    Indexing by the deepest bucket's bits instead would let one huge text double the directory dozens of times.
+    """
+    shallowest = buckets.agg(F.zeroifnull(F.min("depth"))).first()[0]
+    listed = F.collect_list(F.struct("bucket", "depth", "shard_id", "bytes")).alias("buckets")
+    directory = buckets.groupBy(prefix("lowest", shallowest).alias("slot")).agg(listed)
+    slotted = lookup_join(packed.withColumn("slot", prefix("address", shallowest)), directory, ["slot"])
+    own = F.filter("buckets", lambda bucket: prefix("address", bucket["depth"]) == bucket["bucket"])
+    return slotted.select("row", F.inline(own)).select("row", "shard_id", "bytes")
+
+
+def _in_pages(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Cut each key's rows by their running bytes, early enough for its `largest` row to fit in every page."""
+    spread = rows.withColumn("tie", scatter("bytes"))
+    running = fold_earlier(spread, ["address"], ["tie"], before=(F.sum, F.col("bytes")))
+    page = F.call_function("div", F.zeroifnull("before"), F.greatest(max_bytes - F.col("largest") + 1, F.lit(1)))
+    return running.select("row", F.concat_ws("-", "shard_id", page).alias("shard_id"), "bytes")
+
+
 def _split_until_fitting(rows: DataFrame, max_bytes: int) -> DataFrame:
     """The buckets that fit while their parent does not. One histogram settles `BITS_PER_PASS` levels of splits."""
     splits = (F.col("bytes") > max_bytes) & (F.col("lowest") < F.col("highest"))
@@ -87,18 +96,19 @@ def _split_until_fitting(rows: DataFrame, max_bytes: int) -> DataFrame:
         if unsettled.is_empty():
             break
         rows = unsettled.join(rows.withColumn("bucket", prefix("address", bottom)), ["bucket"], "left_semi")
-    return reduce(DataFrame.unionByName, shards)
+    shard_id = F.concat(F.lit("h"), F.substring(F.bin("bucket"), 2, HASH_BITS))
+    return reduce(DataFrame.unionByName, shards).withColumn("shard_id", shard_id)
 
 
 def _bucket_sizes(rows: DataFrame, top: int, bottom: int) -> DataFrame:
     """The non-empty buckets of every depth from `top` to `bottom`, rolled up from those of the last."""
-    totals = ("bytes", "rows", "lowest", "highest")
+    totals = ("bytes", "rows", "lowest", "highest", "largest")
     finest = rows.groupBy(prefix("address", bottom)).agg(
-        F.sum("bytes"), F.count("*"), F.min("address"), F.max("address")
+        F.sum("bytes"), F.count("*"), F.min("address"), F.max("address"), F.max("bytes")
     )
     levels = finest.toDF("bucket", *totals).withColumn("depth", F.explode(F.sequence(F.lit(top), F.lit(bottom))))
     rolled_up = levels.groupBy(prefix("lowest", F.col("depth")), "depth").agg(
-        F.sum("bytes"), F.sum("rows"), F.min("lowest"), F.max("highest")
+        F.sum("bytes"), F.sum("rows"), F.min("lowest"), F.max("highest"), F.max("largest")
     )
     return rolled_up.toDF("bucket", "depth", *totals)
 

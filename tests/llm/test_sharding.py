@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 
 from tarnflow.llm.addresses import HASH_BITS, address
 from tarnflow.llm.queries import document_shards
-from tarnflow.llm.sharding import MANIFEST_FOLDER, Sharding
+from tarnflow.llm.sharding import BITS_PER_PASS, MANIFEST_FOLDER, Sharding
 from tests.llm.support import table_rows, texts_table
 
 
 def plain_shards(rows, limit, shard=1, depth=0):
     """Each id's shard, from rows of id, address and bytes."""
     if sum(row[2] for row in rows) <= limit or len({row[1] for row in rows}) == 1:
-        return {row[0]: shard for row in rows}
-    halves = {half: [row for row in rows if row[1] >> HASH_BITS - depth - 1 == half] for half in (2 * shard, 2 * shard + 1)}
-    return {key: own for half, held in halves.items() for key, own in plain_shards(held, limit, half, depth + 1).items()}
+        return {row[0]: f"h{bin(shard)[3:]}" for row in rows}
+    shards = {}
+    for half in (2 * shard, 2 * shard + 1):
+        held = [row for row in rows if row[1] >> (HASH_BITS - depth - 1) == half]
+        shards |= plain_shards(held, limit, half, depth + 1)
+    return shards
 
 
 def test_only_oversized_buckets_split_however_deep_that_takes(spark, nothing_fits_a_broadcast):
@@ -25,7 +28,7 @@ def test_only_oversized_buckets_split_however_deep_that_takes(spark, nothing_fit
     assert {row.doc_id: row.shard_id for row in assigned} == plain_shards(sized, 100)
     assert len(assigned) == 900
     assert max(row.shard_bytes for row in assigned) == 100
-    assert max(row.shard_depth for row in assigned) > 12
+    assert max(len(row.shard_id) for row in assigned) > 1 + BITS_PER_PASS
 
 
 def test_growth_splits_shards_but_never_moves_a_row_sideways(spark):
@@ -33,7 +36,7 @@ def test_growth_splits_shards_but_never_moves_a_row_sideways(spark):
         dict(Sharding(texts_table(spark, ["x" * 10] * count), 400).assigned().select("doc_id", "shard_id").collect())
         for count in (280, 330)
     )
-    assert all(bin(after[doc_id]).startswith(bin(shard)) for doc_id, shard in before.items())
+    assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
     assert 0 < sum(after[doc_id] == shard for doc_id, shard in before.items()) < 280
 
 
@@ -42,11 +45,20 @@ def test_odd_rows_round_trip_through_one_file_for_each_shard(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "7 AS bytes", "'old' AS shard_id")
     sharding = Sharding(docs, max_bytes=10)
     written = sharding.write(str(tmp_path / "shards"))
-    assert Counter(map(tuple, written.select("doc_id", "text", "bytes").collect())) == Counter((*row, 7) for row in rows)
+    assert Counter(written.select("doc_id", "text", "bytes").collect()) == Counter((*row, 7) for row in rows)
     files = Counter(path.parent.name for path in tmp_path.glob("shards/shard_id=*/*.parquet"))
     manifest = spark.read.parquet(str(tmp_path / "shards" / MANIFEST_FOLDER)).collect()
     assert files == {f"shard_id={shard.shard_id}": 1 for shard in manifest}
-    assert sorted((shard.bytes, shard.rows) for shard in manifest if shard.oversized) == [(24, 3), (5000, 1)]
+    assert [(shard.bytes, shard.rows) for shard in manifest if shard.bytes > 10] == [(5000, 1)]
+
+
+def test_a_key_with_a_third_of_all_rows_overflows_into_pages_that_fit(spark, small_groups_count_as_large):
+    rows = [(number if number % 3 else None, "x" * (number % 20)) for number in range(900)]
+    assigned = Sharding(spark.createDataFrame(rows, "doc_id bigint, text string"), max_bytes=200).assigned().collect()
+    assert Counter(row[:2] for row in assigned) == Counter(rows)
+    sizes = Counter(row.shard_id for row in assigned for _ in row.text)
+    assert all(row.shard_bytes == sizes[row.shard_id] <= 200 for row in assigned)
+    assert len({row.shard_id for row in assigned if row.doc_id is None}) == 16
 
 
 def test_the_query_places_every_document_once(spark, sample_dir):
