@@ -54,9 +54,8 @@ def scan_licenses(
     placed = lookup_join(lookup_join(packed, stated, ["file"], "left"), inherited, ["folder"], "left")
     found = F.coalesce("own", "inherited")
     origin = F.when(F.col("own").isNotNull(), "own").when(found.isNotNull(), "inherited").otherwise("none")
-    return unpack(
-        placed, license=found["license"], license_score=found["score"], license_path=found["path"], license_origin=origin
-    )
+    described = {"license": found["license"], "license_score": found["score"], "license_path": found["path"]}
+    return unpack(placed, **described, license_origin=origin)
 
 
 def match_templates(passages: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -110,7 +109,8 @@ def _stated_licenses(texts: DataFrame, templates: Sequence[Template], min_score:
         "path",
         "score",
     )
-    return matched.where(F.col("license").isNotNull() | is_license_file).groupBy("file").agg(F.min(finding).alias("own"))
+    stating = matched.where(F.col("license").isNotNull() | is_license_file)
+    return stating.groupBy("file").agg(F.min(finding).alias("own"))
 
 
 def _inherited_licenses(folders: DataFrame, stated: DataFrame) -> DataFrame:

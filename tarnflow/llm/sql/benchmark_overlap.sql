@@ -3,7 +3,8 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
 ), placed AS (
     SELECT is_item, id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), runs AS (
@@ -16,7 +17,8 @@ WITH texts AS (
     SELECT id, place, array_to_string(run[:length], ' ') AS phrase
     FROM runs, (SELECT DISTINCT length FROM windows) WHERE NOT is_item
 ), hits AS (
-    SELECT id, item_id::VARCHAR AS item, unnest(range(place, place + length)) AS hit FROM phrases JOIN windows USING (phrase)
+    SELECT id, item_id::VARCHAR AS item, unnest(range(place, place + length)) AS hit
+    FROM phrases JOIN windows USING (phrase)
 ), found AS (
     SELECT id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item)) AS items FROM hits GROUP BY id
 )

@@ -51,7 +51,8 @@ def test_result_equals_looking_everywhere(spark, request, salted):
 
 
 def test_only_clean_rows_stay_and_an_empty_benchmark_keeps_all(spark):
-    docs = spark.createDataFrame([(1, "the Answer"), (1, "clean"), (1, "clean"), (None, None)], "doc_id int, text string")
+    rows = [(1, "the Answer"), (1, "clean"), (1, "clean"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
     benchmark = spark.createDataFrame([(1, "answer")], ITEM)
     assert drop_contaminated(docs, benchmark).collect() == docs.collect()[1:]
     assert drop_contaminated(docs, benchmark.limit(0)).collect() == docs.collect()

@@ -65,7 +65,7 @@ def test_scripts_decide_where_no_n_gram_is_known(spark, model):
 
 def test_odd_and_very_long_texts(spark, model):
     long = f"{SENTENCES['en']} " * 900 + f"{SENTENCES['de']} " * 1500
-    docs = texts_table(spark, [None, "", "12 + ́ ?", "αβγ", long, long]).withColumn("labels", F.lit(1))
+    docs = texts_table(spark, [None, "", "12 + \u0301 ?", "αβγ", long, long]).withColumn("labels", F.lit(1))
     found = sorted(identify_languages(docs.withColumn("lang_pred", F.lit("old")), model).collect())
     assert [(row.lang_pred, row.lang_score) for row in found[:4]] == [("und", 0.0)] * 3 + [("de", 0.0)]
     assert found[4][1:] == found[5][1:]

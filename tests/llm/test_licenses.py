@@ -42,7 +42,8 @@ def test_sparse_cosines_equal_dense_ones(spark):
         FULL_TEXT["BSD-2-Clause"].replace("THE COPYRIGHT HOLDERS", "ACME"): "BSD-2-Clause",
         FULL_TEXT["LGPL-3.0"].replace("program", "library"): "LGPL-3.0",
     }
-    found = sorted(match_templates(spark.createDataFrame(enumerate(passages), "passage_id int, passage string")).collect())
+    table = spark.createDataFrame(enumerate(passages), "passage_id int, passage string")
+    found = sorted(match_templates(table).collect())
     assert [row.license for row in found] == list(passages.values())
     assert [row.score for row in found] == pytest.approx([plain_match(passage)[0] for passage in passages], abs=1e-6)
 
@@ -70,7 +71,8 @@ def test_files_state_or_inherit_the_nearest_licence(spark, request, salted):
         (None, "# SPDX-License-Identifier: MPL-2.0", "MPL-2.0", "own", None),
         (None, None, None, "none", None),
     ]
-    table = spark.createDataFrame([(place, *file[:2]) for place, file in enumerate(files)], "file int, path string, text string")
+    rows = [(place, *file[:2]) for place, file in enumerate(files)]
+    table = spark.createDataFrame(rows, "file int, path string, text string")
     found = sorted(scan_licenses(table.withColumns({"license": F.lit(1), "folder": F.lit(2)})).collect())
     assert [(row.path, row.text, row.license, row.license_origin, row.license_path) for row in found] == files
     assert {row.folder for row in found} == {2}

@@ -48,11 +48,12 @@ def test_odd_rows_are_taken_unchanged(spark):
     docs = spark.createDataFrame(rows, SIZED).withColumns({"size": F.lit("s"), "address": F.lit("x")})
     mixer = Mixer(docs, F.col("tokens"))
     cuts = mixer.thresholds(spark.createDataFrame([("a", 2.0), (None, 1.0)], WEIGHT), [24], max_repeats=2)
-    assert Counter(map(tuple, mixer.take(docs, cuts).collect())) == Counter((*row, "s", "x") for row in rows[:3] + rows[:4])
+    expected = [(*row, "s", "x") for row in rows[:3] + rows[:4]]
+    assert Counter(map(tuple, mixer.take(docs, cuts).collect())) == Counter(expected)
 
 
 def test_weights_rotate_in_code_point_order_with_null_last(spark, small_groups_count_as_large):
-    names = [*sorted([f"s{number}" for number in range(40)] + ["Z", "", "￿", "😀"]), None]
+    names = [*sorted([f"s{number}" for number in range(40)] + ["Z", "", "\uffff", "😀"]), None]
     sources = spark.createDataFrame([(name,) for name in reversed(names)], "source string")
     assert dict(rotating_weights(sources, (5, 2, 1)).collect()) == dict(zip(names, [5, 2, 1] * 15))
 

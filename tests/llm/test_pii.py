@@ -20,13 +20,13 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = ["a", "b.c", "_", "@", ".", "-", " ", "+", "(", "0", "7", "25", "256", "1.2.3", "4111", "0000 ", "é", "😀"]
-DISGUISES = [" at ", "[dot]", " dot ", "one", "two ", "​", "о", "＠", "９", "ﬁ", "plus ", "(at)"]
+DISGUISES = [" at ", "[dot]", " dot ", "one", "two ", "\u200b", "о", "＠", "９", "ﬁ", "plus ", "(at)"]
 
 
 def passes(kind, text):
     digits = [int(digit) for digit in re.findall("[0-9]", text)]
     if kind == "card":
-        luhn = sum(digit if place % 2 == 0 else (2 * digit - 9 * (digit > 4)) for place, digit in enumerate(digits[::-1]))
+        luhn = sum(2 * digit - 9 * (digit > 4) if place % 2 else digit for place, digit in enumerate(digits[::-1]))
         return 12 <= len(digits) <= 19 and luhn % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in text.split("."))
@@ -63,7 +63,7 @@ def test_every_untouched_character_is_traced_to_its_source(text):
         ("email", "jane.doe at example.com"),
         ("email", "jane @ example . com"),
         ("email", "jаnе＠ехаmрlе．cоm"),
-        ("email", "jane​@exam­ple.com"),
+        ("email", "jane\u200b@exam\xadple.com"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "١٩٢.٠.٢.١٧"),

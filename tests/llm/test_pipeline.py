@@ -59,7 +59,8 @@ def stage_results(spark, planted_dir):
 
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(stage_results):
-    raw, identified, unique, clean, mixed, sharded = (Counter(row.doc_id for row in docs.collect()) for docs in stage_results)
+    ids = [Counter(row.doc_id for row in docs.collect()) for docs in stage_results]
+    raw, identified, unique, clean, mixed, sharded = ids
     assert sorted((raw - identified).elements()) == [70, 71, 72]
     assert sorted((identified - unique).elements()) == [5, 80, 81]
     assert sorted(clean.elements()) == list(range(61))
