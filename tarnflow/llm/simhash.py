@@ -18,13 +18,14 @@ from xxhash import xxh64_intdigest
 from tarnflow.llm.frames import pack, row_key, unpack
 from tarnflow.operators.components import component_roots, merge_roots
 from tarnflow.operators.joins import Lookup, lookup_join
-from tarnflow.scratch import materialize
+from tarnflow.scratch import materialize, materialize_measured
 
 BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BLOCK_SIZE = 1024
+MASKED_ROWS_PER_TASK = 1_000_000
 
 # About a megabyte of text, up to the end of a word.
 _PIECE = re.compile(rb".{1,1048576}\S*", re.DOTALL)
@@ -131,8 +132,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: in
 
 def _with_class(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add `class`, the lowest fingerprint that links lead to. Equal fingerprints enter the search as one."""
-    prints = materialize(prints)
-    links = fingerprint_links(materialize(prints.select("fingerprint").distinct()), max_distance)
+    prints, rows = materialize_measured(prints, F.count("*"))
+    # Each fingerprint is about to become a row for every mask, which adaptive execution cannot foresee.
+    tasks = rows * len(covering_masks(max_distance)) // MASKED_ROWS_PER_TASK + 1
+    links = fingerprint_links(materialize(prints.select("fingerprint").distinct().repartition(tasks)), max_distance)
     roots = component_roots(materialize(links)).toDF("fingerprint", "class")
     return lookup_join(prints, roots, ["fingerprint"], "left").withColumn("class", F.coalesce("class", "fingerprint"))
 
