@@ -9,14 +9,14 @@ from tarnflow.functions.numbers import parse_number
 from tarnflow.functions.text import match_id
 from tarnflow.functions.times import parse_instant, written_day
 from tarnflow.functions.variants import as_string
-from tarnflow.operators.documents import compute_once, field, is_document, is_json, parse_documents
+from tarnflow.operators.documents import NUMERIC_TEXT, compute_once, field, is_document, is_json, parse_documents
 from tarnflow.schemas import EVENT_FIELDS
 
 DECODE_ERRORS = ("null_value", "bad_utf8", "bad_json", "not_object")
 TEXT_FIELDS = ("event_id", "event_type", "user_id", "device", "location")
 
 # Senders put numbers in ids and strings in amounts, so every field is read as text first.
-SENT_EVENT = dict.fromkeys(EVENT_FIELDS, "string")
+SENT_EVENT = dict.fromkeys(EVENT_FIELDS, "string") | {"amount": NUMERIC_TEXT}
 
 
 def message_text() -> Column:

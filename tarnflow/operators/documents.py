@@ -7,6 +7,7 @@ that place only if the input was exactly one value.
 
 import secrets
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,17 @@ from pyspark.sql import functions as F
 from tarnflow.scratch import materialize
 from tarnflow.session import with_settings
 
+# The kind of a field that is read as text only to be turned into a number, so that its spelling does not matter.
+NUMERIC_TEXT = "numeric text"
+
 _SEAL = f"s{secrets.token_hex(6)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_FLAT = r'[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+"'
+# A stretch of JSON that ends at the depth where it began. A pattern cannot count, so this goes eight levels deep.
+_LEVEL = reduce(lambda inner, _: rf"{_FLAT}|[\[{{](?:{inner})*+[\]}}]", range(8), _FLAT)
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will test.
@@ -31,13 +40,19 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def parse_documents(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
     """Add `document`, a struct of the declared fields that is null unless the text is exactly one JSON object.
 
-    A field declared as string takes any value: a string unescaped, anything else as compact JSON. Declare it as
-    variant where its JSON type matters, and see `materialize_nested` if it may hold objects. Absent fields are
-    null, and of a repeated name the last wins.
+    A field declared as string takes any value: a string unescaped, a number exactly as it was written, anything else
+    as compact JSON. Declare it as variant where its JSON type matters, and see `materialize_nested` if it may hold
+    objects. Absent fields are null, and of a repeated name the last wins.
+
+    Spark's parser refuses about 1,000 levels of nesting, numbers of over 1,000 digits and names of over 50,000
+    characters, and has no option to allow them. Such texts count as bad JSON.
     """
-    members = ", ".join(f"{name}: {kind}" for name, kind in {**fields, _SEAL: "string"}.items())
+    kinds = {name: "string" if kind == NUMERIC_TEXT else kind for name, kind in fields.items()}
+    members = ", ".join(f"{name}: {kind}" for name, kind in {**kinds, _SEAL: "string"}.items())
     values = F.col(f"_parsed.{_SEAL}")
     intact = F.col("_parsed.fault").isNull() & F.get(values, 1)[_SEAL].isNotNull()
+    if names := [name for name, kind in fields.items() if kind == "string"]:
+        text = _quote_numbers(text, names)
     parsed = rows.withColumn("_parsed", _parse_sealed(text, f"struct<{members}>"))
     return compute_once(parsed, document=F.when(intact, F.get(values, 0))).drop("_parsed")
 
@@ -70,6 +85,16 @@ def field(name: str) -> Column:
     return F.col(f"document.{name}")
 
 
+def _quote_numbers(text: Column, names: list[str]) -> Column:
+    """Turn the numbers in these top-level fields into strings, since Spark's reader would pass them through a double.
+
+    Few texts have any, and only those are rewritten.
+    """
+    name = rf'"(?:{"|".join(names)})"\s*+:\s*+(?=[-\d])'
+    up_to_next = rf"(?:\A\s*+\{{|\G(?!\A))(?:(?!{name})(?:{_LEVEL}))*+{name}"
+    return F.when(text.rlike(name), F.regexp_replace(text, f"({up_to_next})({_NUMBER})", '$1"$2"')).otherwise(text)
+
+
 def _parse_sealed(text: Column, element_type: str) -> Column:
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
     return F.from_json(sealed, f"{_SEAL} array<{element_type}>, fault string", _STRICT)

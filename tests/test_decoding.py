@@ -89,3 +89,11 @@ def test_cleaning_parses_each_line_once_and_shuffles_nothing(spark, sample_dir):
     plan = executed_plan(clean_lines(read_table(spark, sample_dir, "raw_lines")).where(is_kept()))
     assert plan.count("from_json(") == 1
     assert "Exchange" not in plan
+
+
+def test_a_number_in_a_text_field_comes_back_as_it_was_written(spark):
+    numbers = ["1.50", "1e3", "-0", "0", "10000000.5", "1E999", "0.12345678901234567891", "0.12345678901234567892"]
+    around = '{"note": "a \\" 2.50 \\\\", "device": {"user_id": 7}, "event_id": %s, "user_id": "3.0", "amount": 1.50}'
+    decoded = with_event_fields(parse_messages(messages(spark, *[around % number for number in numbers])))
+    found = decoded.orderBy("msg_offset").select("event_id", "user_id", "device", "amount").collect()
+    assert found == [(number, "3.0", '{"user_id":7}', 1.5) for number in numbers]
