@@ -10,7 +10,6 @@ from tarnflow.functions.offsets import count_from, offset_bit, word_start
 from tarnflow.functions.times import HOUR_S, period_no, period_start, seconds_between
 from tarnflow.operators.offsets import current_positions, is_unread, latest_offset, subscriptions, with_readers
 from tarnflow.schemas import GROUP_PARTITION, PARTITION, POSITION
-from tarnflow.scratch import materialize
 
 RETENTION_HOURS = 168
 PATIENCE_S = HOUR_S
@@ -26,7 +25,7 @@ def current_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         F.min("msg_offset").alias("lowest"),
         F.max("msg_offset").alias("highest"),
     )
-    positions = materialize(current_positions(commits))
+    positions = current_positions(commits)
     partitions = (
         with_readers(words, positions)
         .unionByName(positions, allowMissingColumns=True)
@@ -47,7 +46,7 @@ def time_lag(messages: DataFrame, commits: DataFrame, patience_s: int = PATIENCE
     Beyond `patience_s` the group is behind, or stalled if it has not committed there for that long either.
     """
     partitions = (
-        with_readers(messages, materialize(current_positions(commits)))
+        with_readers(messages, current_positions(commits))
         .groupBy(*GROUP_PARTITION, "last_commit_at")
         .agg(F.min(F.when(is_unread(), F.col("appended_at"))).alias("oldest_waiting_at"))
     )
@@ -111,7 +110,7 @@ def expiring_unread(messages: DataFrame, commits: DataFrame, retention_hours: in
         .distinct()
     )
     return (
-        with_readers(expiring, materialize(current_positions(commits)))
+        with_readers(expiring, current_positions(commits))
         .groupBy(*GROUP_PARTITION)
         .agg(
             F.count("*").alias("expiring"),

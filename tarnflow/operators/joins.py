@@ -3,7 +3,8 @@
 Each measures before it decides, so unlike a plain transformation it runs a job when it is called.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ class Lookup:
         """Whether it has no rows. This runs no job."""
         return self.size_bytes == 0
 
+    def reduced(self, shrink: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """A lookup of some of the rows or columns. It can be no larger, so it needs no measuring of its own."""
+        smaller = copy(self)
+        smaller.rows = shrink(self.rows)
+        return smaller
+
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join each fact to the lookup rows of its key. `how` is inner, left, left_semi or left_anti.
 

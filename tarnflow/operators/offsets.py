@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.offsets import offset_bit, word_start
-from tarnflow.operators.joins import lookup_join
+from tarnflow.operators.joins import Lookup
 from tarnflow.schemas import GROUP_PARTITION, PARTITION
 
 
@@ -19,6 +19,13 @@ def count_once(messages: DataFrame, groups: Sequence[Column | str], *extremes: C
     return messages.groupBy(*PARTITION, word_start(), *groups).agg(distinct_offsets, *extremes)
 
 
+def as_commits(positions: DataFrame, group: str, not_before: Column | None = None) -> DataFrame:
+    """Rows of a partition and its `next_offset` as commits that a group makes now."""
+    now = F.current_timestamp() if not_before is None else F.greatest(F.current_timestamp(), not_before)
+    commit_id = F.shiftrightunsigned(F.xxhash64(F.lit(group), F.current_timestamp(), *PARTITION, "next_offset"), 1)
+    return positions.withColumns({"commit_id": commit_id, "group_id": F.lit(group), "committed_at": now})
+
+
 def latest_offset() -> Column:
     """Aggregate: the offset of the latest commit, which after a rewind is not the highest."""
     return F.max(F.struct("committed_at", "commit_id", "next_offset"))["next_offset"]
@@ -42,8 +49,8 @@ def subscriptions(commits: DataFrame) -> DataFrame:
 
 def with_readers(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Give rows of a partition once to each group on its topic, with the group's `position` there, if any."""
-    subscribed = lookup_join(rows, subscriptions(positions), ["topic"])
-    return lookup_join(subscribed, positions, GROUP_PARTITION, "left")
+    measured = Lookup(positions)
+    return measured.join(measured.reduced(subscriptions).join(rows, ["topic"]), GROUP_PARTITION, "left")
 
 
 def is_unread() -> Column:

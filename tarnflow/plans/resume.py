@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarnflow.operators.decode import parse_messages
 from tarnflow.operators.documents import is_document
 from tarnflow.operators.joins import lookup_join
-from tarnflow.operators.offsets import group_positions, is_unread
+from tarnflow.operators.offsets import as_commits, group_positions, is_unread
 from tarnflow.schemas import PARTITION, TABLES
 from tarnflow.scratch import cached
 from tarnflow.sources.batch_table import BatchTable, numbered_batch
@@ -51,10 +51,4 @@ class ConsumerGroup:
             F.count_if("decodes").alias("decoded"),
             (F.max("msg_offset") + 1).alias("next_offset"),
         )
-        return partitions.withColumns(
-            {
-                "commit_id": F.shiftrightunsigned(F.xxhash64(F.lit(self.group), *partitions.columns), 1),
-                "group_id": F.lit(self.group),
-                "committed_at": F.greatest(F.current_timestamp(), after_history),
-            }
-        )
+        return as_commits(partitions, self.group, after_history)
