@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from tarnflow.functions.numbers import total
 from tarnflow.functions.times import HOUR_S, period_no, period_start, seconds_between
 from tarnflow.monitoring.lag import hourly_lag
+from tarnflow.operators.joins import Lookup
 from tarnflow.operators.logs import log_rows, logged
 from tarnflow.operators.offsets import count_once
 from tarnflow.schemas import FAILURE_MESSAGES
+from tarnflow.scratch import materialize
 
 SILENCE_S = HOUR_S
 ALERT_SCORE = 4.0
+# A topic is in use from the first to the last day with at least this share of the messages of its typical day.
+ACTIVE_DAY_SHARE = 0.05
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -47,30 +51,24 @@ def liveness(logs: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
 
 
 def hourly_signals(messages: DataFrame, commits: DataFrame, logs: DataFrame) -> DataFrame:
-    """The `observed` value of each topic's signals in every hour from the first message to the last.
+    """The `observed` value of each topic's signals in every hour from when it came into use until any topic last was.
 
     The signals are the messages appended (rate), the failed tries logged (failures), and for each `group_id`
     the lag at the end of the hour (lag). Silent hours count as 0, because silence is what an outage looks like.
+    Hours after a topic fell silent for good are not `in_use`, and a stray message far from the others adds none.
     """
-    hour = period_no("appended_at", HOUR_S)
-    first, last = messages.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
-    appended = count_once(messages, [hour.alias("hour"), F.lit("rate").alias("signal")])
-    failed = log_rows(logs, logged(*FAILURE_MESSAGES) & F.col("extra.topic").isNotNull(), "topic").withColumns(
-        {"hour": period_no("logged_at", HOUR_S), "signal": F.lit("failures"), "observed": F.lit(1)}
+    hours = count_once(messages, [period_no("appended_at", HOUR_S).alias("hour")]).groupBy("topic", "hour")
+    appended = materialize(hours.agg(F.sum("messages").alias("observed"), F.lit("rate").alias("signal")))
+    periods = Lookup(_periods_in_use(appended))
+    first, last = periods.rows.agg(F.zeroifnull(F.min("first")), F.zeroifnull(F.max("last"))).first()
+    failed = log_rows(logs, logged(*FAILURE_MESSAGES), "topic").select(
+        F.explode(F.split("topic", ",")), period_no("logged_at", HOUR_S), F.lit(1), F.lit("failures")
     )
-    every_hour = (
-        messages.select("topic")
-        .distinct()
-        .withColumn("hour", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .withColumn("signal", F.explode(F.lit(["rate", "failures"])))
-    )
-    counts = (
-        appended.withColumnRenamed("messages", "observed")
-        .unionByName(failed, allowMissingColumns=True)
-        .unionByName(every_hour, allowMissingColumns=True)
-        .groupBy("topic", "signal", "hour")
-        .agg(total("observed").alias("observed"))
+    every_hour = periods.rows.select(
+        "topic", F.explode(F.sequence("first", F.lit(last))), F.lit(0), F.explode(F.lit(["rate", "failures"]))
     )
+    series = appended.union(failed).union(every_hour).groupBy("topic", "signal", "hour")
+    counts = series.agg(total("observed").alias("observed"))
     hour_ends = (datetime.fromtimestamp((number + 1) * HOUR_S, timezone.utc) for number in (first, last))
     lags = hourly_lag(messages, commits, *hour_ends).select(
         "topic",
@@ -79,23 +77,25 @@ def hourly_signals(messages: DataFrame, commits: DataFrame, logs: DataFrame) ->
         (period_no("as_of", HOUR_S) - 1).alias("hour"),
         F.col("total_lag").alias("observed"),
     )
-    return lags.unionByName(counts, allowMissingColumns=True)
+    signals = periods.join(lags.unionByName(counts, allowMissingColumns=True), ["topic"])
+    watched = signals.where(F.col("hour").between(F.col("first"), last) | (F.col("signal") == "failures"))
+    return watched.withColumn("in_use", F.col("hour").between(F.col("first"), F.col("last"))).drop("first", "last")
 
 
 def straying_hours(signals: DataFrame, threshold: float = ALERT_SCORE) -> DataFrame:
     """The hours in which a signal lies more than `threshold` robust standard deviations from its normal level.
 
-    Normal is the median at that hour of the day, and the spread is the median deviation from it, so outages do
-    not teach the model that they are normal. Both work on square roots, which gives quiet and busy hours the
-    same noise. The rate alerts in both directions, lag and failures only upwards.
+    Normal is the median at that hour of the day while the topic is in use, and the spread is the median deviation
+    from it, so outages do not teach the model that they are normal. Both work on square roots, which gives quiet and
+    busy hours the same noise. The rate alerts in both directions, lag and failures only upwards.
     """
     series = ["topic", "signal", "group_id"]
     same_hour_of_day = Window.partitionBy(*series, F.pmod("hour", F.lit(24)))
     deviation = F.sqrt("observed") - F.sqrt("expected")
-    spread = _MAD_TO_SIGMA * F.median(F.abs(deviation)).over(Window.partitionBy(*series))
+    spread = _MAD_TO_SIGMA * F.median(F.when(F.col("in_use"), F.abs(deviation))).over(Window.partitionBy(*series))
     score = F.col("score")
     return (
-        signals.withColumn("expected", F.median("observed").over(same_hour_of_day))
+        signals.withColumn("expected", F.median(F.when(F.col("in_use"), F.col("observed"))).over(same_hour_of_day))
         .withColumn("score", deviation / F.greatest(spread, F.lit(_COUNT_NOISE)))
         .where((score > threshold) | ((F.col("signal") == "rate") & (score < -threshold)))
         .select(
@@ -107,3 +107,14 @@ def straying_hours(signals: DataFrame, threshold: float = ALERT_SCORE) -> DataFr
             F.when(F.abs(score) > 2 * threshold, "critical").otherwise("warning").alias("severity"),
         )
     )
+
+
+def _periods_in_use(appended: DataFrame) -> DataFrame:
+    """Each topic's `first` and `last` hour. Its typical day is its average message's, which strays cannot move."""
+    days = appended.groupBy("topic", F.floor(F.col("hour") / 24)).agg(
+        F.sum("observed").cast("double").alias("messages"), F.min("hour").alias("first"), F.max("hour").alias("last")
+    )
+    topic = Window.partitionBy("topic")
+    typical = F.sum(F.col("messages") ** 2).over(topic) / F.sum("messages").over(topic)
+    active = days.withColumn("typical", typical).where(F.col("messages") >= ACTIVE_DAY_SHARE * F.col("typical"))
+    return active.groupBy("topic").agg(F.min("first").alias("first"), F.max("last").alias("last"))

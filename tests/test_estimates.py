@@ -210,7 +210,7 @@ def test_users_with_equal_shares_get_one_segment_and_rare_users_none(spark):
     assert sorted(found.collect()) == [("a", 0, 1, 0.8, 0, 1), ("b", 0, 1, 0.8, 0, 1)]
 
 
-def test_health_alerts_name_the_planted_faults_and_not_the_daily_rhythm(spark):
+def test_health_alerts_name_the_planted_faults_and_not_the_rhythm_a_stray_time_or_a_new_topic(spark):
     silent_hour, failing_hour, stalled_hour = 110, 150, 200
     random = Random(11)
     appended, commits = [], []
@@ -219,7 +219,10 @@ def test_health_alerts_name_the_planted_faults_and_not_the_daily_rhythm(spark):
         appended += [{"appended_at": later(hour * 3600 + second)} for second in range(rate)]
         if hour != stalled_hour:
             commits.append({"next_offset": len(appended) + 1, "committed_at": later(hour * 3600 + 100)})
-    failures = [{"message": "save_failed", "logged_at": later(failing_hour * 3600), "extra": {"topic": "events"}}] * 9
+    failures = [{"message": "save_failed", "logged_at": later(failing_hour * 3600), "extra": {"topic": "a,events"}}]
+    failures *= 9
+    appended.append({"msg_offset": 0, "appended_at": later(-60 * 24 * 3600)})
+    appended += [{"topic": "new", "appended_at": later(minute * 60)} for minute in range(170 * 60, 240 * 60, 2)]
 
     inputs = {"topic_messages": appended, "offset_commits": commits, "service_logs": failures}
     alerts = straying_hours(hourly_signals(*[table(spark, name, rows) for name, rows in inputs.items()]))
