@@ -6,7 +6,7 @@ import json
 import logging
 import socket
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from tarnflow.commands import COMMANDS
 from tarnflow.plans.convert import Days
@@ -20,6 +20,7 @@ _ARGUMENT_KINDS = {
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
     Days: {"type": Days, "metavar": "|".join(days.value for days in Days)},
     Sequence[str]: {"nargs": "+"},
 }

@@ -2,29 +2,30 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.catalog import all_queries
 from tarnflow.functions.numbers import total
+from tarnflow.monitoring.delivery import delivery_audit
 from tarnflow.plans.compact import compact_zone
-from tarnflow.plans.convert import Days, convert_folders
+from tarnflow.plans.convert import Days, convert_folders, take_over
 from tarnflow.plans.dedup import rewrite_without_copies
+from tarnflow.plans.expire import RETENTION, RawExpiry
 from tarnflow.plans.merge import merge_days, merge_raw_events
 from tarnflow.plans.mirror import mirror_days, mirror_folder
 from tarnflow.plans.publish import SEND_BATCH_SIZE, backfill_topic, publish_in_batches, publish_outbox, sender_to
 from tarnflow.plans.replay import refused_entries, replay_letters
 from tarnflow.plans.resume import ConsumerGroup
 from tarnflow.plans.save import refused_events, save_batches
-from tarnflow.retry import SAVE_RETRIES, RetryPolicy
+from tarnflow.retry import SAVE_RETRIES, SEND_RETRIES, RetryPolicy
 from tarnflow.schemas import CLEAN_EVENT, RAW_WRITER_GROUP, TABLES
 from tarnflow.sources.day_table import DayTable
-from tarnflow.sources.dead_letters import DeadLetterTopic, dead_letter_table
+from tarnflow.sources.dead_letters import DEFAULT_DEAD_LETTER_TOPIC, DeadLetterTopic, dead_letter_table
 from tarnflow.sources.filesystem import no_rows
 from tarnflow.sources.kafka import open_topics
-from tarnflow.sources.listing import list_files
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.tables import stream_parquet
@@ -35,19 +36,45 @@ from tarnflow.streaming.circuit_breaker import CircuitBreakers
 from tarnflow.streaming.dedup import UniqueEvents
 from tarnflow.streaming.ingest import RawIngest
 from tarnflow.streaming.job import StreamJob
+from tarnflow.streaming.publisher import OutboxPublisher
 from tarnflow.streaming.service import serve
+from tarnflow.streaming.upkeep import Lake
 
 Summary = dict[str, object]
 
 
 def publish(
-    spark: SparkSession, outbox: str, broker: str, dead_letters: str | None = None, batch_size: int = SEND_BATCH_SIZE
+    spark: SparkSession,
+    outbox: str,
+    broker: str,
+    dead_letters: str | None = None,
+    dead_letter_topic: str | None = None,
+    batch_size: int = SEND_BATCH_SIZE,
 ) -> Summary:
-    """Publish a Parquet outbox. With a folder for dead letters, refused batches are retried and then kept there."""
+    """Publish a Parquet outbox once. With a folder or topic for dead letters, refused batches are retried and kept."""
     events, target = _read_outbox(spark, outbox), open_topics(spark, broker)
-    if dead_letters is None:
+    if not dead_letters and not dead_letter_topic:
         return {"events_sent": publish_outbox(events, target)}
-    return publish_in_batches(events, sender_to(target), dead_letter_table(spark, dead_letters), batch_size).counters()
+    letters = dead_letter_table(spark, dead_letters) if dead_letters else DeadLetterTopic(target, dead_letter_topic)
+    return publish_in_batches(events, sender_to(target), letters, batch_size).counters()
+
+
+def produce(
+    spark: SparkSession,
+    outbox: str,
+    broker: str,
+    state: str,
+    every: str | None = None,
+    dead_letter_topic: str = DEFAULT_DEAD_LETTER_TOPIC,
+    batch_size: int = SEND_BATCH_SIZE,
+    tries: int = SEND_RETRIES.tries,
+    pause_s: float = SEND_RETRIES.pause_s,
+) -> Summary:
+    """Publish what is new in a growing Parquet outbox, and log each delivery. With an interval, go on until stopped."""
+    target, retries = open_topics(spark, broker), RetryPolicy(tries, pause_s, SEND_RETRIES.growth)
+    publisher = OutboxPublisher(spark, target, DeadLetterTopic(target, dead_letter_topic), state, batch_size, retries)
+    _run(publisher.job(outbox), every)
+    return publisher.counters()
 
 
 def save(spark: SparkSession, outbox: str, raw: str, quarantine: str, batch_id: str) -> Summary:
@@ -91,6 +118,24 @@ def ingest(
     return consumer.counters().first().asDict()
 
 
+def upkeep(spark: SparkSession, broker: str, lake: str, bucket: str) -> Summary:
+    """Run one cycle on a lake: ingest, convert and compact what is new, and mirror both zones to the bucket."""
+    kept = Lake(spark, lake, bucket)
+    cycle = asdict(kept.run_cycle(open_topics(spark, broker)))
+    return cycle | {"files": _tally(kept.manifest().select("status")), "days": _tally(kept.backlog().select("status"))}
+
+
+def audit(
+    spark: SparkSession, broker: str, producer_state: str, raw: str, consumer_state: str, group: str = RAW_WRITER_GROUP
+) -> Summary:
+    """Give each topic's lag and lost events, from the delivery log of `produce` and the commits of `ingest`."""
+    topics, consumer = open_topics(spark, broker), RawIngest(RawZone(spark, raw), consumer_state)
+    acks = OutboxPublisher(spark, topics, DeadLetterTopic(topics), producer_state).deliveries.read()
+    stored = (consumer.commits.read(), consumer.zone.lines(), consumer.quarantine.read())
+    totals = delivery_audit(topics.read(), acks, *stored, group)
+    return {"topics": [topic.asDict() for topic in totals.orderBy("topic").collect()]}
+
+
 def resume(spark: SparkSession, broker: str, group: str, target: str, commits: str | None = None) -> Summary:
     """Catch a consumer group up from its own commits under the target, or from a Parquet table of earlier ones."""
     schema = TABLES["offset_commits"]
@@ -100,9 +145,17 @@ def resume(spark: SparkSession, broker: str, group: str, target: str, commits: s
 
 
 def convert(
-    spark: SparkSession, raw: str, processed: str, days: Days = Days.CHANGED, merge_held: bool = False
+    spark: SparkSession,
+    raw: str,
+    processed: str,
+    days: Days = Days.CHANGED,
+    merge_held: bool = False,
+    adopt: bool = False,
 ) -> Summary:
-    """Clean the changed, the pending or all raw days into Parquet, and if asked merge those that are held back."""
+    """Clean new files or whole raw days into Parquet. Can adopt another converter's zone, and merge held days."""
+    if adopt:
+        source, zone = RawZone(spark, raw), ProcessedZone(spark, processed)
+        take_over(source, zone, source.listing(), zone.objects())
     run = convert_folders(spark, raw, processed, days)
     if merge_held and run.held_days:
         merge_days(RawZone(spark, raw), ProcessedZone(spark, processed), run.held_days)
@@ -111,12 +164,24 @@ def convert(
 
 def merge(spark: SparkSession, raw: str, processed: str) -> Summary:
     """Merge all raw events into the processed zone by id, so that corrections replace what was stored."""
-    return {"days": merge_raw_events(RawZone(spark, raw), list_files(spark, raw), ProcessedZone(spark, processed))}
+    source = RawZone(spark, raw)
+    return {"days": merge_raw_events(source, source.listing(), ProcessedZone(spark, processed))}
 
 
 def compact(spark: SparkSession, raw: str, target: str) -> Summary:
-    """Rewrite the raw zone under another root, with a few large files for each day."""
-    return {"files": compact_zone(RawZone(spark, raw), RawZone(spark, target))}
+    """Bring a second raw zone, with a few large files for each day, up to date with the first."""
+    return {"files": sum(day["files_after"] for day in compact_zone(RawZone(spark, raw), RawZone(spark, target)))}
+
+
+def expire(
+    spark: SparkSession, raw: str, processed: str, as_of: datetime | None = None, max_age_days: int = RETENTION.days
+) -> Summary:
+    """List for deletion the old raw files whose events the processed zone holds, and keep their unconverted lines."""
+    source, zone = RawZone(spark, raw), ProcessedZone(spark, processed)
+    expiry = RawExpiry(spark, f"{zone.meta_root}/expiry")
+    as_of = as_of or datetime.now(timezone.utc)
+    files = expiry.release(source, source.listing(), zone.events.read(), as_of, timedelta(max_age_days))
+    return _tally(files.select("status")) | {"deletion_list": expiry.released.root}
 
 
 def dedup(spark: SparkSession, processed: str, target: str) -> Summary:
@@ -126,13 +191,13 @@ def dedup(spark: SparkSession, processed: str, target: str) -> Summary:
 
 
 def mirror_raw(spark: SparkSession, raw: str, bucket: str, best_effort: bool = False) -> Summary:
-    """Copy the raw files that a bucket lacks or holds in another size."""
+    """Copy the raw files that a bucket lacks or holds differently."""
     report = mirror_folder(spark, raw, bucket, strict=not best_effort)
     return _tally(report.select(F.when(F.col("error").isNotNull(), "refused").otherwise(F.col("status"))))
 
 
 def mirror_processed(spark: SparkSession, processed: str, bucket: str) -> Summary:
-    """Replace in a bucket the days of the processed zone that have changed."""
+    """Bring the days of the processed zone that a bucket lacks or holds differently up to date."""
     return {"days": mirror_days(DayTable(spark, processed), bucket)}
 
 
@@ -198,13 +263,17 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
 
 COMMANDS = (
     publish,
+    produce,
     save,
     backfill,
     ingest,
+    upkeep,
+    audit,
     resume,
     convert,
     merge,
     compact,
+    expire,
     dedup,
     mirror_raw,
     mirror_processed,

@@ -14,6 +14,10 @@ PROCESSED_PREFIX = "data/processed/events/"
 PROCESSED_FILE = "events.parquet"
 
 DAY_PARTS = ("year", "month", "day")
+ANY_DAY_FOLDER = "year=*/month=*/day=*"
+
+# What sets apart the files of one batch and day: a number in the name, or a name inside a batch folder.
+_PART = rf"\.part-\d{{5,}}(?=\Q{RAW_SUFFIX}\E\z)|(/batch_id=[^/]+)/part-[^/]+\z"
 
 
 def day_folder(day: date) -> str:
@@ -21,6 +25,11 @@ def day_folder(day: date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 
+def day_of_key(key: str) -> date:
+    """The day of a relative key that is known to lie in a day folder."""
+    return date(*(int(folder.partition("=")[2]) for folder in key.split("/")[: len(DAY_PARTS)]))
+
+
 def in_days(days: Iterable[date]) -> Column:
     """Whether `folder_day` is one of these. They are compared as text, since PySpark garbles years before 1000."""
     return F.col("folder_day").cast("string").isin([day.isoformat() for day in days])
@@ -51,9 +60,24 @@ def raw_file_day(key: Column) -> Column:
     return key_day(key, RAW_PREFIX, rf"[^/]*\Q{RAW_SUFFIX}\E")
 
 
+def raw_file_key(day: date, batch_id: str, part: int) -> str:
+    """The relative key of a batch's file in a day. A day that takes several has them numbered from the second on."""
+    return f"{day_folder(day)}/{BATCH_FILE_PREFIX}{batch_id}{f'.part-{part:05d}' if part else ''}{RAW_SUFFIX}"
+
+
+def whole_file_key(key: Column) -> Column:
+    """The key under which all parts of a batch's day count as one file. Any other key stays as it is."""
+    return F.when(key.contains("part-"), F.regexp_replace(key, _PART, "$1")).otherwise(key)
+
+
+def relative_raw_key(key: Column) -> Column:
+    """A raw key without the zone's prefix in an object store, if it has that."""
+    return F.when(key.startswith(RAW_PREFIX), F.substr(key, F.lit(len(RAW_PREFIX) + 1))).otherwise(key)
+
+
 def raw_file_batch(key: Column) -> Column:
     """The batch id in the name of a raw day file or of its batch folder, null if neither carries one."""
-    name = F.substring_index(key, "/", -1)
+    name = F.substring_index(whole_file_key(key), "/", -1)
     in_file_name = F.substring(name, len(BATCH_FILE_PREFIX) + 1, F.length(name) - len(BATCH_FILE_PREFIX + RAW_SUFFIX))
     in_folder_name = F.nullif(F.regexp_extract(key, "/batch_id=([^/]+)/", 1), F.lit(""))
     return F.when(name.startswith(BATCH_FILE_PREFIX), in_file_name).otherwise(in_folder_name)

@@ -7,7 +7,7 @@ repeats of an id are combined before it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.numbers import count_each
+from tarnflow.functions.numbers import count_each, total_if
 from tarnflow.functions.text import match_id
 from tarnflow.functions.times import utc_day
 from tarnflow.operators.decode import identified_lines, identified_messages, parse_messages
@@ -18,6 +18,7 @@ from tarnflow.operators.offsets import group_positions, is_unread
 from tarnflow.schemas import PARTITION, POSITION, RAW_WRITER_GROUP
 
 ACK_CLASSES = ("message_missing", "unacked", "unreadable", "matched", "wrong_event")
+AUDIT_MEASURES = ("acked", "committed", "lag", "quarantined", "lost", "waiting")
 
 
 def unstored_events(acks: DataFrame, lines: DataFrame, commits: DataFrame, group: str = RAW_WRITER_GROUP) -> DataFrame:
@@ -41,6 +42,31 @@ def unstored_events(acks: DataFrame, lines: DataFrame, commits: DataFrame, group
     )
 
 
+def delivery_audit(
+    messages: DataFrame,
+    acks: DataFrame,
+    commits: DataFrame,
+    lines: DataFrame,
+    quarantined: DataFrame,
+    group: str = RAW_WRITER_GROUP,
+) -> DataFrame:
+    """Each topic's deliveries `acked`, `committed`, in `lag` and `quarantined`, and its ids `lost` or `waiting`."""
+    positions = group_positions(commits, group)
+    unstored = unstored_events(acks, lines, commits, group)
+    parts = {
+        "acked": acks,
+        "lag": lookup_join(messages.select(*POSITION), positions, PARTITION, "left").where(is_unread()),
+        "quarantined": quarantined,
+    }
+    missing = lookup_join(_with_match_ids(acks), unstored.select("event_id", "status"), ["event_id"])
+    amounts = positions.select("topic", F.lit("committed").alias("measure"), F.col("position").alias("amount"))
+    amounts = amounts.union(missing.select("topic", "status", "event_id").distinct().withColumn("event_id", F.lit(1)))
+    for measure, rows in parts.items():
+        amounts = amounts.union(rows.select("topic", F.lit(measure), F.lit(1)))
+    totals = [total_if(F.col("measure") == measure, F.col("amount")).alias(measure) for measure in AUDIT_MEASURES]
+    return amounts.groupBy("topic").agg(*totals)
+
+
 def event_whereabouts(
     outbox: DataFrame, acks: DataFrame, messages: DataFrame, lines: DataFrame, letters: DataFrame
 ) -> DataFrame:

@@ -27,12 +27,12 @@ def build_letters(
     """Pack rows of (`sequence_no`, `event_json`) into one letter for each value of the `chunk` columns.
 
     The chunk columns must bound the size of a letter. The events go in verbatim and in sequence, beside the
-    `header` fields and the time of writing in epoch seconds.
+    `header` fields and the time of writing in epoch seconds. `sequence_nos` tells which they were.
     """
-    listed = F.sort_array(F.collect_list(F.struct("sequence_no", "event_json")))["event_json"]
+    listed = F.sort_array(F.collect_list(F.struct("sequence_no", "event_json")))
     head = json_object(**header, timestamp=F.current_timestamp().cast("double"))
     body = F.concat(
-        F.lit(f'{{"{list_name}":['), F.array_join("listed", ","), F.lit("],"), F.substr(head, F.lit(2))
+        F.lit(f'{{"{list_name}":['), F.array_join("listed.event_json", ","), F.lit("],"), F.substr(head, F.lit(2))
     )
     return (
         events.groupBy(*chunk)
@@ -42,6 +42,7 @@ def build_letters(
             key.alias("letter_key"),
             body.alias("letter_body"),
             F.current_timestamp().alias("appended_at"),
+            F.col("listed.sequence_no").alias("sequence_nos"),
         )
     )
 

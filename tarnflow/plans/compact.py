@@ -1,15 +1,21 @@
-"""Combine the many small batch files of each raw day into a few large ones, in a new raw zone."""
+"""Combine the many small batch files of each raw day into a few large ones, in a second raw zone.
 
+A day is kept there in segments. A run adds the day's new files to its last segment while that is small and its files
+are still there, and else starts another. So a run costs its new lines, and not the whole day's.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tarnflow.functions.keys import day_of_key
 from tarnflow.operators.layout import deal_into_files
-from tarnflow.sources.raw_zone import RawSource, RawZone
+from tarnflow.scratch import materialize
+from tarnflow.sources.raw_zone import RawSource, RawZone, compacted_batch
 
 FILE_BYTES = 64 * 1024 * 1024
-COMPACTED_BATCH = "compacted"
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -17,30 +23,92 @@ class CompactionError(RuntimeError):
     """The rewritten files do not, or would not, hold exactly the lines of the input."""
 
 
-def compact_zone(source: RawSource, target: RawZone, file_bytes: int = FILE_BYTES) -> int:
-    """Rewrite every line, byte for byte, into files of about `file_bytes`, then read them back and compare.
+def compact_zone(
+    source: RawSource,
+    target: RawZone,
+    file_bytes: int = FILE_BYTES,
+    days: Sequence[date] | None = None,
+    measures: Sequence[Column] = (),
+) -> list[dict]:
+    """Rewrite the lines that the target lacks, byte for byte, into files of about `file_bytes`, and check them there.
 
-    Returns the number of files. The source is left as it is; switch readers over afterwards. Each day gets as many
-    tasks as it needs files, so a busy day takes no longer than a quiet one.
+    Gives for each segment written its `folder_day`, `files_before`, `files_after`, `lines`, `bytes` and any further
+    `measures`, which are aggregates over the lines as read back. The source is left as it is. The target records
+    which files it holds, so the converter can be switched over to it at any time.
     """
     if source == target:
         raise CompactionError("Compacting a zone into itself would double its lines.")
-    lines = source.lines()
+    files = materialize(source.files(days).where(F.col("folder_day").isNotNull()))
+    due = materialize(_due_files(files, target.compactions.read(days), file_bytes / 2 / source.bytes_per_size))
+    counts = (F.count("*").alias("files"), F.count("size").alias("present"))
+    segments = sorted(due.groupBy("folder_day", "segment").agg(*counts).collect())
+    if incomplete := [str(segment.folder_day) for segment in segments if segment.present < segment.files]:
+        raise CompactionError(f"A compacted file has changed while others are gone, on {', '.join(incomplete)}.")
+
+    written = []
+    while segments:
+        # Nearly always a day has one segment due, and this is the only pass.
+        chosen = {segment.folder_day: segment for segment in segments}
+        names = [f"{day} {segment.segment}" for day, segment in chosen.items()]
+        own = due.where(F.concat_ws(" ", "folder_day", "segment").isin(names))
+        written += _rewrite(source, target, own, chosen, file_bytes, measures)
+        segments = [segment for segment in segments if segment != chosen[segment.folder_day]]
+    return written
+
+
+def compact_new_batches(source: RawZone, target: RawZone) -> list[date]:
+    """Compact the days that have got batches since the last call, and list no others. Returns those that grew."""
+    with source.new_batches(f"{target.root}/_meta/compacted_batches") as batches:
+        days = sorted({day_of_key(key) for keys in batches.values() for key in keys})
+        return sorted({segment["folder_day"] for segment in compact_zone(source, target, days=days)}) if days else []
+
+
+def _due_files(files: DataFrame, compactions: DataFrame, full_size: float) -> DataFrame:
+    """All files, with their `segment`, of the segments that gain a file or in which one has changed."""
+    source_key = F.col("source_key").alias("object_key")
+    held = compactions.select(source_key, "folder_day", "segment", "source_size").distinct()
+    both = files.join(held, ["object_key", "folder_day"], "full")
+    is_closed = (F.sum("source_size") >= full_size) | F.bool_or(F.col("size").isNull())
+    segments = both.groupBy("folder_day", "segment").agg(is_closed.cast("int").alias("closed"))
+    last = segments.groupBy("folder_day").agg(F.max(F.col("segment") + F.col("closed")).alias("open"))
+    placed = both.join(last, "folder_day").withColumn("segment", F.coalesce("segment", "open", F.lit(0)))
+    differs = F.col("size").isNotNull() & ~F.col("size").eqNullSafe(F.col("source_size"))
+    changed = placed.where(differs).select("folder_day", "segment").distinct()
+    return placed.join(changed, changed.columns, "left_semi").select(*files.columns, "segment")
+
+
+def _rewrite(
+    source: RawSource,
+    target: RawZone,
+    files: DataFrame,
+    segments: dict[date, Row],
+    file_bytes: int,
+    measures: Sequence[Column],
+) -> list[dict]:
+    """Write one segment of each day, with as many tasks as it needs files. Its record follows the check."""
+    days = sorted(segments)
+    lines = source.lines_of(files, days)
     expected = _fingerprints(lines)
-    if not expected:
-        return 0
-    days = sorted(expected)
-    files = {day: expected[day].bytes // file_bytes + 1 for day in days}
-    target.write_as_partitioned(deal_into_files(lines, files).withColumn("batch_id", F.lit(COMPACTED_BATCH)))
-
-    found = _fingerprints(target.lines(days))
-    differing = [day.isoformat() for day in days if found.get(day) != expected[day]]
-    if differing:
+    day_no = F.array_position(F.lit([day.isoformat() for day in days]), F.col("folder_day").cast("string"))
+    segment = F.get(F.lit([segments[day].segment for day in days]), day_no.cast("int") - 1)
+    dealt = deal_into_files(lines, {day: expected[day].bytes // file_bytes + 1 for day in days})
+    keys = target.write_as_partitioned(dealt.withColumn("segment", segment).withColumn("batch_id", compacted_batch()))
+
+    found = _fingerprints(target.lines_at(keys), *measures)
+    if differing := [day.isoformat() for day in days if found.get(day, ())[: len(expected[day])] != expected[day]]:
         raise CompactionError(f"The compacted lines differ from the input on {', '.join(differing)}.")
-    return sum(files.values())
+
+    read = source.origins(files.withColumn("source_size", F.col("size"))).withColumnRenamed("stored_in", "source_key")
+    others = materialize(target.compactions.read(days).where(F.col("segment") != segment))
+    target.compactions.replace_days(others.unionByName(read.select(*others.columns)))
+    stored = target.files_at(keys).select("folder_day", F.size("parts"), "size").collect()
+    return [
+        found[day].asDict() | {"files_before": segments[day].files, "files_after": files_after, "bytes": size}
+        for day, files_after, size in sorted(stored)
+    ]
 
 
-def _fingerprints(lines: DataFrame) -> dict[date, Row]:
+def _fingerprints(lines: DataFrame, *measures: Column) -> dict[date, Row]:
     """For each day, its lines, its bytes and a checksum that ignores the order of the lines.
 
     Byte-order marks are left out. They are written like any text, but Spark skips one that starts a file.
@@ -51,5 +119,6 @@ def _fingerprints(lines: DataFrame) -> dict[date, Row]:
         F.count("*").alias("lines"),
         (F.sum(F.octet_length(text)) + F.count("*")).alias("bytes"),
         F.sum(F.shiftright(F.xxhash64(text), 44)).alias("checksum"),
+        *measures,
     )
     return {row.folder_day: row for row in days.collect()}

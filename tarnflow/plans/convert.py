@@ -1,39 +1,48 @@
-"""The converter: raw JSON lines in, cleaned Parquet out, a whole day at a time.
+"""The converter: raw JSON lines in, cleaned Parquet out.
 
-A run writes its days first and records their files in the ledger last. A stop in between leaves those days due,
-and rebuilding a day replaces it, so nothing is lost or doubled.
+A day is either rebuilt from all its files, or gets the rows of its new files added. A rebuild writes the day first and
+records its files in the ledger last, so a stop in between leaves it due. An addition is moved in as a whole. Either
+way nothing is lost or doubled.
 """
 
 import logging
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
+from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.functions.keys import day_of_key, in_days
+from tarnflow.functions.numbers import total, total_if
 from tarnflow.operators.clean import clean_lines, is_bad_line, is_kept
+from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.layout import gather_thin_days
 from tarnflow.scratch import cached
 from tarnflow.service_log import log_event
-from tarnflow.sources.processed_zone import ProcessedZone
+from tarnflow.sources.listing import converted_days
+from tarnflow.sources.processed_zone import STREAMED, ProcessedZone
 from tarnflow.sources.raw_zone import RawSource, RawZone
 
 # A long backlog is converted and recorded in steps, which bounds the cache and what a stop can undo.
-DAYS_PER_STEP = 31
+STEP_BYTES_PER_CORE = 512 * 1024 * 1024
+TAKEOVER = "takeover"
 
 
 class Days(Enum):
-    """Which days a run rebuilds."""
+    """What a run converts."""
 
-    CHANGED = "changed"  # Those with a new or grown file, so that late events arrive.
-    PENDING = "pending"  # Those never converted. Late files of other days are left waiting.
-    ALL = "all"  # All that have raw files, whatever they held before.
+    NEW = "new"  # Only files that were never converted, adding to their days. A day with a grown file is rebuilt.
+    CHANGED = "changed"  # Rebuild the days with a new or grown file.
+    PENDING = "pending"  # Build the days never converted. Late files of other days are left waiting.
+    ALL = "all"  # Rebuild all days that have raw files, whatever they held before.
 
 
 @dataclass(frozen=True)
 class Conversion:
-    """What one run did. `held_days` have new files, but rebuilding them would lose rows; merge those instead."""
+    """What one run did. `held_days` have new files, but converting them could lose or double rows; merge those."""
 
     days: tuple[date, ...] = ()
     held_days: tuple[date, ...] = ()
@@ -50,27 +59,43 @@ def convert_folders(spark: SparkSession, raw_root: str, processed_root: str, whi
 def convert(
     source: RawSource, zone: ProcessedZone, which: Days = Days.CHANGED, skip_days: DataFrame | None = None
 ) -> Conversion:
-    """Rebuild the days that are due from all of their files, except any `folder_day` in `skip_days`."""
-    files = zone.against_ledger(source.files())
-    states = _day_states(files, skip_days)
-    skipped_files = states.pop(None).new_files if None in states else 0
-    days, held_days = _choose_days(states, zone, which)
-    if skipped_files:
-        log_event("convert_skipped_files", logging.WARNING, files=skipped_files, ledger=zone.ledger.root)
-    if held_days:
-        log_event("convert_held_days", logging.WARNING, days=held_days)
-    if not days and not skipped_files:
-        return Conversion(held_days=held_days)
-
-    rows = quarantined = 0
-    for start in range(0, max(len(days), 1), DAYS_PER_STEP):
-        step = days[start : start + DAYS_PER_STEP]
-        with cached(clean_lines(source.lines(step))) as lines:
-            rows += zone.events.replace_days(lines.where(is_kept()), step, gather_thin_days).rows
-            quarantined += zone.quarantine.replace_days(bad_lines(source, lines), step).rows
-        zone.record(files, step, with_strays=start == 0)
-    log_event("convert_ok", days=len(days), event_count=rows, quarantined=quarantined)
-    return Conversion(days, held_days, rows, quarantined, skipped_files)
+    """List all raw files and convert what is due, except in any `folder_day` of `skip_days`."""
+    files = zone.against_ledger(source.origins(source.files()))
+    if skip_days is not None:
+        files = lookup_join(files, skip_days, ["folder_day"], "left_anti")
+    return _convert(source, zone, files, which)
+
+
+def convert_new_batches(raw: RawZone, zone: ProcessedZone) -> Conversion:
+    """Add the batches written since the last call, at the cost of those alone: no day folder is listed.
+
+    Only a zone's first call also finds the files of other writers. Later ones are found by `convert`.
+    """
+    with raw.new_batches(f"{zone.meta_root}/converted_batches") as batches:
+        if not zone.ledger.batch_ids():
+            run = convert(raw, zone, Days.NEW)
+        elif batches:
+            files = raw.files_at([key for keys in batches.values() for key in keys])
+            run = _convert(raw, zone, zone.against_ledger(raw.origins(files)), Days.NEW, may_rebuild=False)
+        else:
+            run = Conversion()
+        for batch_id, keys in list(batches.items()):
+            if any(day_of_key(key) in run.held_days for key in keys):
+                del batches[batch_id]
+    return run
+
+
+def take_over(source: RawSource, zone: ProcessedZone, file_times: DataFrame, processed_objects: DataFrame) -> None:
+    """Adopt another converter's zone: a raw file counts as converted if its day was converted since it last changed.
+
+    `file_times` has the `modified_at` of each `object_key`. From then on `Days.NEW` adds to the inherited days too.
+    Only the first call has an effect.
+    """
+    if TAKEOVER not in zone.ledger.batch_ids():
+        zone.inherit(zone.events.days())
+        timed = source.files().join(file_times.select("object_key", "modified_at"), "object_key")
+        dated = lookup_join(timed, converted_days(processed_objects), ["folder_day"])
+        zone.record(source.origins(dated.where(F.col("modified_at") <= F.col("converted_at"))), TAKEOVER)
 
 
 def bad_lines(source: RawSource, cleaned: DataFrame) -> DataFrame:
@@ -78,26 +103,90 @@ def bad_lines(source: RawSource, cleaned: DataFrame) -> DataFrame:
     return source.numbered(cleaned, is_bad_line()).withColumnRenamed("outcome", "reason")
 
 
-def _day_states(files: DataFrame, skip_days: DataFrame | None) -> dict[date | None, Row]:
+def _convert(
+    source: RawSource, zone: ProcessedZone, files: DataFrame, which: Days, may_rebuild: bool = True
+) -> Conversion:
+    states = _day_states(files, source.bytes_per_size)
+    skipped_files = states.pop(None).new_files if None in states else 0
+    extended, rebuilt, held = _choose_days(states, zone, which, may_rebuild)
+    changes = files.where("changed")
+    if skipped_files:
+        zone.record(changes.where(F.col("folder_day").isNull()))
+        log_event("convert_skipped_files", logging.WARNING, files=skipped_files, ledger=zone.ledger.root)
+    if held:
+        log_event("convert_held_days", logging.WARNING, days=held)
+
+    step_bytes = STEP_BYTES_PER_CORE * zone.spark.sparkContext.defaultParallelism
+    counts = []
+    for days, _ in _steps({day: states[day].bytes for day in rebuilt}, step_bytes):
+        counts.append(_rebuild(source, zone, changes.where(in_days(days)), days))
+    for days, shares in _steps({day: states[day].new_bytes for day in extended}, step_bytes):
+        new = changes.where(in_days(days) & F.col("size").isNotNull())
+        for share in range(shares):
+            counts.append(_extend(source, zone, new.where(F.pmod(F.hash("stored_in"), F.lit(shares)) == share), days))
+
+    rows, quarantined = map(sum, zip((0, 0), *counts))
+    if counts:
+        log_event("convert_ok", days=len(extended + rebuilt), event_count=rows, quarantined=quarantined)
+    return Conversion(tuple(sorted(extended + rebuilt)), tuple(held), rows, quarantined, skipped_files)
+
+
+def _rebuild(source: RawSource, zone: ProcessedZone, changes: DataFrame, days: Sequence[date]) -> tuple[int, int]:
+    with zone.rebuilding(days), cached(clean_lines(source.lines(days))) as lines:
+        rows = zone.events.replace_days(lines.where(is_kept()), days, gather_thin_days).rows
+        quarantined = zone.quarantine.replace_days(bad_lines(source, lines), days).rows
+        zone.record(changes)
+    return rows, quarantined
+
+
+def _extend(source: RawSource, zone: ProcessedZone, files: DataFrame, days: Sequence[date]) -> tuple[int, int]:
+    with cached(clean_lines(source.lines_of(files, days))) as lines:
+        return zone.append(lines.where(is_kept()), bad_lines(source, lines), files)
+
+
+def _steps(day_bytes: Mapping[date, int], step_bytes: int) -> Iterator[tuple[list[date], int]]:
+    """Runs of days that fit in a step. A larger day comes alone, with the number of steps that it would fill."""
+    days, size = [], 0
+    for day, own in day_bytes.items():
+        if days and size + own > step_bytes:
+            yield days, ceil(size / step_bytes)
+            days, size = [], 0
+        days, size = [*days, day], size + own
+    if days:
+        yield days, ceil(size / step_bytes)
+
+
+def _day_states(files: DataFrame, bytes_per_size: int) -> dict[date | None, Row]:
     """One row for each calendar day with files is collected, however many files there are."""
-    present = F.col("size").isNotNull()
+    present, known = F.col("size").isNotNull(), F.col("recorded").isNotNull()
+    new = present & F.col("changed")
     days = files.groupBy("folder_day").agg(
-        F.count_if(present).alias("files"),
-        F.count_if(present & F.col("changed")).alias("new_files"),
-        F.count_if(~present & F.col("changed")).alias("lost_files"),
-        F.count("recorded").alias("converted_files"),
+        (total("size") * bytes_per_size).alias("bytes"),
+        (total_if(new, F.col("size")) * bytes_per_size).alias("new_bytes"),
+        F.count_if(new).alias("new_files"),
+        F.count_if(known).alias("converted_files"),
+        F.count_if(known & ~present | (F.col("recorded") == STREAMED)).alias("lost_files"),
+        (F.bool_or(new & known) | F.bool_or(new & F.col("compacted")) & F.bool_or(known)).alias("mixes_old_and_new"),
     )
-    if skip_days is not None:
-        days = days.join(skip_days, "folder_day", "left_anti")
-    return {row.folder_day: row for row in days.where(F.col("files") > 0).collect()}
+    return {row.folder_day: row for row in days.where(F.col("bytes") > 0).collect()}
 
 
-def _choose_days(states: dict[date, Row], zone: ProcessedZone, which: Days) -> tuple[tuple[date, ...], ...]:
-    """The days to rebuild, and those that are due but hold rows which their raw files no longer give."""
+def _choose_days(states: dict[date, Row], zone: ProcessedZone, which: Days, may_rebuild: bool) -> list[list[date]]:
+    """The days to add to, those to rebuild, and those that are due but for which neither is safe."""
     if which is Days.ALL:
-        return tuple(sorted(states)), ()
-    due = {day for day, state in states.items() if state.new_files}
-    if which is Days.PENDING:
-        due = {day for day in due if not states[day].converted_files}
-    held = {day for day in due if states[day].lost_files or zone.is_protected(day)}
-    return tuple(sorted(due - held)), tuple(sorted(held))
+        return [[], sorted(states), []]
+    extended, rebuilt, held = [], [], []
+    taken_over = TAKEOVER in zone.ledger.batch_ids()
+    stored, half_rebuilt = set(zone.events.days()), zone.half_rebuilt_days()
+    for day, state in sorted(states.items()):
+        if not state.new_files or which is Days.PENDING and state.converted_files:
+            continue
+        accounted_for = state.converted_files or day in half_rebuilt
+        inherited = day in stored and (not accounted_for or zone.is_inherited(day))
+        if zone.is_protected(day) or inherited and not taken_over:
+            held.append(day)
+        elif which is Days.NEW and not state.mixes_old_and_new and day not in half_rebuilt:
+            extended.append(day)
+        else:
+            (rebuilt if may_rebuild and not (state.lost_files or inherited) else held).append(day)
+    return [extended, rebuilt, held]

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.keys import in_days
 from tarnflow.operators.clean import clean_lines, is_kept
 from tarnflow.operators.joins import lookup_join
 from tarnflow.plans.convert import bad_lines
@@ -20,7 +21,6 @@ from tarnflow.scratch import cached, materialize
 from tarnflow.sources.batch_table import numbered_batch
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.filesystem import StorePath
-from tarnflow.sources.listing import list_files
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawSource, RawZone
 
@@ -30,10 +30,10 @@ _STAGED, _APPLIED = "_STAGED", "_APPLIED"
 
 def merge_days(raw: RawZone, zone: ProcessedZone, days: Sequence[date]) -> list[date]:
     """Merge the files of days that the converter held back, and record them as done. Returns the days rewritten."""
-    files = zone.against_ledger(raw.files())
-    rewritten = merge_raw_events(raw, list_files(raw.spark, raw.root), zone, days)
+    files = zone.against_ledger(raw.origins(raw.files(days)))
+    rewritten = merge_raw_events(raw, raw.listing(days), zone, days)
     zone.protect(days)
-    zone.record(files, days)
+    zone.record(files.where(F.col("changed") & in_days(days)))
     return rewritten
 
 
@@ -46,7 +46,7 @@ def merge_raw_events(
     files count as oldest. Merged rows are stored with an extra column, `origin`. From then on the converter leaves
     the rewritten days alone.
     """
-    table = _with_origin(zone)
+    zone.finish_appends()
     journals = f"{zone.meta_root}/merges"
     earlier = StorePath(zone.spark, journals).child_names()
     if earlier:
@@ -59,7 +59,7 @@ def merge_raw_events(
 
     last_no = int(earlier[-1].rpartition("-")[2]) if earlier else 0
     journal = f"{journals}/{numbered_batch('merge', last_no + 1)}"
-    _stage(journal, table, materialize(_changes(newest, table.read())))
+    _stage(journal, zone, materialize(_changes(newest, _with_origin(zone).read())))
     return _apply(journal, zone)
 
 
@@ -100,11 +100,14 @@ def _changes(newest: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _stage(journal: str, table: DayTable, changes: DataFrame) -> None:
+def _stage(journal: str, zone: ProcessedZone, changes: DataFrame) -> None:
     if changes.isEmpty():
         return
     changes.select(F.explode("days").alias("folder_day")).distinct().write.parquet(f"{journal}/days")
-    touched = table.read(_staged_days(journal, table))
+    table = _with_origin(zone)
+    days = _staged_days(journal, table)
+    zone.protect(days)
+    touched = table.read(days)
     kept = lookup_join(touched, changes.select("event_id"), ["event_id"], "left_anti")
     kept.unionByName(changes.drop("days")).write.parquet(f"{journal}/rows")
     StorePath(table.spark, f"{journal}/{_STAGED}").touch()
@@ -116,7 +119,6 @@ def _apply(journal: str, zone: ProcessedZone) -> list[date]:
     if _STAGED not in markers or _APPLIED in markers:
         return []
     days = _staged_days(journal, table)
-    zone.protect(days)
     table.copy_days(table.spark.read.parquet(f"{journal}/rows"), days)
     StorePath(table.spark, f"{journal}/{_APPLIED}").touch()
     return days

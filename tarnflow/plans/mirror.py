@@ -4,23 +4,27 @@ In strict mode a refused copy fails the job. Otherwise it is reported in the `er
 """
 
 import logging
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import key_day
+from tarnflow.functions.keys import in_days, key_day
 from tarnflow.operators.joins import lookup_join
 from tarnflow.scratch import materialize, materialize_measured
 from tarnflow.service_log import log_event
-from tarnflow.sources.batch_table import BatchTable, numbered_batch
+from tarnflow.sources.batch_table import BatchTable, unique_batch
 from tarnflow.sources.day_table import DayTable
-from tarnflow.sources.listing import list_files
-from tarnflow.sources.objects import copy_objects, write_line_objects
+from tarnflow.sources.filesystem import STORE_ERRORS
+from tarnflow.sources.objects import copy_objects, list_objects, with_checksums, write_line_objects
+
+_VERSION = ["object_key", "size_bytes", "modified_ns"]
+_CHECKSUM = "object_key string, size_bytes bigint, modified_ns bigint, checksum string"
 
 
 def compare_listings(local: DataFrame, bucket: DataFrame) -> DataFrame:
-    """The `status` of each `object_key` in either listing. Checksums count only where both are known."""
+    """Each `object_key` with its `local` and `bucket` entry and a `status`. Checksums count where both are known."""
 
     def side(listing: DataFrame, name: str) -> DataFrame:
         return listing.select("object_key", F.struct("size_bytes", "checksum").alias(name))
@@ -35,51 +39,104 @@ def compare_listings(local: DataFrame, bucket: DataFrame) -> DataFrame:
         .otherwise("in_sync")
     )
     both = side(local, "local").join(side(bucket, "bucket"), "object_key", "full")
-    return both.select("object_key", status.alias("status"))
+    return both.withColumn("status", status)
 
 
 def mirror_lines(
     local: DataFrame, bucket: DataFrame, lines: DataFrame, bucket_root: str, strict: bool = True
 ) -> DataFrame:
     """Mirror a zone that is held as listings and a table of lines. Returns what was done for each key."""
-    plan = materialize(compare_listings(local, bucket))
+    plan, due_bytes = _plan(local, bucket)
     is_empty_file = (F.col("size_bytes") == 0) & ~F.col("object_key").endswith("/")
     empty_files = local.where(is_empty_file).select("object_key", F.lit(0).alias("line_no"))
     content = lines.unionByName(empty_files, allowMissingColumns=True)
     due_lines = lookup_join(content, _due(plan), ["object_key"], "left_semi")
-    return _report(plan, write_line_objects(due_lines, bucket_root, strict))
+    return _report(plan, write_line_objects(due_lines, bucket_root, strict, due_bytes))
 
 
 def mirror_folder(spark: SparkSession, source_root: str, bucket_root: str, strict: bool = True) -> DataFrame:
-    """Mirror files that keep their names, such as those of committed raw batches, told apart by key and size."""
-    local, bucket = (
-        list_files(spark, root).withColumn("checksum", F.lit(None).cast("string"))
-        for root in (source_root, bucket_root)
-    )
-    plan = materialize(compare_listings(local, bucket))
-    return _report(plan, copy_objects(_due(plan), source_root, bucket_root, strict))
+    """Mirror files that keep their names, such as those of the raw zone, told apart by size and checksum."""
+    plan, due_bytes = _compare_folders(spark, source_root, bucket_root)
+    return _report(plan, copy_objects(_due(plan), source_root, bucket_root, strict, due_bytes))
 
 
 def mirror_days(source: DayTable, bucket_root: str) -> list[date]:
-    """Mirror a Parquet table by whole days, and return those that were copied.
+    """Make the bucket's days hold the rows of a Parquet table's, and return those that had to be written.
 
-    A rebuilt day has new file names, so copying files would leave its old rows beside the new ones. Instead a day
-    is replaced whenever its listing differs from the one that the last complete run recorded.
+    Files are copied under their own keys, unless the bucket's day has files that the table has not, as after a
+    rebuild. Copies would then double its rows, so the day is compared by content and replaced if it differs.
     """
-    record = BatchTable(source.spark, f"{bucket_root}/_meta/mirrored", "folder_day date, listing bigint")
-    files = list_files(source.spark, source.root).withColumn("folder_day", key_day(F.col("object_key"), "", ".+"))
-    fingerprint = F.bit_xor(F.xxhash64("object_key", "size_bytes", "modified_at")).alias("listing")
-    listings = materialize(files.dropna(subset=["folder_day"]).groupBy("folder_day").agg(fingerprint))
-    changed = listings.join(record.read(record.batch_ids()[-1:]), listings.columns, "left_anti")
-    days = sorted(row.folder_day for row in changed.collect())
-    if days:
-        DayTable(source.spark, bucket_root, source.schema).copy_days(source.read(days), days)
-        record.write(listings, numbered_batch("run", record.next_batch_no()))
-    return days
+    bucket = DayTable(source.spark, bucket_root, source.schema)
+    plan, due_bytes = _compare_folders(source.spark, source.root, bucket_root)
+    files = plan.withColumn("folder_day", key_day(F.col("object_key"), "", ".+")).dropna(subset=["folder_day"])
+    states = files.groupBy("folder_day").agg(
+        F.bit_xor(F.xxhash64("object_key", "local", "bucket")).alias("listings"),
+        F.bool_or(_is_due()).alias("due"),
+        F.bool_or(F.col("status") == "bucket_only").alias("surplus"),
+        F.count("local").alias("own_files"),
+    )
+    known_equal = BatchTable(source.spark, f"{bucket_root}/_meta/equal_days", "folder_day date, listings bigint")
+    unknown = materialize(states.join(known_equal.read(), ["folder_day", "listings"], "left_anti"))
+    days = sorted(unknown.where(F.col("own_files") > 0).collect())
+
+    copied = [day.folder_day for day in days if day.due and not day.surplus]
+    if copied:
+        materialize(copy_objects(_due(files.where(in_days(copied))), source.root, bucket_root, True, due_bytes))
+    replaced = doubtful = [day.folder_day for day in days if day.surplus]
+    if doubtful:
+        compared = compare_days(source.read(doubtful), bucket.read(doubtful))
+        replaced = [day.folder_day for day in compared.where(~F.col("identical")).collect()]
+        bucket.copy_days(source.read(replaced), replaced)
+        known_equal.write(unknown.where(in_days(set(doubtful).difference(replaced))), unique_batch("run"))
+    return sorted(copied + replaced)
+
+
+def compare_days(source: DataFrame, mirrored: DataFrame) -> DataFrame:
+    """For each `folder_day`: its `source_rows` and `mirrored_rows`, and whether they are `identical` by checksum."""
+    side = F.col("side")
+    checksum = F.sum(side * F.xxhash64(*source.columns).cast("decimal(19, 0)"))
+    return (
+        source.withColumn("side", F.lit(1))
+        .unionByName(mirrored.withColumn("side", F.lit(-1)))
+        .groupBy("folder_day")
+        .agg(
+            F.count_if(side > 0).alias("source_rows"),
+            F.count_if(side < 0).alias("mirrored_rows"),
+            (checksum == 0).alias("identical"),
+        )
+    )
+
+
+def _compare_folders(spark: SparkSession, source_root: str, bucket_root: str) -> tuple[DataFrame, int]:
+    roots = {"local": source_root, "bucket": bucket_root}
+    records = {side: BatchTable(spark, f"{bucket_root}/_meta/checksums/{side}", _CHECKSUM) for side in roots}
+    return _plan(*[_checksummed_listing(root, records[side]) for side, root in roots.items()])
+
+
+def _checksummed_listing(root: str, record: BatchTable) -> DataFrame:
+    """A file is read only if the record has no checksum for its size and time. The record merely saves work."""
+    listing = list_objects(record.spark, root).join(record.read().drop("batch_id").distinct(), _VERSION, "left")
+    unread = F.col("checksum").isNull()
+    listing, unread_bytes = materialize_measured(listing, F.sum(F.when(unread, F.col("size_bytes") + 1)))
+    if not unread_bytes:
+        return listing
+    read = materialize(with_checksums(listing.where(unread).drop("checksum"), root, unread_bytes))
+    with suppress(*STORE_ERRORS):
+        record.write(read.hint("rebalance"), unique_batch("run"))
+    return listing.where(~unread).unionByName(read)
+
+
+def _plan(local: DataFrame, bucket: DataFrame) -> tuple[DataFrame, int]:
+    """The compared listings, and the bytes that are due."""
+    return materialize_measured(compare_listings(local, bucket), F.sum(F.when(_is_due(), F.col("local.size_bytes"))))
+
+
+def _is_due() -> Column:
+    return F.col("status").isin("missing", "differs")
 
 
 def _due(plan: DataFrame) -> DataFrame:
-    return plan.where(F.col("status").isin("missing", "differs")).select("object_key")
+    return plan.where(_is_due()).select("object_key")
 
 
 def _report(plan: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -87,4 +144,4 @@ def _report(plan: DataFrame, receipts: DataFrame) -> DataFrame:
     receipts, refused = materialize_measured(receipts, F.count("error"))
     if refused:
         log_event("mirror_failed", logging.WARNING, files=refused)
-    return plan.join(receipts, "object_key", "left").fillna(0, ["copied_lines", "copied_bytes"])
+    return plan.drop("local", "bucket").join(receipts, "object_key", "left").fillna(0, ["copied_lines", "copied_bytes"])

@@ -19,14 +19,15 @@ from tarnflow.operators.ordered import id_block, with_row_no
 from tarnflow.retry import SEND_RETRIES, RetryPolicy
 from tarnflow.schemas import POSITION
 from tarnflow.scratch import materialize, materialize_measured, stage_table
-from tarnflow.service_log import log_event
+from tarnflow.service_log import log_event, topic_list
 from tarnflow.sources.batch_table import unique_batch
 from tarnflow.sources.dead_letters import LetterSink
-from tarnflow.sources.filesystem import STORE_ERRORS, refusal_text
+from tarnflow.sources.filesystem import STORE_ERRORS, no_rows, refusal_text
 from tarnflow.sources.topics import DEFAULT_TOPIC, Topics
 
 SEND_BATCH_SIZE = 100
 SEND_BATCH = ["topic", "batch_no"]
+LETTERED_EVENT = "letter_id bigint, element_no int, outbox_id bigint"
 
 # The error text that readers of the dead-letter topic expect in a producer's letter.
 SEND_ERROR = "Failed to send to main topic after retries"
@@ -43,9 +44,13 @@ class Backfill(NamedTuple):
 
 @dataclass(frozen=True)
 class SendReport:
-    """What became of each batch: its `first_outbox_id`, `events`, `tries` and `status`."""
+    """What became of each batch: its `first_outbox_id`, `events`, `tries` and `status`.
+
+    `refused` has the `outbox_id` of each dead-lettered event, with its `letter_id` and its `element_no` there.
+    """
 
     batches: DataFrame
+    refused: DataFrame
 
     def counters(self) -> dict[str, int]:
         """The run's totals. Each batch that failed for good is one dead letter."""
@@ -73,16 +78,13 @@ def publish_outbox(outbox: DataFrame, target: Topics, topic: str | None = None)
     Returns the number sent.
     """
     messages = encode_messages(outbox).withColumnRenamed("outbox_id", "sequence_no")
-    sent = target.publish(messages.withColumn("topic", F.lit(topic)) if topic else messages)
+    sent = target.publish(messages.withColumn("topic", F.lit(topic)) if topic else messages).sent
     log_event("send_ok", event_count=sent)
     return sent
 
 
 def delivery_log(messages: DataFrame) -> DataFrame:
-    """Where and when the broker put each published event, as a `delivery_acks` table.
-
-    Spark's writers hand back no acknowledgements, so the log is made from the messages as they are read back.
-    """
+    """Where and when the broker put each published message, as a `delivery_acks` table."""
     parsed = parse_messages(messages, {"event_id": "string"})
     return parsed.select(*POSITION, field("event_id").alias("event_id"), F.col("appended_at").alias("acked_at"))
 
@@ -97,21 +99,26 @@ def backfill_topic(events: DataFrame, target: Topics, topic: str = DEFAULT_TOPIC
             "event_time": format_instant(F.col("event_timestamp")),
         }
     )
-    result = Backfill(sent=target.publish(encode_messages(messages)), skipped=events.where(~timed).count())
+    result = Backfill(sent=target.publish(encode_messages(messages)).sent, skipped=events.where(~timed).count())
     log_event("send_ok", event_count=result.sent, skipped_without_time=result.skipped)
     return result
 
 
-def sender_to(target: Topics) -> BatchSender:
-    """A sender for `publish_in_batches`. A failed write does not tell what arrived, so all batches are refused."""
+def sender_to(target: Topics, on_delivery: Callable[[DataFrame], None] | None = None) -> BatchSender:
+    """A sender for `publish_in_batches`. A failed write does not tell what arrived, so all batches are refused.
+
+    `on_delivery` gets the `delivery_log` of what was published.
+    """
 
     def send(messages: DataFrame) -> DataFrame:
         batches = messages.select(*SEND_BATCH).distinct()
         try:
-            target.publish(messages)
+            published = target.publish(messages)
         except STORE_ERRORS as failure:
             log_event("broker_refused", logging.WARNING, error=refusal_text(failure))
             return batches
+        if on_delivery:
+            on_delivery(delivery_log(published.messages))
         return batches.limit(0)
 
     return send
@@ -131,20 +138,22 @@ def publish_in_batches(
     however many batches there are.
     """
     pending = batched = stage_table(_cut_into_batches(outbox, batch_size), "send-batches")
-    refusals = []
+    refusals, lettered = [], no_rows(outbox.sparkSession, LETTERED_EVENT)
     for attempt in retries.attempts():
         refused = Lookup(send(pending).select(*SEND_BATCH))
         if refused.is_empty():
             break
         refusals.append(refused.rows)
         pending, events = materialize_measured(refused.join(pending, SEND_BATCH, "left_semi"), F.count("*"))
-        log_event("send_failed", logging.WARNING, attempt=attempt, event_count=events)
+        log_event("send_failed", logging.WARNING, attempt=attempt, event_count=events, topic=topic_list(refused.rows))
     else:
         log_event("send_gave_up", logging.ERROR, event_count=events)
-        dead_letters.write(_producer_letters(pending), unique_batch("send"))
+        letters = materialize(_producer_letters(pending))
+        dead_letters.write(letters, unique_batch("send"))
+        lettered = letters.select("letter_id", F.posexplode("sequence_nos").alias("element_no", "outbox_id"))
         log_event("send_dead_letter", logging.WARNING, event_count=events)
 
-    report = SendReport(materialize(_batch_outcomes(batched, refusals, retries.tries)))
+    report = SendReport(materialize(_batch_outcomes(batched, refusals, retries.tries)), lettered)
     counters = report.counters()
     if counters["events_sent"]:
         log_event("send_ok", event_count=counters["events_sent"], **counters)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from tarnflow.functions.times import utc_day
 from tarnflow.operators.decode import parse_messages, with_event_fields
 from tarnflow.operators.joins import Lookup, lookup_join
 from tarnflow.plans.compact import compact_zone
-from tarnflow.plans.convert import Days, convert
+from tarnflow.plans.convert import Days, convert, take_over
 from tarnflow.plans.dedup import rewrite_without_copies
+from tarnflow.plans.expire import RawExpiry
 from tarnflow.plans.merge import merge_raw_events, merged_events
-from tarnflow.plans.mirror import mirror_days, mirror_lines
+from tarnflow.plans.mirror import compare_days, mirror_days, mirror_lines
 from tarnflow.plans.publish import SEND_BATCH, BatchSender, backfill_topic, publish_in_batches, publish_outbox
 from tarnflow.plans.replay import refused_entries, replay_letters
 from tarnflow.plans.resume import ConsumerGroup
@@ -25,6 +27,7 @@ from tarnflow.schemas import PARTITION
 from tarnflow.scratch import materialize, scratch_folder
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.dead_letters import dead_letter_table
+from tarnflow.sources.filesystem import small_table
 from tarnflow.sources.listing import converted_days, in_store
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawTable, RawZone
@@ -139,7 +142,7 @@ def convert_raw_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     One row for each kept line, repeats included. `folder_day` is that of the line's file, whatever the event's time.
     """
     zone = ProcessedZone(spark, scratch_folder(spark, "processed"))
-    convert(RawTable(read_for_parsing(spark, data_dir, "raw_lines")), zone, Days.ALL)
+    convert(RawTable.read(spark, data_dir), zone, Days.ALL)
     return zone.events.read()
 
 
@@ -148,7 +151,7 @@ def convert_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A listed day is skipped even if newer raw files wait; `missed_late_events` shows what that costs.
     """
-    source = RawTable(read_for_parsing(spark, data_dir, "raw_lines"))
+    source = RawTable.read(spark, data_dir)
     zone = ProcessedZone(spark, scratch_folder(spark, "processed"))
     done = converted_days(read_table(spark, data_dir, "processed_objects"))
     run = convert(source, zone, Days.PENDING, skip_days=done)
@@ -174,7 +177,7 @@ def refresh_late_days(
 
     Each run rebuilds only the days that have new files, so the third writes nothing. Unlisted files count as late.
     """
-    lines = read_for_parsing(spark, data_dir, "raw_lines")
+    source = RawTable.read(spark, data_dir)
     listing = in_store(read_table(spark, data_dir, "raw_objects"), "local")
     early_keys = listing.where(F.col("modified_at") < first_run_at).select("object_key")
     zone = ProcessedZone(spark, scratch_folder(spark, "processed"))
@@ -182,11 +185,11 @@ def refresh_late_days(
     def rows_by_day(name: str) -> DataFrame:
         return zone.events.read().groupBy("folder_day").agg(F.count("*").alias(name))
 
-    convert(RawTable(lookup_join(lines, early_keys, ["object_key"], "left_semi")), zone)
+    convert(replace(source, rows=lookup_join(source.rows, early_keys, ["object_key"], "left_semi")), zone)
     rows_first = materialize(rows_by_day("rows_first"))
     is_late = F.col("run") >= zone.ledger.next_batch_no()
-    convert(RawTable(lines), zone)
-    convert(RawTable(lines), zone)
+    convert(source, zone)
+    convert(source, zone)
 
     files = zone.ledger.read().where(F.col("folder_day").isNotNull())
     return (
@@ -199,6 +202,54 @@ def refresh_late_days(
     )
 
 
+def convert_after_raw_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    first_run_at: datetime = datetime(2026, 1, 2, tzinfo=timezone.utc),
+    expired_before: datetime = datetime(2025, 12, 30, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Take over an existing Parquet zone, keep adding late files while old ones expire, and read the zone back.
+
+    The first run sees the files of `first_run_at`. The other two see all files but the expired. No stored row changes,
+    and nothing is merged by id.
+    """
+    source = RawTable.read(spark, data_dir)
+    file_times = in_store(read_table(spark, data_dir, "raw_objects"), "local")
+    zone = ProcessedZone(spark, scratch_folder(spark, "processed"))
+    zone.events.copy_days(read_table(spark, data_dir, "lake_events"))
+    take_over(source, zone, file_times, read_table(spark, data_dir, "processed_objects"))
+
+    def seen(limit: datetime, how: str) -> RawTable:
+        older = file_times.where(F.col("modified_at") < limit).select("object_key")
+        return replace(source, rows=lookup_join(source.rows, older, ["object_key"], how))
+
+    for visible in (seen(first_run_at, "left_semi"), *[seen(expired_before, "left_anti")] * 2):
+        convert(visible, zone, Days.NEW)
+    return zone.events.read()
+
+
+def expire_raw_files(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 6, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Decide which raw files may go after seven days, because the processed zone provably holds their events.
+
+    One row for each file: skipped as no day file, recent, held for its missing lines, or expired.
+    """
+    source = RawTable.read(spark, data_dir)
+    file_times = in_store(read_table(spark, data_dir, "raw_objects"), "local")
+    expiry = RawExpiry(spark, scratch_folder(spark, "expiry"))
+    old = expiry.release(source, file_times, read_table(spark, data_dir, "lake_events"), as_of)
+    others = F.when(F.col("folder_day").isNull(), "skipped").otherwise("recent")
+    files = source.files().join(old, "object_key", "left")
+    return files.select(
+        "object_key",
+        F.coalesce("status", others).alias("status"),
+        F.col("size").alias("lines"),
+        "missing_lines",
+        F.zeroifnull("freed_bytes").alias("freed_bytes"),
+    )
+
+
 def upsert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw zone into a copy of the processed zone, and return every row with its origin.
 
@@ -208,7 +259,7 @@ def upsert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = ProcessedZone(spark, scratch_folder(spark, "merged"))
     zone.events.copy_days(read_table(spark, data_dir, "lake_events"))
     file_times = in_store(read_table(spark, data_dir, "raw_objects"), "local")
-    merge_raw_events(RawTable(read_for_parsing(spark, data_dir, "raw_lines")), file_times, zone)
+    merge_raw_events(RawTable.read(spark, data_dir), file_times, zone)
     return merged_events(zone)
 
 
@@ -244,17 +295,10 @@ def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = RawTable(read_table(spark, data_dir, "raw_lines"))
     target = RawZone(spark, scratch_folder(spark, "compacted"))
-    compact_zone(source, target)
-
-    before = source.files().groupBy("folder_day").agg(F.count("*").alias("files_before"))
-    after = target.files().groupBy("folder_day").agg(F.count("*").alias("files_after"), F.sum("size").alias("bytes"))
-    content = (
-        target.lines()
-        .groupBy("folder_day")
-        .agg(F.count("*").alias("lines"), F.count_distinct("line_text").alias("distinct_lines"))
-    )
-    days = before.join(after, "folder_day").join(content, "folder_day")
-    return days.select("folder_day", "files_before", "files_after", "lines", "distinct_lines", "bytes")
+    days = compact_zone(source, target, measures=[F.count_distinct("line_text").alias("distinct_lines")])
+    counts = ("files_before", "files_after", "lines", "distinct_lines", "bytes")
+    schema = ", ".join(["folder_day date", *(f"{name} bigint" for name in counts)])
+    return small_table(spark, map(itemgetter("folder_day", *counts), days), schema)
 
 
 def mirror_to_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,19 +319,7 @@ def mirror_lake_days(spark: SparkSession, data_dir: str) -> DataFrame:
     zone, bucket = DayTable(spark, f"{folder}/processed"), DayTable(spark, f"{folder}/bucket")
     zone.copy_days(events)
     mirror_days(zone, bucket.root)
-
-    side = F.col("side")
-    checksum = F.sum(side * F.xxhash64(*events.columns).cast("decimal(19, 0)"))
-    return (
-        events.withColumn("side", F.lit(1))
-        .unionByName(bucket.read().withColumn("side", F.lit(-1)))
-        .groupBy("folder_day")
-        .agg(
-            F.count_if(side > 0).alias("source_rows"),
-            F.count_if(side < 0).alias("mirrored_rows"),
-            (checksum == 0).alias("identical"),
-        )
-    )
+    return compare_days(events, bucket.read())
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

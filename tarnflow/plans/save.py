@@ -8,6 +8,7 @@ from tarnflow.functions.keys import folder_name
 from tarnflow.functions.times import written_day
 from tarnflow.operators.documents import compute_once
 from tarnflow.schemas import WIRE_EVENT
+from tarnflow.scratch import materialize_measured
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.filesystem import StorePath, no_rows
 from tarnflow.sources.raw_zone import RawZone
@@ -28,13 +29,17 @@ def save_batches(events: DataFrame, zone: RawZone, quarantine: BatchTable) -> Da
     storable = F.col("folder_day").isNotNull()
     zone.write(lines.where(storable))
     quarantine.write(lines.where(~storable).withColumn("reason", F.lit("bad_timestamp")).hint("rebalance", "batch_id"))
-    return dated.groupBy("batch_id").agg(
+    results = dated.groupBy("batch_id").agg(
         F.when(F.bool_or(storable), "saved").otherwise("no-op").alias("status"),
         F.count_if(storable).alias("event_count"),
         F.count_if(~storable).alias("quarantined"),
         F.count_distinct("folder_day").alias("day_folders"),
         folder_name(F.min_by("folder_day", F.when(storable, F.col("outbox_id")))).alias("first_folder"),
     )
+    results, no_ops = materialize_measured(results, F.count_if(F.col("status") == "no-op"))
+    for batch in results.where(F.col("status") == "no-op").collect() if no_ops else ():
+        zone.write_empty(batch.batch_id)
+    return results
 
 
 def append_events(events: DataFrame, folder: str) -> None:

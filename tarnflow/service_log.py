@@ -19,6 +19,11 @@ def log_event(message: str, level: int = logging.INFO, **details: object) -> Non
     LOGGER.log(level, message, extra={"details": details})
 
 
+def topic_list(rows: DataFrame) -> str:
+    """The `topic` of a log record about these rows: the names of their topics, separated by commas."""
+    return ",".join(sorted(row.topic for row in rows.select("topic").distinct().collect()))
+
+
 class ServiceLogFormatter(logging.Formatter):
     """Formats the records of one process as JSON lines, with ids that rise and do not clash with others."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnflow.functions.keys import DAY_PARTS, day_folder, day_parts
+from tarnflow.functions.keys import ANY_DAY_FOLDER, DAY_PARTS, day_folder, day_parts
 from tarnflow.operators.layout import Layout, gather_thin_days, spread_by_day
 from tarnflow.schemas import CLEAN_EVENT
 from tarnflow.sources.filesystem import StorePath, no_rows, read_parquet_or_empty, replace_partitions
@@ -48,20 +48,24 @@ class DayTable:
     def add_batch(self, rows: DataFrame, batch_id: str, layout: Layout = spread_by_day) -> Written:
         """Add rows to their days under a batch_id= folder, which a replay replaces.
 
-        Spark expects one folder depth in a table, so feed a table either this way or by whole days.
+        This is for a stream's own history. Spark expects one folder depth in a table, so nothing else may write it.
         """
         return self._write(rows, layout, batch_id=batch_id)
 
-    def read(self, days: Iterable[date] | None = None, before: str | None = None) -> DataFrame:
+    def read(
+        self, days: Iterable[date] | None = None, before: str | None = None, only: str | None = None
+    ) -> DataFrame:
         """The rows with their `folder_day`. With `days`, the folders of other days are not even listed.
 
-        Of a table fed by batches, `before` leaves out one batch and all that follow it.
+        Of a table fed by batches, `before` leaves out one batch and all that follow it, and `only` all but one.
         """
         folders = None if days is None else [day_folder(day) for day in self._present(days)]
         levels = ", ".join(f"{level} string" for level in (*DAY_PARTS, "batch_id"))
         rows = read_parquet_or_empty(self.spark, self.root, f"{self.schema}, {levels}", folders)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
+        if only is not None:
+            rows = rows.where(F.col("batch_id") == only)
         return rows.select(*self._columns(), F.concat_ws("-", *DAY_PARTS).try_cast("date").alias("folder_day"))
 
     def read_range(self, first_day: date, last_day: date = date.max) -> DataFrame:
@@ -78,6 +82,10 @@ class DayTable:
                         found.append(date.fromisoformat(f"{year}-{month}-{day}"))
         return found
 
+    def file_keys(self) -> list[str]:
+        """The relative keys of the files that Spark wrote straight into day folders."""
+        return StorePath(self.spark, self.root).keys_like(f"{ANY_DAY_FOLDER}/part-*")
+
     def _present(self, days: Iterable[date]) -> list[date]:
         return [day for day in sorted(set(days)) if StorePath(self.spark, f"{self.root}/{day_folder(day)}").exists()]
 

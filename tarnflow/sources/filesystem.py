@@ -1,20 +1,36 @@
 """The few file-system calls that the DataFrame API lacks, made through Hadoop so that any store works."""
 
+import re
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from posixpath import dirname
+from typing import TypeVar
+
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # What a write raises when the store or the broker behind it refuses.
 STORE_ERRORS = (OSError, Py4JJavaError, PySparkException)
 
+PARALLEL_CALLS = 8
+
+_Item, _Result = TypeVar("_Item"), TypeVar("_Result")
+
 
 class StorePath:
     """A file or folder in any store that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._settings = spark._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = self._hadoop("fs.Path")
+        self._path = self._new_path(path)
         self._store = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
@@ -32,10 +48,55 @@ class StorePath:
         """The absolute, percent-encoded URI."""
         return self._store.makeQualified(self._path).toUri().toString().rstrip("/")
 
+    def setting(self, name: str) -> str | None:
+        """One of the Hadoop settings by which the store is reached."""
+        return self._settings.get(name)
+
     def child_names(self) -> list[str]:
         """The sorted names directly inside the folder, none if there is no such folder."""
-        children = self._store.listStatus(self._path) if self.exists() else []
-        return sorted(child.getPath().getName() for child in children)
+        return self._keys(self._store.listStatus(self._path)) if self.exists() else []
+
+    def keys_like(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, that match a glob pattern."""
+        return self._keys(self._store.globStatus(self._new_path(f"{literal_glob(self._path.toString())}/{pattern}")))
+
+    def size_and_time(self) -> tuple[int, int]:
+        """A file's bytes, and when it was modified in epoch milliseconds."""
+        status = self._store.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
+    def read_lines(self) -> list[str]:
+        """The lines of a small file, none if there is no such file."""
+        if not self.exists():
+            return []
+        stream = self._store.open(self._path)
+        try:
+            return stream.readAllBytes().decode().split("\n")[:-1]
+        finally:
+            stream.close()
+
+    def write_lines(self, lines: Iterable[object]) -> None:
+        """Make these lines the content of a small file."""
+        stream = self._store.create(self._path)
+        try:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+        finally:
+            stream.close()
+
+    def move_in(self, source_root: str, keys: Mapping[str, str]) -> None:
+        """Move finished files from another folder of the store to their keys in this one, over earlier versions."""
+        for folder in {dirname(key) for key in keys.values()}:
+            self._store.mkdirs(self._new_path(self._path, f"./{folder}"))
+        root = self._path.toString()
+
+        def move(source_key: str) -> None:
+            source, target = self._new_path(f"{source_root}/{source_key}"), self._new_path(f"{root}/{keys[source_key]}")
+            if self._store.isFile(target):
+                self._rename_over(source, target)
+            elif not self._store.rename(source, target):
+                raise OSError(f"The store refused to move {source_key} to {target.toString()}.")
+
+        in_parallel(move, keys)
 
     def partition_values(self, column: str) -> list[str]:
         """The sorted values of the column= folders directly inside the folder, as they are spelled there."""
@@ -52,6 +113,38 @@ class StorePath:
         self._store.mkdirs(self._path)
         self._store.deleteOnExit(self._path)
 
+    @contextmanager
+    def new_subfolder(self) -> Iterator[str]:
+        """A folder of a new name inside this one. It is removed after the block, but left to look at after an error."""
+        folder = self._new_path(self._path, uuid.uuid4().hex)
+        yield folder.toString()
+        self._store.delete(folder, True)
+
+    def _rename_over(self, source, target) -> None:
+        rename = self._hadoop("fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop("fs.FileContext").getFileContext(self._store.getUri(), self._settings)
+        context.rename(*map(self._store.makeQualified, (source, target)), options)
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
+    def _keys(self, statuses) -> list[str]:
+        prefix = f"{self._store.makeQualified(self._path).toString().rstrip('/')}/"
+        return sorted(status.getPath().toString().removeprefix(prefix) for status in statuses or ())
+
+
+def in_parallel(call: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
+    """Make one store call for each item, several at a time, since each mostly waits for its answer."""
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
 
 def refusal_text(failure: Exception) -> str:
     """The first line of the reason that a store gave."""
@@ -63,6 +156,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows from this process as a table that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)))
+
+
 def read_parquet_or_empty(spark: SparkSession, root: str, schema: str, folders: list[str] | None = None) -> DataFrame:
     """A Parquet table, which counts as empty until its first write. With `folders`, no others are even listed."""
     if folders == [] or not StorePath(spark, root).exists():

@@ -1,6 +1,7 @@
 """Topics on a Kafka cluster. Needs the spark-sql-kafka connector on the session's class path."""
 
 import json
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal
@@ -8,12 +9,14 @@ from typing import ClassVar, Literal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.sources.topics import DEFAULT_TOPIC, FolderTopics, Topics
+from tarnflow.sources.topics import DEFAULT_TOPIC, FolderTopics, Published, Topics
 
 SERVERS_SETTING = "spark.tarnflow.kafkaServers"
 SCHEME = "kafka://"
 BATCH_MESSAGES_PER_CORE = 1_000_000
 MIB = 1024 * 1024
+# How far the clock that stamps a message may run behind this process's.
+CLOCK_SLACK_MS = 5000
 
 # Client settings for acknowledged, compressed, idempotent writes and for committed-only reads.
 PRODUCER_SETTINGS = {
@@ -49,12 +52,17 @@ class KafkaTopics:
 
     may_repeat_positions: ClassVar[bool] = False
 
-    def publish(self, messages: DataFrame) -> int:
-        """Send messages at least once: the client's own retries are idempotent, but a repeated task is not."""
-        sent = Observation()
-        records = to_records(messages, self.keep_order).observe(sent, F.count("*").alias("messages"))
+    def publish(self, messages: DataFrame) -> Published:
+        """Send messages at least once: the client's own retries are idempotent, but a repeated task is not.
+
+        Spark's writer hands back no acknowledgements, so positions come from reading the topics' newest messages.
+        """
+        sent, since_ms = Observation(), time.time_ns() // 1_000_000 - CLOCK_SLACK_MS
+        totals = (F.count("*").alias("messages"), F.concat_ws(",", F.collect_set("topic")).alias("topics"))
+        records = to_records(messages, self.keep_order).observe(sent, *totals)
         records.write.format("kafka").options(**self.write_options()).mode("append").save()
-        return sent.get["messages"]
+        newest = self.spark.read.format("kafka").options(**self.tail_options(sent.get["topics"], since_ms)).load()
+        return Published(sent.get["messages"], from_records(newest).join(messages, ["topic", "msg_value"], "left_semi"))
 
     def read(self) -> DataFrame:
         """All committed messages that the topics still hold."""
@@ -73,6 +81,11 @@ class KafkaTopics:
         tasks = self.spark.sparkContext.defaultParallelism
         return self._options(CONSUMER_SETTINGS) | {"subscribe": ",".join(self.topics), "minPartitions": tasks}
 
+    def tail_options(self, topics: str, since_ms: int) -> dict[str, object]:
+        """The connector's options for reading what some topics, separated by commas, got since a time."""
+        since = {"startingTimestamp": since_ms, "startingOffsetsByTimestampStrategy": "latest"}
+        return self.read_options() | since | ({"subscribe": topics} if topics else {})
+
     def stream_options(self, batch_size: int | None = None) -> dict[str, object]:
         """The connector's options for `stream`."""
         batch_size = batch_size or BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism

@@ -1,28 +1,30 @@
 """Listings of stores, in which each file is known by its key relative to a root."""
 
 from collections.abc import Sequence
+from itertools import compress
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.keys import processed_file_day
-from tarnflow.sources.filesystem import StorePath
+from tarnflow.sources.filesystem import StorePath, in_parallel, literal_glob
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`object_key`, `size_bytes` and `modified_at` of the visible, non-empty files. No content is read."""
-    return scan_files(spark, root, "binaryFile").select(
+def list_files(spark: SparkSession, root: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """`object_key`, `size_bytes` and `modified_at` of the files that Spark reads: the visible, non-empty ones."""
+    return scan_files(spark, root, "binaryFile", keys).select(
         "object_key", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
     )
 
 
 def scan_files(
-    spark: SparkSession, root: str, file_format: str, folders: Sequence[str] | None = None, names: str = "*"
+    spark: SparkSession, root: str, file_format: str, keys: Sequence[str] | None = None, names: str = "*"
 ) -> DataFrame:
-    """Read the files with matching `names` under the root, or under some of its `folders`, with their `object_key`."""
-    paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
-    present = [path for path in paths if StorePath(spark, path).exists()]
+    """Read the files with matching `names` under the root, or only at or under some `keys`, with their `object_key`."""
+    paths = [root] if keys is None else [f"{root}/{key}" for key in keys]
+    exists = in_parallel(lambda path: StorePath(spark, path).exists(), paths)
+    present = [literal_glob(path) for path in compress(paths, exists)]
     rows = spark.read.load(present, file_format, recursiveFileLookup=True, pathGlobFilter=names, lineSep="\n")
 
     root_uri = urlsplit(StorePath(spark, root).uri())

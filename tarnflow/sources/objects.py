@@ -1,12 +1,13 @@
-"""Write objects under exact keys from the executors, which Spark's own writers cannot do.
+"""What Spark's own readers and writers cannot do with files: keep exact keys, and see empty and hidden ones.
 
-An object passes through its writer in pieces and is never held whole. It appears under its key only when complete,
-so a lost or repeated task leaves no torn copy. Stores are reached through PyArrow, with the executors' credentials.
+All of it runs on the executors. An object passes through in pieces and is never held whole. It appears under its key
+only when complete, so a lost or repeated task leaves no torn copy.
 """
 
-import sys
+import hashlib
+import io
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -14,17 +15,19 @@ from posixpath import dirname
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.functions.keys import DAY_PARTS, RAW_SUFFIX
 from tarnflow.scratch import materialize, scratch_folder
-from tarnflow.sources.filesystem import StorePath
+from tarnflow.session import ship_with_tasks
+from tarnflow.sources.filesystem import small_table
+from tarnflow.sources.stores import store_at
 
-# Tasks carry this module's functions with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
+BYTES_PER_TASK = 256 * 1024 * 1024
 LINES_PER_PART = 50_000
 PIECE_BYTES = 8 * 1024 * 1024
 _RECEIPT = "object_key string, copied_lines bigint, copied_bytes bigint, error string"
@@ -33,7 +36,66 @@ _RECEIPT_ARROW = pa.schema(
 )
 
 
-def write_line_objects(lines: DataFrame, root: str, strict: bool, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """`object_key`, `size_bytes` and `modified_ns` of a zone's files, empty ones too. Tasks list the day folders.
+
+    Names that start with `_` or `.` are bookkeeping and are left out, unless they are those of raw files.
+    """
+    store = store_at(spark, root)
+    files, top = store.open()
+    level, folders = [top], []
+    for _ in DAY_PARTS:
+        folders += [(folder, False) for folder in level]
+        level = [entry.path for folder in level for entry in _entries(files, folder) if not entry.is_file]
+    folders += [(folder, True) for folder in level]
+
+    def list_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_files, _ = store.open()
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            if found := list(_files_in(own_files, **folder)):
+                columns = zip(*[(entry.path[len(top) + 1 :], entry.size, entry.mtime_ns) for entry in found])
+                yield pa.record_batch(list(columns), ["object_key", "size_bytes", "modified_ns"])
+
+    listed = small_table(spark, folders, "folder string, deep boolean")
+    return listed.mapInArrow(list_task, "object_key string, size_bytes bigint, modified_ns bigint")
+
+
+def with_checksums(objects: DataFrame, root: str, total_bytes: int) -> DataFrame:
+    """Lazily read each `object_key`, and add the SHA-256 of its bytes as `checksum`."""
+    store = store_at(objects.sparkSession, root)
+
+    def checksum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = store.open()
+        for batch in batches:
+            checksums = [_checksum(files, f"{top}/{key}") for key in batch["object_key"].to_pylist()]
+            yield batch.append_column("checksum", pa.array(checksums, pa.string()))
+
+    schema = objects.withColumn("checksum", F.lit(None).cast("string")).schema
+    return _by_key(objects, total_bytes).mapInArrow(checksum_task, schema)
+
+
+def read_line_objects(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """`object_key`, `line_no` and `line_text` of files whose names make Spark's readers pass them over."""
+    store = store_at(spark, root)
+
+    def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = store.open()
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            with io.BufferedReader(files.open_input_stream(f"{top}/{key}", compression=None)) as stream:
+                first = 1
+                while lines := [line.removesuffix(b"\n") for line in stream.readlines(PIECE_BYTES)]:
+                    columns = [[key] * len(lines), range(first, first + len(lines)), lines]
+                    yield pa.record_batch(columns, ["object_key", "line_no", "line_text"])
+                    first += len(lines)
+
+    named = small_table(spark, zip(keys), "object_key string")
+    lines = named.mapInArrow(read_task, "object_key string, line_no bigint, line_text binary")
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def write_line_objects(
+    lines: DataFrame, root: str, strict: bool, total_bytes: int = 0, lines_per_part: int = LINES_PER_PART
+) -> DataFrame:
     """Lazily write the `line_text` of each `object_key` in `line_no` order. A null line makes an empty object.
 
     Gives one receipt for each object. A refused write fails the job if `strict`, and else sets `error`.
@@ -47,35 +109,57 @@ def write_line_objects(lines: DataFrame, root: str, strict: bool, lines_per_part
     parts_root = scratch_folder(lines.sparkSession, "parts")
     content, later_lines = lines.where(~is_later), lines.where(is_later)
     if not later_lines.isEmpty():
-        materialize(_write_in_order(later_lines.withColumn("object_key", part), parts_root, parts_root, strict=True))
+        staged = later_lines.withColumn("object_key", part)
+        materialize(_write_in_order(staged, parts_root, parts_root, strict=True, total_bytes=total_bytes))
         parts = later_lines.groupBy("object_key", part.alias("part")).agg(F.min("line_no").alias("line_no"))
         content = content.unionByName(parts, allowMissingColumns=True)
-    return _write_in_order(content, parts_root, root, strict)
+    return _write_in_order(content, parts_root, root, strict, total_bytes)
 
 
-def copy_objects(keys: DataFrame, source_root: str, target_root: str, strict: bool) -> DataFrame:
+def copy_objects(keys: DataFrame, source_root: str, target_root: str, strict: bool, total_bytes: int) -> DataFrame:
     """Lazily copy each `object_key` from one root to the other, with receipts as `write_line_objects` gives."""
     whole = {"line_no": F.lit(1), "line_text": F.lit(None).cast("string"), "part": F.col("object_key")}
-    return _write_in_order(keys.withColumns(whole), source_root, target_root, strict)
+    return _write_in_order(keys.withColumns(whole), source_root, target_root, strict, total_bytes)
 
 
-def _write_in_order(content: DataFrame, parts_root: str, root: str, strict: bool) -> DataFrame:
+def _write_in_order(content: DataFrame, parts_root: str, root: str, strict: bool, total_bytes: int) -> DataFrame:
     """Each row adds to its object either a `line_text` or the bytes of the `part` that it names."""
-    spark = content.sparkSession
-    uris = [StorePath(spark, folder).uri() for folder in (parts_root, root)]
+    stores = [store_at(content.sparkSession, folder) for folder in (parts_root, root)]
 
     def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, target = (FileSystem.from_uri(uri.replace("s3a://", "s3://", 1)) for uri in uris)
+        source, target = (store.open() for store in stores)
         for key, runs in groupby(_key_runs(batches), itemgetter(0)):
             yield _put(*target, key, _pieces(*source, runs), strict)
 
-    # A row that names a part is tiny but costly, so the number of tasks must not follow the shuffle's size.
-    tasks = spark.sparkContext.defaultParallelism
-    ordered = content.repartition(tasks, "object_key").sortWithinPartitions("object_key", "line_no")
+    ordered = _by_key(content, total_bytes).sortWithinPartitions("object_key", "line_no")
     data = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
     return ordered.select("object_key", data.alias("data"), "part").mapInArrow(write_task, _RECEIPT)
 
 
+def _by_key(rows: DataFrame, total_bytes: int) -> DataFrame:
+    """A row that names a file is tiny but costly, so the tasks follow the files' bytes and not the shuffle's size."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, total_bytes // BYTES_PER_TASK), "object_key")
+
+
+def _entries(files: FileSystem, folder: str) -> list[FileInfo]:
+    entries = files.get_file_info(FileSelector(folder, allow_not_found=True))
+    return [entry for entry in entries if entry.base_name[0] not in "_." or entry.base_name.endswith(RAW_SUFFIX)]
+
+
+def _files_in(files: FileSystem, folder: str, deep: bool) -> Iterator[FileInfo]:
+    for entry in _entries(files, folder):
+        if entry.is_file:
+            yield entry
+        elif deep:
+            yield from _files_in(files, entry.path, deep)
+
+
+def _checksum(files: FileSystem, path: str) -> str:
+    with files.open_input_stream(path, compression=None) as stream:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+
 def _key_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, list[str]]]:
     """For each run of equal keys within a batch: the key, its joined lines, and the parts that follow them."""
     for batch in batches:

@@ -1,49 +1,91 @@
 """The processed zone: cleaned events by day, with the bookkeeping that belongs to them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import PROCESSED_FILE, day_folder, in_days
+from tarnflow.functions.keys import PROCESSED_FILE, day_folder, key_day, processed_key, relative_raw_key
+from tarnflow.operators.layout import gather_thin_days
 from tarnflow.scratch import materialize
 from tarnflow.sources.batch_table import BatchTable, numbered_batch
 from tarnflow.sources.day_table import DayTable
-from tarnflow.sources.filesystem import StorePath
+from tarnflow.sources.filesystem import StorePath, in_parallel
+from tarnflow.sources.listing import list_files
+
+BAD_LINE = "object_key string, line_no bigint, reason string, line_text string"
+# The size that the ledger has for a file that a stream converts, however much it still grows.
+STREAMED = -1
 
-_BAD_LINE = "object_key string, line_no bigint, reason string, line_text string"
 _SEEN_FILE = "object_key string, size bigint, folder_day date, run int"
+_QUARANTINE, _LEDGER, _STAGED = "_meta/quarantine", "_meta/ledger", "_STAGED"
 
 
 class ProcessedZone:
     """The `events`, a `quarantine` of bad lines, and a `ledger` of the raw files that each run dealt with.
 
-    Bookkeeping lies under `_meta`, which Spark hides, so the root reads as a plain Parquet table.
+    Every writer puts its files straight into the day folders, and bookkeeping lies under `_meta`, which Spark hides.
+    So the root always reads as one plain Parquet table.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.meta_root = f"{root}/_meta"
         self.events = DayTable(spark, root)
-        self.quarantine = DayTable(spark, f"{self.meta_root}/quarantine", _BAD_LINE)
-        self.ledger = BatchTable(spark, f"{self.meta_root}/ledger", _SEEN_FILE)
+        self.quarantine = DayTable(spark, f"{root}/{_QUARANTINE}", BAD_LINE)
+        self.ledger = BatchTable(spark, f"{root}/{_LEDGER}", _SEEN_FILE)
+
+    def objects(self) -> DataFrame:
+        """The zone as a `processed_objects` table for the listing reports, in which a day's files count as one."""
+        day = key_day(F.col("object_key"), "", "[^/]+")
+        files = list_files(self.spark, self.events.root).where(day.isNotNull())
+        return files.groupBy(processed_key(day).alias("object_key")).agg(
+            F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at")
+        )
 
     def against_ledger(self, files: DataFrame) -> DataFrame:
         """Each raw file that is or was there: its `size` (null if gone), its `recorded` size, and if it `changed`."""
+        self.finish_appends()
+        described = [F.max(name).alias(name) for name in files.columns if name != "folder_day"]
+        recorded = F.col("recorded")
         return materialize(
             files.unionByName(self.ledger.read().withColumnRenamed("size", "recorded"), allowMissingColumns=True)
-            .groupBy("object_key", "folder_day")
-            .agg(F.max("size").alias("size"), F.max_by("recorded", "run").alias("recorded"))
-            .withColumn("changed", ~F.col("size").eqNullSafe(F.col("recorded")))
+            .groupBy(relative_raw_key(F.col("object_key")).alias("relative_key"), "folder_day")
+            .agg(*described, F.max_by("recorded", "run").alias("recorded"))
+            .withColumn("changed", ~F.col("size").eqNullSafe(recorded) & ~recorded.eqNullSafe(STREAMED))
         )
 
-    def record(self, files: DataFrame, days: Iterable[date], with_strays: bool = False) -> None:
-        """Enter in the ledger the changes that `against_ledger` found in these days, and if asked outside any day."""
+    def record(self, files: DataFrame, batch_id: str | None = None) -> None:
+        """Enter each file's `size` in the ledger, as the next run."""
+        run = self.ledger.next_batch_no()
+        self.ledger.write(files.withColumn("run", F.lit(run)), batch_id or numbered_batch("run", run))
+
+    def append(
+        self, events: DataFrame, bad_lines: DataFrame, files: DataFrame, batch_id: str | None = None
+    ) -> tuple[int, int]:
+        """Add events and bad lines to their days, record the files that they came from, and count the two.
+
+        Everything is written aside first and then moved in, the ledger's entry last. A stop before all is written
+        changes nothing. After a later one, the next writer completes the moves without needing the raw files.
+        """
         run = self.ledger.next_batch_no()
-        chosen = F.when(F.col("folder_day").isNull(), with_strays).otherwise(in_days(days))
-        dealt_with = files.where(F.col("changed") & chosen)
-        self.ledger.write(dealt_with.withColumn("run", F.lit(run)), numbered_batch("run", run))
+        with self._meta("appends").new_subfolder() as folder:
+            staged = ProcessedZone(self.spark, folder)
+            rows = staged.events.replace_days(events, layout=gather_thin_days).rows
+            quarantined = staged.quarantine.replace_days(bad_lines).rows
+            staged.ledger.write(files.withColumn("run", F.lit(run)), batch_id or numbered_batch("run", run))
+            staged._meta(_STAGED).touch()
+            self._move_in(staged)
+        return rows, quarantined
+
+    def finish_appends(self) -> None:
+        """Complete what a stopped `append` had fully written."""
+        for name in self._meta("appends").child_names():
+            staged = ProcessedZone(self.spark, f"{self.meta_root}/appends/{name}")
+            if staged._meta(_STAGED).exists():
+                self._move_in(staged)
 
     def skipped_files(self) -> DataFrame:
         """The raw files that were left out because their path names no day, with the `run` that met them."""
@@ -51,14 +93,39 @@ class ProcessedZone:
         return skipped.select("object_key", "run")
 
     def protect(self, days: Iterable[date]) -> None:
-        """Record that these days hold rows which their raw files would not give back."""
-        for day in days:
-            self._protection(day).touch()
+        """Record that these days were merged by id, so that converting their files again would undo or double rows."""
+        in_parallel(lambda day: self._meta(f"protected/{day}").touch(), days)
 
     def is_protected(self, day: date) -> bool:
-        """Whether a day is recorded as protected, or holds the single Parquet file of another converter."""
-        inherited = StorePath(self.spark, f"{self.events.root}/{day_folder(day)}/{PROCESSED_FILE}")
-        return inherited.exists() or self._protection(day).exists()
+        """Whether a day was merged by id."""
+        return self._meta(f"protected/{day}").exists()
+
+    def inherit(self, days: Iterable[date]) -> None:
+        """Record that these days hold another converter's rows, which their raw files may not give back."""
+        in_parallel(lambda day: self._meta(f"inherited/{day}").touch(), days)
+
+    def is_inherited(self, day: date) -> bool:
+        """Whether a day is recorded as inherited, or holds the single Parquet file of another converter."""
+        single_file = StorePath(self.spark, f"{self.events.root}/{day_folder(day)}/{PROCESSED_FILE}")
+        return single_file.exists() or self._meta(f"inherited/{day}").exists()
+
+    @contextmanager
+    def rebuilding(self, days: Iterable[date]) -> Iterator[None]:
+        """Unless the block comes to its end, the days stay among the `half_rebuilt_days`."""
+        others = self.half_rebuilt_days().difference(days)
+        self._meta("rebuilding").write_lines(others.union(days))
+        yield
+        self._meta("rebuilding").write_lines(others)
+
+    def half_rebuilt_days(self) -> set[date]:
+        """The days that may hold rows of files which the ledger does not know yet."""
+        return set(map(date.fromisoformat, self._meta("rebuilding").read_lines()))
+
+    def _move_in(self, staged: "ProcessedZone") -> None:
+        rows = [*staged.events.file_keys(), *(f"{_QUARANTINE}/{key}" for key in staged.quarantine.file_keys())]
+        entry = [f"{_LEDGER}/batch_id={batch_id}" for batch_id in staged.ledger.batch_ids()]
+        for keys in (rows, entry):
+            StorePath(self.spark, self.events.root).move_in(staged.events.root, dict(zip(keys, keys)))
 
-    def _protection(self, day: date) -> StorePath:
-        return StorePath(self.spark, f"{self.meta_root}/protected/{day.isoformat()}")
+    def _meta(self, key: str) -> StorePath:
+        return StorePath(self.spark, f"{self.meta_root}/{key}")

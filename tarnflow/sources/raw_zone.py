@@ -1,99 +1,225 @@
 """The raw zone: JSON lines in day folders, read either as files or from a table of their lines."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from typing import Protocol
+from itertools import groupby
+from posixpath import basename, dirname
+from typing import ClassVar, Protocol
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import DAY_PARTS, RAW_PREFIX, day_folder, day_parts, in_days, key_day, raw_file_day
+from tarnflow.functions import keys
+from tarnflow.functions.keys import RAW_PREFIX, RAW_SUFFIX, day_folder, in_days
 from tarnflow.operators.documents import compute_once
+from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.layout import spread_by_day
-from tarnflow.sources.filesystem import replace_partitions
+from tarnflow.sources.day_table import DayTable
+from tarnflow.sources.filesystem import StorePath, in_parallel, small_table
 from tarnflow.sources.listing import list_files, scan_files
+from tarnflow.sources.objects import read_line_objects
+from tarnflow.sources.tables import leaves_cores_idle, read_table, table_path
 
-# A day folder holds files that other writers named, and the batch folders written here.
+COMPACTED_BATCH = "compacted"
+
+# A day folder holds named files, and may hold batch folders that earlier versions of this library wrote.
 _DAY_FILE_NAME = r"[^/]*\.jsonl|batch_id=[^/]+/part-[^/]+"
+_ORIGIN = "object_key string, size bigint, source_key string, source_size bigint, segment int"
 
 
 class RawSource(Protocol):
-    """What the converter and the compactor need from a raw zone."""
+    """What the converter and the compactor need from a raw zone. `bytes_per_size` turns a file's size into bytes."""
+
+    bytes_per_size: ClassVar[int]
 
-    def files(self) -> DataFrame:
-        """`object_key`, `folder_day` (null unless it is a day file) and a `size` that grows with the file."""
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """`object_key`, `folder_day` (null unless it is a day file), a `size`, and the keys of the file's `parts`."""
+
+    def origins(self, files: DataFrame) -> DataFrame:
+        """Put the files that were compacted in the place of those they are now `stored_in`, marked `compacted`."""
 
     def lines(self, days: Sequence[date] | None = None) -> DataFrame:
         """`object_key`, `folder_day` and `line_text` from the day files of the given days, or of all."""
 
+    def lines_of(self, files: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The same from the `parts` of some files, which all lie in these days."""
+
     def numbered(self, lines: DataFrame, wanted: Column) -> DataFrame:
         """Pick from all the rows that `lines` returned, and give those picked their `line_no`."""
 
 
 def day_file_lines(lines: DataFrame) -> DataFrame:
     """The rows of a table of raw lines that lie in day files, with their `folder_day`."""
-    return _in_day_files(lines, raw_file_day(F.col("object_key")))
+    return _in_day_files(lines, keys.raw_file_day(F.col("object_key")))
+
+
+def compacted_batch() -> Column:
+    """The batch id under which a `segment` of a `folder_day` is stored."""
+    return F.concat_ws("-", F.lit(COMPACTED_BATCH), "folder_day", "segment")
 
 
 @dataclass(frozen=True)
 class RawTable:
-    """A raw zone that is held as rows of `object_key`, `line_no` and `line_text`."""
+    """A raw zone that is held as rows of `object_key`, `line_no` and `line_text`. A file's size is its lines.
+
+    With `deal_out`, the lines that are asked for are spread over all cores.
+    """
 
     rows: DataFrame
+    deal_out: bool = False
+
+    bytes_per_size: ClassVar[int] = 256
 
-    def files(self) -> DataFrame:
-        """The files, with their number of lines as `size`."""
-        files = self.rows.groupBy("object_key").agg(F.count("*").alias("size"))
-        return files.withColumn("folder_day", raw_file_day(F.col("object_key")))
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "RawTable":
+        """The `raw_lines` of a folder of exported tables."""
+        deal_out = leaves_cores_idle(spark, table_path(data_dir, "raw_lines"))
+        return cls(read_table(spark, data_dir, "raw_lines"), deal_out)
+
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The files, from a scan of the keys alone."""
+        key = F.col("object_key")
+        sizes = self._near(days).groupBy(key).agg(F.count("*").alias("size"))
+        files = sizes.withColumns({"folder_day": keys.raw_file_day(key), "parts": F.array(key)})
+        return files if days is None else files.where(in_days(days))
+
+    def origins(self, files: DataFrame) -> DataFrame:
+        """A table does not tell what was compacted, so every file is its own origin."""
+        return files.withColumns({"stored_in": F.col("object_key"), "compacted": _is_compacted()})
 
     def lines(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The lines of day files. Keys sort by day, so the scan can skip row groups outside the given days."""
-        if days is None:
-            return day_file_lines(self.rows)
-        first, last = (RAW_PREFIX + day_folder(pick(days, default=date.min)) for pick in (min, max))
-        return day_file_lines(self.rows.where(F.col("object_key").between(first, f"{last}~"))).where(in_days(days))
+        """The lines of day files."""
+        lines = self._day_lines(self._near(days))
+        return lines if days is None else lines.where(in_days(days))
+
+    def lines_of(self, files: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The lines of some files."""
+        return self._day_lines(lookup_join(self._near(days), _part_keys(files), ["object_key"], "left_semi"))
 
     def numbered(self, lines: DataFrame, wanted: Column) -> DataFrame:
         """The table holds the numbers already."""
         return lines.where(wanted)
 
+    def _near(self, days: Sequence[date] | None) -> DataFrame:
+        """Keys sort by day, so the scan can skip the row groups before and after the given days."""
+        if days is None:
+            return self.rows
+        first, last = (RAW_PREFIX + day_folder(pick(days, default=date.min)) for pick in (min, max))
+        return self.rows.where(F.col("object_key").between(first, f"{last}~"))
+
+    def _day_lines(self, rows: DataFrame) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return day_file_lines(rows.repartition(cores) if self.deal_out else rows)
+
 
 @dataclass(frozen=True)
 class RawZone:
-    """A raw zone in a file store. Its object keys are relative to `root`."""
+    """A raw zone in a file store. Its object keys are relative to `root`, and a file's size is its bytes.
+
+    A batch's lines of one day lie in `events_<batch>.jsonl`, with numbered parts beside it if several tasks wrote them.
+    """
 
     spark: SparkSession
     root: str
 
+    bytes_per_size: ClassVar[int] = 1
+
+    @property
+    def compactions(self) -> DayTable:
+        """For each file that was compacted into this zone: the file it was read from, and the `segment` it went to."""
+        return DayTable(self.spark, f"{self.root}/_meta/compactions", _ORIGIN)
+
     def write(self, lines: DataFrame) -> None:
-        """Store each `line_text` under its `folder_day` and `batch_id`. A replayed batch replaces itself."""
+        """Store each `line_text` under its `folder_day` and `batch_id`.
+
+        A batch that is written again takes the same keys. Those that it no longer needs are left without lines, so
+        that a corrected batch also replaces itself in any copy of the zone.
+        """
         self.write_as_partitioned(spread_by_day(lines.select("folder_day", "batch_id", "line_text")))
 
-    def write_as_partitioned(self, lines: DataFrame) -> None:
-        """Like `write`, for a caller that has decided which lines share a file."""
-        filed = lines.withColumns(day_parts(F.col("folder_day"))).select("line_text", *DAY_PARTS, "batch_id")
-        replace_partitions(filed, self.root, [*DAY_PARTS, "batch_id"], "text")
+    def write_as_partitioned(self, lines: DataFrame) -> list[str]:
+        """Like `write`, for a caller that has decided which lines share a file. Returns the files' keys."""
+        with StorePath(self.spark, f"{self.root}/_meta/staging").new_subfolder() as staging:
+            filed = lines.select("line_text", F.concat_ws("_", "folder_day", F.hex("batch_id")).alias("file"))
+            filed.write.partitionBy("file").text(staging)
+            moves, batches = {}, defaultdict(set)
+            for folder, staged_keys in groupby(StorePath(self.spark, staging).keys_like("file=*/part-*"), dirname):
+                day, _, batch_hex = folder.removeprefix("file=").partition("_")
+                batch_id = _in_file_name(bytes.fromhex(batch_hex).decode())
+                for part, staged_key in enumerate(staged_keys):
+                    moves[staged_key] = keys.raw_file_key(date.fromisoformat(day), batch_id, part)
+                    batches[batch_id].add(moves[staged_key])
+            unneeded = in_parallel(lambda batch_id: self._claim(batch_id, batches[batch_id]), batches)
+            StorePath(self.spark, self.root).move_in(staging, moves)
+            self._write_no_lines(set().union(*unneeded))
+        return list(moves.values())
 
-    def files(self) -> DataFrame:
-        """The non-empty files, with their bytes as `size`. No content is read.
+    def write_empty(self, batch_id: str) -> None:
+        """Store a batch that has no lines. That writes nothing, unless the batch had some before."""
+        self._write_no_lines(self._claim(_in_file_name(batch_id), set()))
 
-        The parts in a batch folder count as one file, because a replay writes the same lines under new names.
+    @contextmanager
+    def new_batches(self, progress_folder: str) -> Iterator[dict[str, list[str]]]:
+        """The keys of each batch written here that a reader has not dealt with. No day folder is listed.
+
+        Those that the block leaves in the mapping are then marked as done in the reader's `progress_folder`.
         """
-        parts = list_files(self.spark, self.root).withColumn("folder_day", _folder_day())
-        whole = F.regexp_replace("object_key", r"(/batch_id=[^/]+)/part-[^/]+\z", "$1").alias("object_key")
-        return parts.groupBy(whole, "folder_day").agg(F.sum("size_bytes").alias("size"))
+        done = StorePath(self.spark, progress_folder).child_names()
+        pending = sorted(set(self._batch_record("").child_names()).difference(done))
+        batches = dict(zip(pending, in_parallel(lambda batch_id: self._batch_record(batch_id).read_lines(), pending)))
+        yield batches
+        in_parallel(lambda batch_id: StorePath(self.spark, f"{progress_folder}/{batch_id}").touch(), batches)
+
+    def listing(self, days: Sequence[date] | None = None) -> DataFrame:
+        """`object_key`, `size_bytes` and `modified_at` of the non-empty files, also of day files with hidden names."""
+        listing = list_files(self.spark, self.root, _folders(days))
+        if hidden := self._hidden_keys(days):
+            found = [(key, *StorePath(self.spark, f"{self.root}/{key}").size_and_time()) for key in hidden]
+            table = small_table(self.spark, found, "key string, bytes bigint, time bigint").where(F.col("bytes") > 0)
+            listing = listing.union(table.withColumn("time", F.timestamp_millis("time")))
+        return listing
+
+    def objects(self, store_name: str = "local") -> DataFrame:
+        """The zone as a `raw_objects` table, which is what the listing reports take."""
+        key = F.concat(F.lit(RAW_PREFIX), "object_key")
+        described = {"object_key": key, "store_name": F.lit(store_name), "checksum": F.lit(None).cast("string")}
+        return self.listing().withColumns(described)
+
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The files, without reading any. Parts count as one, because a replay may share the lines out otherwise."""
+        return _whole_files(self.listing(days))
+
+    def files_at(self, object_keys: Sequence[str]) -> DataFrame:
+        """Like `files`, for keys that are known already."""
+        return _whole_files(list_files(self.spark, self.root, object_keys))
+
+    def origins(self, files: DataFrame) -> DataFrame:
+        """Compaction records what it read, so a ledger of converted files stays true when readers switch over."""
+        stored = files.withColumn("compacted", _is_compacted()).withColumnsRenamed({"object_key": "stored_in"})
+        name = F.concat(F.lit(f"/{keys.BATCH_FILE_PREFIX}"), compacted_batch(), F.lit(RAW_SUFFIX))
+        read = self.compactions.read().select(
+            F.concat(keys.folder_name(F.col("folder_day")), name).alias("stored_in"),
+            F.struct("object_key", "size").alias("origin"),
+        )
+        key, size = F.coalesce("origin.object_key", "stored_in"), F.coalesce("origin.size", "size")
+        return stored.join(read, "stored_in", "left").withColumns({"object_key": key, "size": size}).drop("origin")
 
     def lines(self, days: Sequence[date] | None = None) -> DataFrame:
         """The lines of day files. Large files are read in parallel, and only the given days are listed."""
-        folders = None if days is None else [day_folder(day) for day in days]
-        lines = scan_files(self.spark, self.root, "text", folders, "{*.jsonl,part-*}").select(
-            "object_key",
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_no"),
-        )
-        return _in_day_files(lines, _folder_day())
+        return self._read(_folders(days), self._hidden_keys(days))
+
+    def lines_of(self, files: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The lines of some files. Nothing is listed, but the keys pass through this process, as any scan's do."""
+        return self.lines_at([row.object_key for row in _part_keys(files).collect()])
+
+    def lines_at(self, object_keys: Sequence[str]) -> DataFrame:
+        """Like `lines`, for keys that are known already."""
+        hidden = {key for key in object_keys if basename(key).startswith(("_", "."))}
+        return self._read(sorted(set(object_keys) - hidden), sorted(hidden))
 
     def numbered(self, lines: DataFrame, wanted: Column) -> DataFrame:
         """Derive line numbers from scan order, in which the lines of one split of a file are consecutive."""
@@ -106,9 +232,68 @@ class RawZone:
         )
         return lines.where(wanted).join(splits, split).withColumn("line_no", F.col("scan_no") + F.col("shift"))
 
+    def _read(self, visible: Sequence[str] | None, hidden: Sequence[str]) -> DataFrame:
+        lines = scan_files(self.spark, self.root, "text", visible, "{*.jsonl,part-*}").select(
+            "object_key",
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("scan_no"),
+        )
+        if hidden:
+            passed_over = read_line_objects(self.spark, self.root, hidden)
+            lines = lines.union(passed_over.select("object_key", "line_text", F.lit(0), "line_no"))
+        return _in_day_files(lines, _folder_day())
+
+    def _hidden_keys(self, days: Sequence[date] | None) -> list[str]:
+        """The day files whose names start with `_` or `.`, which Spark's readers take for bookkeeping."""
+        root = StorePath(self.spark, self.root)
+        folders = [keys.ANY_DAY_FOLDER] if days is None else _folders(days)
+        found = in_parallel(lambda folder: root.keys_like(f"{folder}/{{[_.]*,}}{RAW_SUFFIX}"), folders)
+        return sorted(set().union(*found))
+
+    def _claim(self, batch_id: str, object_keys: set[str]) -> set[str]:
+        """Record a batch's keys before they appear. Returns those that only an earlier write of it used."""
+        record = self._batch_record(batch_id)
+        earlier = set(record.read_lines())
+        if not object_keys <= earlier:
+            record.write_lines(sorted(earlier | object_keys))
+        return earlier - object_keys
+
+    def _write_no_lines(self, object_keys: set[str]) -> None:
+        for key in object_keys:
+            StorePath(self.spark, f"{self.root}/{key}").write_lines([])
+
+    def _batch_record(self, batch_id: str) -> StorePath:
+        return StorePath(self.spark, f"{self.root}/_meta/batches/{batch_id}")
+
+
+def _in_file_name(batch_id: str) -> str:
+    if batch_id in ("", ".", ".."):
+        raise ValueError(f"{batch_id!r} cannot name a batch.")
+    return quote(batch_id, safe="")
+
+
+def _folders(days: Sequence[date] | None) -> list[str] | None:
+    return None if days is None else [day_folder(day) for day in days]
+
+
+def _whole_files(listing: DataFrame) -> DataFrame:
+    parts = listing.withColumn("folder_day", _folder_day()).withColumnRenamed("object_key", "part")
+    return parts.groupBy(keys.whole_file_key(F.col("part")).alias("object_key"), "folder_day").agg(
+        F.sum("size_bytes").alias("size"), F.collect_list("part").alias("parts")
+    )
+
+
+def _part_keys(files: DataFrame) -> DataFrame:
+    return files.select(F.explode("parts").alias("object_key"))
+
+
+def _is_compacted() -> Column:
+    return F.col("object_key").contains(f"/{keys.BATCH_FILE_PREFIX}{COMPACTED_BATCH}-")
+
 
 def _folder_day() -> Column:
-    return key_day(F.col("object_key"), "", _DAY_FILE_NAME)
+    return keys.key_day(F.col("object_key"), "", _DAY_FILE_NAME)
 
 
 def _in_day_files(lines: DataFrame, folder_day: Column) -> DataFrame:

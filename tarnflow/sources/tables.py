@@ -51,7 +51,12 @@ def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a single file whose few row groups would leave most cores idle. Any other table stays as it is."""
-    source = StorePath(rows.sparkSession, path)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source.is_file() and source.row_groups() < cores / 2 else rows
+    """Deal out the rows of a path that would leave most cores idle. Any other table stays as it is."""
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism) if leaves_cores_idle(spark, path) else rows
+
+
+def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a single file with too few row groups for half of the cores."""
+    source = StorePath(spark, path)
+    return source.is_file() and source.row_groups() < spark.sparkContext.defaultParallelism / 2

@@ -1,13 +1,15 @@
 """Topics, and a folder of Parquet files that stands in for a broker."""
 
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import scatter
+from tarnflow.operators.joins import lookup_join
 from tarnflow.schemas import PARTITION, POSITION
+from tarnflow.scratch import materialize_measured
 from tarnflow.sources.filesystem import StorePath, read_parquet_or_empty
 from tarnflow.sources.tables import stream_parquet
 
@@ -23,13 +25,20 @@ _STORED_MESSAGE = (
 _UNNAMED = {"topic": ""}
 
 
+class Published(NamedTuple):
+    """How many messages were sent, and lazily those messages with the positions and times that the broker gave."""
+
+    sent: int
+    messages: DataFrame
+
+
 class Topics(Protocol):
     """A place that messages are published to and streamed from."""
 
     may_repeat_positions: ClassVar[bool]
 
-    def publish(self, messages: DataFrame) -> int:
-        """Append rows of `topic`, `msg_key` and `msg_value`, each key's in `sequence_no` order. Count them."""
+    def publish(self, messages: DataFrame) -> Published:
+        """Append rows of `topic`, `msg_key` and `msg_value`, each key's in `sequence_no` order."""
 
     def read(self) -> DataFrame:
         """The messages that are there now, with their position, `appended_at`, `msg_key` and `msg_value`."""
@@ -51,39 +60,45 @@ class FolderTopics:
 
     may_repeat_positions: ClassVar[bool] = True
 
-    def publish(self, messages: DataFrame) -> int:
+    def publish(self, messages: DataFrame) -> Published:
         """Append messages to the partitions that their keys choose; those without a key go anywhere.
 
-        A busy partition is written by many tasks, each a range of the sequence. Offsets rise through those
-        ranges and leave gaps between them.
+        Each partition's offsets run from 0 without gaps. A busy partition is numbered and written by many tasks,
+        each a range of the sequence that starts where the ranges before it end.
         """
         key = F.col("msg_key")
         choice = F.when(key.isNull(), F.xxhash64("sequence_no")).otherwise(F.xxhash64(key))
-        sent = Observation()
-        placed = (
+        ordered, sent = materialize_measured(
             messages.select("topic", "sequence_no", "msg_key", "msg_value")
             .withColumn("partition_id", F.pmod(choice, F.lit(self.partitions)))
             .withColumn("tie", scatter("msg_value"))
             .repartitionByRange(*PARTITION, "sequence_no", "tie")
             .drop("tie")
             .sortWithinPartitions(*PARTITION, "sequence_no")
-            .withColumn("msg_offset", F.monotonically_increasing_id() + self._end_offset())
-            .withColumn("appended_at", F.current_timestamp())
-            .observe(sent, F.count("*").alias("messages"))
+            .withColumns({"range": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+            .withColumn("appended_at", F.current_timestamp()),
+            F.count("*"),
         )
+        placed = lookup_join(ordered, self._range_shifts(ordered), [*PARTITION, "range"])
+        placed = placed.withColumn("msg_offset", F.col("row") + F.col("shift")).drop("range", "row", "shift")
         placed.write.mode("append").partitionBy(*PARTITION).parquet(self.root)
-        return sent.get["messages"]
+        return Published(sent, placed)
 
-    def read(self) -> DataFrame:
-        """All messages that are there now, with the `sequence_no` that their publisher gave them."""
-        return read_parquet_or_empty(self.spark, self.root, _STORED_MESSAGE).fillna(_UNNAMED)
+    def read(self, files: list[str] | None = None) -> DataFrame:
+        """All messages, or those of some files under the root, with the `sequence_no` that their publisher gave."""
+        if files and StorePath(self.spark, self.root).is_file():
+            files = None
+        return read_parquet_or_empty(self.spark, self.root, _STORED_MESSAGE, files).fillna(_UNNAMED)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """Stream from the first message, `batch_size` files at a time."""
         messages = stream_parquet(self.spark, self.root, _STORED_MESSAGE, batch_size)
         return messages.fillna(_UNNAMED).select(*MESSAGE_COLUMNS)
 
-    def _end_offset(self) -> int:
-        if not StorePath(self.spark, self.root).child_names():
-            return 0
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+    def _range_shifts(self, ordered: DataFrame) -> DataFrame:
+        """What turns a `row` number into an offset, for each `range` of each partition."""
+        ends = self.read().groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end"))
+        ranges = ordered.groupBy(*PARTITION, "range").agg(F.count("*").alias("rows"), F.max("row").alias("last_row"))
+        range_end = F.zeroifnull("end") + F.sum("rows").over(Window.partitionBy(*PARTITION).orderBy("range"))
+        shift = (range_end - F.col("last_row") - 1).alias("shift")
+        return ranges.join(ends, list(PARTITION), "left").select(*PARTITION, "range", shift)

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from tarnflow.functions.times import period_no, utc_day
 from tarnflow.operators.joins import salted_join
 from tarnflow.sources.day_table import DayTable
-from tarnflow.sources.upsert_table import UpsertTable
 from tarnflow.streaming.job import StreamJob, read_once
 
 ACK_TIMEOUT_S = 30
 
 _SEND = ["outbox_id", "topic", "event_id", "queued_at"]
 _SLOT = ["topic", "event_id", "slot"]
-_ALERT = "outbox_id bigint, topic string, event_id string, queued_at timestamp"
+_ALERT = "outbox_id bigint, topic string, event_id string, queued_at timestamp, slot bigint, withdrawn boolean"
 _SLOTTED_ACK = "topic string, event_id string, slot bigint, acked_at timestamp"
 
 
@@ -27,12 +26,13 @@ class AckWatch:
     """Keeps an alert table under `root` from a stream of sends and a stream of acknowledgements.
 
     A send is entered once, when it arrives unconfirmed, and is withdrawn if its acknowledgement arrives later.
+    Alerts and acknowledgements lie in day folders, and a batch reads only those that its own rows can reach.
     """
 
     def __init__(self, sends: DataFrame, acks: DataFrame, root: str, timeout_s: int = ACK_TIMEOUT_S) -> None:
         self._timeout_s = timeout_s
         self._acks = DayTable(sends.sparkSession, f"{root}/acks", _SLOTTED_ACK)
-        self._alerts = UpsertTable(sends.sparkSession, f"{root}/alerts", _ALERT, ["outbox_id"])
+        self._alerts = DayTable(sends.sparkSession, f"{root}/alerts", _ALERT)
         both = (
             sends.select(*_SEND)
             .unionByName(acks.select("topic", "event_id", "acked_at"), allowMissingColumns=True)
@@ -42,35 +42,49 @@ class AckWatch:
 
     def unconfirmed(self) -> DataFrame:
         """The sends that stand unconfirmed, with the `deadline` after which a pager should go off."""
-        return self._alerts.read().withColumn("deadline", self._deadline())
+        return _standing(self._alerts.read()).withColumn("deadline", self._deadline())
 
     def _match_batch(self, batch: DataFrame, batch_id: str) -> None:
         new_sends = batch.where(F.col("acked_at").isNull()).select(*_SEND)
         new_acks = batch.where(F.col("acked_at").isNotNull()).select(
             "topic", "event_id", self._slot("acked_at"), "acked_at", utc_day("acked_at").alias("folder_day")
         )
-        acks = new_acks.unionByName(self._earlier_acks_near(new_sends, batch_id))
+        acks = new_acks.unionByName(self._earlier(self._acks, new_sends, F.col("queued_at"), batch_id))
         self._acks.add_batch(new_acks, batch_id)
 
-        standing = self._alerts.read(before=batch_id).withColumn("alerted", F.lit(True))
+        confirmable = self._earlier(self._alerts, new_acks, F.col("acked_at") - self._timeout(), batch_id)
+        standing = _standing(confirmable).withColumn("alerted", F.lit(True))
         sends = new_sends.withColumn("alerted", F.lit(False)).unionByName(standing).select("*", self._slot("queued_at"))
         confirmed = (F.col("last_in_slot") >= F.col("queued_at")) | (F.col("first_in_next") <= self._deadline())
         placed = salted_join(sends, _slot_bounds(acks), _SLOT, "left")
         checked = placed.withColumn("withdrawn", confirmed.eqNullSafe(True))
-        self._alerts.write(checked.where(F.col("withdrawn") == F.col("alerted")), batch_id)
+        changes = checked.where(F.col("withdrawn") == F.col("alerted"))
+        self._alerts.add_batch(changes.withColumn("folder_day", utc_day("queued_at")), batch_id)
 
-    def _earlier_acks_near(self, sends: DataFrame, batch_id: str) -> DataFrame:
-        """Only the days that the sends can reach are listed, and Parquet statistics skip their other slots."""
-        reach = F.explode(F.sequence(utc_day("queued_at"), utc_day(self._deadline())))
-        slot = period_no("queued_at", self._timeout_s)
-        days, first, last = sends.withColumn("day", reach).agg(F.collect_set("day"), F.min(slot), F.max(slot)).first()
-        return self._acks.read(days, before=batch_id).where(F.col("slot").between(first, F.lit(last) + 1))
+    def _earlier(self, history: DayTable, rows: DataFrame, since: Column, batch_id: str) -> DataFrame:
+        """What earlier batches stored within one timeout from each row's `since`.
+
+        Only the days that the rows reach are listed, and Parquet statistics skip their other slots.
+        """
+        ends = (since, since + self._timeout())
+        reach = rows.withColumn("day", F.explode(F.sequence(*map(utc_day, ends))))
+        first, last = (period_no(end, self._timeout_s) for end in ends)
+        days, first, last = reach.agg(F.collect_set("day"), F.min(first), F.max(last)).first()
+        return history.read(days, before=batch_id).where(F.col("slot").between(first, last))
 
     def _slot(self, time: str) -> Column:
         return period_no(time, self._timeout_s).alias("slot")
 
+    def _timeout(self) -> Column:
+        return F.make_dt_interval(secs=F.lit(self._timeout_s))
+
     def _deadline(self) -> Column:
-        return F.col("queued_at") + F.make_dt_interval(secs=F.lit(self._timeout_s))
+        return F.col("queued_at") + self._timeout()
+
+
+def _standing(alerts: DataFrame) -> DataFrame:
+    """The sends that were entered and not withdrawn."""
+    return alerts.groupBy(*_SEND).agg(F.bool_or("withdrawn").alias("gone")).where(~F.col("gone")).drop("gone")
 
 
 def _slot_bounds(acks: DataFrame) -> DataFrame:

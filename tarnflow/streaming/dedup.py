@@ -14,6 +14,7 @@ from tarnflow.sources.day_table import DayTable
 from tarnflow.streaming.job import StreamJob
 
 _WORD = [*PARTITION, "word_start"]
+_WORD_SCHEMA = "topic string, partition_id bigint, word_start bigint, bits bigint, doubled bigint"
 
 
 class SeenPositions:
@@ -23,26 +24,41 @@ class SeenPositions:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._words = DayTable(spark, root, "topic string, partition_id bigint, word_start bigint, bits bigint")
+        self._words = DayTable(spark, root, _WORD_SCHEMA)
 
     def drop_seen(self, messages: DataFrame, batch_id: str) -> DataFrame:
-        """Record the positions of a batch, and return the messages that no earlier batch held."""
-        day = utc_day("appended_at").alias("folder_day")
-        words = messages.groupBy(*PARTITION, word_start(), day).agg(F.bit_or(offset_bit()).alias("bits"))
-        earlier = self._words.read(self._words.add_batch(words, batch_id).days, before=batch_id)
-        if earlier.isEmpty():
-            return messages
+        """Record the positions of a batch, and return once each message that no earlier batch held.
+
+        Repeats are found in the narrow words, so the only payloads that are shuffled are those that came twice.
+        """
+        days = self._words.add_batch(_position_words(messages), batch_id).days
+        own = self._words.read(days, only=batch_id)
+        earlier = self._words.read(days, before=batch_id).select(*_WORD, "folder_day", F.col("bits").alias("earlier"))
         repeats = Lookup(
-            earlier.withColumnRenamed("bits", "earlier_bits")
-            .join(words, [*_WORD, "folder_day"])
+            own.join(earlier, [*_WORD, "folder_day"], "left")
+            .select(*_WORD, "doubled", F.col("bits").bitwiseAND(F.zeroifnull("earlier")).alias("seen"))
+            .where(F.col("doubled").bitwiseOR(F.col("seen")) != 0)
             .groupBy(*_WORD)
-            .agg(F.bit_or(F.col("bits").bitwiseAND(F.col("earlier_bits"))).alias("repeated"))
-            .where(F.col("repeated") != 0)
+            .agg(F.bit_or("doubled").alias("doubled"), F.bit_or("seen").alias("seen"))
         )
         if repeats.is_empty():
             return messages
-        placed = repeats.join(messages.select("*", word_start()), _WORD, "left")
-        return placed.where(F.zeroifnull("repeated").bitwiseAND(offset_bit()) == 0).select(*messages.columns)
+        is_seen, is_doubled = (F.zeroifnull(name).bitwiseAND(offset_bit()) != 0 for name in ("seen", "doubled"))
+        unseen = repeats.join(messages.select("*", word_start()), _WORD, "left").where(~is_seen)
+        single, doubled = (unseen.where(wanted).select(*messages.columns) for wanted in (~is_doubled, is_doubled))
+        return single.union(doubled.distinct())
+
+
+def _position_words(messages: DataFrame) -> DataFrame:
+    """The `bits` of the positions that occur, and those that may be `doubled`.
+
+    Positions that occur twice cancel out of the parity. If they do not explain all rows, the whole word is in doubt.
+    """
+    bits = F.bit_or(offset_bit())
+    twice = bits.bitwiseXOR(F.bit_xor(offset_bit()))
+    doubled = F.when(F.count("*") == F.bit_count(bits) + F.bit_count(twice), twice).otherwise(bits)
+    words = messages.groupBy(*PARTITION, word_start(), utc_day("appended_at").alias("folder_day"))
+    return words.agg(bits.alias("bits"), doubled.alias("doubled"))
 
 
 def first_arrivals(events: DataFrame, memory: str | None = None) -> DataFrame:

@@ -1,16 +1,19 @@
 """Tools for rehearsing recovery on recorded traffic: replay it in batches, and break things on purpose."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import scatter
 from tarnflow.scratch import scratch_folder
+from tarnflow.sources.dead_letters import DEFAULT_DEAD_LETTER_TOPIC
 from tarnflow.sources.filesystem import StorePath
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.tables import read_table, table_path
+from tarnflow.sources.topics import FolderTopics, Published
 from tarnflow.streaming.job import StreamJob
 
 
@@ -18,6 +21,17 @@ class PlannedCrash(RuntimeError):
     """The stop that a drill forces."""
 
 
+@dataclass(frozen=True)
+class TopicsInOutage(FolderTopics):
+    """Topics that refuse everything but dead letters."""
+
+    def publish(self, messages: DataFrame) -> Published:
+        """Publish dead letters, and fail as a broker would for any other message."""
+        if not messages.where(F.col("topic") != DEFAULT_DEAD_LETTER_TOPIC).isEmpty():
+            raise ConnectionError("The topics are down for a drill.")
+        return super().publish(messages)
+
+
 def in_batches(spark: SparkSession, data_dir: str, name: str, batches: int, *order: str) -> tuple[str, int]:
     """A path from which a table streams in about that many batches, and the files to read in each.
 

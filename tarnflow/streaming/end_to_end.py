@@ -1,12 +1,12 @@
 """Two ways to keep the Parquet zone current: scheduled runs from the topics, or a stream of raw lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarnflow.operators.clean import clean_lines, is_bad_line, is_kept
-from tarnflow.operators.layout import gather_thin_days
-from tarnflow.plans.convert import Conversion, Days, convert
+from tarnflow.plans.convert import Conversion, convert_new_batches
 from tarnflow.scratch import cached
-from tarnflow.sources.processed_zone import ProcessedZone
+from tarnflow.sources.processed_zone import STREAMED, ProcessedZone
 from tarnflow.sources.raw_zone import day_file_lines
 from tarnflow.sources.topics import Topics
 from tarnflow.streaming.ingest import RawIngest
@@ -16,18 +16,25 @@ from tarnflow.streaming.job import StreamJob
 def ingest_and_convert(
     source: Topics, ingest: RawIngest, processed: ProcessedZone, batch_size: int | None = None
 ) -> Conversion:
-    """Drain the topics into the raw zone, then rebuild the days that got new files. Meant for a scheduler."""
+    """Drain the topics into the raw zone, then convert just the new batches. Meant for a scheduler."""
     ingest.job(source, batch_size).drain()
-    return convert(ingest.zone, processed, Days.CHANGED)
+    return convert_new_batches(ingest.zone, processed)
 
 
 def clean_continuously(lines: DataFrame, processed: ProcessedZone) -> StreamJob:
-    """Clean a stream of raw lines as they land, adding each batch to the days of its files, however old."""
+    """Clean a stream of raw lines as they land, adding each batch to the days of its files, however old.
+
+    The files enter the ledger as the stream's, so the converter neither adds them again nor rebuilds their days.
+    """
 
     def store_batch(batch: DataFrame, batch_id: str) -> None:
+        zone = ProcessedZone(batch.sparkSession, processed.events.root)
+        zone.finish_appends()
+        if batch_id in zone.ledger.batch_ids():
+            return
         with cached(clean_lines(batch)) as cleaned:
-            processed.events.add_batch(cleaned.where(is_kept()), batch_id, gather_thin_days)
             refused = cleaned.where(is_bad_line()).withColumnRenamed("outcome", "reason")
-            processed.quarantine.add_batch(refused, batch_id)
+            files = cleaned.select("object_key", "folder_day", F.lit(STREAMED).alias("size")).distinct()
+            zone.append(cleaned.where(is_kept()), refused, files, batch_id)
 
     return StreamJob(day_file_lines(lines), store_batch, f"{processed.meta_root}/checkpoint")

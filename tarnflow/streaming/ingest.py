@@ -14,10 +14,11 @@ from tarnflow.functions.numbers import total
 from tarnflow.operators.decode import message_line, route_messages
 from tarnflow.operators.layout import DayCount, count_days, gather_thin_days
 from tarnflow.operators.letters import CONSUMER_LIST, build_letters
+from tarnflow.operators.offsets import as_commits
 from tarnflow.retry import SAVE_RETRIES, RetryPolicy
 from tarnflow.schemas import PARTITION, POSITION, RAW_WRITER_GROUP, TABLES
 from tarnflow.scratch import cached
-from tarnflow.service_log import log_event
+from tarnflow.service_log import log_event, topic_list
 from tarnflow.sources.batch_table import BatchTable, unique_batch
 from tarnflow.sources.dead_letters import LetterSink, dead_letter_table
 from tarnflow.sources.filesystem import STORE_ERRORS, refusal_text
@@ -72,6 +73,11 @@ class RawIngest:
         counters = ", ".join(f"{name} bigint" for name in _COUNTERS)
         return BatchTable(self.zone.spark, f"{self.state_root}/metrics", f"{counters}, seconds double")
 
+    @property
+    def commits(self) -> BatchTable:
+        """The group's position in every partition after each stored batch, as the lag and loss reports take it."""
+        return BatchTable(self.zone.spark, f"{self.state_root}/commits", TABLES["offset_commits"])
+
     def job(self, source: Topics, batch_size: int | None = None) -> StreamJob:
         """The stream from `source` into the zone. A position that the source delivers twice is stored once."""
         checkpoint = f"{self.state_root}/checkpoint"
@@ -87,18 +93,27 @@ class RawIngest:
         )
 
     def _store_batch(self, seen: SeenPositions | None, messages: DataFrame, batch_id: str) -> None:
-        """Decode a batch once, and write its lines, its rejects and its metrics. An empty one writes nothing."""
+        """Decode a batch once, and write its lines and rejects, then its commits. An empty one writes nothing."""
         started = time.monotonic()
         storable = F.col("reason").isNull()
-        with cached(route_messages(messages.distinct() if seen else messages)) as routed:
+        with cached(route_messages(messages)) as routed:
             fresh = seen.drop_seen(routed, batch_id) if seen else routed
             days = count_days(fresh)
             rejected = days.pop(None).rows if None in days else 0
             failed_tries = self._save(fresh.where(storable), days, batch_id, started) if days else 0
             if rejected:
                 self.quarantine.write(fresh.where(~storable).hint("rebalance"), batch_id)
-        if days or rejected:
-            self._record(batch_id, started, events=_events(days), rejected=rejected, failed_tries=failed_tries)
+            if days or rejected:
+                self._commit(routed, batch_id)
+                self._record(batch_id, started, events=_events(days), rejected=rejected, failed_tries=failed_tries)
+
+    def _commit(self, messages: DataFrame, batch_id: str) -> None:
+        """Positions are carried on from the stream's last batch, so a late message with a low offset rewinds none."""
+        stream = batch_id.rpartition("-")[0]
+        last = self.commits.read([earlier for earlier in self.commits.batch_ids(batch_id) if stream in earlier][-1:])
+        read = messages.select(*PARTITION, (F.col("msg_offset") + 1).alias("next_offset"))
+        positions = read.unionByName(last.select(*read.columns)).groupBy(*PARTITION)
+        self.commits.write(as_commits(positions.agg(F.max("next_offset").alias("next_offset")), self.group), batch_id)
 
     def _save(self, messages: DataFrame, days: Mapping[date, DayCount], batch_id: str, started: float) -> int:
         """Write the messages as lines, and return how many tries failed first."""
@@ -111,7 +126,7 @@ class RawIngest:
                 log("save_ok", attempt=attempt)
                 self._mirror(lines, batch_id)
                 return attempt - 1
-            log("save_failed", logging.ERROR, attempt=attempt, error=error)
+            log("save_failed", logging.ERROR, attempt=attempt, error=error, topic=topic_list(messages))
 
         with cached(self._letters(messages, batch_id, error)) as letters:
             (self.letter_sink or self.dead_letters).write(letters, batch_id)

@@ -12,13 +12,14 @@ from tarnflow.schemas import PARTITION
 from tarnflow.scratch import materialize
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.filesystem import StorePath
+from tarnflow.sources.listing import list_files
 from tarnflow.sources.topics import FolderTopics, Topics
 from tarnflow.streaming.job import StreamJob
 
 _COUNTS = ("events_processed", "rejected", "value_bytes")
 _TOPIC_METRICS = (
     "topic string, events_processed bigint, rejected bigint, value_bytes bigint, lag bigint, "
-    "counted_until timestamp, seconds double, events_per_s double"
+    "seconds double, events_per_s double"
 )
 _TAIL_COUNTS = (
     "topic string, partition_id bigint, received bigint, errors bigint, first_offset bigint, last_offset bigint"
@@ -31,6 +32,7 @@ class TopicMeter:
     def __init__(self, source: FolderTopics, root: str, batch_size: int | None = None) -> None:
         self._source = source
         self.metrics = BatchTable(source.spark, f"{root}/metrics", _TOPIC_METRICS)
+        self._counted = BatchTable(source.spark, f"{root}/counted_files", "object_key string")
         self.job = StreamJob(source.stream(batch_size), self._measure_batch, f"{root}/checkpoint")
 
     def totals(self) -> DataFrame:
@@ -66,8 +68,7 @@ class TopicMeter:
             .groupBy("topic")
             .agg(
                 *[total(name).alias(name) for name in _COUNTS],
-                F.greatest(total("lag"), F.lit(0)).alias("lag"),
-                F.max("counted_until").alias("counted_until"),
+                total("lag").alias("lag"),
                 F.lit(seconds).alias("seconds"),
                 (total("events_processed") / seconds).alias("events_per_s"),
             )
@@ -75,15 +76,15 @@ class TopicMeter:
         self.metrics.write(metrics, batch_id)
 
     def _backlog(self, batch_id: str) -> DataFrame:
-        """Parts of each topic's `lag` before a batch: what the last one left, and the rows of newer files.
+        """Parts of each topic's `lag` before a batch: what the last one left, and the rows of files that are new.
 
-        Files are chosen by the time of their writing, so each is counted once and never opened again.
+        Files are remembered by their keys, so each is counted once, whatever its time, and never opened again.
         """
-        left = self.metrics.read(self.metrics.batch_ids(before=batch_id)[-1:]).select("topic", "lag", "counted_until")
-        counted_us = left.agg(F.coalesce(F.max(F.unix_micros("counted_until")), F.lit(-1))).first()[0]
-        written_at = F.col("_metadata.file_modification_time")
-        newer = self._source.read().where(written_at > F.timestamp_micros(F.lit(counted_us)))
-        return left.union(newer.select("topic", F.lit(1), written_at))
+        left = self.metrics.read(self.metrics.batch_ids(before=batch_id)[-1:]).select("topic", "lag")
+        counted = self._counted.read().where(F.col("batch_id") < batch_id)
+        new = materialize(list_files(self._source.spark, self._source.root).join(counted, "object_key", "left_anti"))
+        self._counted.write(new, batch_id)
+        return left.union(self._source.read([file.object_key for file in new.collect()]).select("topic", F.lit(1)))
 
 
 class TopicTail:

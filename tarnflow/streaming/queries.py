@@ -2,18 +2,22 @@
 
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.events import is_purchase
-from tarnflow.functions.keys import DAY_PARTS, day_parts
+from tarnflow.functions.keys import DAY_PARTS, day_parts, in_days
 from tarnflow.functions.times import written_day
-from tarnflow.operators.decode import parse_lines, route_messages, with_event_fields
+from tarnflow.monitoring.delivery import delivery_audit
+from tarnflow.operators.decode import parse_lines, parse_messages, route_messages, with_event_fields
 from tarnflow.operators.letters import open_letters
 from tarnflow.plans.publish import publish_outbox
+from tarnflow.retry import SEND_RETRIES
 from tarnflow.schemas import POSITION, TABLES
-from tarnflow.scratch import scratch_folder
+from tarnflow.scratch import materialize, scratch_folder
+from tarnflow.sources.dead_letters import DEFAULT_DEAD_LETTER_TOPIC, DeadLetterTopic
 from tarnflow.sources.kafka import SERVERS_SETTING, KafkaTopics
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
@@ -30,10 +34,12 @@ from tarnflow.streaming.ack_timeouts import AckWatch
 from tarnflow.streaming.aggregates import minute_metrics, user_state
 from tarnflow.streaming.circuit_breaker import CircuitBreakers
 from tarnflow.streaming.dedup import UniqueEvents
-from tarnflow.streaming.drills import crash_before_commit, drain_until, in_batches, unwritable_zone
+from tarnflow.streaming.drills import TopicsInOutage, crash_before_commit, drain_until, in_batches, unwritable_zone
 from tarnflow.streaming.end_to_end import clean_continuously, ingest_and_convert
 from tarnflow.streaming.ingest import BatchNotStored, RawIngest, message_quarantine
 from tarnflow.streaming.meters import TopicMeter, TopicTail
+from tarnflow.streaming.publisher import OutboxPublisher
+from tarnflow.streaming.upkeep import Lake
 
 
 def ingest_topic_to_raw(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
@@ -120,6 +126,77 @@ def topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scheduled_lake_upkeep(
+    spark: SparkSession, data_dir: str, first_cycle_at: datetime = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Run three cycles of ingest, conversion, compaction and mirroring on one lake, and measure its days after each.
+
+    The first cycle gets the messages appended before `first_cycle_at`, the second the rest, and the third nothing.
+    """
+    topics = FolderTopics(spark, scratch_folder(spark, "topics"))
+    lake = Lake(spark, scratch_folder(spark, "lake"), scratch_folder(spark, "bucket"))
+    messages, early = read_table(spark, data_dir, "topic_messages"), F.col("appended_at") < first_cycle_at
+    reports = []
+    for cycle_no, arrived in enumerate((early, ~early, None), 1):
+        if arrived is not None:
+            messages.where(arrived).write.mode("append").parquet(topics.root)
+        changed = in_days(lake.run_cycle(topics).grown_days)
+        days = lake.day_totals().select(F.lit(cycle_no).alias("cycle_no"), "*", changed.alias("changed"))
+        reports.append(materialize(days))
+    return reduce(DataFrame.union, reports)
+
+
+def stream_publish_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    outage_start: datetime = datetime(2026, 1, 1, 14, tzinfo=timezone.utc),
+    outage_end: datetime = datetime(2026, 1, 1, 19, tzinfo=timezone.utc),
+    pause_s: float = 0.05,
+) -> DataFrame:
+    """Publish an outbox that fills before, during and after an outage, with a restart between; read it all back.
+
+    One row for each queued event, sent or dead-lettered. The pause is short because no real broker has to recover.
+    """
+    outbox, folder = scratch_folder(spark, "outbox"), scratch_folder(spark, "publisher")
+    topics, down = (kind(spark, f"{folder}/topics") for kind in (FolderTopics, TopicsInOutage))
+    queued_at = F.col("queued_at")
+    during = (queued_at >= outage_start) & (queued_at < outage_end)
+    for wave, broker in ((queued_at < outage_start, topics), (during, down), (queued_at >= outage_end, topics)):
+        read_table(spark, data_dir, "outbox_events").where(wave).write.mode("append").parquet(outbox)
+        retries = replace(SEND_RETRIES, pause_s=pause_s)
+        publisher = OutboxPublisher(spark, broker, DeadLetterTopic(broker), f"{folder}/state", retries=retries)
+        publisher.job(outbox).drain()
+    return _published_events(topics, publisher.refused.read())
+
+
+def publish_ingest_audit(
+    spark: SparkSession, data_dir: str, first_ingest_at: datetime = datetime(2026, 1, 2, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Audit a publisher and a consumer from their own delivery log and commits: while behind, and when caught up.
+
+    Only what was queued before `first_ingest_at` is ingested before the first audit.
+    """
+    outbox, topics = scratch_folder(spark, "outbox"), FolderTopics(spark, scratch_folder(spark, "topics"))
+    publisher = OutboxPublisher(spark, topics, DeadLetterTopic(topics), scratch_folder(spark, "publisher"))
+    ingest = _new_ingest(spark)
+
+    def publish(queued: Column) -> None:
+        read_table(spark, data_dir, "outbox_events").where(queued).write.mode("append").parquet(outbox)
+        publisher.job(outbox).drain()
+
+    def audit(audit_no: int) -> DataFrame:
+        stored = (ingest.commits.read(), ingest.zone.lines(), ingest.quarantine.read())
+        totals = delivery_audit(topics.read(), publisher.deliveries.read(), *stored)
+        return materialize(totals.select(F.lit(audit_no).alias("audit_no"), "*"))
+
+    publish(F.col("queued_at") < first_ingest_at)
+    ingest.job(topics).drain()
+    publish(F.col("queued_at") >= first_ingest_at)
+    behind = audit(1)
+    ingest.job(topics).drain()
+    return behind.union(audit(2))
+
+
 def live_broker_io(spark: SparkSession, data_dir: str, topic: str = "events-round-trip") -> DataFrame:
     """Publish the outbox to one topic, ingest that topic, and compare what was sent with what came back.
 
@@ -264,3 +341,24 @@ def _replayed_topics(spark: SparkSession, data_dir: str, batches: int) -> tuple[
 
 def _stored_events(zone: RawZone) -> DataFrame:
     return with_event_fields(parse_lines(zone.lines()))
+
+
+def _published_events(topics: FolderTopics, refused: DataFrame) -> DataFrame:
+    """The events in the topics' messages and letters. A letter is published with its id as `sequence_no`."""
+    messages = topics.read().withColumn("letter_id", F.col("sequence_no"))
+    is_letter = F.col("topic") == DEFAULT_DEAD_LETTER_TOPIC
+    sent = with_event_fields(parse_messages(messages.where(~is_letter))).select(
+        F.col("sequence_no").alias("outbox_id"),
+        F.lit("sent").alias("status"),
+        *POSITION,
+        "event_id",
+        "user_id",
+        "event_time",
+    )
+    letters = open_letters(messages.where(is_letter).withColumn("letter_body", F.col("msg_value").cast("string")))
+    elements = letters.select("letter_id", "document", F.posexplode("elements").alias("element_no", "event"))
+    fields = [F.try_variant_get("event", f"$.{name}", "string") for name in ("event_id", "user_id", "timestamp")]
+    lettered = elements.join(refused, ["letter_id", "element_no"]).select(
+        "outbox_id", F.lit("dead_lettered"), "document.producer_topic", F.lit(None), F.lit(None), *fields
+    )
+    return sent.union(lettered)

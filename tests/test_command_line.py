@@ -74,6 +74,16 @@ def test_saving_resuming_and_watching(spark, run, tmp_path):
     assert run("watch-breakers @logs @breakers") == {"open": 1}
 
 
+def test_producing_keeping_a_lake_auditing_and_expiring(spark, run, tmp_path):
+    land(table(spark, "outbox_events", [{"event_id": "a"}, {"event_id": "b", "event_time": "?"}]), tmp_path / "outbox")
+    assert run("produce @outbox @topics @producer")["events_sent"] == 2
+    cycle = run("upkeep @topics @lake @bucket")
+    assert (cycle["grown_days"], cycle["files"], cycle["days"]) == (["2026-01-01"], {"ok": 1}, {"current": 1})
+    (topic,) = run("audit @topics @producer @lake/landing @lake/state")["topics"]
+    assert list(topic.values()) == ["events", 2, 2, 0, 1, 1, 0]
+    assert run("expire @lake/landing @lake/data/processed/events --as-of 2999-01-01")["expired"] == 1
+
+
 def test_a_query_is_run_by_name(spark, run, sample_dir, tmp_path):
     run(f"query latency_percentiles {sample_dir} --output @result")
     assert values(spark.read.parquet(str(tmp_path / "result")), "worker_role") == ["consumer", "producer"]

@@ -12,7 +12,6 @@ from tarnflow.plans.merge import merge_days, merge_raw_events, merged_events
 from tarnflow.schemas import CLEAN_COLUMNS
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.day_table import DayTable
-from tarnflow.sources.listing import list_files
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.tables import read_table
@@ -34,7 +33,7 @@ def stop(*_):
 
 
 def merge(raw, zone):
-    return merge_raw_events(raw, list_files(raw.spark, raw.root), zone)
+    return merge_raw_events(raw, raw.listing(), zone)
 
 
 def files_of(zone, day):
@@ -72,7 +71,7 @@ def test_only_days_with_new_or_grown_files_are_rebuilt(raw, zone):
     assert convert(raw, zone) == Conversion()
 
 
-@pytest.mark.parametrize("which", [Days.CHANGED, Days.PENDING])
+@pytest.mark.parametrize("which", [Days.CHANGED, Days.PENDING, Days.NEW])
 def test_a_stop_before_the_ledger_is_written_leaves_the_day_due(monkeypatch, raw, zone, which):
     write_raw_file(raw.root, DAY_1, "events.jsonl", event("a"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -82,15 +81,16 @@ def test_a_stop_before_the_ledger_is_written_leaves_the_day_due(monkeypatch, raw
     assert values(zone.events.read(), "event_id") == ["a"]
 
 
-def test_a_long_backlog_is_recorded_step_by_step(monkeypatch, raw, zone):
-    monkeypatch.setattr("tarnflow.plans.convert.DAYS_PER_STEP", 2)
+@pytest.mark.parametrize("which", [Days.CHANGED, Days.NEW])
+def test_a_long_backlog_is_recorded_in_steps_of_bounded_bytes(monkeypatch, raw, zone, which):
+    monkeypatch.setattr("tarnflow.plans.convert.STEP_BYTES_PER_CORE", 100)
     for day in (DAY_1, DAY_2, DAY_3):
         write_raw_file(raw.root, day, "events.jsonl", event(), "{torn")
     write_raw_file(raw.root, DAY_3, "stray.tmp", event())
 
-    assert convert(raw, zone) == Conversion(days=(DAY_1, DAY_2, DAY_3), rows=3, quarantined=3, skipped_files=1)
-    assert values(zone.ledger.read(), "run") == [1, 1, 1, 2]
-    assert convert(raw, zone) == Conversion()
+    assert convert(raw, zone, which) == Conversion(days=(DAY_1, DAY_2, DAY_3), rows=3, quarantined=3, skipped_files=1)
+    assert dict(zone.ledger.read().select("folder_day", "run").collect()) == {None: 1, DAY_1: 2, DAY_2: 2, DAY_3: 3}
+    assert convert(raw, zone, which) == Conversion()
 
 
 def test_a_replayed_batch_is_no_new_file(spark, raw, zone):

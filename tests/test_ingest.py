@@ -14,11 +14,12 @@ from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.topics import FolderTopics
 from tarnflow.streaming import queries
+from tarnflow.streaming.dedup import SeenPositions
 from tarnflow.streaming.drills import crash_before_commit, drain_until, unwritable_zone
 from tarnflow.streaming.end_to_end import ingest_and_convert
 from tarnflow.streaming.ingest import EVENTS_PER_LETTER, BatchNotStored, RawIngest
 from tests.support.compare import plain_result
-from tests.support.rows import data_files, event, land, messages, stored_rows, values
+from tests.support.rows import data_files, event, land, messages, stored_rows, table, values
 
 
 @pytest.fixture
@@ -72,11 +73,21 @@ def test_a_crash_and_redelivered_positions_double_nothing(spark, topics, ingest)
     assert stored_ids(ingest.zone) == ["a", "b", "b", "early"]
     assert ingest.quarantine.read().select("msg_offset", "reason", "msg_value").collect() == [(63, "bad_utf8", b"\xff")]
     assert ingest.counters().select("events", "rejected", "batches").first() == (4, 1, 3)
+    assert [commit.next_offset for commit in ingest.commits.read().orderBy("committed_at").collect()] == [64, 66, 66]
     before = data_files(ingest.zone.root)
     job.drain()
     assert data_files(ingest.zone.root) == before
 
 
+def test_only_repeated_messages_are_shuffled_to_be_deduplicated(spark, monkeypatch, tmp_path):
+    offsets = [*range(200), 5, 9, 130, 130]
+    batch = table(spark, "topic_messages", [{"msg_offset": offset} for offset in offsets])
+    shuffled, distinct = [], type(batch).distinct
+    monkeypatch.setattr(type(batch), "distinct", lambda rows: shuffled.append(rows) or distinct(rows))
+    assert values(SeenPositions(spark, str(tmp_path)).drop_seen(batch, "b"), "msg_offset") == list(range(200))
+    assert set(values(*shuffled, "msg_offset")) == {5, 9, *range(128, 192)}
+
+
 def test_a_source_that_never_repeats_positions_needs_no_memory_of_them(spark, monkeypatch, topics, ingest):
     monkeypatch.setattr(FolderTopics, "may_repeat_positions", False)
     land(messages(spark, event("a"), event("b"), None), topics.root)
@@ -111,7 +122,7 @@ def test_an_empty_batch_writes_nothing(spark, topics, ingest):
     assert ingest.metrics.read().isEmpty()
 
 
-def test_a_refused_batch_is_dead_lettered_in_bounded_letters_and_stored_after_a_restart(spark, topics, ingest):
+def test_a_refused_batch_is_dead_lettered_in_bounded_letters_and_stored_after_a_restart(spark, caplog, topics, ingest):
     ids = [f"{number:04d}" for number in range(EVENTS_PER_LETTER + 5)]
     land(messages(spark, *map(event, ids), "{torn", first_offset=0), topics.root)
     assert drain_until(replace(ingest, zone=unwritable_zone(spark)).job(topics), BatchNotStored)
@@ -120,10 +131,12 @@ def test_a_refused_batch_is_dead_lettered_in_bounded_letters_and_stored_after_a_
     assert [len(letter["events"]) for letter in letters] == [EVENTS_PER_LETTER, 5]
     assert [held["event_id"] for letter in letters for held in letter["events"]] == ids
     assert set(letters[0]) == {"batch_id", "events", "error", "timestamp", "original_topic", "consumer_group"}
+    assert ingest.commits.read().isEmpty()
+    assert {record.details["topic"] for record in caplog.records if record.message == "save_failed"} == {"events"}
 
     ingest.job(topics).drain()
     assert stored_ids(ingest.zone) == ids
-    assert values(ingest.zone.files(), "object_key")[0].endswith(letters[0]["batch_id"])
+    assert values(ingest.zone.files(), "object_key")[0].endswith(f"/events_{letters[0]['batch_id']}.jsonl")
     assert ingest.counters().select("failed_tries", "dead_letters", "rejected").first() == (3, 2, 1)
 
 

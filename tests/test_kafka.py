@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tarnflow.sources.kafka import from_records, offsets_behind, open_topics, to_records
+from tarnflow.sources.kafka import KafkaTopics, from_records, offsets_behind, open_topics, to_records
 from tarnflow.sources.topics import FolderTopics
 from tests.support.rows import NOON, executed_plan, messages
 
@@ -53,3 +53,9 @@ def test_records_become_messages(spark):
 def test_lag_adds_up_over_topics_and_partitions():
     assert offsets_behind('{"a": {"0": 5, "1": 9}}', '{"a": {"0": 8, "1": 9}, "b": {"0": 2}}') == 5
     assert offsets_behind('{"logOffset":3}', "None") is None
+
+
+def test_delivered_positions_are_read_from_the_end_of_the_topics_that_were_written(spark):
+    options = KafkaTopics(spark, "broker:9092").tail_options("a,b", since_ms=1000)
+    assert (options["subscribe"], options["startingTimestamp"]) == ("a,b", 1000)
+    assert options["startingOffsetsByTimestampStrategy"] == "latest"

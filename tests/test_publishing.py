@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from tarnflow.schemas import EVENT_FIELDS
 from tarnflow.sources.dead_letters import DeadLetterTopic, dead_letter_table
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.topics import FolderTopics
-from tests.support.rows import DAY_1, data_files, stored_rows, table, values
+from tarnflow.streaming.drills import crash_before_commit
+from tarnflow.streaming.publisher import OutboxPublisher
+from tarnflow.streaming.queries import stream_publish_outbox
+from tests.support.rows import DAY_1, data_files, land, stored_rows, table, values
 
 NO_PAUSE = RetryPolicy(tries=3, pause_s=0)
 
@@ -50,7 +54,7 @@ def test_each_key_keeps_one_partition_and_its_order_across_calls(spark, setting,
     assert publish_outbox(queued.where("outbox_id > 900"), topics) == 600
 
     sent = topics.read().toPandas().sort_values("msg_offset")
-    assert not sent.duplicated(["partition_id", "msg_offset"]).any()
+    assert (sent.groupby("partition_id").cumcount() == sent.msg_offset).all()
     assert sent.groupby("msg_key").partition_id.nunique().max() == 1
     assert sent.groupby("msg_key").sequence_no.is_monotonic_increasing.all()
     assert sent.groupby("partition_id").msg_key.nunique().reindex(range(12)).between(8, 35).all()
@@ -114,16 +118,49 @@ def test_a_broker_that_is_down_sends_all_batches_to_the_dead_letter_topic(spark,
     assert len(set(values(letters.read(), "letter_id"))) == 2
 
 
+def test_a_restarted_publisher_resends_nothing_and_logs_every_delivery(spark, tmp_path):
+    topics, folder = FolderTopics(spark, str(tmp_path / "topics")), str(tmp_path / "outbox")
+    publisher = OutboxPublisher(spark, topics, DeadLetterTopic(topics), str(tmp_path / "state"), batch_size=2)
+    land(outbox(spark, 5).where("outbox_id <= 3"), folder)
+    assert crash_before_commit(publisher.job(folder))
+    land(outbox(spark, 5).where("outbox_id > 3"), folder)
+    for _ in range(2):
+        publisher.job(folder).drain()
+
+    assert values(topics.read(), "sequence_no") == [1, 2, 3, 4, 5]
+    delivered = publisher.deliveries.read().select("msg_offset", "event_id")
+    assert sorted(delivered.collect()) == [(number, f"e{number}") for number in range(5)]
+    assert list(publisher.counters().values()) == [5, 3, 0, 0, 0]
+
+
+def test_an_outbox_streamed_through_an_outage_comes_back_once_from_messages_and_letters(spark, sample_dir):
+    def expected(row):
+        refused = datetime(2026, 1, 1, 14) <= row["queued_at"].replace(tzinfo=None) < datetime(2026, 1, 1, 19)
+        fields = (row[name] for name in ("topic", "event_id", "user_id", "event_time"))
+        return (row["outbox_id"], "dead_lettered" if refused else "sent", *fields)
+
+    found = sorted(stream_publish_outbox(spark, sample_dir).collect())
+    assert [row[:3] + row[5:] for row in found] == sorted(map(expected, stored_rows(sample_dir, "outbox_events")))
+    assert {row[3:5] for row in found if row.status == "dead_lettered"} == {(None, None)}
+    next_offsets = Counter()
+    for row in (row for row in found if row.status == "sent"):
+        assert row.msg_offset == next_offsets[row.topic, row.partition_id]
+        next_offsets[row.topic, row.partition_id] += 1
+
+
 def test_saving_a_batch_again_doubles_nothing(spark, tmp_path):
     events = table(spark, "outbox_events", [{}, {"event_time": "soon"}]).withColumn("batch_id", F.lit("b1"))
     zone, quarantine = RawZone(spark, str(tmp_path / "raw")), refused_events(spark, str(tmp_path / "refused"))
     for _ in range(2):
         result = save_batches(events, zone, quarantine)
     assert result.collect() == [("b1", "saved", 1, 1, 1, "year=2026/month=01/day=01")]
-    assert values(zone.files(), "object_key") == ["year=2026/month=01/day=01/batch_id=b1"]
+    assert values(zone.files(), "object_key") == ["year=2026/month=01/day=01/events_b1.jsonl"]
     assert values(zone.lines(), "folder_day") == [DAY_1]
     assert values(quarantine.read(), "outbox_id") == [2]
 
+    save_batches(events.withColumn("event_time", F.lit("never")), zone, quarantine)
+    assert (zone.lines().count(), quarantine.read().count()) == (0, 2)
+
 
 def test_appending_nothing_writes_nothing(spark, tmp_path):
     append_events(outbox(spark, 0), str(tmp_path / "events"))

@@ -1,5 +1,8 @@
 """Streams that get their rows out of order, in several batches and with crashes, still give the batch answer."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +129,19 @@ def test_an_acknowledgement_counts_across_midnight_whichever_side_arrives_first(
     assert watch.unconfirmed().select("event_id", "deadline").collect() == [("c", last_chance)]
 
 
+def test_acknowledgements_do_not_open_the_alerts_of_days_they_cannot_reach(source, root, deliver):
+    watch = AckWatch(source("outbox_events"), source("delivery_acks"), root)
+    next_week = later(7 * 24 * 3600)
+    deliver(watch.job, "outbox_events", {"event_id": "old"}, {"event_id": "new", "queued_at": next_week})
+    (old_alerts,) = Path(root).glob("alerts/*/*/day=01/*/*.parquet")
+    content = old_alerts.read_bytes()
+    # For one batch this file is no Parquet at all, so reading it would fail.
+    old_alerts.write_text("made up")
+    deliver(watch.job, "delivery_acks", {"event_id": "new", "acked_at": next_week})
+    old_alerts.write_bytes(content)
+    assert values(watch.unconfirmed(), "event_id") == ["old"]
+
+
 def test_circuit_breakers(source, root, deliver_awkwardly, awkward_dir):
     breakers = CircuitBreakers(source("service_logs"), root)
     deliver_awkwardly(breakers.job, "service_logs")
@@ -161,6 +177,19 @@ def test_the_meter_counts_each_batch_once_and_its_lag_follows_the_source(spark,
     assert meter.totals().drop("events_per_s").collect() == [("events", 4, 2, 10, 0, 3)]
 
 
+def test_a_file_that_lands_with_an_old_time_counts_as_lag(spark, root, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+    land(messages(spark, "{}"), topics.root)
+    meter = TopicMeter(topics, root, batch_size=1)
+    meter.job.drain()
+    for _ in range(2):
+        land(messages(spark, "{}", "{}"), topics.root)
+    for path in Path(topics.root).iterdir():
+        os.utime(path, (1, 1))
+    meter.job.drain()
+    assert [row.lag for row in meter.metrics.read().orderBy("batch_id").collect()] == [0, 2, 0]
+
+
 def test_the_meter_totals_every_row(spark, awkward_dir):
     statement = """
         SELECT topic, count(*) FILTER (is_object), count(*) FILTER (NOT is_object), sum(octet_length(msg_value)), 0

@@ -33,8 +33,9 @@ def test_compaction_keeps_every_line_sizes_files_by_day_and_can_be_repeated(spar
         write_raw_file(tmp_path / "raw", DAY_1, f"{batch}.jsonl", *["copy"] * 50, "", f" é{batch}\t")
     write_raw_file(tmp_path / "raw", DAY_2, "quiet.jsonl", "one")
     source, target = (RawZone(spark, str(tmp_path / name)) for name in ("raw", "compacted"))
-    for _ in range(2):
-        assert compact_zone(source, target, file_bytes=1000) == 5
+    report = compact_zone(source, target, file_bytes=1000)
+    assert [(day["files_before"], day["files_after"]) for day in report] == [(12, 4), (1, 1)]
+    assert compact_zone(source, target, file_bytes=1000) == []
     assert len(data_files(target.root)) == 5
     assert_same_rows(*(zone.lines().select("folder_day", "line_text").collect() for zone in (target, source)))
 
