@@ -13,7 +13,7 @@ from tarnflow.functions.numbers import scatter
 from tarnflow.llm.addresses import HASH_BITS, ROOT, address, prefix
 from tarnflow.llm.frames import pack, unpack
 from tarnflow.operators.joins import Lookup, lookup_join
-from tarnflow.operators.ordered import fold_earlier
+from tarnflow.operators.ordered import fold_earlier, with_row_no
 from tarnflow.scratch import materialize, materialize_measured
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -50,16 +50,22 @@ class Sharding:
 
     def assigned(self) -> DataFrame:
         """Every row with its `shard_id` and that shard's `shard_bytes`, which replace columns of those names."""
-        return unpack(self._placed, shard_id=F.col("shard_id"), shard_bytes=F.col("bytes"))
+        return _unpacked(self._placed)
 
     def write(self, root: str) -> DataFrame:
-        """Write one Parquet file for each shard, and then the manifest, under a new root. Returns the rows written."""
-        rows = self.assigned()
-        rows.repartition(max(self.count, 1), "shard_id").write.partitionBy("shard_id").parquet(root, compression="zstd")
+        """Write each shard as one Parquet file by a task of its own, then the manifest. Returns the rows written."""
+        listed = self.manifest.select("shard_id", F.lit(True).alias("listed"))
+        numbered = lookup_join(self._placed, with_row_no(listed, ["listed"], ["shard_id"]), ["shard_id"])
+        rows = _unpacked(numbered.repartitionById(max(self.count, 1), (F.col("row_no") - 1).cast("int")))
+        rows.write.partitionBy("shard_id").parquet(root, compression="zstd")
         self.manifest.write.parquet(f"{root}/{MANIFEST_FOLDER}")
         return rows.sparkSession.read.schema(rows.schema).parquet(root)
 
 
+def _unpacked(placed: DataFrame) -> DataFrame:
+    return unpack(placed, shard_id=F.col("shard_id"), shard_bytes=F.col("bytes"))
+
+
 def _placed(packed: DataFrame, buckets: DataFrame) -> DataFrame:
     """Each `row` that falls in one of the buckets, with that bucket's `shard_id` and `bytes`.
 
