@@ -71,13 +71,17 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) ->
 
 
 def _deal(rows: DataFrame, own: str, blocks: dict[str, int]) -> GroupedData:
-    """Put each row in one block of its own side and every block of the other, with a task for each cell."""
+    """Put each row in one block of its own side and every block of the other.
+
+    A cell is small but costly, so the number of tasks is fixed here rather than by the shuffle's size.
+    """
     cell = [
         F.pmod(F.hash("id"), F.lit(count)) if name == own else F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
         for name, count in blocks.items()
     ]
     dealt = rows.select(*cell, "id", "vector").toDF(*blocks, "id", "vector")
-    return dealt.repartition(math.prod(blocks.values()), *blocks).groupBy(*blocks)
+    tasks = min(math.prod(blocks.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.repartition(tasks, *blocks).groupBy(*blocks)
 
 
 def _search_cell(queries: pa.Table, data: pa.Table, k: int, skip_own_id: bool, number: type) -> pa.Table:
