@@ -21,7 +21,7 @@ UNRECOGNIZED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^/]*|\.(?:txt|md|rst|lesser|lib))?\z"
 # A passage is a header if it speaks of licensing at all. Without this a line of German, "Mit.", would name a licence.
-LEGAL_TERMS = ("licen", "copyright", "rights", "redistribut", "permission", "public domain", "creative commons")
+LEGAL_TERMS = ("licen", "copyright", "rights", "redistribut", "permission", "public domain", "creative commons", "cc0 ")
 
 _TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 _COMMENT_BLOCK_OR_LINE = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++|^.++"
