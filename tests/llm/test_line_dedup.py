@@ -2,27 +2,37 @@
 
 import random
 import re
+from array import array
+from collections import defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.llm.line_dedup import remove_repeated_lines
+from tarnflow.llm.queries import deduplicated_lines
 from tarnflow.llm.set_filters import ordered_by_rarity
 from tarnflow.llm.set_join import SetJoin
-from tests.llm.support import prose, texts_table
+from tests.llm.support import prose, table_rows, texts_table
+from tests.support.losses import losing_executor_data
 from tests.support.rows import executed_plan
 
 
 def plain_dedup(texts, threshold=0.8):
-    earlier, results = [], []
+    """Counts what each line shares with every earlier one, through lists of the lines that have each word."""
+    needed, of = Fraction(str(threshold)).as_integer_ratio()
+    holders, sizes, results = defaultdict(lambda: array("q")), array("q"), []
     for text in texts:
         kept = []
         for line in text.split("\n"):
             own = set(re.findall(r"[^\x20\x09-\x0D]+", line.lower()))
-            if not own or all(len(own & other) < Fraction(str(threshold)) * len(own | other) for other in earlier):
+            shared = np.bincount(np.concatenate([array("q"), *(holders[word] for word in own)]), minlength=len(sizes))
+            if not own or (of * shared < needed * (np.array(sizes) + len(own) - shared)).all():
                 kept.append(line)
-            earlier.append(own)
+            for word in own:
+                holders[word].append(len(sizes))
+            sizes.append(len(own))
         results.append("\n".join(kept))
     return results
 
@@ -49,6 +59,13 @@ def test_result_equals_comparing_all_lines(spark, threshold, block_postings):
     assert 60 < sum(len(row.removed_lines) for row in found) < 280
 
 
+def test_the_query_equals_comparing_all_lines_while_executors_keep_losing_their_data(spark, sample_dir):
+    docs = sorted(table_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
+    with losing_executor_data(spark):
+        found = sorted(deduplicated_lines(spark, sample_dir).collect())
+    assert [row.text for row in found] == plain_dedup([doc["text"] for doc in docs])
+
+
 def test_odd_rows_chains_and_the_exact_threshold(spark, nothing_fits_a_broadcast):
     long = " ".join(prose(1, 20_000, 10**6))
     rows = [
