@@ -91,7 +91,7 @@ def take_over(source: RawSource, zone: ProcessedZone, file_times: DataFrame, pro
     `file_times` has the `modified_at` of each `object_key`. From then on `Days.NEW` adds to the inherited days too.
     Only the first call has an effect.
     """
-    if TAKEOVER not in zone.ledger.batch_ids():
+    if not zone.ledger.has(TAKEOVER):
         zone.inherit(zone.events.days())
         timed = source.files().join(file_times.select("object_key", "modified_at"), "object_key")
         dated = lookup_join(timed, converted_days(processed_objects), ["folder_day"])
@@ -176,7 +176,7 @@ def _choose_days(states: dict[date, Row], zone: ProcessedZone, which: Days, may_
     if which is Days.ALL:
         return [[], sorted(states), []]
     extended, rebuilt, held = [], [], []
-    taken_over = TAKEOVER in zone.ledger.batch_ids()
+    taken_over = zone.ledger.has(TAKEOVER)
     stored, half_rebuilt = set(zone.events.days()), zone.half_rebuilt_days()
     for day, state in sorted(states.items()):
         if not state.new_files or which is Days.PENDING and state.converted_files:

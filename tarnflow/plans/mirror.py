@@ -19,8 +19,8 @@ from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.filesystem import STORE_ERRORS
 from tarnflow.sources.objects import copy_objects, list_objects, with_checksums, write_line_objects
 
-_VERSION = ["object_key", "size_bytes", "modified_ns"]
-_CHECKSUM = "object_key string, size_bytes bigint, modified_ns bigint, checksum string"
+_VERSION = ["object_key", "size_bytes", "modified_at"]
+_CHECKSUM = "object_key string, size_bytes bigint, modified_at timestamp, checksum string"
 
 
 def compare_listings(local: DataFrame, bucket: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,16 @@ class BatchTable:
         stored = StorePath(self.spark, self.root).partition_values("batch_id")
         return [batch_id for batch_id in stored if before is None or batch_id < before]
 
+    def has(self, batch_id: str) -> bool:
+        """Whether a batch is stored. Nothing is listed."""
+        return StorePath(self.spark, f"{self.root}/batch_id={batch_id}").exists()
+
+    def read_previous(self, batch_id: str) -> DataFrame:
+        """The rows of the last stored batch before a numbered one of the same owner, found without a listing."""
+        owner, _, number = batch_id.rpartition("-")
+        earlier = (numbered_batch(owner, earlier_no) for earlier_no in reversed(range(int(number))))
+        return self.read(list(islice(filter(self.has, earlier), 1)))
+
     def next_batch_no(self) -> int:
         """The number, from 1, of the batch that follows those stored."""
         return len(self.batch_ids()) + 1

@@ -131,8 +131,15 @@ class StorePath:
         return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
 
     def _keys(self, statuses) -> list[str]:
+        """The paths leave the JVM as one text, since a call for each would take longer than the listing."""
+        if not statuses:
+            return []
+        java = self._jvm.java
+        paths = self._gateway.new_array(java.lang.Object, len(statuses))
+        java.lang.System.arraycopy(self._hadoop("fs.FileUtil").stat2Paths(statuses), 0, paths, 0, len(paths))
+        joined = self._hadoop("util.StringUtils").join("\0", java.util.Arrays.asList(paths))
         prefix = f"{self._store.makeQualified(self._path).toString().rstrip('/')}/"
-        return sorted(status.getPath().toString().removeprefix(prefix) for status in statuses or ())
+        return sorted(path.removeprefix(prefix) for path in joined.split("\0"))
 
 
 def in_parallel(call: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:

@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.keys import processed_file_day
 from tarnflow.sources.filesystem import StorePath, in_parallel, literal_glob
+from tarnflow.sources.objects import list_objects
+from tarnflow.sources.stores import store_at
+
+
+def list_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Like `list_files`, for a whole zone. Where tasks can list its day folders, no one process holds every file."""
+    if not store_at(spark, root).shares_spark_settings():
+        return list_files(spark, root)
+    return list_objects(spark, root).where(F.col("size_bytes") > 0)
 
 
 def list_files(spark: SparkSession, root: str, keys: Sequence[str] | None = None) -> DataFrame:

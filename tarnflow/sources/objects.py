@@ -37,7 +37,7 @@ _RECEIPT_ARROW = pa.schema(
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """`object_key`, `size_bytes` and `modified_ns` of a zone's files, empty ones too. Tasks list the day folders.
+    """`object_key`, `size_bytes` and `modified_at` of a zone's files, empty ones too. Tasks list the day folders.
 
     Names that start with `_` or `.` are bookkeeping and are left out, unless they are those of raw files.
     """
@@ -53,11 +53,11 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         own_files, _ = store.open()
         for folder in (row for batch in batches for row in batch.to_pylist()):
             if found := list(_files_in(own_files, **folder)):
-                columns = zip(*[(entry.path[len(top) + 1 :], entry.size, entry.mtime_ns) for entry in found])
-                yield pa.record_batch(list(columns), ["object_key", "size_bytes", "modified_ns"])
+                columns = zip(*[(entry.path[len(top) + 1 :], entry.size, entry.mtime) for entry in found])
+                yield pa.record_batch(list(columns), ["object_key", "size_bytes", "modified_at"])
 
     listed = small_table(spark, folders, "folder string, deep boolean")
-    return listed.mapInArrow(list_task, "object_key string, size_bytes bigint, modified_ns bigint")
+    return listed.mapInArrow(list_task, "object_key string, size_bytes bigint, modified_at timestamp")
 
 
 def with_checksums(objects: DataFrame, root: str, total_bytes: int) -> DataFrame:

@@ -13,7 +13,7 @@ from tarnflow.scratch import materialize
 from tarnflow.sources.batch_table import BatchTable, numbered_batch
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.filesystem import StorePath, in_parallel
-from tarnflow.sources.listing import list_files
+from tarnflow.sources.listing import list_zone
 
 BAD_LINE = "object_key string, line_no bigint, reason string, line_text string"
 # The size that the ledger has for a file that a stream converts, however much it still grows.
@@ -40,7 +40,7 @@ class ProcessedZone:
     def objects(self) -> DataFrame:
         """The zone as a `processed_objects` table for the listing reports, in which a day's files count as one."""
         day = key_day(F.col("object_key"), "", "[^/]+")
-        files = list_files(self.spark, self.events.root).where(day.isNotNull())
+        files = list_zone(self.spark, self.events.root).where(day.isNotNull())
         return files.groupBy(processed_key(day).alias("object_key")).agg(
             F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at")
         )

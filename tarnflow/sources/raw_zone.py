@@ -20,8 +20,9 @@ from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.layout import spread_by_day
 from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.filesystem import StorePath, in_parallel, small_table
-from tarnflow.sources.listing import list_files, scan_files
+from tarnflow.sources.listing import list_files, list_zone, scan_files
 from tarnflow.sources.objects import read_line_objects
+from tarnflow.sources.stores import store_at
 from tarnflow.sources.tables import leaves_cores_idle, read_table, table_path
 
 COMPACTED_BATCH = "compacted"
@@ -176,6 +177,8 @@ class RawZone:
 
     def listing(self, days: Sequence[date] | None = None) -> DataFrame:
         """`object_key`, `size_bytes` and `modified_at` of the non-empty files, also of day files with hidden names."""
+        if days is None and store_at(self.spark, self.root).shares_spark_settings():
+            return list_zone(self.spark, self.root)
         listing = list_files(self.spark, self.root, _folders(days))
         if hidden := self._hidden_keys(days):
             found = [(key, *StorePath(self.spark, f"{self.root}/{key}").size_and_time()) for key in hidden]

@@ -29,6 +29,10 @@ class Store:
     uri: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def shares_spark_settings(self) -> bool:
+        """Whether tasks are sure to reach what Spark reaches. Other stores need PyArrow's own set-up."""
+        return urlsplit(self.uri).scheme in ("file", "s3a")
+
     def open(self) -> tuple[FileSystem, str]:
         """A client, and the folder's path in it."""
         address = urlsplit(self.uri)

@@ -30,7 +30,7 @@ def clean_continuously(lines: DataFrame, processed: ProcessedZone) -> StreamJob:
     def store_batch(batch: DataFrame, batch_id: str) -> None:
         zone = ProcessedZone(batch.sparkSession, processed.events.root)
         zone.finish_appends()
-        if batch_id in zone.ledger.batch_ids():
+        if zone.ledger.has(batch_id):
             return
         with cached(clean_lines(batch)) as cleaned:
             refused = cleaned.where(is_bad_line()).withColumnRenamed("outcome", "reason")

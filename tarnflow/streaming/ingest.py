@@ -109,8 +109,7 @@ class RawIngest:
 
     def _commit(self, messages: DataFrame, batch_id: str) -> None:
         """Positions are carried on from the stream's last batch, so a late message with a low offset rewinds none."""
-        stream = batch_id.rpartition("-")[0]
-        last = self.commits.read([earlier for earlier in self.commits.batch_ids(batch_id) if stream in earlier][-1:])
+        last = self.commits.read_previous(batch_id)
         read = messages.select(*PARTITION, (F.col("msg_offset") + 1).alias("next_offset"))
         positions = read.unionByName(last.select(*read.columns)).groupBy(*PARTITION)
         self.commits.write(as_commits(positions.agg(F.max("next_offset").alias("next_offset")), self.group), batch_id)

@@ -80,7 +80,7 @@ class TopicMeter:
 
         Files are remembered by their keys, so each is counted once, whatever its time, and never opened again.
         """
-        left = self.metrics.read(self.metrics.batch_ids(before=batch_id)[-1:]).select("topic", "lag")
+        left = self.metrics.read_previous(batch_id).select("topic", "lag")
         counted = self._counted.read().where(F.col("batch_id") < batch_id)
         new = materialize(list_files(self._source.spark, self._source.root).join(counted, "object_key", "left_anti"))
         self._counted.write(new, batch_id)

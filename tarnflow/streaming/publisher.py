@@ -59,7 +59,7 @@ class OutboxPublisher:
         return self.metrics.read().agg(*[total(name).alias(name) for name in _COUNTERS]).first().asDict()
 
     def _send(self, events: DataFrame, batch_id: str) -> None:
-        if batch_id in self.metrics.batch_ids() or events.isEmpty():
+        if self.metrics.has(batch_id) or events.isEmpty():
             return
         send = sender_to(self.target, lambda acks: self.deliveries.write(acks, unique_batch(batch_id)))
         report = publish_in_batches(events, send, self.dead_letters, self.batch_size, self.retries)
