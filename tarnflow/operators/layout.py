@@ -66,6 +66,7 @@ def deal_into_files(rows: DataFrame, files: Mapping[date, int]) -> DataFrame:
     *first_files, tasks = accumulate(files.values(), initial=0)
     days = F.lit([day.isoformat() for day in files]).cast("array<date>")
     day_no = F.array_position(days, F.col("folder_day")).cast("int") - 1
-    within_day = F.pmod(scatter(*rows.columns), F.get(F.lit(list(files.values())), day_no)).cast("int")
-    numbered = rows.where(day_no >= 0).withColumn("_file_no", F.get(F.lit(first_files), day_no) + within_day)
-    return numbered.repartitionById(tasks, "_file_no").drop("_file_no")
+    firsts, counts = (F.lit(list(numbers)).cast("array<int>") for numbers in (first_files, files.values()))
+    within_day = F.pmod(scatter(*rows.columns), F.get(counts, day_no)).cast("int")
+    numbered = rows.where(day_no >= 0).withColumn("_file_no", F.get(firsts, day_no) + within_day)
+    return numbered.repartitionById(max(tasks, 1), "_file_no").drop("_file_no")

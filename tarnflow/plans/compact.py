@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.keys import day_of_key
 from tarnflow.operators.layout import deal_into_files
 from tarnflow.scratch import materialize
-from tarnflow.sources.raw_zone import RawSource, RawZone, compacted_batch
+from tarnflow.sources.raw_zone import COMPACTED_BATCH, RawSource, RawZone, compacted_batch
 
 FILE_BYTES = 64 * 1024 * 1024
 BYTE_ORDER_MARK = "\ufeff"
@@ -91,11 +91,13 @@ def _rewrite(
     expected = _fingerprints(lines)
     day_no = F.array_position(F.lit([day.isoformat() for day in days]), F.col("folder_day").cast("string"))
     segment = F.get(F.lit([segments[day].segment for day in days]), day_no.cast("int") - 1)
-    dealt = deal_into_files(lines, {day: expected[day].bytes // file_bytes + 1 for day in days})
+    for day in set(days).difference(expected):
+        target.write_empty(f"{COMPACTED_BATCH}-{day}-{segments[day].segment}")
+    dealt = deal_into_files(lines, {day: total.bytes // file_bytes + 1 for day, total in expected.items()})
     keys = target.write_as_partitioned(dealt.withColumn("segment", segment).withColumn("batch_id", compacted_batch()))
 
     found = _fingerprints(target.lines_at(keys), *measures)
-    if differing := [day.isoformat() for day in days if found.get(day, ())[: len(expected[day])] != expected[day]]:
+    if differing := [str(day) for day, total in sorted(expected.items()) if found.get(day, ())[: len(total)] != total]:
         raise CompactionError(f"The compacted lines differ from the input on {', '.join(differing)}.")
 
     read = source.origins(files.withColumn("source_size", F.col("size"))).withColumnRenamed("stored_in", "source_key")

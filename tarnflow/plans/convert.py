@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
-from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -149,11 +148,11 @@ def _steps(day_bytes: Mapping[date, int], step_bytes: int) -> Iterator[tuple[lis
     days, size = [], 0
     for day, own in day_bytes.items():
         if days and size + own > step_bytes:
-            yield days, ceil(size / step_bytes)
+            yield days, size // step_bytes + 1
             days, size = [], 0
         days, size = [*days, day], size + own
     if days:
-        yield days, ceil(size / step_bytes)
+        yield days, size // step_bytes + 1
 
 
 def _day_states(files: DataFrame, bytes_per_size: int) -> dict[date | None, Row]:
@@ -163,12 +162,13 @@ def _day_states(files: DataFrame, bytes_per_size: int) -> dict[date | None, Row]
     days = files.groupBy("folder_day").agg(
         (total("size") * bytes_per_size).alias("bytes"),
         (total_if(new, F.col("size")) * bytes_per_size).alias("new_bytes"),
+        F.count_if(present).alias("files"),
         F.count_if(new).alias("new_files"),
         F.count_if(known).alias("converted_files"),
         F.count_if(known & ~present | (F.col("recorded") == STREAMED)).alias("lost_files"),
         (F.bool_or(new & known) | F.bool_or(new & F.col("compacted")) & F.bool_or(known)).alias("mixes_old_and_new"),
     )
-    return {row.folder_day: row for row in days.where(F.col("bytes") > 0).collect()}
+    return {row.folder_day: row for row in days.where(F.col("files") > 0).collect()}
 
 
 def _choose_days(states: dict[date, Row], zone: ProcessedZone, which: Days, may_rebuild: bool) -> list[list[date]]:

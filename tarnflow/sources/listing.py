@@ -7,17 +7,29 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import processed_file_day
-from tarnflow.sources.filesystem import StorePath, in_parallel, literal_glob
+from tarnflow.functions.keys import ANY_DAY_FOLDER, RAW_SUFFIX, processed_file_day
+from tarnflow.sources.filesystem import StorePath, in_parallel, literal_glob, small_table
 from tarnflow.sources.objects import list_objects
 from tarnflow.sources.stores import store_at
 
 
-def list_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Like `list_files`, for a whole zone. Where tasks can list its day folders, no one process holds every file."""
-    if not store_at(spark, root).shares_spark_settings():
-        return list_files(spark, root)
-    return list_objects(spark, root).where(F.col("size_bytes") > 0)
+def list_zone(spark: SparkSession, root: str, day_folders: Sequence[str] | None = None) -> DataFrame:
+    """`object_key`, `size_bytes` and `modified_at` of a zone's files, also of raw files with hidden names.
+
+    Where tasks can do the listing, no one process holds all of it and empty files show too.
+    """
+    if store_at(spark, root).shares_spark_settings():
+        return list_objects(spark, root, day_folders)
+    found = [(key, *StorePath(spark, f"{root}/{key}").size_and_time()) for key in hidden_keys(spark, root, day_folders)]
+    hidden = small_table(spark, found, "key string, bytes bigint, time bigint")
+    return list_files(spark, root, day_folders).union(hidden.withColumn("time", F.timestamp_millis("time")))
+
+
+def hidden_keys(spark: SparkSession, root: str, day_folders: Sequence[str] | None = None) -> list[str]:
+    """The raw day files whose names start with `_` or `.`, which Spark's readers take for bookkeeping."""
+    zone = StorePath(spark, root)
+    folders = [ANY_DAY_FOLDER] if day_folders is None else day_folders
+    return sorted(set().union(*in_parallel(lambda day: zone.keys_like(f"{day}/{{[_.]*,}}{RAW_SUFFIX}"), folders)))
 
 
 def list_files(spark: SparkSession, root: str, keys: Sequence[str] | None = None) -> DataFrame:

@@ -36,18 +36,15 @@ _RECEIPT_ARROW = pa.schema(
 )
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """`object_key`, `size_bytes` and `modified_at` of a zone's files, empty ones too. Tasks list the day folders.
+def list_objects(spark: SparkSession, root: str, day_folders: Sequence[str] | None = None) -> DataFrame:
+    """`object_key`, `size_bytes` and `modified_at` of a zone's files, empty ones too.
 
-    Names that start with `_` or `.` are bookkeeping and are left out, unless they are those of raw files.
+    Tasks list the day folders, all or those given. Names that start with `_` or `.` are bookkeeping and are left out,
+    unless they are those of raw files.
     """
     store = store_at(spark, root)
     files, top = store.open()
-    level, folders = [top], []
-    for _ in DAY_PARTS:
-        folders += [(folder, False) for folder in level]
-        level = [entry.path for folder in level for entry in _entries(files, folder) if not entry.is_file]
-    folders += [(folder, True) for folder in level]
+    folders = _all_folders(files, top) if day_folders is None else [(f"{top}/{day}", True) for day in day_folders]
 
     def list_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_files, _ = store.open()
@@ -147,6 +144,15 @@ def _entries(files: FileSystem, folder: str) -> list[FileInfo]:
     return [entry for entry in entries if entry.base_name[0] not in "_." or entry.base_name.endswith(RAW_SUFFIX)]
 
 
+def _all_folders(files: FileSystem, top: str) -> list[tuple[str, bool]]:
+    """The folders down to the depth of the days, and for each whether it is listed with its subfolders."""
+    level, above = [top], []
+    for _ in DAY_PARTS:
+        above += level
+        level = [entry.path for folder in level for entry in _entries(files, folder) if not entry.is_file]
+    return [(folder, False) for folder in above] + [(folder, True) for folder in level]
+
+
 def _files_in(files: FileSystem, folder: str, deep: bool) -> Iterator[FileInfo]:
     for entry in _entries(files, folder):
         if entry.is_file:

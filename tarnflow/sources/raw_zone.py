@@ -19,10 +19,9 @@ from tarnflow.operators.documents import compute_once
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.layout import spread_by_day
 from tarnflow.sources.day_table import DayTable
-from tarnflow.sources.filesystem import StorePath, in_parallel, small_table
-from tarnflow.sources.listing import list_files, list_zone, scan_files
+from tarnflow.sources.filesystem import StorePath, in_parallel
+from tarnflow.sources.listing import hidden_keys, list_files, list_zone, scan_files
 from tarnflow.sources.objects import read_line_objects
-from tarnflow.sources.stores import store_at
 from tarnflow.sources.tables import leaves_cores_idle, read_table, table_path
 
 COMPACTED_BATCH = "compacted"
@@ -176,15 +175,8 @@ class RawZone:
         in_parallel(lambda batch_id: StorePath(self.spark, f"{progress_folder}/{batch_id}").touch(), batches)
 
     def listing(self, days: Sequence[date] | None = None) -> DataFrame:
-        """`object_key`, `size_bytes` and `modified_at` of the non-empty files, also of day files with hidden names."""
-        if days is None and store_at(self.spark, self.root).shares_spark_settings():
-            return list_zone(self.spark, self.root)
-        listing = list_files(self.spark, self.root, _folders(days))
-        if hidden := self._hidden_keys(days):
-            found = [(key, *StorePath(self.spark, f"{self.root}/{key}").size_and_time()) for key in hidden]
-            table = small_table(self.spark, found, "key string, bytes bigint, time bigint").where(F.col("bytes") > 0)
-            listing = listing.union(table.withColumn("time", F.timestamp_millis("time")))
-        return listing
+        """`object_key`, `size_bytes` and `modified_at` of the files in the given days, or in the whole zone."""
+        return list_zone(self.spark, self.root, _folders(days))
 
     def objects(self, store_name: str = "local") -> DataFrame:
         """The zone as a `raw_objects` table, which is what the listing reports take."""
@@ -213,7 +205,7 @@ class RawZone:
 
     def lines(self, days: Sequence[date] | None = None) -> DataFrame:
         """The lines of day files. Large files are read in parallel, and only the given days are listed."""
-        return self._read(_folders(days), self._hidden_keys(days))
+        return self._read(_folders(days), hidden_keys(self.spark, self.root, _folders(days)))
 
     def lines_of(self, files: DataFrame, days: Sequence[date]) -> DataFrame:
         """The lines of some files. Nothing is listed, but the keys pass through this process, as any scan's do."""
@@ -247,13 +239,6 @@ class RawZone:
             lines = lines.union(passed_over.select("object_key", "line_text", F.lit(0), "line_no"))
         return _in_day_files(lines, _folder_day())
 
-    def _hidden_keys(self, days: Sequence[date] | None) -> list[str]:
-        """The day files whose names start with `_` or `.`, which Spark's readers take for bookkeeping."""
-        root = StorePath(self.spark, self.root)
-        folders = [keys.ANY_DAY_FOLDER] if days is None else _folders(days)
-        found = in_parallel(lambda folder: root.keys_like(f"{folder}/{{[_.]*,}}{RAW_SUFFIX}"), folders)
-        return sorted(set().union(*found))
-
     def _claim(self, batch_id: str, object_keys: set[str]) -> set[str]:
         """Record a batch's keys before they appear. Returns those that only an earlier write of it used."""
         record = self._batch_record(batch_id)

@@ -24,7 +24,7 @@ from tarnflow.sources.day_table import DayTable
 from tarnflow.sources.filesystem import StorePath
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
-from tarnflow.sources.stores import s3_options
+from tarnflow.sources.stores import Store, s3_options
 from tarnflow.sources.tables import stream_parquet
 from tarnflow.streaming.end_to_end import clean_continuously
 from tarnflow.streaming.queries import scheduled_lake_upkeep
@@ -61,8 +61,9 @@ def stop(*_):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("which", [Days.CHANGED, Days.NEW])
-def test_day_files_with_hidden_or_odd_names_are_converted(raw, zone, which):
+@pytest.mark.parametrize(("which", "listed_by_tasks"), [(Days.CHANGED, True), (Days.NEW, True), (Days.NEW, False)])
+def test_day_files_with_hidden_or_odd_names_are_converted(monkeypatch, raw, zone, which, listed_by_tasks):
+    monkeypatch.setattr(Store, "shares_spark_settings", lambda store: listed_by_tasks)
     names = ["events_a", "_late", ".x", "", "b[1]{2}*"]
     for name in names:
         write_raw_file(raw.root, DAY_1, f"{name}.jsonl", event(name), "{torn")
@@ -96,6 +97,17 @@ def test_a_batch_saved_again_or_corrected_doubles_nothing_here_or_in_the_mirror(
             assert sorted(stored) == [(event(event_id), day) for event_id, day in days.items()]
 
 
+def test_a_corrected_date_leaves_its_old_day_in_the_lake_and_the_compacted_zone(raw, other, zone):
+    for day in (DAY_1, DAY_2):
+        save(raw, "b", a=day)
+        convert(raw, zone, Days.NEW)
+        compact_zone(raw, other)
+    assert values(zone.events.read(), "folder_day") == values(other.lines(), "folder_day") == [DAY_2]
+    raw.write_empty("b")
+    assert compact_zone(raw, other) == []
+    assert other.lines().isEmpty()
+
+
 def test_the_listing_reports_see_a_lake_that_the_jobs_wrote(raw, zone):
     save(raw, "first", a=DAY_1, b=DAY_1, c=DAY_2)
     convert(raw, zone)
