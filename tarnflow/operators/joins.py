@@ -16,6 +16,7 @@ BROADCAST_LIMIT_SETTING = "spark.tarnflow.broadcastLimitBytes"
 GROUP_LIMIT_SETTING = "spark.tarnflow.groupLimitRows"
 DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, GROUP_LIMIT_SETTING: 50_000}
 HOT_KEYS = 1000
+SIEVE_WORD_BITS = 21
 
 
 class Lookup:
@@ -38,9 +39,12 @@ class Lookup:
         """Join each fact to the lookup rows of its key. `how` is inner, left, left_semi or left_anti.
 
         The lookup is broadcast only if it is under `spark.tarnflow.broadcastLimitBytes`, and else is shuffled.
+        Where the join drops the facts without a match, they are then `sieved` out before that shuffle.
         """
         if self.size_bytes < _limit(facts, BROADCAST_LIMIT_SETTING):
             return facts.join(F.broadcast(self.rows), list(keys), how)
+        if how in ("inner", "left_semi"):
+            facts = sieved(facts, self.rows, keys)
         return salted_join(facts, self.rows, keys, how)
 
 
@@ -49,6 +53,21 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return Lookup(lookup).join(facts, keys, how)
 
 
+def sieved(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All facts whose key is in the lookup, and a few others, without a shuffle of the facts and without running a job.
+
+    The lookup's keys are folded into a Bloom filter of at most 2^21 words of 64 bits, which bounds the broadcast
+    whatever their number. At ten million keys about one stranger in a hundred passes, and beyond that ever more.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(hashed, 64 - SIEVE_WORD_BITS)
+    bits = _bit(hashed, 0).bitwiseOR(_bit(hashed, 6)).bitwiseOR(_bit(hashed, 12))
+    words = _typed_like(facts, lookup, keys).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    # Catalyst would push a semi join below the projection of a costly key, and so compute that key several times.
+    return facts.join(F.broadcast(words), passes).drop("_word", "_bits")
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join that splits each hot key in proportion to its facts, and repeats its lookup rows to match.
 
@@ -69,8 +88,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     parts = F.coalesce("_parts", F.lit(1))
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
     salted = with_salt(facts, F.pmod(scatter(*hashable), parts))
-    alike = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    repeated = with_salt(alike, F.explode(F.sequence(F.lit(0), parts - 1)))
+    repeated = with_salt(_typed_like(facts, lookup, keys), F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -87,6 +105,16 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return small, large
 
 
+def _typed_like(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal keys have equal hashes only if they are of one type."""
+    return lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+
+
+def _bit(hashed: Column, shift: int) -> Column:
+    """The one bit of a word that six bits of a hash point to."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+
+
 def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(_group(keys)).count().where(F.col("count") > _limit(rows, GROUP_LIMIT_SETTING))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tarnflow.operators.components import component_roots, link_holders
-from tarnflow.operators.joins import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING, lookup_join
+from tarnflow.operators.joins import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING, lookup_join, sieved
 from tarnflow.operators.ordered import fold_earlier, with_row_no
 from tarnflow.operators.quantiles import exclusive_percentiles
 from tests.support.compare import assert_same_rows
@@ -73,6 +73,17 @@ def test_a_lookup_over_the_limit_is_shuffled_and_gives_the_same_rows(spark, sett
     assert_same_rows(shuffled.collect(), expected)
 
 
+@pytest.mark.parametrize(("word_bits", "most_strangers"), [(21, 0), (9, 1500), (1, 98_000)])
+def test_a_sieve_keeps_every_match_however_full_it_is(spark, monkeypatch, word_bits, most_strangers):
+    monkeypatch.setattr("tarnflow.operators.joins.SIEVE_WORD_BITS", word_bits)
+    facts = spark.range(-50_000, 50_000).withColumn("pair", F.struct(F.lit(None).cast("string"), F.col("id") % 7))
+    is_wanted = F.col("id") % 50 == 0
+    kept = sieved(facts, facts.where(is_wanted).withColumn("id", F.col("id").cast("int")), ["id", "pair"])
+    wanted, strangers = kept.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert kept.columns == facts.columns
+    assert wanted == 2000 and strangers <= most_strangers
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_shuffled_lookup_spreads_a_hot_key_over_tasks(spark, setting, largest_task_share, hot_key):
     setting(BROADCAST_LIMIT_SETTING, "0")
