@@ -3,6 +3,9 @@
 Each window of a benchmark item is a set of shingles, ordered by how rare they are in the corpus. A document that
 contains the window has all of them, so the prefix that has to be joined is the rarest shingle alone. Its place in the
 window fixes where the window would start, and only there are the document's words compared with the window's.
+
+The search reads the texts once and never shuffles them: a shingle that may be the benchmark's takes along the few words
+around it.
 """
 
 from collections.abc import Callable
@@ -12,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tarnflow.llm.frames import pack, unpack
 from tarnflow.llm.words import BARE_WORD, ascii_lower, word_count, words
-from tarnflow.operators.joins import lookup_join
+from tarnflow.operators.documents import compute_once
+from tarnflow.operators.joins import Lookup, lookup_join, sieved
 from tarnflow.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 10
@@ -32,7 +36,7 @@ def mark_contaminated(
     the added names. An empty benchmark leaves all clean, and no rows give no rows.
     """
     windows = _windows(benchmark, window_words)
-    hits = materialize(_occurrences(docs, windows, text_column))
+    hits = materialize(_occurrences(docs, windows, window_words, text_column))
     spans = F.collect_set(F.struct("start", "length"))
     places = F.transform(spans, lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1))
     hit_words = hits.groupBy("digest").agg(F.sort_array(F.array_distinct(F.flatten(places))).alias("hit_words"))
@@ -54,7 +58,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that `mark_contaminated` finds clean."""
-    contaminated = _occurrences(docs, _windows(benchmark, window_words), text_column).select("digest").distinct()
+    hits = _occurrences(docs, _windows(benchmark, window_words), window_words, text_column)
+    contaminated = hits.select("digest").distinct()
     return unpack(lookup_join(pack(docs, digest=_digest(F.col(text_column))), contaminated, ["digest"], "left_anti"))
 
 
@@ -65,42 +70,52 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return materialize(items.select("item_id", F.explode(phrases).alias("phrase")).distinct())
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, text_column: str) -> DataFrame:
+def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, text_column: str) -> DataFrame:
     """Where windows occur: the `digest` of a text, and the window's `start`, `length` and `phrase`."""
-    texts = docs.select(F.col(text_column).alias("text")).withColumn("digest", _digest(F.col("text")))
-    phrases = materialize(windows.select("phrase").distinct())
-    suspects = lookup_join(texts, _candidates(texts, phrases), ["digest"]).withColumn("words", _words("text"))
-    found = F.transform(
-        "spans", lambda span: span.withField("phrase", _phrase(F.slice("words", span["start"] + 1, span["length"])))
-    )
-    return lookup_join(suspects.select("digest", F.inline(found)), phrases, ["phrase"], "left_semi")
-
-
-def _candidates(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """For each `digest`, the `spans` that have some window's rarest shingle in the right place."""
-    split = phrases.withColumn("words", F.split("phrase", " ")).withColumn("length", F.size("words"))
+    phrases = Lookup(windows.select("phrase").distinct())
+    split = phrases.rows.withColumn("words", F.split("phrase", " ")).withColumn("length", F.size("words"))
     width = F.least("length", F.lit(SHINGLE_WORDS))
     exploded = F.posexplode(_sliding("words", width, F.xxhash64)).alias("offset", "shingle")
     shingles, widths = materialize_measured(split.select("phrase", "length", exploded), F.collect_set(width))
 
-    sightings = _shingles_of(texts, sorted(widths or [SHINGLE_WORDS]))
-    sightings = materialize(lookup_join(sightings, shingles.select("shingle").distinct(), ["shingle"], "left_semi"))
-    counted = lookup_join(shingles, sightings.groupBy("shingle").count(), ["shingle"], "left")
-    rarest = counted.groupBy("phrase", "length").agg(F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
-    prefixes = rarest.where(F.col("rarest.count").isNotNull()).select("rarest.shingle", "rarest.offset", "length")
+    texts = docs.select(F.col(text_column).alias("text"))
+    sightings = materialize(_sightings(texts, shingles, sorted(widths or [1]), window_words))
+    placed = lookup_join(sightings, _prefixes(shingles, sightings), ["shingle"])
+    start, length = F.col("place") - F.col("offset"), F.col("length")
+    fitting = placed.where((start >= 0) & (start + length <= F.col("n_words")))
+    phrase = _phrase(F.slice(F.split("context", " "), start - F.col("context_start") + 1, length))
+    candidates = compute_once(fitting, phrase=phrase).select("digest", start.alias("start"), length, "phrase")
+    return phrases.join(candidates, ["phrase"], "left_semi")
 
-    start = F.col("place") - F.col("offset")
-    joined = lookup_join(sightings, prefixes.distinct(), ["shingle"])
-    fitting = joined.where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-    return fitting.groupBy("digest").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("spans"))
 
+def _sightings(texts: DataFrame, shingles: DataFrame, widths: list[int], window_words: int) -> DataFrame:
+    """Each `place` where a text may have one of the shingles, with the `context` that a window around it can cover.
 
-def _shingles_of(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Every `shingle` of every text with its `place`. Narrower widths serve items that are shorter than a shingle."""
-    split = texts.select("digest", _words("text").alias("words"))
-    hashed = F.array(*[_sliding("words", F.lit(width), F.xxhash64) for width in widths])
-    runs = split.withColumn("n_words", F.size("words")).select("digest", "n_words", F.explode(hashed).alias("run"))
-    return runs.select("digest", "n_words", F.posexplode("run").alias("place", "shingle"))
+    Narrower widths serve items that are shorter than a shingle. Such a shingle is its whole window.
+    """
+    split = texts.select(_digest(F.col("text")).alias("digest"), _words("text").alias("words"))
+    by_width = [F.struct(F.lit(width), _sliding("words", F.lit(width), F.xxhash64)) for width in widths]
+    runs = split.select("*", F.inline(F.array(*by_width)).alias("width", "run"))
+    every = runs.select("digest", "words", "width", F.posexplode("run").alias("place", "shingle"))
+    reach = F.when(F.col("width") == SHINGLE_WORDS, window_words - SHINGLE_WORDS).otherwise(0)
+    first, end = F.greatest(F.col("place") - reach, F.lit(0)), F.col("place") + F.col("width") + reach
+    # The sieve is in one generated loop with the explosion, so a text's words are not copied for each shingle.
+    return sieved(every, shingles, ["shingle"]).select(
+        "digest",
+        "place",
+        "shingle",
+        F.size("words").alias("n_words"),
+        first.alias("context_start"),
+        _phrase(F.slice("words", first + 1, end - first)).alias("context"),
+    )
+
+
+def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each window's rarest `shingle`, its `offset` and the window's `length`, unless no text has that shingle."""
+    counted = lookup_join(shingles, sightings.groupBy("shingle").count(), ["shingle"], "left")
+    rarest = counted.groupBy("phrase", "length").agg(F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
+    sighted = rarest.where(F.col("rarest.count").isNotNull())
+    return sighted.select("rarest.shingle", "rarest.offset", "length").distinct()
 
 
 def _sliding(items: str, width: Column, summarize: Callable[[Column], Column]) -> Column:

@@ -10,6 +10,7 @@ from tarnflow.llm.decontamination import drop_contaminated, mark_contaminated
 from tarnflow.llm.plain_sql import statement
 from tarnflow.llm.queries import benchmark_overlap
 from tests.llm.support import plain_rows, prose, texts_table
+from tests.support.rows import executed_plan
 
 ITEM = "item_id bigint, text string"
 
@@ -18,11 +19,11 @@ def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
 
 
-def plain_overlap(text, items):
+def plain_overlap(text, items, window_words=10):
     words, hit, found = plain_words(text), set(), set()
     for item_id, item in items:
         item = plain_words(item)
-        length = min(len(item), 10)
+        length = min(len(item), window_words)
         windows = {tuple(item[start : start + length]) for start in range(len(item) - length + 1)} if item else set()
         for start in range(len(words)):
             if tuple(words[start : start + length]) in windows:
@@ -50,6 +51,27 @@ def test_result_equals_looking_everywhere(spark, request, salted):
     assert [tuple(row[3:]) for row in found] == [plain_overlap(text, items) for text in texts]
 
 
+@pytest.mark.parametrize("window_words", [3, 5, 13])
+def test_windows_narrower_and_wider_than_a_shingle_are_found_at_both_ends_of_a_text(spark, window_words):
+    item = prose(3, 20)
+    # These make the middle of the item common, so that its first and last shingles lead their windows.
+    texts = [" ".join(item[1:-1])] * 3
+    for part in (item[:window_words], item[-window_words:], item[: window_words - 1]):
+        texts += [" ".join(words) for words in (part, part + prose(4, 15), prose(4, 15) + part)]
+    items = [(1, " ".join(item))]
+    found = mark_contaminated(texts_table(spark, texts), spark.createDataFrame(items, ITEM), window_words)
+    assert [row[2:] for row in sorted(found.collect())] == [plain_overlap(text, items, window_words) for text in texts]
+
+
+def test_the_search_scans_the_texts_once_and_shuffles_none(spark, sample_dir, nothing_fits_a_broadcast, monkeypatch):
+    docs, benchmark = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    plans, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows))
+    drop_contaminated(docs, benchmark)
+    [search] = [plan for plan in plans if "documents.parquet" in plan and "regexp_extract_all" in plan]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", search) == ["_groupingexpression"]
+
+
 def test_only_clean_rows_stay_and_an_empty_benchmark_keeps_all(spark):
     rows = [(1, "the Answer"), (1, "clean"), (1, "clean"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
