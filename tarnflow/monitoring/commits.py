@@ -80,7 +80,7 @@ def _reread_messages(rewinds: DataFrame, messages: DataFrame) -> DataFrame:
     downwards = [F.desc("word_start")]
     counted = fold_earlier(words, PARTITION, downwards, -id_block("word_start"), above=(F.sum, F.bit_count("bits")))
     from_end_on = F.zeroifnull("above") + count_from(F.col("bits"), F.col("msg_offset"))
-    placed = lookup_join(ends, counted.where("has_end"), word)
+    placed = ends.join(counted.where("has_end"), word)
     return placed.groupBy("commit_id").agg(F.sum(F.col("sign") * from_end_on).alias("reread"))
 
 
@@ -109,7 +109,7 @@ def _narrow(search: DataFrame, history: DataFrame, span_bits: int) -> DataFrame:
     reaching = F.filter("spans", lambda entry: (entry.span > own_span) & (entry.peak >= F.col("from_offset")))
     rewind = ["commit_id", *GROUP_PARTITION, "step", "from_offset"]
     return (
-        lookup_join(opened, pages, [*GROUP_PARTITION, "page"])
+        opened.join(pages, [*GROUP_PARTITION, "page"])
         .select(*rewind, F.inline(F.array(F.array_min(reaching))))
         .groupBy(*rewind)
         .agg(F.min("span").alias("span"), F.min("started_at").alias("started_at"))
