@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarnflow.catalog import all_queries
 from tarnflow.functions.numbers import total
 from tarnflow.monitoring.delivery import delivery_audit
+from tarnflow.plans.bucket_lake import BucketLake
 from tarnflow.plans.compact import compact_zone
 from tarnflow.plans.convert import Days, convert_folders, take_over
 from tarnflow.plans.dedup import rewrite_without_copies
@@ -84,6 +85,12 @@ def save(spark: SparkSession, outbox: str, raw: str, quarantine: str, batch_id:
     return result.asDict() if result else {"batch_id": batch_id, "status": "no-op", "event_count": 0}
 
 
+def load_bucket(spark: SparkSession, outbox: str, bucket: str, batch_id: str) -> Summary:
+    """Save a Parquet outbox as one batch and convert it, all in a bucket. Fails if there is none or it refuses."""
+    lake = BucketLake(spark, bucket)
+    return asdict(lake.load(_read_outbox(spark, outbox).withColumn("batch_id", F.lit(batch_id))))
+
+
 def backfill(
     spark: SparkSession, processed: str, broker: str, first_day: date, last_day: date, topic: str = DEFAULT_TOPIC
 ) -> Summary:
@@ -265,6 +272,7 @@ COMMANDS = (
     publish,
     produce,
     save,
+    load_bucket,
     backfill,
     ingest,
     upkeep,

@@ -12,6 +12,7 @@ from tarnflow.functions.keys import DAY_PARTS, day_parts, in_days
 from tarnflow.functions.times import utc_day
 from tarnflow.operators.decode import parse_messages, with_event_fields
 from tarnflow.operators.joins import Lookup, lookup_join
+from tarnflow.plans.bucket_lake import BucketLake
 from tarnflow.plans.compact import compact_zone
 from tarnflow.plans.convert import Days, convert, take_over
 from tarnflow.plans.dedup import rewrite_without_copies
@@ -74,6 +75,12 @@ def publish_with_failures(
     return report.batches
 
 
+def _daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox, with one `batch_id` for each topic and queue day."""
+    batch_id = F.concat_ws("_", "topic", utc_day("queued_at").cast("string"))
+    return read_table(spark, data_dir, "outbox_events").withColumn("batch_id", batch_id)
+
+
 def _sender_with_outage(topics: Topics, start: datetime, end: datetime) -> BatchSender:
     """A sender that refuses every batch holding an event queued during the outage."""
 
@@ -107,11 +114,23 @@ def save_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     and a batch that wrote nothing is a no-op.
     """
     folder = scratch_folder(spark, "saved")
-    batch_id = F.concat_ws("_", "topic", utc_day("queued_at").cast("string"))
-    events = read_table(spark, data_dir, "outbox_events").withColumn("batch_id", batch_id)
+    events = _daily_batches(spark, data_dir)
     return save_batches(events, RawZone(spark, f"{folder}/raw"), refused_events(spark, f"{folder}/quarantine"))
 
 
+def object_store_only_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and convert the outbox within one store, and count each day's raw lines and cleaned events there.
+
+    The store is that of the cluster's shared folder. `store` names its scheme, so `file` shows that the run was only
+    a rehearsal on a disk and reached no bucket.
+    """
+    lake = BucketLake(spark, scratch_folder(spark, "bucket"), allow_local=True)
+    lake.load(_daily_batches(spark, data_dir))
+    lines = lake.raw.lines().groupBy("folder_day").agg(F.count("*").alias("raw_lines"))
+    events = lake.processed.events.read().groupBy("folder_day").agg(F.count("*").alias("events"))
+    return lines.join(events, "folder_day", "full").fillna(0).withColumn("store", F.lit(lake.store))
+
+
 def append_events_to_folder(
     spark: SparkSession, data_dir: str, split_at: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
