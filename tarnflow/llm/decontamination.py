@@ -8,8 +8,6 @@ The search reads the texts once and never shuffles them: a shingle that may be t
 around it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +64,8 @@ def drop_contaminated(
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each `item_id` with each of its windows as a `phrase`."""
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
-    phrases = _sliding("words", F.least(F.size("words"), F.lit(window_words)), _phrase)
-    return materialize(items.select("item_id", F.explode(phrases).alias("phrase")).distinct())
+    runs = _sliding(items.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
+    return materialize(runs.select("item_id", _phrase(F.col("run")).alias("phrase")).distinct())
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, text_column: str) -> DataFrame:
@@ -75,8 +73,9 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, text_co
     phrases = Lookup(windows.select("phrase").distinct())
     split = phrases.rows.withColumn("words", F.split("phrase", " ")).withColumn("length", F.size("words"))
     width = F.least("length", F.lit(SHINGLE_WORDS))
-    exploded = F.posexplode(_sliding("words", width, F.xxhash64)).alias("offset", "shingle")
-    shingles, widths = materialize_measured(split.select("phrase", "length", exploded), F.collect_set(width))
+    runs = _sliding(split.withColumn("width", width))
+    shingles = runs.select("phrase", "length", F.col("place").alias("offset"), F.xxhash64("run").alias("shingle"))
+    shingles, widths = materialize_measured(shingles, F.collect_set(width))
 
     texts = docs.select(F.col(text_column).alias("text"))
     sightings = materialize(_sightings(texts, shingles, sorted(widths or [1]), window_words))
@@ -94,9 +93,7 @@ def _sightings(texts: DataFrame, shingles: DataFrame, widths: list[int], window_
     Narrower widths serve items that are shorter than a shingle. Such a shingle is its whole window.
     """
     split = texts.select(_digest(F.col("text")).alias("digest"), _words("text").alias("words"))
-    by_width = [F.struct(F.lit(width), _sliding("words", F.lit(width), F.xxhash64)) for width in widths]
-    runs = split.select("*", F.inline(F.array(*by_width)).alias("width", "run"))
-    every = runs.select("digest", "words", "width", F.posexplode("run").alias("place", "shingle"))
+    every = _sliding(split.withColumn("width", F.explode(F.lit(widths)))).withColumn("shingle", F.xxhash64("run"))
     reach = F.when(F.col("width") == SHINGLE_WORDS, window_words - SHINGLE_WORDS).otherwise(0)
     first, end = F.greatest(F.col("place") - reach, F.lit(0)), F.col("place") + F.col("width") + reach
     # The sieve is in one generated loop with the explosion, so a text's words are not copied for each shingle.
@@ -118,10 +115,11 @@ def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
     return sighted.select("rarest.shingle", "rarest.offset", "length").distinct()
 
 
-def _sliding(items: str, width: Column, summarize: Callable[[Column], Column]) -> Column:
-    """A value for each run of `width` consecutive items, or null if there are fewer."""
-    starts = F.when(F.size(items) >= width, F.sequence(F.lit(1), F.size(items) - width + 1))
-    return F.transform(starts, lambda start: summarize(F.slice(items, start, width)))
+def _sliding(rows: DataFrame) -> DataFrame:
+    """A row for each `run` of `width` consecutive `words`, with its `place`. Unlike a lambda, this is compiled."""
+    last = F.size("words") - F.col("width")
+    placed = rows.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return placed.withColumn("run", F.slice("words", F.col("place") + 1, F.col("width")))
 
 
 def _words(text_column: str) -> Column:
