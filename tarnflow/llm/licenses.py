@@ -4,6 +4,7 @@ Headers and licence files are matched to templates by the cosine of sparse TF-ID
 licence inherits that of the nearest directory above it that has a licence file.
 """
 
+import re
 from collections.abc import Sequence
 from math import log
 
@@ -25,7 +26,20 @@ LEGAL_TERMS = ("licen", "copyright", "rights", "redistribut", "permission", "pub
 
 _TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 _COMMENT_BLOCK_OR_LINE = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++|^.++"
-_BLANK_LINE = r"\n[ \t\r]*+\n"
+_BLANK_LINES = r"\n\s*\n"
+_BLOCK_DELIMITERS = (
+    ("/*", "*/"),
+    ("<!--", "-->"),
+    ('"""', '"""'),
+    ("'''", "'''"),
+    ("(*", "*)"),
+    ("{-", "-}"),
+    ("<#", "#>"),
+    ("--[[", "]]"),
+    ("=begin", "=end"),
+)
+# Adjacent paragraphs are also read as one if at least this share of the words of each occurs in the templates.
+_WORDING_SHARE = 0.75
 
 
 def scan_licenses(
@@ -37,8 +51,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `license`, its cosine `license_score`, the `license_path` that states it, and `license_origin`.
 
-    The origin is `own` or `inherited`, or else `none` with the other three null. A header is any comment block or other
-    line, anywhere in the text, that has one of `LEGAL_TERMS`. A licence file is also matched whole and by paragraph.
+    The origin is `own` or `inherited`, or else `none` with the other three null. A header is any comment block,
+    docstring, paragraph, run of paragraphs in the templates' words, or line outside a run of line comments, anywhere
+    in the text, that has one of `LEGAL_TERMS`. A licence file is also matched whole.
     Of a file's passages that reach `min_score`, the one with the most matching words decides, so that a licence
     outweighs its own "All rights reserved". The same holds between the licence files of a directory, and ties go to
     the first name. A licence file that matches nothing gives `NOASSERTION`, which hides the licences above it.
@@ -63,9 +78,13 @@ def match_templates(passages: DataFrame, templates: Sequence[Template] = TEMPLAT
 
     A term weighs the square root of its count times its smoothed inverse frequency among the licences, so a file's
     score does not depend on the files around it. Terms that no template has weigh the most, and only lower the cosine.
+    `shared` counts the distinct terms that the passage has in common with its best template.
     """
     licenses = len({template.license for template in templates})
-    vectors = _template_vectors(passages.sparkSession, templates, licenses)
+    return _best_matches(passages, _template_vectors(passages.sparkSession, templates, licenses), licenses)
+
+
+def _best_matches(passages: DataFrame, vectors: DataFrame, licenses: int) -> DataFrame:
     counts = passages.select("passage_id", F.explode(_terms("passage")).alias("term")).groupBy("passage_id", "term")
     known = lookup_join(counts.count(), vectors.select("term", "idf").distinct(), ["term"], "left")
     weighted = known.withColumn("weight", F.sqrt("count") * F.coalesce("idf", F.lit(1 + log(1 + licenses))))
@@ -73,10 +92,11 @@ def match_templates(passages: DataFrame, templates: Sequence[Template] = TEMPLAT
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.sum("count").alias("terms")
     )
     products = lookup_join(weighted, vectors.drop("idf"), ["term"]).groupBy("passage_id", "template", "license")
-    dots = products.agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("dot"))
-    best = dots.groupBy("passage_id").agg(F.min(F.struct(-F.col("dot"), "license", "dot")).alias("best"))
-    score = F.round(F.col("best.dot") / F.col("norm"), 6)
-    return best.join(norms, "passage_id").select("passage_id", "best.license", score.alias("score"), "terms")
+    dot = F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9)
+    dots = products.agg(dot.alias("dot"), F.count("*").alias("shared"))
+    best = dots.groupBy("passage_id").agg(F.min(F.struct(-F.col("dot"), "license", "dot", "shared")).alias("best"))
+    score = F.round(F.col("best.dot") / F.col("norm"), 6).alias("score")
+    return best.join(norms, "passage_id").select("passage_id", "best.license", score, "terms", "best.shared")
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[Template], licenses: int) -> DataFrame:
@@ -95,16 +115,17 @@ def _template_vectors(spark: SparkSession, templates: Sequence[Template], licens
 def _stated_licenses(texts: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
     """The `own` finding of each `file` that states a licence or is a licence file. Equal passages are scored once."""
     text, is_license_file = F.coalesce("text", F.lit("")), F.col("path").rlike(LICENSE_FILE)
-    headers = F.filter(words(text, _COMMENT_BLOCK_OR_LINE), _is_legal)
-    in_full = F.concat(F.array(text), F.filter(F.split(text, _BLANK_LINE), _is_legal))
-    passages = F.array_distinct(F.concat(headers, F.when(is_license_file, in_full).otherwise(F.array())))
+    licenses = len({template.license for template in templates})
+    vectors = _template_vectors(texts.sparkSession, templates, licenses)
+    headers = F.filter(_passages(text, _distinct_terms(vectors)), _is_legal)
+    passages = F.array_union(F.when(is_license_file, F.array(text)).otherwise(F.array()), headers)
     found = texts.select("file", "path", F.explode(passages).alias("passage"))
     found = materialize(found.withColumn("passage_id", F.unhex(F.sha2("passage", 256))))
 
-    matches = match_templates(found.select("passage_id", "passage").distinct(), templates)
+    matches = _best_matches(found.select("passage_id", "passage").distinct(), vectors, licenses)
     matched = lookup_join(found.drop("passage"), matches.where(F.col("score") >= min_score), ["passage_id"], "left")
     finding = F.struct(
-        (-F.zeroifnull(F.col("score") * F.col("terms"))).alias("rank"),
+        (-F.zeroifnull(F.col("score") * F.col("shared"))).alias("rank"),
         F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"),
         "path",
         "score",
@@ -113,6 +134,24 @@ def _stated_licenses(texts: DataFrame, templates: Sequence[Template], min_score:
     return stating.groupBy("file").agg(F.min(finding).alias("own"))
 
 
+def _passages(text: Column, vocabulary: list[str]) -> Column:
+    """The distinct stretches of a text that could be a header. A block that is never closed ends with the text."""
+    blocks = [words(text, rf"(?s){re.escape(start)}.*?(?:{re.escape(end)}|\z)") for start, end in _BLOCK_DELIMITERS]
+    paragraphs = F.split(text, _BLANK_LINES)
+
+    def wording_or_blank(paragraph: Column) -> Column:
+        terms = _terms(paragraph)
+        known = F.filter(terms, lambda term: term.isin(vocabulary))
+        return F.when(F.size(known) >= _WORDING_SHARE * F.size(terms), paragraph).otherwise("")
+
+    runs = F.split(F.array_join(F.transform(paragraphs, wording_or_blank), "\n"), _BLANK_LINES)
+    return F.array_distinct(F.concat(words(text, _COMMENT_BLOCK_OR_LINE), *blocks, paragraphs, runs))
+
+
+def _distinct_terms(vectors: DataFrame) -> list[str]:
+    return sorted(vectors.agg(F.collect_set("term")).first()[0])
+
+
 def _inherited_licenses(folders: DataFrame, stated: DataFrame) -> DataFrame:
     """The finding that each `folder` has `inherited` from the deepest of its ancestors, itself included."""
     license_files = stated.where(F.col("own.path").rlike(LICENSE_FILE))
@@ -133,5 +172,5 @@ def _is_legal(passage: Column) -> Column:
     return F.lower(passage).rlike("|".join(LEGAL_TERMS))
 
 
-def _terms(text_column: str) -> Column:
-    return words(F.replace(F.lower(text_column), F.lit("licenc"), F.lit("licens")), _TERM)
+def _terms(text: Column | str) -> Column:
+    return words(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _TERM)

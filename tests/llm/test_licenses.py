@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -33,6 +34,11 @@ def commented(text, mark):
     return "".join(f"{mark} {line}\n" for line in text.splitlines())
 
 
+def own_licenses(spark, texts, **options):
+    files = spark.createDataFrame(list(texts.items()), "path string, text string")
+    return {row.path: row.license for row in scan_licenses(files, **options).collect() if row.license_origin == "own"}
+
+
 def test_sparse_cosines_equal_dense_ones(spark):
     passages = {
         "Made available under the MIT licence": "MIT",
@@ -82,3 +88,27 @@ def test_a_licence_at_the_root_covers_everything_and_no_files_give_no_rows(spark
     files = spark.createDataFrame([("LICENSE", FULL_TEXT["MIT"]), ("x", ""), ("p/q/r", "")], "path string, text string")
     assert [row.license for row in scan_licenses(files).collect()] == ["MIT"] * 3
     assert scan_licenses(files.limit(0)).collect() == []
+
+
+def test_wrapped_headers_without_a_mark_on_each_line_are_matched_whole(spark):
+    # The copyright holder and the code around the headers are made up for the test.
+    code = "".join(f"value{number} = compute{number}()\n" for number in range(200))
+    layouts = {
+        "c": "/*\n{}\n*/\n",
+        "html": "<!--\n{}\n-->\n",
+        "py": '"""\n{}\n"""\n',
+        "pyi": "'''{}'''\n",
+        "txt": "\n{}\n\n",
+    }
+    clause = r"(?=Redistributions |Neither |THIS SOFTWARE IS|THE SOFTWARE IS|The above|This program is d|You should)"
+    texts, expected = {"LICENSE": FULL_TEXT["Apache-2.0"]}, {"LICENSE": "Apache-2.0"}
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0"):
+        for form, parts in {"solid": [FULL_TEXT[name]], "spaced": re.split(clause, FULL_TEXT[name])}.items():
+            body = "\n\n".join(textwrap.fill(part, 78) for part in parts)
+            for suffix, layout in layouts.items():
+                path = f"{form}/{name}.{suffix}"
+                texts[path] = code + layout.format(f"Copyright (c) 2020 Acme\nAll rights reserved.\n\n{body}") + code
+                expected[path] = name
+    texts["crlf.txt"], expected["crlf.txt"] = texts["spaced/BSD-3-Clause.txt"].replace("\n", "\r\n"), "BSD-3-Clause"
+    texts["short.txt"], expected["short.txt"] = "All rights reserved.\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"
+    assert own_licenses(spark, texts) == expected
