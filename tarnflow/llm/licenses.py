@@ -21,7 +21,9 @@ MIN_SCORE = 0.6
 UNRECOGNIZED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^/]*|\.(?:txt|md|rst|lesser|lib))?\z"
-# A passage is a header if it speaks of licensing at all. Without this a line of German, "Mit.", would name a licence.
+# A header shares this many terms with its template, or "Mit." in German and "Version 2.0" would name licences.
+MIN_SHARED_TERMS = 3
+# With one of these, as in "MIT License", fewer shared terms will do.
 LEGAL_TERMS = ("licen", "copyright", "rights", "redistribut", "permission", "public domain", "creative commons", "cc0 ")
 
 _TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
@@ -53,7 +55,8 @@ def scan_licenses(
 
     The origin is `own` or `inherited`, or else `none` with the other three null. A header is any comment block,
     docstring, paragraph, run of paragraphs in the templates' words, or line outside a run of line comments, anywhere
-    in the text, that has one of `LEGAL_TERMS`. A licence file is also matched whole.
+    in the text. It must share `MIN_SHARED_TERMS` terms with its template, or all of a shorter one, or else have one of
+    `LEGAL_TERMS`. A licence file is also matched whole, however short it is.
     Of a file's passages that reach `min_score`, the one with the most matching words decides, so that a licence
     outweighs its own "All rights reserved". The same holds between the licence files of a directory, and ties go to
     the first name. A licence file that matches nothing gives `NOASSERTION`, which hides the licences above it.
@@ -78,7 +81,7 @@ def match_templates(passages: DataFrame, templates: Sequence[Template] = TEMPLAT
 
     A term weighs the square root of its count times its smoothed inverse frequency among the licences, so a file's
     score does not depend on the files around it. Terms that no template has weigh the most, and only lower the cosine.
-    `shared` counts the distinct terms that the passage has in common with its best template.
+    Of the `template_terms` distinct terms of its best template, the passage has `shared`.
     """
     licenses = len({template.license for template in templates})
     return _best_matches(passages, _template_vectors(passages.sparkSession, templates, licenses), licenses)
@@ -87,16 +90,18 @@ def match_templates(passages: DataFrame, templates: Sequence[Template] = TEMPLAT
 def _best_matches(passages: DataFrame, vectors: DataFrame, licenses: int) -> DataFrame:
     counts = passages.select("passage_id", F.explode(_terms("passage")).alias("term")).groupBy("passage_id", "term")
     known = lookup_join(counts.count(), vectors.select("term", "idf").distinct(), ["term"], "left")
-    weighted = known.withColumn("weight", F.sqrt("count") * F.coalesce("idf", F.lit(1 + log(1 + licenses))))
+    weighted = known.withColumn("weight", F.sqrt("count") * F.coalesce("idf", F.lit(_unknown_idf(licenses))))
     norms = weighted.groupBy("passage_id").agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.sum("count").alias("terms")
     )
-    products = lookup_join(weighted, vectors.drop("idf"), ["term"]).groupBy("passage_id", "template", "license")
+    sized = vectors.drop("idf").withColumn("template_terms", F.count("*").over(Window.partitionBy("template")))
+    products = lookup_join(weighted, sized, ["term"]).groupBy("passage_id", "template", "license", "template_terms")
     dot = F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9)
     dots = products.agg(dot.alias("dot"), F.count("*").alias("shared"))
-    best = dots.groupBy("passage_id").agg(F.min(F.struct(-F.col("dot"), "license", "dot", "shared")).alias("best"))
+    closest = F.min(F.struct(-F.col("dot"), "license", "dot", "shared", "template_terms"))
+    best = dots.groupBy("passage_id").agg(closest.alias("best")).join(norms, "passage_id")
     score = F.round(F.col("best.dot") / F.col("norm"), 6).alias("score")
-    return best.join(norms, "passage_id").select("passage_id", "best.license", score, "terms", "best.shared")
+    return best.select("passage_id", "best.license", score, "terms", "best.shared", "best.template_terms")
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[Template], licenses: int) -> DataFrame:
@@ -117,35 +122,79 @@ def _stated_licenses(texts: DataFrame, templates: Sequence[Template], min_score:
     text, is_license_file = F.coalesce("text", F.lit("")), F.col("path").rlike(LICENSE_FILE)
     licenses = len({template.license for template in templates})
     vectors = _template_vectors(texts.sparkSession, templates, licenses)
-    headers = F.filter(_passages(text, _distinct_terms(vectors)), _is_legal)
+    headers = _possible_headers(text, vectors, licenses, min_score)
     passages = F.array_union(F.when(is_license_file, F.array(text)).otherwise(F.array()), headers)
-    found = texts.select("file", "path", F.explode(passages).alias("passage"))
-    found = materialize(found.withColumn("passage_id", F.unhex(F.sha2("passage", 256))))
+    found = texts.select("file", "path", F.posexplode(passages).alias("place", "passage"))
+    legal = _is_legal(F.col("passage")) | (is_license_file & (F.col("place") == 0))
+    found = materialize(found.withColumns({"passage_id": F.unhex(F.sha2("passage", 256)), "legal": legal}))
 
     matches = _best_matches(found.select("passage_id", "passage").distinct(), vectors, licenses)
     matched = lookup_join(found.drop("passage"), matches.where(F.col("score") >= min_score), ["passage_id"], "left")
+    telling = F.col("shared") >= F.when(F.col("legal"), 1).otherwise(F.least("template_terms", F.lit(MIN_SHARED_TERMS)))
+    score = F.when(telling, F.col("score"))
     finding = F.struct(
-        (-F.zeroifnull(F.col("score") * F.col("shared"))).alias("rank"),
-        F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"),
+        (-F.zeroifnull(score * F.col("shared"))).alias("rank"),
+        F.when(telling, F.col("license")).otherwise(UNRECOGNIZED).alias("license"),
         "path",
-        "score",
+        score.alias("score"),
     )
-    stating = matched.where(F.col("license").isNotNull() | is_license_file)
+    stating = matched.where(telling | is_license_file)
     return stating.groupBy("file").agg(F.min(finding).alias("own"))
 
 
+def _possible_headers(text: Column, vectors: DataFrame, licenses: int, min_score: float) -> Column:
+    """The passages of a text, but for those that provably stay under `min_score`, even once their score is rounded."""
+    cosine = max(min_score - 1e-6, 0)
+    vocabulary, key_terms = _distinct_terms(vectors), _key_terms(vectors, cosine)
+    share = _least_known_share(vectors, licenses, cosine)
+
+    def may_match(passage: Column) -> Column:
+        return _has_share(passage, vocabulary, share) & F.exists(_terms(passage), lambda term: term.isin(key_terms))
+
+    return F.filter(_passages(text, vocabulary), may_match)
+
+
 def _passages(text: Column, vocabulary: list[str]) -> Column:
     """The distinct stretches of a text that could be a header. A block that is never closed ends with the text."""
     blocks = [words(text, rf"(?s){re.escape(start)}.*?(?:{re.escape(end)}|\z)") for start, end in _BLOCK_DELIMITERS]
     paragraphs = F.split(text, _BLANK_LINES)
+    wording = F.transform(paragraphs, lambda part: F.when(_has_share(part, vocabulary, _WORDING_SHARE), part))
+    runs = F.when(F.size(paragraphs) > 1, F.split(F.array_join(wording, "\n", ""), _BLANK_LINES)).otherwise(F.array())
+    return F.array_distinct(F.concat(words(text, _COMMENT_BLOCK_OR_LINE), *blocks, paragraphs, runs))
 
-    def wording_or_blank(paragraph: Column) -> Column:
-        terms = _terms(paragraph)
-        known = F.filter(terms, lambda term: term.isin(vocabulary))
-        return F.when(F.size(known) >= _WORDING_SHARE * F.size(terms), paragraph).otherwise("")
 
-    runs = F.split(F.array_join(F.transform(paragraphs, wording_or_blank), "\n"), _BLANK_LINES)
-    return F.array_distinct(F.concat(words(text, _COMMENT_BLOCK_OR_LINE), *blocks, paragraphs, runs))
+def _key_terms(vectors: DataFrame, cosine: float) -> list[str]:
+    """Terms of which every passage that reaches this `cosine` has at least one.
+
+    A cosine is at most the norm of the shared part of the template's unit vector. So each template can spare any
+    terms whose norm stays under `cosine`, and it spares its short and common ones.
+    """
+    plainest_first = Window.partitionBy("template").orderBy(F.col("idf") * F.length("term"), "term")
+    reach = F.sqrt(F.sum(F.col("unit_weight") ** 2).over(plainest_first))
+    return _distinct_terms(vectors.withColumn("reach", reach).where(F.col("reach") >= cosine))
+
+
+def _least_known_share(vectors: DataFrame, licenses: int, cosine: float) -> float:
+    """The share of a passage's words that must occur in the templates for it to reach this `cosine`.
+
+    Each word adds its squared idf to the squared norm, and a squared cosine is at most the known words' part of that.
+    """
+    heaviest = vectors.agg(F.coalesce(F.max("idf"), F.lit(1.0))).first()[0]
+    needed = (cosine * _unknown_idf(licenses)) ** 2
+    return needed / (needed + (1 - cosine**2) * heaviest**2)
+
+
+def _has_share(passage: Column, vocabulary: list[str], share: float) -> Column:
+    """Whether at least this share of a passage's words is in the vocabulary. The passage is cut up only once."""
+
+    def add(surplus: Column, term: Column) -> Column:
+        return surplus + F.when(term.isin(vocabulary), 1 - share).otherwise(-share)
+
+    return F.aggregate(_terms(passage), F.lit(0.0), add) >= 0
+
+
+def _unknown_idf(licenses: int) -> float:
+    return 1 + log(1 + licenses)
 
 
 def _distinct_terms(vectors: DataFrame) -> list[str]:

@@ -4,11 +4,12 @@ import math
 import re
 import textwrap
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarnflow.llm.license_templates import TEMPLATES
+from tarnflow.llm.license_templates import TEMPLATES, Template
 from tarnflow.llm.licenses import match_templates, scan_licenses
 
 FULL_TEXT = {template.license: template.text for template in sorted(TEMPLATES, key=lambda template: len(template.text))}
@@ -112,3 +113,37 @@ def test_wrapped_headers_without_a_mark_on_each_line_are_matched_whole(spark):
     texts["crlf.txt"], expected["crlf.txt"] = texts["spaced/BSD-3-Clause.txt"].replace("\n", "\r\n"), "BSD-3-Clause"
     texts["short.txt"], expected["short.txt"] = "All rights reserved.\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"
     assert own_licenses(spark, texts) == expected
+
+
+def test_every_template_is_found_as_a_header_but_a_chance_word_or_two_is_not(spark):
+    cases = {f"{number}.py": (commented(text, "#") + "print(1)", name) for number, (name, text) in enumerate(TEMPLATES)}
+    cases |= {
+        "reworded.txt": ("Some words first.\nReleased under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        "bare.txt": ("CC BY-NC", "CC-BY-NC-4.0"),
+        "named.txt": ("MIT License", "MIT"),
+        "terse/LICENSE": ("MIT", "MIT"),
+        "german.txt": ("Mit.", None),
+        "changes.txt": ("Version 2.0", None),
+    }
+    found = own_licenses(spark, {path: text for path, (text, _) in cases.items()})
+    assert found == {path: name for path, (_, name) in cases.items() if name}
+
+
+def test_a_callers_templates_need_no_legal_words(spark):
+    # Both licences are made up for the test.
+    templates = [Template("Tea", "Do as you please and buy me a tea"), Template("Short", "Giftware")]
+    texts = {"a.c": "// Do as you please, and buy me tea\nint x;", "b.c": "/* Giftware */ int y;", "c.c": "int tea;"}
+    assert own_licenses(spark, texts, templates=templates) == {"a.c": "Tea", "b.c": "Short"}
+
+
+@pytest.mark.parametrize("min_score", [0.3, 0.6])
+def test_no_passage_that_reaches_the_score_is_passed_over(spark, min_score):
+    # The passages are templates corrupted for the test: some words are dropped, and made-up ones are added.
+    random, texts = Random(5), {}
+    for number, template in enumerate([*TEMPLATES[::4], *TEMPLATES[-13:]]):
+        kept = [word for word in template.text.split() if random.random() < 0.8]
+        texts[str(number)] = " ".join(kept + ["zzz"] * random.randint(0, len(kept)))
+    scored = match_templates(spark.createDataFrame(list(texts.items()), "passage_id string, passage string")).collect()
+    expected = {row.passage_id: row.license for row in scored if row.score >= min_score and row.shared >= 3}
+    assert len(expected) > 10
+    assert expected.items() <= own_licenses(spark, texts, min_score=min_score).items()
