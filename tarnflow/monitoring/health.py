@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import total
@@ -18,6 +18,8 @@ SILENCE_S = HOUR_S
 ALERT_SCORE = 4.0
 # A topic is in use from the first to the last day with at least this share of the messages of its typical day.
 ACTIVE_DAY_SHARE = 0.05
+# A day under that share is taken for a wrong date if the topic has no other message within this many hours of it.
+STRAY_GAP_HOURS = 7 * 24
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -51,25 +53,27 @@ def liveness(logs: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
 
 
 def hourly_signals(messages: DataFrame, commits: DataFrame, logs: DataFrame) -> DataFrame:
-    """The `observed` value of each topic's signals in every hour from when it came into use until any topic last was.
+    """The `observed` value of each topic's signals in every hour from its oldest message to the newest of any topic.
 
     The signals are the messages appended (rate), the failed tries logged (failures), and for each `group_id`
     the lag at the end of the hour (lag). Silent hours count as 0, because silence is what an outage looks like.
-    Hours after a topic fell silent for good are not `in_use`, and a stray message far from the others adds none.
+    Hours before a topic came into use or after it fell quiet for good are not `in_use`, and before it only hours with
+    messages have a rate. A stray day far from the others adds no hours, unless commits or logs go on until near it.
     """
     hours = count_once(messages, [period_no("appended_at", HOUR_S).alias("hour")]).groupBy("topic", "hour")
     appended = materialize(hours.agg(F.sum("messages").alias("observed"), F.lit("rate").alias("signal")))
-    periods = Lookup(_periods_in_use(appended))
-    first, last = periods.rows.agg(F.zeroifnull(F.min("first")), F.zeroifnull(F.max("last"))).first()
+    activity = commits.select(F.col("committed_at").alias("at")).union(logs.select("logged_at"))
+    periods = Lookup(_periods(appended, activity.agg(F.max(period_no("at", HOUR_S))).scalar()))
+    oldest, newest = periods.rows.agg(F.zeroifnull(F.min("oldest")), F.zeroifnull(F.max("newest"))).first()
     failed = log_rows(logs, logged(*FAILURE_MESSAGES), "topic").select(
         F.explode(F.split("topic", ",")), period_no("logged_at", HOUR_S), F.lit(1), F.lit("failures")
     )
     every_hour = periods.rows.select(
-        "topic", F.explode(F.sequence("first", F.lit(last))), F.lit(0), F.explode(F.lit(["rate", "failures"]))
+        "topic", F.explode(F.sequence("first", F.lit(newest))), F.lit(0), F.explode(F.lit(["rate", "failures"]))
     )
     series = appended.union(failed).union(every_hour).groupBy("topic", "signal", "hour")
     counts = series.agg(total("observed").alias("observed"))
-    hour_ends = (datetime.fromtimestamp((number + 1) * HOUR_S, timezone.utc) for number in (first, last))
+    hour_ends = (datetime.fromtimestamp((number + 1) * HOUR_S, timezone.utc) for number in (oldest, newest))
     lags = hourly_lag(messages, commits, *hour_ends).select(
         "topic",
         F.lit("lag").alias("signal"),
@@ -78,8 +82,9 @@ def hourly_signals(messages: DataFrame, commits: DataFrame, logs: DataFrame) ->
         F.col("total_lag").alias("observed"),
     )
     signals = periods.join(lags.unionByName(counts, allowMissingColumns=True), ["topic"])
-    watched = signals.where(F.col("hour").between(F.col("first"), last) | (F.col("signal") == "failures"))
-    return watched.withColumn("in_use", F.col("hour").between(F.col("first"), F.col("last"))).drop("first", "last")
+    watched = signals.where(F.col("hour").between(F.col("oldest"), newest) | (F.col("signal") == "failures"))
+    in_use = F.col("hour").between(F.col("first"), F.col("last"))
+    return watched.withColumn("in_use", in_use).drop("first", "last", "oldest", "newest")
 
 
 def straying_hours(signals: DataFrame, threshold: float = ALERT_SCORE) -> DataFrame:
@@ -87,17 +92,19 @@ def straying_hours(signals: DataFrame, threshold: float = ALERT_SCORE) -> DataFr
 
     Normal is the median at that hour of the day while the topic is in use, and the spread is the median deviation
     from it, so outages do not teach the model that they are normal. Both work on square roots, which gives quiet and
-    busy hours the same noise. The rate alerts in both directions, lag and failures only upwards.
+    busy hours the same noise. All signals alert upwards, and the rate also downwards once the topic has come into use.
     """
     series = ["topic", "signal", "group_id"]
     same_hour_of_day = Window.partitionBy(*series, F.pmod("hour", F.lit(24)))
     deviation = F.sqrt("observed") - F.sqrt("expected")
     spread = _MAD_TO_SIGMA * F.median(F.when(F.col("in_use"), F.abs(deviation))).over(Window.partitionBy(*series))
+    in_use_from = F.min(F.when(F.col("in_use"), F.col("hour"))).over(Window.partitionBy(*series))
     score = F.col("score")
     return (
         signals.withColumn("expected", F.median(F.when(F.col("in_use"), F.col("observed"))).over(same_hour_of_day))
         .withColumn("score", deviation / F.greatest(spread, F.lit(_COUNT_NOISE)))
-        .where((score > threshold) | ((F.col("signal") == "rate") & (score < -threshold)))
+        .withColumn("traffic_due", (F.col("signal") == "rate") & (F.col("hour") >= in_use_from))
+        .where((score > threshold) | (F.col("traffic_due") & (score < -threshold)))
         .select(
             *series,
             period_start(F.col("hour"), HOUR_S).alias("hour_start"),
@@ -109,12 +116,26 @@ def straying_hours(signals: DataFrame, threshold: float = ALERT_SCORE) -> DataFr
     )
 
 
-def _periods_in_use(appended: DataFrame) -> DataFrame:
-    """Each topic's `first` and `last` hour. Its typical day is its average message's, which strays cannot move."""
+def _periods(appended: DataFrame, latest_activity: Column) -> DataFrame:
+    """Each topic's `first` and `last` hour in use, and the `oldest` and `newest` with a message that is no stray.
+
+    Its typical day is the median of its days, each counted once for every binary digit of its number of messages.
+    A burst thus weighs little more than a normal day, and a stray message far less.
+    """
     days = appended.groupBy("topic", F.floor(F.col("hour") / 24)).agg(
         F.sum("observed").cast("double").alias("messages"), F.min("hour").alias("first"), F.max("hour").alias("last")
     )
     topic = Window.partitionBy("topic")
-    typical = F.sum(F.col("messages") ** 2).over(topic) / F.sum("messages").over(topic)
-    active = days.withColumn("typical", typical).where(F.col("messages") >= ACTIVE_DAY_SHARE * F.col("typical"))
-    return active.groupBy("topic").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    typical = F.percentile("messages", 0.5, F.floor(F.log2("messages")) + 1).over(topic)
+    in_order = topic.orderBy("first")
+    gap = F.least(F.col("first") - F.lag("last").over(in_order), F.lead("first").over(in_order) - F.col("last"))
+    judged = days.withColumns({"active": F.col("messages") >= ACTIVE_DAY_SHARE * typical, "gap": gap})
+    judged = judged.withColumn("horizon", latest_activity + STRAY_GAP_HOURS)
+    active = F.col("active")
+    credible = active | (F.col("gap") <= STRAY_GAP_HOURS)
+    return judged.groupBy("topic").agg(
+        F.min(F.when(active, F.col("first"))).alias("first"),
+        F.max(F.when(active, F.col("last"))).alias("last"),
+        F.min(F.when(credible, F.col("first"))).alias("oldest"),
+        F.max(F.when(credible | (F.col("first") <= F.col("horizon")), F.col("last"))).alias("newest"),
+    )

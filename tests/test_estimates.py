@@ -231,6 +231,42 @@ def test_health_alerts_name_the_planted_faults_and_not_the_rhythm_a_stray_time_o
     assert sorted(alerts.select("signal", "hour_start").collect()) == expected
 
 
+def alert_hours(spark, rates, stalled_hour=None, stray_hours=(), logged_hours=()):
+    """The alerts' hours by signal, for a topic with these hourly rates from midnight and a reader that stalls once."""
+    start = datetime(2026, 1, 1)
+    appended, commits = [], []
+    for hour, rate in enumerate(rates):
+        appended += [{"appended_at": start + timedelta(hours=hour)}] * rate
+        if hour != stalled_hour:
+            commits.append({"next_offset": len(appended) + 1, "committed_at": start + timedelta(hours=hour + 0.5)})
+    appended += [{"partition_id": 1, "appended_at": start + timedelta(hours=hour)} for hour in stray_hours]
+    logs = [{"message": "started", "logged_at": start + timedelta(hours=hour)} for hour in logged_hours]
+    inputs = {"topic_messages": appended, "offset_commits": commits, "service_logs": logs}
+    alerts = straying_hours(hourly_signals(*[table(spark, name, rows) for name, rows in inputs.items()]))
+    hours = {}
+    for signal, hour_start in sorted(alerts.select("signal", "hour_start").collect()):
+        hours.setdefault(signal, []).append((hour_start - start) // timedelta(hours=1))
+    return hours
+
+
+def test_a_burst_day_raises_alerts_and_hides_no_others(spark):
+    rates = [10] * 30 + [0] + [10] * 161 + [300] * 24 + [10] * 24
+    assert alert_hours(spark, rates, stalled_hour=50) == {"lag": [50], "rate": [30, *range(192, 216)]}
+
+
+def test_a_final_slump_raises_alerts_but_far_strays_on_either_side_do_not(spark):
+    strays = [month * 720 for month in range(-6, 7) if month]
+    assert alert_hours(spark, [30] * 168 + [1] * 72, stray_hours=strays) == {"rate": list(range(168, 240))}
+
+
+def test_a_long_outage_raises_alerts_if_the_logs_bear_out_the_message_that_ends_it(spark):
+    assert alert_hours(spark, [30] * 96, stray_hours=[400], logged_hours=[399]) == {"rate": list(range(96, 401))}
+
+
+def test_lag_raises_alerts_before_a_topic_is_in_full_use_but_its_low_rate_does_not(spark):
+    assert alert_hours(spark, [5] * 48 + [120] * 96, stalled_hour=20) == {"lag": [20]}
+
+
 def test_health_alerts_are_unique_and_finite(spark, data_dir):
     alerts = monitoring.health_anomaly_alerts(spark, data_dir).toPandas()
     assert len(alerts)
