@@ -19,7 +19,6 @@ from tarnflow.llm.viterbi import best_runs
 
 UNDETERMINED = "und"
 TRAINING_ROWS = 10_000
-MAX_LANGUAGES = 256
 SWITCH_PENALTY = 12.0
 MIN_SCORE = 0.5
 
@@ -91,18 +90,22 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame,
     rows_per_language: int = TRAINING_ROWS,
-    max_languages: int = MAX_LANGUAGES,
+    max_languages: int | None = None,
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> LanguageModel:
     """Learn from texts and their labels alone. Rows with a null label or text teach nothing.
 
-    Two parameters bound the fit: it takes the `max_languages` most frequent labels, and of each about
-    `rows_per_language` rows, chosen by the hash of their text. Without any labelled row the model answers `und`.
+    Every label is learnt, from about `rows_per_language` of its rows, chosen by the hash of their text. The model
+    grows with the labels, so `max_languages` can be set to raise a ValueError if there are more than that.
+    Without any labelled row the model answers `und`.
     """
     text, lang = (F.col(name).cast("string") for name in (text_column, lang_column))
     rows = labelled.select(text.alias("text"), lang.alias("lang")).where(F.col("lang").isNotNull())
-    sizes = dict(sorted(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)))
+    labels = rows.groupBy("lang").count()
+    sizes = dict(sorted(labels.collect() if max_languages is None else labels.take(max_languages + 1)))
+    if max_languages is not None and len(sizes) > max_languages:
+        raise ValueError(f"Column {lang_column} has more than max_languages={max_languages} labels.")
     languages, alphabet = list(sizes) or [UNDETERMINED], Alphabet()
     counts = np.zeros((len(languages), _FEATURES), np.float32)
     if sizes:

@@ -91,3 +91,21 @@ def test_a_small_training_sample_is_enough(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     found = identify_languages(docs, train_language_model(docs, rows_per_language=15))
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+
+
+def test_the_rarest_of_hundreds_of_languages_is_learnt(spark):
+    # The languages are made up for the test: each has one word, of ideographs that no other uses.
+    words = ["".join(chr(0x4E00 + 5 * number + place) for place in range(5)) for number in range(300)]
+    rows = [(f"x{number:03}", f"{word} " * 5) for number, word in enumerate(words)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = train_language_model(docs)
+    assert len(model.languages) == 300
+    assert all(row.lang_pred == row.lang for row in identify_languages(docs, model).collect())
+    assert drop_unidentified(docs, model).count() == 300
+
+
+def test_more_labels_than_the_caller_allows_are_refused(spark):
+    docs = spark.createDataFrame(list(SENTENCES.items()), "lang string, text string")
+    assert train_language_model(docs, max_languages=5).languages == list(SENTENCES)
+    with pytest.raises(ValueError, match="max_languages=4"):
+        train_language_model(docs, max_languages=4)
