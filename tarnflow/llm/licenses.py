@@ -5,7 +5,7 @@ licence inherits that of the nearest directory above it that has a licence file.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -81,27 +81,76 @@ def match_templates(passages: DataFrame, templates: Sequence[Template] = TEMPLAT
 
     A term weighs the square root of its count times its smoothed inverse frequency among the licences, so a file's
     score does not depend on the files around it. Terms that no template has weigh the most, and only lower the cosine.
-    Of the `template_terms` distinct terms of its best template, the passage has `shared`.
+    Of the `template_terms` distinct terms of its best template, the passage has `shared`. The rows of one id are read
+    as one passage, and those without an id are left out.
     """
     licenses = len({template.license for template in templates})
-    return _best_matches(passages, _template_vectors(passages.sparkSession, templates, licenses), licenses)
+    parts = passages.where(F.col("passage_id").isNotNull()).groupBy("passage_id")
+    whole = parts.agg(F.array_join(F.collect_list(F.col("passage").cast("string")), "\n").alias("passage"))
+    return _best_matches(whole, _template_vectors(passages.sparkSession, templates, licenses), licenses)
 
 
 def _best_matches(passages: DataFrame, vectors: DataFrame, licenses: int) -> DataFrame:
-    counts = passages.select("passage_id", F.explode(_terms("passage")).alias("term")).groupBy("passage_id", "term")
-    known = lookup_join(counts.count(), vectors.select("term", "idf").distinct(), ["term"], "left")
-    weighted = known.withColumn("weight", F.sqrt("count") * F.coalesce("idf", F.lit(_unknown_idf(licenses))))
-    norms = weighted.groupBy("passage_id").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.sum("count").alias("terms")
+    """Score each passage within its row. Common words link it to most templates, far too many pairs to shuffle."""
+    vocabulary, squared_idf = _distinct_terms(vectors), _squared_idf(vectors)
+
+    def add(total: Column, term: Column) -> Column:
+        return total + F.when(term.isin(vocabulary), squared_idf(term)).otherwise(_unknown_idf(licenses) ** 2)
+
+    counted = passages.select("passage_id", _terms("passage").alias("words")).select(
+        "passage_id",
+        F.size("words").cast("bigint").alias("terms"),
+        F.sqrt(F.aggregate("words", F.lit(0.0), add)).alias("norm"),
+        _term_counts(F.col("words"), vocabulary).alias("counts"),
     )
-    sized = vectors.drop("idf").withColumn("template_terms", F.count("*").over(Window.partitionBy("template")))
-    products = lookup_join(weighted, sized, ["term"]).groupBy("passage_id", "template", "license", "template_terms")
-    dot = F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9)
-    dots = products.agg(dot.alias("dot"), F.count("*").alias("shared"))
-    closest = F.min(F.struct(-F.col("dot"), "license", "dot", "shared", "template_terms"))
-    best = dots.groupBy("passage_id").agg(closest.alias("best")).join(norms, "passage_id")
-    score = F.round(F.col("best.dot") / F.col("norm"), 6).alias("score")
-    return best.select("passage_id", "best.license", score, "terms", "best.shared", "best.template_terms")
+    closest = F.array_min(F.transform("templates", lambda template: _overlap(F.col("counts"), template)))
+    paired = counted.crossJoin(F.broadcast(_templates_in_one_row(vectors, vocabulary)))
+    # After a plain projection, a filter on the score would search the templates again.
+    best = paired.select("passage_id", "terms", "norm", F.inline(F.array(closest))).where(F.col("shared") > 0)
+    score = F.round(F.try_divide(-F.col("minus_dot"), "norm"), 6).alias("score")
+    return best.select("passage_id", "license", score, "terms", "shared", "template_terms")
+
+
+def _term_counts(terms: Column, vocabulary: list[str]) -> Column:
+    """How often each term of the vocabulary occurs, in its order: the length of its run once the terms are sorted."""
+
+    def run_lengths(ordered: Column) -> Column:
+        def is_edge(place: Column) -> Column:
+            return ~F.get(ordered, place - 1).eqNullSafe(F.get(ordered, place))
+
+        def between(edges: Column) -> Column:
+            ends = F.slice(edges, 2, F.size(edges))
+            return F.transform(ends, lambda end, run: F.struct(F.get(ordered, end - 1), end - F.get(edges, run)))
+
+        return F.map_from_entries(_once(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), between))
+
+    counts = _once(F.sort_array(F.filter(terms, lambda term: term.isin(vocabulary))), run_lengths)
+    return _once(counts, lambda count: F.transform(F.lit(vocabulary), lambda term: F.coalesce(count[term], F.lit(0))))
+
+
+def _overlap(counts: Column, template: Column) -> Column:
+    """What a passage with these term counts shares with a template. The closest template sorts first."""
+
+    def add(dot: Column, entry: Column) -> Column:
+        return dot + F.sqrt(F.get(counts, entry["slot"])) * entry["weight"]
+
+    def summed(shared: Column) -> Column:
+        return F.struct(
+            (-F.round(F.aggregate(shared, F.lit(0.0), add), 9)).alias("minus_dot"),
+            template["license"].alias("license"),
+            F.size(shared).cast("bigint").alias("shared"),
+            F.size(template["entries"]).cast("bigint").alias("template_terms"),
+        )
+
+    return _once(F.filter(template["entries"], lambda entry: F.get(counts, entry["slot"]) > 0), summed)
+
+
+def _templates_in_one_row(vectors: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The `templates` as sparse `entries`: a term's `slot` in the vocabulary, and its `weight` in a dot product."""
+    slot = (F.array_position(F.lit(vocabulary), F.col("term")) - 1).cast("int")
+    entry = F.struct(slot.alias("slot"), (F.col("idf") * F.col("unit_weight")).alias("weight"))
+    sparse = vectors.groupBy("template", "license").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return sparse.agg(F.collect_list(F.struct("license", "entries")).alias("templates"))
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[Template], licenses: int) -> DataFrame:
@@ -143,15 +192,21 @@ def _stated_licenses(texts: DataFrame, templates: Sequence[Template], min_score:
 
 
 def _possible_headers(text: Column, vectors: DataFrame, licenses: int, min_score: float) -> Column:
-    """The passages of a text, but for those that provably stay under `min_score`, even once their score is rounded."""
+    """The passages of a text, but for those that provably stay under `min_score`, even once their score is rounded.
+
+    Each word adds its squared idf to the squared norm, and a squared cosine is at most the known words' part of that.
+    """
     cosine = max(min_score - 1e-6, 0)
-    vocabulary, key_terms = _distinct_terms(vectors), _key_terms(vectors, cosine)
-    share = _least_known_share(vectors, licenses, cosine)
+    vocabulary, key_terms, squared_idf = _distinct_terms(vectors), _key_terms(vectors, cosine), _squared_idf(vectors)
+
+    def add(surplus: Column, term: Column) -> Column:
+        gain, loss = (1 - cosine**2) * squared_idf(term), (cosine * _unknown_idf(licenses)) ** 2
+        return surplus + F.when(term.isin(vocabulary), gain).otherwise(-loss)
 
-    def may_match(passage: Column) -> Column:
-        return _has_share(passage, vocabulary, share) & F.exists(_terms(passage), lambda term: term.isin(key_terms))
+    def may_match(terms: Column) -> Column:
+        return (F.aggregate(terms, F.lit(0.0), add) >= 0) & F.exists(terms, lambda term: term.isin(key_terms))
 
-    return F.filter(_passages(text, vocabulary), may_match)
+    return F.filter(_passages(text, vocabulary), lambda passage: may_match(_terms(passage)))
 
 
 def _passages(text: Column, vocabulary: list[str]) -> Column:
@@ -174,14 +229,14 @@ def _key_terms(vectors: DataFrame, cosine: float) -> list[str]:
     return _distinct_terms(vectors.withColumn("reach", reach).where(F.col("reach") >= cosine))
 
 
-def _least_known_share(vectors: DataFrame, licenses: int, cosine: float) -> float:
-    """The share of a passage's words that must occur in the templates for it to reach this `cosine`.
+def _squared_idf(vectors: DataFrame) -> Callable[[Column], Column]:
+    """Looks up a known term's squared idf. Terms of equal idf are tried together, and the commonest first."""
+    groups = sorted(vectors.groupBy("idf").agg(F.collect_set("term")).collect())
 
-    Each word adds its squared idf to the squared norm, and a squared cosine is at most the known words' part of that.
-    """
-    heaviest = vectors.agg(F.coalesce(F.max("idf"), F.lit(1.0))).first()[0]
-    needed = (cosine * _unknown_idf(licenses)) ** 2
-    return needed / (needed + (1 - cosine**2) * heaviest**2)
+    def look_up(term: Column) -> Column:
+        return F.coalesce(*[F.when(term.isin(terms), idf**2) for idf, terms in groups], F.lit(0.0))
+
+    return look_up
 
 
 def _has_share(passage: Column, vocabulary: list[str], share: float) -> Column:
@@ -217,6 +272,11 @@ def _folder(path: Column) -> Column:
     return F.array_remove(F.array_remove(F.slice(parts, 1, F.size(parts) - 1), ""), ".")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed only once even where `use` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _is_legal(passage: Column) -> Column:
     return F.lower(passage).rlike("|".join(LEGAL_TERMS))
 

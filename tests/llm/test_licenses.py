@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tarnflow.llm import licenses
 from tarnflow.llm.license_templates import TEMPLATES, Template
 from tarnflow.llm.licenses import match_templates, scan_licenses
 
@@ -40,6 +41,13 @@ def own_licenses(spark, texts, **options):
     return {row.path: row.license for row in scan_licenses(files, **options).collect() if row.license_origin == "own"}
 
 
+def rows_made(plan):
+    """The rows that all steps of a finished plan have put out."""
+    metric, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = sum(rows_made(children.apply(place)) for place in range(children.size()))
+    return below + (metric.get().value() if metric.isDefined() else 0)
+
+
 def test_sparse_cosines_equal_dense_ones(spark):
     passages = {
         "Made available under the MIT licence": "MIT",
@@ -147,3 +155,38 @@ def test_no_passage_that_reaches_the_score_is_passed_over(spark, min_score):
     expected = {row.passage_id: row.license for row in scored if row.score >= min_score and row.shared >= 3}
     assert len(expected) > 10
     assert expected.items() <= own_licenses(spark, texts, min_score=min_score).items()
+
+
+def test_scoring_makes_no_rows_for_the_words_of_a_passage_or_the_templates_it_meets(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+
+    def rows_for(copies):
+        # The copyright holders are made up for the test.
+        passage = F.concat(F.format_string("Copyright holder%d. ", "id"), F.lit(FULL_TEXT["MIT"]))
+        matches = match_templates(spark.range(copies).select("id", passage).toDF("passage_id", "passage"))
+        assert [row.license for row in matches.collect()] == ["MIT"] * copies
+        return rows_made(matches._jdf.queryExecution().executedPlan())
+
+    assert 100 <= rows_for(200) - rows_for(100) <= 1000
+
+
+def test_near_copies_of_prose_in_the_templates_commonest_words_are_ruled_out_unscored(spark, monkeypatch):
+    best_matches, scored = licenses._best_matches, []
+
+    def recording(passages, *others):
+        scored.extend(row.passage for row in passages.collect())
+        return best_matches(passages, *others)
+
+    monkeypatch.setattr(licenses, "_best_matches", recording)
+    # The prose is made up for the test.
+    prose, notice = "This is the source of the river, and the end of a long walk. " * 20, "MIT License"
+    texts = {f"{number}.txt": f"{prose}Day {number + 100}." for number in range(50)}
+    assert own_licenses(spark, texts | {"stated.txt": f"{prose}\n{notice}"}) == {"stated.txt": "MIT"}
+    assert scored == [notice]
+
+
+def test_rows_of_one_passage_id_are_scored_together_and_those_that_share_no_term_are_left_out(spark):
+    parts = ["Released under the", "MIT License", "MIT License", "zzz zzz"]
+    rows = [*((1, part) for part in parts), (1, None), (2, None), (3, ""), (4, "zzz"), (None, "MIT License")]
+    (found,) = match_templates(spark.createDataFrame(rows, "passage_id int, passage string")).collect()
+    assert tuple(found) == (1, "MIT", pytest.approx(plain_match(" ".join(parts))[0], abs=1e-6), 9, 5, 5)
