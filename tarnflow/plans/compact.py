@@ -7,7 +7,7 @@ are still there, and else starts another. So a run costs its new lines, and not
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tarnflow.functions.keys import day_of_key
@@ -40,7 +40,7 @@ def compact_zone(
         raise CompactionError("Compacting a zone into itself would double its lines.")
     files = materialize(source.files(days).where(F.col("folder_day").isNotNull()))
     due = materialize(_due_files(files, target.compactions.read(days), file_bytes / 2 / source.bytes_per_size))
-    counts = (F.count("*").alias("files"), F.count("size").alias("present"))
+    counts = (F.count("*").alias("files"), F.count("size").alias("present"), F.sum("size").alias("size"))
     segments = sorted(due.groupBy("folder_day", "segment").agg(*counts).collect())
     if incomplete := [str(segment.folder_day) for segment in segments if segment.present < segment.files]:
         raise CompactionError(f"A compacted file has changed while others are gone, on {', '.join(incomplete)}.")
@@ -88,17 +88,19 @@ def _rewrite(
     """Write one segment of each day, with as many tasks as it needs files. Its record follows the check."""
     days = sorted(segments)
     lines = source.lines_of(files, days)
-    expected = _fingerprints(lines)
+    day_files = {day: size // file_bytes + 1 for day, size in _day_bytes(source, lines, segments).items()}
     day_no = F.array_position(F.lit([day.isoformat() for day in days]), F.col("folder_day").cast("string"))
     segment = F.get(F.lit([segments[day].segment for day in days]), day_no.cast("int") - 1)
-    for day in set(days).difference(expected):
-        target.write_empty(f"{COMPACTED_BATCH}-{day}-{segments[day].segment}")
-    dealt = deal_into_files(lines, {day: total.bytes // file_bytes + 1 for day, total in expected.items()})
+    expected = Observation()
+    dealt = deal_into_files(lines.observe(expected, *_fingerprint()), day_files)
     keys = target.write_as_partitioned(dealt.withColumn("segment", segment).withColumn("batch_id", compacted_batch()))
 
     found = _fingerprints(target.lines_at(keys), *measures)
-    if differing := [str(day) for day, total in sorted(expected.items()) if found.get(day, ())[: len(total)] != total]:
-        raise CompactionError(f"The compacted lines differ from the input on {', '.join(differing)}.")
+    totals = {name: sum(day[name] for day in found.values()) for name in ("lines", "bytes", "checksum")}
+    if not found or totals != expected.get:
+        _check_each_day(lines, found)
+    for day in set(days).difference(found):
+        target.write_empty(f"{COMPACTED_BATCH}-{day}-{segments[day].segment}")
 
     read = source.origins(files.withColumn("source_size", F.col("size"))).withColumnRenamed("stored_in", "source_key")
     others = materialize(target.compactions.read(days).where(F.col("segment") != segment))
@@ -110,17 +112,34 @@ def _rewrite(
     ]
 
 
+def _day_bytes(source: RawSource, lines: DataFrame, segments: dict[date, Row]) -> dict[date, int]:
+    """The listed sizes where those are bytes. Other sizes give only an estimate, so the lines are then measured."""
+    if source.bytes_per_size == 1:
+        return {day: segment.size for day, segment in segments.items()}
+    return dict(lines.groupBy("folder_day").agg(*_fingerprint()).select("folder_day", "bytes").collect())
+
+
+def _check_each_day(lines: DataFrame, found: dict[date, Row]) -> None:
+    """Read the input again to name the days that differ. There may be none: a task that is rerun is observed twice."""
+    expected = _fingerprints(lines)
+    if differing := [str(day) for day, total in sorted(expected.items()) if found.get(day, ())[: len(total)] != total]:
+        raise CompactionError(f"The compacted lines differ from the input on {', '.join(differing)}.")
+
+
 def _fingerprints(lines: DataFrame, *measures: Column) -> dict[date, Row]:
-    """For each day, its lines, its bytes and a checksum that ignores the order of the lines.
+    days = lines.groupBy("folder_day").agg(*_fingerprint(), *measures)
+    return {row.folder_day: row for row in days.collect()}
+
+
+def _fingerprint() -> list[Column]:
+    """Aggregates: the lines, their bytes and a checksum that ignores their order, but not the day that each lies in.
 
     Byte-order marks are left out. They are written like any text, but Spark skips one that starts a file.
     """
     line = F.col("line_text")
     text = F.when(line.startswith(BYTE_ORDER_MARK), F.ltrim(line, F.lit(BYTE_ORDER_MARK))).otherwise(line)
-    days = lines.groupBy("folder_day").agg(
+    return [
         F.count("*").alias("lines"),
         (F.sum(F.octet_length(text)) + F.count("*")).alias("bytes"),
-        F.sum(F.shiftright(F.xxhash64(text), 44)).alias("checksum"),
-        *measures,
-    )
-    return {row.folder_day: row for row in days.collect()}
+        F.sum(F.shiftright(F.xxhash64("folder_day", text), 44)).alias("checksum"),
+    ]

@@ -4,6 +4,8 @@ import json
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tarnflow.plans import queries
 from tarnflow.plans.compact import CompactionError, compact_zone
@@ -58,6 +60,60 @@ def test_compaction_notices_a_lost_line_and_refuses_its_own_source(spark, monkey
         compact_zone(source, source)
 
 
+def bytes_read(spark):
+    """What all tasks of the local session have read from files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
+def test_compaction_reads_its_input_once_and_its_output_once(spark, tmp_path):
+    size = write_raw_file(tmp_path / "raw", DAY_1, "events.jsonl", *map(event, range(20_000))).stat().st_size
+    source, target = (RawZone(spark, str(tmp_path / name)) for name in ("raw", "compacted"))
+    lines, before = source.lines().count(), bytes_read(spark)
+    (day,) = compact_zone(source, target)
+    assert round((bytes_read(spark) - before) / size) == 2
+    assert (day["lines"], day["bytes"]) == (lines, size)
+
+
+def test_compaction_notices_lines_that_swapped_their_days(spark, monkeypatch, tmp_path):
+    write_raw_file(tmp_path / "raw", DAY_1, "events.jsonl", "one")
+    write_raw_file(tmp_path / "raw", DAY_2, "events.jsonl", "two")
+    swapped = {"folder_day": F.when(F.col("folder_day") == DAY_1, DAY_2).otherwise(DAY_1)}
+    write = RawZone.write_as_partitioned
+    monkeypatch.setattr(RawZone, "write_as_partitioned", lambda zone, lines: write(zone, lines.withColumns(swapped)))
+    with pytest.raises(CompactionError, match="2026-01-01, 2026-01-02"):
+        compact_zone(*(RawZone(spark, str(tmp_path / name)) for name in ("raw", "compacted")))
+
+
+def test_compaction_passes_when_a_rerun_task_was_observed_twice(spark, monkeypatch, tmp_path):
+    class ObservedTwice(Observation):
+        @property
+        def get(self):
+            return {name: 2 * value for name, value in super().get.items()}
+
+    monkeypatch.setattr("tarnflow.plans.compact.Observation", ObservedTwice)
+    write_raw_file(tmp_path / "raw", DAY_1, "events.jsonl", "copy", "copy", "")
+    source, target = (RawZone(spark, str(tmp_path / name)) for name in ("raw", "compacted"))
+    assert [day["lines"] for day in compact_zone(source, target)] == [3]
+    assert values(target.lines(), "line_text") == ["", "copy", "copy"]
+
+
+@pytest.mark.parametrize("content", ["", "\ufeff"])
+def test_a_file_that_is_left_without_lines_empties_its_compacted_day(spark, tmp_path, content):
+    path = write_raw_file(tmp_path / "raw", DAY_1, "events.jsonl", "withdrawn")
+    source, target = (RawZone(spark, str(tmp_path / name)) for name in ("raw", "compacted"))
+    compact_zone(source, target)
+    path.write_text(content, "utf-8")
+    assert compact_zone(source, target) == []
+    assert target.lines().isEmpty()
+
+
+def test_compaction_does_not_pass_a_null_line_off_as_a_blank_one(spark, tmp_path):
+    key = "data/raw/events/year=2026/month=01/day=01/a.jsonl"
+    lines = table(spark, "raw_lines", [{"object_key": key, "line_text": text} for text in ("one", None)])
+    with pytest.raises(CompactionError, match="2026-01-01"):
+        compact_zone(RawTable(lines), RawZone(spark, str(tmp_path)))
+
+
 def mirror_keys(spark, root, keys, strict):
     local = table(spark, "raw_objects", [{"object_key": key, "size_bytes": 0} for key in keys])
     lines = [{"object_key": keys[0], "line_no": number, "line_text": f"é {number}"} for number in range(30, 0, -1)]
