@@ -136,13 +136,13 @@ def scheduled_lake_upkeep(
     topics = FolderTopics(spark, scratch_folder(spark, "topics"))
     lake = Lake(spark, scratch_folder(spark, "lake"), scratch_folder(spark, "bucket"))
     messages, early = read_table(spark, data_dir, "topic_messages"), F.col("appended_at") < first_cycle_at
-    reports = []
+    reports, measured = [], None
     for cycle_no, arrived in enumerate((early, ~early, None), 1):
         if arrived is not None:
             messages.where(arrived).write.mode("append").parquet(topics.root)
         changed = in_days(lake.run_cycle(topics).grown_days)
-        days = lake.day_totals().select(F.lit(cycle_no).alias("cycle_no"), "*", changed.alias("changed"))
-        reports.append(materialize(days))
+        measured = lake.measure(measured)
+        reports.append(measured.totals.select(F.lit(cycle_no).alias("cycle_no"), "*", changed.alias("changed")))
     return reduce(DataFrame.union, reports)
 
 

@@ -1,5 +1,6 @@
 """One scheduled cycle that keeps a whole lake in order, at the cost of what has changed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -7,12 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.keys import PROCESSED_PREFIX, RAW_PREFIX
+from tarnflow.functions.keys import PROCESSED_PREFIX, RAW_PREFIX, in_days, key_day
 from tarnflow.plans.compact import compact_new_batches
 from tarnflow.plans.convert import Conversion
 from tarnflow.plans.mirror import mirror_days, mirror_folder
 from tarnflow.quality.listings import conversion_backlog, file_manifest
+from tarnflow.scratch import materialize
 from tarnflow.sources.day_table import DayTable
+from tarnflow.sources.listing import list_zone
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.topics import Topics
@@ -30,6 +33,14 @@ class Cycle:
     mirrored_days: list[date]
 
 
+@dataclass(frozen=True)
+class Measurement:
+    """A lake's `day_totals` at one time, and a checksum of the listing of each day's files at that time."""
+
+    totals: DataFrame
+    listings: dict[date, int]
+
+
 class Lake:
     """Batches arrive in `landing`, are cleaned into `processed` and compacted into `raw`, and those two are mirrored.
 
@@ -61,14 +72,46 @@ class Lake:
         """The `conversion_backlog` of the batches that have landed."""
         return conversion_backlog(self.landing.objects(), self.processed.objects())
 
-    def day_totals(self) -> DataFrame:
-        """Read both zones in both stores, and give the lines, files, rows and amounts of each day with raw lines."""
-        totals = [
-            (self.raw.lines(), F.count("*").alias("stored_lines"), F.count_distinct("object_key").alias("raw_files")),
-            (self.processed.events.read(), F.count("*").alias("lake_rows"), F.sum("amount").alias("amount_total")),
-            (self.raw_mirror.lines(), F.count("*").alias("bucket_lines")),
-            (self.processed_mirror.read(), F.count("*").alias("bucket_rows")),
+    def day_totals(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Read both zones in both stores, and give the lines, files, rows and amounts of each day with raw lines.
+
+        With `days`, no others are read.
+        """
+        zones = [
+            self.raw.lines(days).select("folder_day", "object_key"),
+            self.processed.events.read(days).select("folder_day", "amount", F.lit(True).alias("lake_row")),
+            self.raw_mirror.lines(days).select("folder_day", F.lit(True).alias("bucket_line")),
+            self.processed_mirror.read(days).select("folder_day", F.lit(True).alias("bucket_row")),
         ]
-        by_day = [rows.groupBy("folder_day").agg(*aggregates) for rows, *aggregates in totals]
-        days = reduce(lambda left, right: left.join(right, "folder_day", "left"), by_day)
-        return days.fillna(0, ["lake_rows", "bucket_lines", "bucket_rows"])
+        stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), zones)
+        totals = stacked.groupBy("folder_day").agg(
+            F.count("object_key").alias("stored_lines"),
+            F.count_distinct("object_key").alias("raw_files"),
+            F.count("lake_row").alias("lake_rows"),
+            F.sum("amount").alias("amount_total"),
+            F.count("bucket_line").alias("bucket_lines"),
+            F.count("bucket_row").alias("bucket_rows"),
+        )
+        return totals.where(F.col("stored_lines") > 0)
+
+    def measure(self, earlier: Measurement | None = None) -> Measurement:
+        """Compute the `day_totals` of the files as they are now, reading only the days that differ from `earlier`.
+
+        The stores' own listings tell which those are, so a change that no cycle made or reported is noticed too.
+        """
+        listings = self._day_listings()
+        if earlier is None:
+            return Measurement(materialize(self.day_totals()), listings)
+        if listings == earlier.listings:
+            return earlier
+        unchanged = {day for day in listings if listings[day] == earlier.listings.get(day)}
+        totals = self.day_totals(sorted(listings.keys() - unchanged)).union(earlier.totals.where(in_days(unchanged)))
+        return Measurement(materialize(totals.hint("rebalance")), listings)
+
+    def _day_listings(self) -> dict[date, int]:
+        """One checksum for each calendar day is collected, over its files' keys, sizes and times in both stores."""
+        zones = (self.raw, self.processed.events, self.raw_mirror, self.processed_mirror)
+        listed = [list_zone(zone.spark, zone.root).withColumn("root", F.lit(zone.root)) for zone in zones]
+        files = reduce(DataFrame.union, listed)
+        days = files.groupBy(key_day(F.col("object_key"), "", ".+").alias("folder_day"))
+        return dict(days.agg(F.bit_xor(F.xxhash64(*files.columns))).dropna(subset=["folder_day"]).collect())
