@@ -9,6 +9,7 @@ from tarnflow.functions.times import utc_day
 from tarnflow.operators.decode import identified_messages
 from tarnflow.operators.joins import Lookup
 from tarnflow.schemas import PARTITION, TABLES
+from tarnflow.scratch import materialize
 from tarnflow.sources.batch_table import BatchTable
 from tarnflow.sources.day_table import DayTable
 from tarnflow.streaming.job import StreamJob
@@ -30,6 +31,7 @@ class SeenPositions:
         """Record the positions of a batch, and return once each message that no earlier batch held.
 
         Repeats are found in the narrow words, so the only payloads that are shuffled are those that came twice.
+        They are made distinct here and now, so each use of the result takes one pass over the batch and no shuffle.
         """
         days = self._words.add_batch(_position_words(messages), batch_id).days
         own = self._words.read(days, only=batch_id)
@@ -46,7 +48,7 @@ class SeenPositions:
         is_seen, is_doubled = (F.zeroifnull(name).bitwiseAND(offset_bit()) != 0 for name in ("seen", "doubled"))
         unseen = repeats.join(messages.select("*", word_start()), _WORD, "left").where(~is_seen)
         single, doubled = (unseen.where(wanted).select(*messages.columns) for wanted in (~is_doubled, is_doubled))
-        return single.union(doubled.distinct())
+        return single.union(materialize(doubled.distinct()))
 
 
 def _position_words(messages: DataFrame) -> DataFrame:

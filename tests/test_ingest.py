@@ -7,9 +7,11 @@ from dataclasses import replace
 
 import pytest
 
+from tarnflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tarnflow.plain_sql import with_views
 from tarnflow.plans.convert import Conversion
 from tarnflow.retry import RetryPolicy
+from tarnflow.scratch import cached
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.topics import FolderTopics
@@ -19,7 +21,7 @@ from tarnflow.streaming.drills import crash_before_commit, drain_until, unwritab
 from tarnflow.streaming.end_to_end import ingest_and_convert
 from tarnflow.streaming.ingest import EVENTS_PER_LETTER, BatchNotStored, RawIngest
 from tests.support.compare import plain_result
-from tests.support.rows import data_files, event, land, messages, stored_rows, table, values
+from tests.support.rows import data_files, event, executed_plan, land, messages, stored_rows, table, values
 
 
 @pytest.fixture
@@ -88,6 +90,28 @@ def test_only_repeated_messages_are_shuffled_to_be_deduplicated(spark, monkeypat
     assert set(values(*shuffled, "msg_offset")) == {5, 9, *range(128, 192)}
 
 
+def test_a_batch_is_not_deduplicated_again_for_each_output(spark, tmp_path):
+    with cached(table(spark, "topic_messages", [{"msg_offset": offset} for offset in (1, 2, 2, 3)])) as batch:
+        plan = executed_plan(SeenPositions(spark, str(tmp_path)).drop_seen(batch, "b"))
+    assert plan.count("InMemoryTableScan") == 1
+    assert "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
+def test_copies_with_null_or_empty_parts_are_passed_on_once(spark, setting, tmp_path, broadcast_limit):
+    setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    seen = SeenPositions(spark, str(tmp_path))
+
+    def passed_on(batch_id, *pairs):
+        batch = table(spark, "topic_messages", [{"msg_offset": offset, "msg_value": value} for offset, value in pairs])
+        return Counter(map(tuple, seen.drop_seen(batch, batch_id).select("msg_offset", "msg_value").collect()))
+
+    first = [(1, None), (1, None), (2, b""), (2, b""), (2, b""), (3, b"x"), (3, b"y"), (64, None)]
+    assert passed_on("a", *first) == Counter(set(first))
+    assert passed_on("b", (1, None), (1, None), (64, None), (65, b"z")) == {(65, b"z"): 1}
+    assert passed_on("c") == {}
+
+
 def test_a_source_that_never_repeats_positions_needs_no_memory_of_them(spark, monkeypatch, topics, ingest):
     monkeypatch.setattr(FolderTopics, "may_repeat_positions", False)
     land(messages(spark, event("a"), event("b"), None), topics.root)
