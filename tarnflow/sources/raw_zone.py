Stop reworking refused batches in ingest_outage_dead_letter

Symptom: While the raw zone was down, every try shuffled the whole batch before it failed, then scanned it again to log its topics.
Evidence: On 603,330 messages each of the three refused writes left 23 MB of shuffle that nothing read: 145 MB written, 75 MB read.
Fix: A raw write first puts an empty file into its staging folder, so a store that is down refuses before any job runs, and a batch's topics are listed only at its first failure.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 797 -> 803 s, shuffle 1.52 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 27.85 -> 15.92 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2593 -> 2402 s, shuffle 9.05 -> 4.56 GB, spill 0.23 -> 0.35 GB, read 168.32 -> 96.21 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 880 -> 766 s, shuffle 1.52 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 27.85 -> 15.92 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -144,8 +144,10 @@ class RawZone:
     def write_as_partitioned(self, lines: DataFrame) -> list[str]:
         """Like `write`, for a caller that has decided which lines share a file. Returns the files' keys."""
         with StorePath(self.spark, f"{self.root}/_meta/staging").new_subfolder() as staging:
+            # Spark runs a write's shuffles before it turns to the store, so an empty file meets a refusal sooner.
+            StorePath(self.spark, f"{staging}/_STARTED").write_lines([])
             filed = lines.select("line_text", F.concat_ws("_", "folder_day", F.hex("batch_id")).alias("file"))
-            filed.write.partitionBy("file").text(staging)
+            filed.write.mode("append").partitionBy("file").text(staging)
             moves, batches = {}, defaultdict(set)
             for folder, staged_keys in groupby(StorePath(self.spark, staging).keys_like("file=*/part-*"), dirname):
                 day, _, batch_hex = folder.removeprefix("file=").partition("_")

@@ -5,7 +5,7 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,13 +119,14 @@ class RawIngest:
         log = partial(log_event, batch_id=batch_id, event_count=_events(days))
         arranged = gather_thin_days(messages.select("folder_day", message_line().alias("line_text")), days)
         lines = arranged.withColumn("batch_id", F.lit(batch_id))
+        topics = cache(partial(topic_list, messages))
         for attempt in self.retries.attempts():
             error = _refusal(self.zone, lines)
             if error is None:
                 log("save_ok", attempt=attempt)
                 self._mirror(lines, batch_id)
                 return attempt - 1
-            log("save_failed", logging.ERROR, attempt=attempt, error=error, topic=topic_list(messages))
+            log("save_failed", logging.ERROR, attempt=attempt, error=error, topic=topics())
 
         with cached(self._letters(messages, batch_id, error)) as letters:
             (self.letter_sink or self.dead_letters).write(letters, batch_id)

@@ -12,6 +12,7 @@ from tarnflow.plain_sql import with_views
 from tarnflow.plans.convert import Conversion
 from tarnflow.retry import RetryPolicy
 from tarnflow.scratch import cached
+from tarnflow.sources.filesystem import STORE_ERRORS
 from tarnflow.sources.processed_zone import ProcessedZone
 from tarnflow.sources.raw_zone import RawZone
 from tarnflow.sources.topics import FolderTopics
@@ -21,7 +22,18 @@ from tarnflow.streaming.drills import crash_before_commit, drain_until, unwritab
 from tarnflow.streaming.end_to_end import ingest_and_convert
 from tarnflow.streaming.ingest import EVENTS_PER_LETTER, BatchNotStored, RawIngest
 from tests.support.compare import plain_result
-from tests.support.rows import data_files, event, executed_plan, land, messages, stored_rows, table, values
+from tests.support.rows import (
+    DAY_1,
+    DAY_2,
+    data_files,
+    event,
+    executed_plan,
+    land,
+    messages,
+    stored_rows,
+    table,
+    values,
+)
 
 
 @pytest.fixture
@@ -39,6 +51,10 @@ def stored_ids(zone):
     return sorted(json.loads(line)["event_id"] for line in values(zone.lines(), "line_text"))
 
 
+def jobs_started(spark):
+    return spark._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def storable(data_dir):
     statement = with_views("SELECT written_day::VARCHAR, event_id, body FROM decoded WHERE reason IS NULL")
     return plain_result(statement, data_dir)[1]
@@ -164,6 +180,38 @@ def test_a_refused_batch_is_dead_lettered_in_bounded_letters_and_stored_after_a_
     assert ingest.counters().select("failed_tries", "dead_letters", "rejected").first() == (3, 2, 1)
 
 
+def test_a_store_that_is_down_refuses_before_any_line_is_shuffled(spark):
+    lines = spark.createDataFrame([(DAY_1, "b", event())], "folder_day date, batch_id string, line_text string")
+    before = jobs_started(spark)
+    with pytest.raises(STORE_ERRORS):
+        unwritable_zone(spark).write(lines)
+    assert jobs_started(spark) == before
+
+
+def test_further_refused_tries_do_not_read_the_batch_again(spark, caplog, monkeypatch, topics, ingest):
+    jobs_at_pauses = []
+    monkeypatch.setattr("tarnflow.retry.sleep", lambda _: jobs_at_pauses.append(jobs_started(spark)))
+    rows = [{"topic": topic, "msg_value": event().encode()} for topic in "ba"] + [{"topic": "only-rejects"}]
+    land(table(spark, "topic_messages", rows), topics.root)
+    assert drain_until(replace(ingest, zone=unwritable_zone(spark)).job(topics), BatchNotStored)
+
+    failures = [record.details for record in caplog.records if record.message == "save_failed"]
+    assert [(failure["attempt"], failure["topic"]) for failure in failures] == [(1, "a,b"), (2, "a,b"), (3, "a,b")]
+    after_first_try, after_second_try = jobs_at_pauses
+    assert after_second_try == after_first_try
+
+
+def test_the_outage_drill_dead_letters_each_storable_message_of_the_first_batch_once(spark, tmp_path):
+    folder = tmp_path / "topic_messages.parquet"
+    first = messages(spark, event("a"), event("a"), event(None), None, "")
+    land(first.union(first), folder)
+    for name in data_files(folder):
+        os.utime(folder / name, (1, 1))
+    land(first.union(messages(spark, event("b"), event("c", timestamp="2026-01-02"), first_offset=9)), folder)
+    days = queries.ingest_outage_dead_letter(spark, str(tmp_path))
+    assert sorted(days.collect()) == [(DAY_1, 4, 3, 3), (DAY_2, 1, 0, 3)]
+
+
 def test_a_write_that_works_on_the_second_try_needs_no_letter(spark, monkeypatch, topics, ingest):
     write = RawZone.write_as_partitioned
 
